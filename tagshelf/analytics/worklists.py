@@ -1,0 +1,135 @@
+"""The state of the tagging queue, and quality assurance of finished work."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tagshelf.functions.days import day_of
+from tagshelf.functions.values import ratio, total, typed_date
+from tagshelf.operators.ranking import first_per_group, rank_in_bands
+from tagshelf.operators.typos import within_one_edit
+from tagshelf.operators.worklists import export_records, worklist_rows
+from tagshelf.sources.scratch import materialize, scratch_path
+from tagshelf.store import Source, Store
+
+# Space, tab and no-break space: what pasting into a spreadsheet leaves around a name.
+_PADDING = " \t\N{NO-BREAK SPACE}"
+
+# CSV as spreadsheets read it: quotes are doubled, and blanks around a value are part of it.
+SPREADSHEET_CSV = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+_SAMPLE_BAND_BITS = 10
+
+
+def queue_backlog(spark: SparkSession, data: Source, **options) -> DataFrame:
+    """Per worksheet, how many queue entries are tagged, unknown, delisted or waiting, and for how long.
+
+    The wait runs from an entry's earliest readable date to its tag day, or to today if it has none.
+    """
+    store = Store(spark, data, **options)
+    entries = (
+        store.inputs.queue.where("package_name != ''")
+        .groupBy("sheet", "package_name")
+        .agg(F.min(day_of(typed_date(F.col("added_on")))).alias("added_day"))
+    )
+    entry_state = F.expr(
+        """CASE WHEN server_day IS NOT NULL THEN 'tagged'
+                WHEN delisted IS NULL THEN 'unknown'
+                WHEN delisted THEN 'delisted'
+                ELSE 'waiting' END AS entry_state"""
+    )
+    return (
+        entries.join(store.tags.select("package_name", "server_day"), "package_name", "left")
+        .join(store.packages.select("package_name", "delisted"), "package_name", "left")
+        .withColumn("wait", F.expr(f"coalesce(server_day, {store.rules.current_day}) - added_day"))
+        .groupBy("sheet", entry_state)
+        .agg(
+            F.expr("count(*) AS entries"),
+            F.expr("count(wait) AS dated_entries"),
+            F.expr("avg(wait) AS mean_wait_days"),
+            F.expr("max(wait) AS max_wait_days"),
+        )
+    )
+
+
+def queue_name_repair(spark: SparkSession, data: Source, **options) -> DataFrame:
+    """Suggest a catalog package for each queue name that matches none, and so would never be flagged.
+
+    Padding and case are ignored, and one mistyped character is forgiven. ``candidates`` counts the packages
+    that are as near as the suggestion; above 1, a person should choose.
+    """
+    inputs = Store(spark, data, **options).inputs
+    names = inputs.apps.select("packagename").dropna()
+    unmatched = materialize(
+        inputs.queue.selectExpr("package_name AS typed_name")
+        .dropna()
+        .distinct()
+        .join(names, F.expr("typed_name = packagename"), "left_anti")
+        .withColumn("typed_text", F.lower(F.btrim("typed_name", F.lit(_PADDING))))
+    )
+    spellings = names.groupBy(F.expr("lower(packagename) AS known_text")).agg(
+        F.expr("min(packagename) AS spelling"), F.expr("count(*) AS packages")
+    )
+    by_distance = (
+        within_one_edit(unmatched.select("typed_text").distinct(), spellings)
+        .groupBy("typed_text", "edit_distance")
+        .agg(F.expr("min(spelling) AS suggested_package"), total("packages"))
+    )
+    nearest = first_per_group(by_distance, ["typed_text"], ["edit_distance"])
+    return unmatched.join(nearest, "typed_text", "left").selectExpr(
+        "typed_name", "suggested_package", "edit_distance", "coalesce(packages, 0) AS candidates"
+    )
+
+
+def qa_pass_rates(spark: SparkSession, data: Source, **options) -> DataFrame:
+    """Each editor's pass rate in the QA spreadsheets, and how many of their packages were checked."""
+    store = Store(spark, data, **options)
+    checks = (
+        worklist_rows(export_records(store.inputs.sheet_exports), "qa")
+        .withColumn("verdict", F.expr("lower(trim(verdict))"))
+        .groupBy("package_name")
+        .agg(
+            F.expr("count(*) AS checks"),
+            F.expr("count_if(verdict = 'pass') AS passed"),
+            F.expr("count_if(verdict = 'fail') AS failed"),
+        )
+    )
+    return (
+        store.tags.join(checks, "package_name", "left")
+        .groupBy("tagged_by")
+        .agg(
+            F.expr("count(*) AS packages"),
+            F.expr("count(checks) AS checked_packages"),
+            total("passed", "passes"),
+            total("failed", "fails"),
+            total("checks - passed - failed", "undecided"),
+        )
+        .withColumn("pass_rate", ratio("passes", F.expr("passes + fails")))
+    )
+
+
+def qa_sample(
+    spark: SparkSession, data: Source, csv_dir: str | None = None, one_in: int = 10, seed: int = 0, **options
+) -> DataFrame:
+    """Draw one in ``one_in`` of each editor's applications, and of their games, for the QA worksheet.
+
+    Every stratum gives exactly its share, and at least one package. Packages are drawn in the order of a
+    seeded hash of their names, so the sample is repeatable. It is written as CSV to ``csv_dir``, which must
+    not exist yet; by default to scratch space.
+    """
+    tags = Store(spark, data, **options).stored_tags.select("package_name", "tagged_by", "app_type", "server_day")
+    shuffled = rank_in_bands(
+        tags.withColumn("lot", F.xxhash64(F.lit(seed), "package_name")),
+        group=["tagged_by", "app_type"],
+        band=F.shiftright("lot", 64 - _SAMPLE_BAND_BITS),
+        order=["lot", "package_name"],
+    )
+    sample = materialize(
+        shuffled.where(f"(rank_no - 1) * {one_in} < group_size").selectExpr(*tags.columns, "group_size AS stratum_size")
+    )
+    sample.write.csv(str(csv_dir or scratch_path(spark)), **SPREADSHEET_CSV)
+    return sample

@@ -47,6 +47,11 @@ class Store:
         """The catalog, one row per package name."""
         return catalog.packages(self.inputs.apps, self.rules)
 
+    @cached_property
+    def untagged_packages(self) -> DataFrame:
+        """The listed ``packages`` that editors have not finished."""
+        return self.packages.where("listed").join(self.tags, "package_name", "left_anti")
+
     @cached_property
     def tag_sets(self) -> DataFrame:
         """One row per package and editors' tag, computed once."""

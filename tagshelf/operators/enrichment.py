@@ -38,11 +38,15 @@ def with_hot_flag(tags: DataFrame, trends: DataFrame, rules: Rules) -> DataFrame
     return tags.join(trends, "package_name", "left").withColumn("hot", hot).selectExpr(*tags.columns)
 
 
+def first_releases(publications: DataFrame) -> DataFrame:
+    """The earliest publication date of each package, as ``first_release``."""
+    return publications.groupBy("package_name").agg(F.expr("min(publication_date) AS first_release"))
+
+
 def with_publication_date(tags: DataFrame, publications: DataFrame) -> DataFrame:
     """Set ``publication_date`` to the package's first release. Without one it keeps its value."""
-    releases = publications.groupBy("package_name").agg(F.expr("min(publication_date) AS first_release"))
     return (
-        tags.join(releases, "package_name", "left")
+        tags.join(first_releases(publications), "package_name", "left")
         .withColumn("publication_date", F.coalesce("first_release", "publication_date"))
         .drop("first_release")
     )

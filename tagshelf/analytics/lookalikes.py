@@ -1,7 +1,5 @@
 """Apps with similar tags: recommendations, and leads on copied games."""
 
-from fractions import Fraction
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ def similar_apps(
     spark: SparkSession,
     data: Source,
     neighbours: int = 5,
-    min_jaccard: Fraction = Fraction(1, 2),
+    min_jaccard: float = 0.5,
     min_shared: int = 3,
     **options,
 ) -> DataFrame:
@@ -52,7 +50,7 @@ def similar_apps(
 
 
 def lookalike_groups(
-    spark: SparkSession, data: Source, min_tags: int = 12, min_jaccard: Fraction = Fraction(4, 5), **options
+    spark: SparkSession, data: Source, min_tags: int = 12, min_jaccard: float = 0.8, **options
 ) -> DataFrame:
     """Groups of richly tagged packages that chains of nearly equal tag sets connect: likely copies.
 
@@ -76,7 +74,7 @@ def lookalike_groups(
 
 
 def approx_lookalike_pairs(
-    spark: SparkSession, data: Source, min_tags: int = 12, min_jaccard: Fraction = Fraction(3, 5), **options
+    spark: SparkSession, data: Source, min_tags: int = 12, min_jaccard: float = 0.6, **options
 ) -> DataFrame:
     """Pairs of richly tagged packages with largely the same tags, as leads on copied games.
 

@@ -9,7 +9,11 @@ from importlib.resources import files
 
 
 def definition(package: str, name: str) -> str:
-    """The statement ``sql/<name>.sql`` of a package, with the shared views that it may use."""
+    """The statement ``sql/<name>.sql`` of a package, ready to run."""
+    return with_shared_views(files(package).joinpath(f"sql/{name}.sql").read_text(encoding="utf-8"))
+
+
+def with_shared_views(query: str) -> str:
+    """A query preceded by the views that the definitions have in common, such as ``tags`` and ``tag_sets``."""
     views = files("tagshelf").joinpath("sql/shared_views.sql").read_text(encoding="utf-8")
-    query = files(package).joinpath(f"sql/{name}.sql").read_text(encoding="utf-8")
-    return f"{views}SELECT * FROM (\n{query})"
+    return f"{views}SELECT * FROM (\n{query}\n)"

@@ -49,10 +49,11 @@ class TagSetIndex:
             ``nodes``, rarest first.
     """
 
-    def __init__(self, tag_sets: DataFrame, threshold: Fraction, min_size: int = 1):
+    def __init__(self, tag_sets: DataFrame, threshold: float, min_size: int = 1):
         if not 0 < threshold <= 1:
             raise ValueError("the threshold must be above 0 and at most 1")
-        self.threshold = threshold
+        # As a fraction, the threshold can be compared in whole numbers.
+        self.threshold = Fraction(threshold).limit_denominator(1_000)
         self.min_size = min_size
 
         popularity, wide = concurrently(

@@ -53,17 +53,21 @@ def download_spells(spark: SparkSession, data: Source, **options) -> DataFrame:
     """Publish the snapshot history in compact form: the runs of snapshots in which an app stayed listed with
     one download count. ``ended_day`` is the first snapshot after a run, null while it lasts.
 
-    A package's snapshots are gathered as a set of positions in the calendar of snapshot days. That set is
-    small however often rows repeat, and the runs are read off it without a second shuffle.
+    The snapshots in which a package had a count are gathered as a bitmap, with one bit per snapshot day. It
+    is small however often rows repeat, and the runs are read off it without a second shuffle.
     """
     store = Store(spark, data, **options)
     snapshots = store.inputs.download_counts
     days = sorted(snapshots.agg(F.collect_set("server_day")).first()[0])
     calendar = f"CAST(array({', '.join(map(str, days))}) AS array<int>)"
+    words = (f"bit_or(if(place DIV 64 = {word}, shiftleft(1L, place % 64), 0))" for word in range(len(days) // 64 + 1))
+    is_set = "getbit(bitmap[int(place DIV 64)], place % 64) = 1"
     spells = (
         snapshots.where("package_name IS NOT NULL")
+        .withColumn("place", F.expr(f"int(array_position({calendar}, server_day)) - 1"))
         .groupBy("package_name", "downloads")
-        .agg(F.expr(f"sort_array(collect_set(int(array_position({calendar}, server_day)) - 1)) AS seen"))
+        .agg(F.expr(f"array({', '.join(words)}) AS bitmap"))
+        .withColumn("seen", F.expr(f"filter(sequence(0, {len(days)}), place -> {is_set})"))
         .withColumns(
             {
                 "opening": F.expr("filter(seen, (place, i) -> get(seen, i - 1) IS DISTINCT FROM place - 1)"),

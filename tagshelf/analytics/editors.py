@@ -7,7 +7,7 @@ from tagshelf.functions.days import week_start_of
 from tagshelf.functions.values import ratio, total
 from tagshelf.operators.catalog import delisted_packages
 from tagshelf.operators.enrichment import mark_members
-from tagshelf.operators.joins import join_lookup
+from tagshelf.operators.joins import fits_broadcast, join_lookup
 from tagshelf.operators.links import human_links
 from tagshelf.operators.pairs import compare_within
 from tagshelf.operators.performance import cohorts
@@ -168,6 +168,9 @@ def editor_rating_bias(
         .agg(F.expr("count(*) AS packages"), F.expr(f"double(sum(internal_rating)) - count(*) * {mean}D AS residual"))
         .withColumns({"editor_effect": F.lit(0.0), "category_effect": F.lit(0.0)})
     )
+    if fits_broadcast(cells):
+        # Totals this small are fitted in a single stage, instead of with two shuffles per iteration.
+        cells = cells.repartition(1)
 
     def refit(cells: DataFrame, effect: str, per: str, given: str) -> DataFrame:
         unexplained = f"sum(residual - packages * {given}) OVER (PARTITION BY {per})"

@@ -7,6 +7,7 @@ from tagshelf.operators.components import connected_components
 from tagshelf.operators.joins import join_lookup, spread
 from tagshelf.operators.ranking import top_per_group
 from tagshelf.operators.set_similarity import TagSetIndex
+from tagshelf.session import concurrently
 from tagshelf.sources.scratch import materialize
 from tagshelf.store import Source, Store
 
@@ -29,9 +30,11 @@ def similar_apps(
         "set_id AS set_id_b", "package_name AS similar_package"
     )
     entry = "struct(-jaccard AS distance, -shared_nodes AS lack, similar_package)"
+    nearest, names = concurrently(
+        spark, lambda: materialize(index.nearest(min_shared, neighbours)), lambda: materialize(first_names)
+    )
     short_lists = (
-        index.nearest(min_shared, neighbours)
-        .join(first_names, "set_id_b")
+        join_lookup(nearest, names, ["set_id_b"])
         .groupBy(F.col("set_id_a").alias("set_id"))
         .agg(F.expr(f"slice(sort_array(collect_list({entry})), 1, {neighbours + 1}) AS short_list"))
     )

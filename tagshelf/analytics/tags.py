@@ -2,13 +2,14 @@
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagshelf.functions.values import ratio, total
+from tagshelf.operators.affinity import affinity_scores
+from tagshelf.operators.bundles import frequent_bundles
 from tagshelf.operators.enrichment import with_hot_flag
-from tagshelf.operators.joins import fits_broadcast, join_lookup, lookup_joiner, spread
+from tagshelf.operators.joins import fits_broadcast, join_lookup, lookup_joiner
 from tagshelf.operators.links import automatic_links, package_nodes
 from tagshelf.operators.pairs import compare_within
 from tagshelf.operators.performance import cohorts
@@ -17,8 +18,6 @@ from tagshelf.session import concurrently
 from tagshelf.sources.scratch import materialize
 from tagshelf.store import Source, Store
 
-_ITERATIONS_PER_CHECKPOINT = 2
-
 
 def tag_cooccurrence(spark: SparkSession, data: Source, min_packages: int = 3, **options) -> DataFrame:
     """Pairs of tags that at least ``min_packages`` packages have together, to find redundant and related tags.
@@ -67,28 +66,15 @@ def frequent_tag_sets(
 ) -> DataFrame:
     """Bundles of two or more tags that at least ``min_packages`` packages, and one in ``one_in``, all have.
 
-    Infrequent tags are dropped before each package's tags are gathered. At most ``one_in`` times the mean
-    set size can be frequent, which bounds every basket and the item list that FP-growth keeps in memory.
+    Bundles inside larger ones are listed too. ``support`` is the share of all packages with any tag.
     """
     tag_sets = Store(spark, data, **options).tag_sets
     all_packages = tag_sets.select("package_name").distinct().count()
-    needed = max(min_packages, math.ceil(all_packages / one_in))
-
-    frequent_nodes = tag_sets.groupBy("node_id").count().where(f"count >= {needed}").select("node_id")
-    baskets = materialize(
-        join_lookup(tag_sets, frequent_nodes, ["node_id"], "left_semi")
-        .groupBy("package_name")
-        .agg(F.expr("collect_list(node_id) AS items"))
-        .where("size(items) > 1")
-    )
-    # FP-growth takes a share and turns it back into a count. Half a package less keeps that count exact.
-    share = (needed - 0.5) / max(baskets.count(), needed)
-    bundles = FPGrowth(minSupport=share).fit(spread(baskets, "package_name")).freqItemsets
-    return bundles.where(f"size(items) > 1 AND freq >= {needed}").selectExpr(
-        "array_join(CAST(sort_array(items) AS array<string>), ',') AS nodes",
-        "size(items) AS node_count",
-        "freq AS packages",
-        f"freq / {max(all_packages, 1)} AS support",
+    return frequent_bundles(tag_sets, max(min_packages, math.ceil(all_packages / one_in))).selectExpr(
+        "array_join(CAST(sort_array(bundle) AS array<string>), ',') AS nodes",
+        "size(bundle) AS node_count",
+        "packages",
+        f"packages / {max(all_packages, 1)} AS support",
     )
 
 
@@ -145,34 +131,12 @@ def tag_node_performance(spark: SparkSession, data: Source, **options) -> DataFr
 def hot_affinity_rank(
     spark: SparkSession, data: Source, iterations: int = 10, restart: float = 0.15, **options
 ) -> DataFrame:
-    """Score every tagged package by how closely its tags tie it to the fast-growing ones.
+    """Score every package by how closely its tags tie it to the fast-growing ones, to choose what to promote.
 
-    This is personalised PageRank on the graph of packages and tags. Scores flow from packages to their tags
-    and back, and a ``restart`` share returns to the hot packages each time. Going through the tags keeps
-    each step linear in the number of links, even for a tag that half of all packages have.
+    The score is the chance that a random walk over packages and their tags, which keeps restarting at a hot
+    package, stands on this one.
     """
     store = Store(spark, data, **options)
-    hot = with_hot_flag(store.tags, store.trends, store.rules).where("hot = 1")
-    sources, tag_sets = concurrently(
-        spark, lambda: materialize(hot.selectExpr("package_name", "true AS is_source")), lambda: store.tag_sets
-    )
-    edges = materialize(join_lookup(tag_sets, sources, ["package_name"], "left").fillna({"is_source": False}))
-    start = f"if(is_source, 1 / {max(sources.count(), 1)}, 0)"
-
-    packages = ["package_name", "is_source"]
-    scores = edges.groupBy(*packages).agg(F.expr("count(*) AS nodes")).withColumn("score", F.expr(start))
-    packages_fit, nodes_fit = concurrently(
-        spark, lambda: fits_broadcast(scores), lambda: fits_broadcast(edges.groupBy("node_id").count())
-    )
-    from_packages = lookup_joiner(edges.drop("is_source"), ["package_name"], packages_fit)
-    from_nodes = lookup_joiner(edges, ["node_id"], nodes_fit)
-
-    for iteration in range(iterations):
-        if iteration and iteration % _ITERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
-        sent = from_packages(scores.selectExpr("package_name", "score / nodes AS share"))
-        returned = from_nodes(sent.groupBy("node_id").agg(F.expr("avg(share) AS share")))
-        scores = returned.groupBy(*packages).agg(
-            F.expr("count(*) AS nodes"), F.expr(f"{restart}D * {start} + {1 - restart}D * sum(share) AS score")
-        )
-    return scores.drop("nodes")
+    hot = with_hot_flag(store.tags, store.trends, store.rules).where("hot = 1").select("package_name")
+    sources, tag_sets = concurrently(spark, lambda: materialize(hot), lambda: store.tag_sets)
+    return affinity_scores(tag_sets, sources, iterations, restart)

@@ -66,7 +66,10 @@ def fit(
         inputs = F.concat(inputs, one_hot)
 
     examples = training.select(array_to_vector(inputs).alias("features"), F.expr(f"double({label}) AS label"))
-    model = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=_TOLERANCE).fit(examples)
+    try:
+        model = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=_TOLERANCE).fit(examples.persist())
+    finally:
+        examples.unpersist()
     intercept, *weights = (round(float(w), _COEFFICIENT_DIGITS) for w in (model.intercept, *model.coefficients))
 
     score = F.expr(" + ".join([f"{intercept}D", *(f"{w}D * {value}" for w, value in zip(weights, values))]))

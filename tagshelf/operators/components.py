@@ -1,5 +1,7 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,23 +17,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and its neighbours. That shrinks any graph by a constant factor on average, so even a long chain needs
     only logarithmically many passes, and no task ever gathers a component.
     """
-    labels = None
-    seed = 0
-    while True:
+    labels, fits = None, False
+    for seed in itertools.count():
         both_ends = edges.selectExpr("vertex", "explode(array(vertex, neighbour)) AS choice")
         merged = materialize(
             both_ends.groupBy("vertex").agg(F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS merged"))
         )
-        fits = fits_broadcast(merged)
+        fits = fits or fits_broadcast(merged)
         if labels is None:
             labels = merged.withColumnRenamed("merged", "component")
         else:
-            labels = materialize(_relabel(labels, "component", merged, fits))
+            labels = _relabel(labels, "component", merged, fits)
+            labels = labels if fits else materialize(labels)
         contracted = _relabel(_relabel(edges, "vertex", merged, fits), "neighbour", merged, fits)
         edges = materialize(contracted.where("vertex != neighbour").distinct())
         if edges.isEmpty():
-            return labels.select("vertex", "component")
-        seed += 1
+            break
+    return labels.select("vertex", "component")
 
 
 def _relabel(rows: DataFrame, column: str, merged: DataFrame, fits: bool) -> DataFrame:

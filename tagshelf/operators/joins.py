@@ -1,8 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Each measures the smaller side and broadcasts it only if it is within the session's
-``spark.sql.autoBroadcastJoinThreshold``. Measuring reads that side once more, so pass a stored table or
-something as cheap.
+Each measures the smaller side and broadcasts it only if it is within ``broadcast_limit``. Measuring reads
+that side once more, and salting the other one, so pass stored tables or something as cheap.
 """
 
 import re
@@ -14,6 +13,8 @@ from pyspark.sql import functions as F
 from tagshelf.sources.scratch import materialize
 
 _FIELD_BYTES = 8
+_MEMORY_BYTES_PER_FILE_BYTE = 6
+_MAX_BROADCAST_BYTES = 512 << 20
 _UNIT_BITS = {"": 0, "k": 10, "m": 20, "g": 30, "t": 40, "p": 50}
 
 
@@ -27,10 +28,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative if broadcasting is off."""
+    """The most uncompressed bytes that may be broadcast; negative if broadcasting is off.
+
+    It follows the session's threshold, which Spark applies to compressed files: 60 MB for the default 10 MB.
+    """
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) << _UNIT_BITS[unit]
+    return min((int(number) << _UNIT_BITS[unit]) * _MEMORY_BYTES_PER_FILE_BYTE, _MAX_BROADCAST_BYTES)
 
 
 def total_bytes(rows: DataFrame) -> Column:

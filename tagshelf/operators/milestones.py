@@ -28,22 +28,21 @@ def apply_snapshots(
 
     A stamp is the first day on which the downloads equal the tier exactly, or 0 for "not yet". So a
     skipped tier stays 0. A stored stamp never changes, even if an older snapshot turns up.
-
-    Stored rows and sightings meet in one aggregate: a single shuffle, whatever the number of days.
     """
     unknown = set(tiers) - set(STAMPS)
     if unknown:
         raise ValueError(f"not download tiers: {sorted(unknown)}")
 
-    def next_stamp(tier: int, stamp: str) -> Column:
-        sighting = f"min(if(downloads = {tier}, server_day, NULL))" if tier in tiers else "NULL"
-        return F.expr(f"coalesce(nullif(max({stamp}), 0), {sighting}, 0) AS {stamp}")
-
-    return (
-        trends.unionByName(snapshots.where("package_name IS NOT NULL"), allowMissingColumns=True)
+    sightings = (
+        snapshots.where("package_name IS NOT NULL")
         .groupBy("package_name")
-        .agg(*(next_stamp(tier, stamp) for tier, stamp in STAMPS.items()))
+        .agg(*(F.expr(f"min(if(downloads = {tier}, server_day, NULL)) AS seen_{tier}") for tier in STAMPS))
+    )
+    stamps = (
+        f"coalesce(nullif({stamp}, 0), {f'seen_{tier}' if tier in tiers else 0}, 0) AS {stamp}"
+        for tier, stamp in STAMPS.items()
     )
+    return trends.join(sightings, "package_name", "full").selectExpr("package_name", *stamps)
 
 
 def without_delisted(trends: DataFrame, apps: DataFrame, rules: Rules) -> DataFrame:

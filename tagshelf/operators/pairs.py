@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tagshelf.operators.joins import join_lookup, spread
 from tagshelf.sources.scratch import materialize

@@ -11,12 +11,12 @@ Four ideas keep the work near linear, and none of them can lose a match:
 
 import math
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagshelf.operators.joins import join_lookup, spread
+from tagshelf.operators.joins import fits_broadcast, join_lookup, lookup_joiner, spread
 from tagshelf.operators.pairs import Crowding, compare_within, crowding
 from tagshelf.operators.ranking import cumulate, top_per_group
 from tagshelf.session import concurrently
@@ -87,9 +87,10 @@ class TagSetIndex:
 
         Neighbours rank by Jaccard, then by shared tags, then by name.
         """
-        candidates = self._candidates(max(min_shared, _SMALL_OVERLAP + 1))
+        searches = [partial(self._candidates, max(min_shared, _SMALL_OVERLAP + 1))]
         if min_shared <= _SMALL_OVERLAP:
-            candidates = candidates.union(self._best_small_overlaps(min_shared, k + 1))
+            searches.append(partial(self._best_small_overlaps, min_shared, k + 1))
+        candidates = reduce(DataFrame.union, concurrently(self.classes.sparkSession, *searches))
         order = [F.desc("jaccard"), F.desc("shared_nodes"), "leader_b"]
         return top_per_group(self._verify(candidates, min_shared), ["set_id_a"], order, k + 1)
 
@@ -177,10 +178,12 @@ class TagSetIndex:
         )
         if self._has_wide_sets:
             counted = counted.unionByName(self._wide_overlaps(min_shared))
-        pairs = materialize(candidates.distinct().unionByName(counted, allowMissingColumns=True))
+        pairs = candidates.distinct().unionByName(counted, allowMissingColumns=True)
+        # One class can be the candidate of very many others, so these joins must cope with hot keys.
+        classes_fit = fits_broadcast(self.classes)
         for side in "ab":
             described = self.classes.toDF(*(f"{column}_{side}" for column in self.classes.columns))
-            pairs = pairs.join(described, f"set_id_{side}")
+            pairs = lookup_joiner(pairs if classes_fit else materialize(pairs), [f"set_id_{side}"], classes_fit)(described)
         return (
             pairs.withColumn("shared_nodes", F.expr("nvl(shared_nodes, size(array_intersect(nodes_a, nodes_b)))"))
             .where(f"shared_nodes >= {min_shared} AND {self._reaches_threshold('shared_nodes')}")

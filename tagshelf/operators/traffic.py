@@ -12,6 +12,9 @@ from tagshelf.functions.days import on_days
 from tagshelf.operators.joins import broadcast_limit, join_collapsed, total_bytes
 from tagshelf.tables import FUNNEL_STEPS
 
+# For a longer band, a row per anchor and day would cost more than shuffling the daily totals again.
+_MAX_SPELLED_OUT_DAYS = 15
+
 
 def usable_tracking(tracking: DataFrame) -> DataFrame:
     """The rows that have an app and a day, with the app as ``package_name``."""
@@ -44,14 +47,12 @@ def traffic_around(anchors: DataFrame, tracking: DataFrame, first_offset: int, l
     traffic = usable_tracking(tracking).where(on_days("day", days))
 
     if size <= broadcast_limit(anchors.sparkSession):
-        return (
-            traffic.join(F.broadcast(anchors), "package_name")
-            .withColumn("day_offset", F.expr("day - server_day"))
-            .where(f"day_offset BETWEEN {first_offset} AND {last_offset}")
-        )
-
-    # One row per wanted day turns the band into an equality, so the join reuses the totals' shuffle.
-    wanted = anchors.withColumn(
-        "day_offset", F.expr(f"explode(sequence({first_offset}, {last_offset}))")
-    ).withColumn("day", F.expr("server_day + day_offset"))
-    return daily_totals(traffic).join(wanted.hint("merge"), ["package_name", "day"])
+        joined = traffic.join(F.broadcast(anchors), "package_name")
+    elif last_offset - first_offset < _MAX_SPELLED_OUT_DAYS:
+        # One row per wanted day turns the band into an equality, so the join reuses the totals' shuffle.
+        wanted = F.expr(f"explode(sequence(server_day + {first_offset}, server_day + {last_offset}))")
+        joined = daily_totals(traffic).join(anchors.withColumn("day", wanted).hint("merge"), ["package_name", "day"])
+    else:
+        joined = daily_totals(traffic).join(anchors, "package_name")
+    with_offset = joined.withColumn("day_offset", F.expr("day - server_day"))
+    return with_offset.where(f"day_offset BETWEEN {first_offset} AND {last_offset}")

@@ -5,6 +5,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,8 +23,13 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tagshelf-"))
-    return context.getCheckpointDir()
+    return Path(_own_temporary_folder().name).as_uri()
+
+
+@cache
+def _own_temporary_folder() -> tempfile.TemporaryDirectory:
+    """A local folder that lasts as long as this process."""
+    return tempfile.TemporaryDirectory(prefix="tagshelf-", ignore_cleanup_errors=True)
 
 
 def scratch_path(spark: SparkSession) -> str:

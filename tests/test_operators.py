@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tagshelf.operators import pairs
 from tagshelf.operators.components import connected_components
-from tagshelf.operators.joins import fits_broadcast, join_lookup
+from tagshelf.operators.joins import broadcast_limit, fits_broadcast, join_lookup
 from tagshelf.operators.ranking import cumulate, median_of, percentile_of, rank_in_bands
 from tagshelf.operators.typos import within_one_edit
 from tests.support import frame, in_order, rows_of, session_settings
@@ -45,7 +45,8 @@ def test_salting_spreads_hot_and_null_keys(spark, skewed):
 
 
 def test_the_broadcast_check_counts_bytes_and_not_rows(spark):
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "700b"}):
+        assert broadcast_limit(spark) == 4200
         assert fits_broadcast(spark.range(100))
         assert not fits_broadcast(spark.range(1000))
         assert not fits_broadcast(spark.range(1).selectExpr("repeat('x', 5000) AS text"))

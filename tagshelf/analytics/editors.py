@@ -7,7 +7,7 @@ from tagshelf.functions.days import week_start_of
 from tagshelf.functions.values import ratio, total
 from tagshelf.operators.catalog import delisted_packages
 from tagshelf.operators.enrichment import mark_members
-from tagshelf.operators.joins import fits_broadcast, join_lookup
+from tagshelf.operators.joins import join_lookup
 from tagshelf.operators.links import human_links
 from tagshelf.operators.pairs import compare_within
 from tagshelf.operators.performance import cohorts
@@ -16,6 +16,8 @@ from tagshelf.session import concurrently
 from tagshelf.sources.scratch import materialize
 from tagshelf.store import Source, Store
 
+_ITERATIONS_PER_CHECKPOINT = 2
+
 
 def editor_scorecard(spark: SparkSession, data: Source, **options) -> DataFrame:
     """One line per editor: output, rating habits, and how their apps did afterwards.
@@ -168,19 +170,19 @@ def editor_rating_bias(
         .agg(F.expr("count(*) AS packages"), F.expr(f"double(sum(internal_rating)) - count(*) * {mean}D AS residual"))
         .withColumns({"editor_effect": F.lit(0.0), "category_effect": F.lit(0.0)})
     )
-    if fits_broadcast(cells):
-        # Totals this small are fitted in a single stage, instead of with two shuffles per iteration.
-        cells = cells.repartition(1)
 
     def refit(cells: DataFrame, effect: str, per: str, given: str) -> DataFrame:
-        unexplained = f"sum(residual - packages * {given}) OVER (PARTITION BY {per})"
-        return cells.withColumn(effect, F.expr(f"{unexplained} / (sum(packages) OVER (PARTITION BY {per}) + {shrinkage}D)"))
+        own = Window.partitionBy(per)
+        unexplained = F.sum(F.expr(f"residual - packages * {given}")).over(own)
+        return cells.withColumn(effect, unexplained / (F.sum("packages").over(own) + shrinkage))
 
-    for _ in range(iterations):
+    for iteration in range(1, iterations + 1):
         cells = refit(cells, "editor_effect", "tagged_by", "category_effect")
         cells = refit(cells, "category_effect", "category", "editor_effect")
+        if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
+            cells = materialize(cells)
 
-    return join_lookup(tags, materialize(cells), ["tagged_by", "category"]).selectExpr(
+    return join_lookup(tags, cells, ["tagged_by", "category"]).selectExpr(
         "package_name",
         "tagged_by",
         "editor_effect",

@@ -31,7 +31,7 @@ def tagging_lift(spark: SparkSession, data: Source, **options) -> DataFrame:
     weeks = (
         traffic_around(tags, store.inputs.tracking, -FUNNEL_DAYS, FUNNEL_DAYS)
         .groupBy("package_name")
-        .agg(*map(total, sums.values(), sums))
+        .agg(*(total(expression, name) for name, expression in sums.items()))
     )
     return (
         tags.join(weeks, "package_name", "left")
@@ -50,7 +50,7 @@ def tagging_lift_vs_control(spark: SparkSession, data: Source, **options) -> Dat
     store = Store(spark, data, **options)
     days = store.rules.measurable_days
     tags = store.stored_tags.select("package_name", "play_category", "server_day")
-    controls = store.packages.where("listed").select("package_name", "play_category").join(tags, "package_name", "left_anti")
+    controls = store.untagged_packages.select("package_name", "play_category")
     # Controls are the packages without a server_day.
     packages = materialize(cohorts(tags, days).unionByName(controls, allowMissingColumns=True))
 
@@ -117,7 +117,8 @@ def cohort_curves(
             total("install", "installs"),
         )
     )
-    return observed.join(traffic, point, "left").fillna(0).withColumn("installs_per_package", ratio("installs", "packages"))
+    curves = observed.join(traffic, point, "left").fillna(0)
+    return curves.withColumn("installs_per_package", ratio("installs", "packages"))
 
 
 def hidden_gems(
@@ -150,9 +151,8 @@ def segment_weekly_trend(spark: SparkSession, data: Source, **options) -> DataFr
         .groupBy(week_start_of("server_day").alias("week_start"), "tag_segment")
         .agg(*map(total, ("tag_count", "impression_7d", "install_7d")))
         .withColumn("install_rate", ratio("install_7d", "impression_7d"))
-        .withColumns(
-            {"rate_vs_total": ratio("install_rate", of_total), "rate_vs_previous": ratio("install_rate", of_week_before)}
-        )
+        .withColumn("rate_vs_total", ratio("install_rate", of_total))
+        .withColumn("rate_vs_previous", ratio("install_rate", of_week_before))
     )
 
 

@@ -9,9 +9,9 @@ from tagshelf.functions.values import ratio, total
 from tagshelf.operators.affinity import affinity_scores
 from tagshelf.operators.bundles import frequent_bundles
 from tagshelf.operators.enrichment import with_hot_flag
-from tagshelf.operators.joins import fits_broadcast, join_lookup, lookup_joiner
+from tagshelf.operators.joins import join_lookup
 from tagshelf.operators.links import automatic_links, package_nodes
-from tagshelf.operators.pairs import compare_within
+from tagshelf.operators.pairs import compare_within, describe_pairs
 from tagshelf.operators.performance import cohorts
 from tagshelf.operators.ranking import cumulate, median_of
 from tagshelf.session import concurrently
@@ -39,16 +39,11 @@ def tag_cooccurrence(spark: SparkSession, data: Source, min_packages: int = 3, *
         .agg(F.expr("count(*) AS packages"), F.collect_list(F.when(in_largest, F.col("package_name"))).alias("large"))
         .where(f"packages >= {min_packages}")
     )
-    nodes_fit = fits_broadcast(nodes)
-    ordinary = lookup_joiner(tag_sets.where(~in_largest), ["node_id"], nodes_fit, "left_semi")(nodes)
+    ordinary = join_lookup(tag_sets.where(~in_largest), nodes, ["node_id"], "left_semi")
     pairs = compare_within(ordinary, ["package_name"], "node_id").groupBy("node_id_a", "node_id_b").count()
-    if not nodes_fit:
-        pairs = materialize(pairs)
-    for side in "ab":
-        described = nodes.toDF(*(f"{column}_{side}" for column in nodes.columns))
-        pairs = lookup_joiner(pairs, [f"node_id_{side}"], nodes_fit)(described)
     return (
-        pairs.withColumn("packages_both", F.expr("count + size(array_intersect(large_a, large_b))"))
+        describe_pairs(pairs, nodes, "node_id")
+        .withColumn("packages_both", F.expr("count + size(array_intersect(large_a, large_b))"))
         .where(f"packages_both >= {min_packages}")
         .selectExpr(
             "node_id_a AS node_a",

@@ -20,34 +20,27 @@ from tagshelf.plans.shards import consolidate_tracking_shards
 from tagshelf.registry import JOBS, REPORTS
 from tagshelf.session import build_session
 from tagshelf.sources.database import Database
+from tagshelf.sources.exports import read_export_files
 from tagshelf.sources.inputs import Inputs
 from tagshelf.sources.scratch import scratch_scope
 from tagshelf.sources.warehouse import Warehouse
 from tagshelf.store import Store
 from tagshelf.streaming import links, sessions, snapshots, tracking
 from tagshelf.streaming.runner import read_stream
-from tagshelf.tables import DOWNLOAD_COUNTS, LINKS, TRACKING
+from tagshelf.tables import DOWNLOAD_COUNTS, INPUT_TABLES, LINKS, SHEET_EXPORTS, TRACKING
 
 _BY_NAME = {function.__name__: function for function in (*JOBS, *REPORTS)}
-_KEPT_INPUTS = {table.name: table for table in (TRACKING, DOWNLOAD_COUNTS)}
+_INPUTS = {table.name: table for table in INPUT_TABLES}
+_ASSIGNMENTS = {"action": "append", "default": [], "metavar": "NAME=VALUE"}
 
-# For each stream: the table that it reads, and how to start it on those rows.
+# The table that each stream reads.
 _STREAMS = {
-    "link_ingest": (LINKS, lambda rows, store, into, every: links.stream_link_ingest(rows, into, every)),
-    "tagged_apps": (
-        LINKS,
-        lambda rows, store, into, every: links.stream_tagged_apps(rows, store.inputs.apps, into, store.rules, every),
-    ),
-    "editor_sessions": (
-        LINKS,
-        lambda rows, store, into, every: sessions.stream_editor_sessions(rows, into, store.rules, every),
-    ),
-    "tracking_totals": (TRACKING, lambda rows, store, into, every: tracking.stream_tracking_totals(rows, into, every)),
-    "seven_day_funnel": (
-        TRACKING,
-        lambda rows, store, into, every: tracking.stream_seven_day_funnel(rows, store.tags, into, store.rules, every),
-    ),
-    "milestones": (DOWNLOAD_COUNTS, lambda rows, store, into, every: snapshots.stream_milestones(rows, into, every)),
+    "link_ingest": LINKS,
+    "tagged_apps": LINKS,
+    "editor_sessions": LINKS,
+    "tracking_totals": TRACKING,
+    "seven_day_funnel": TRACKING,
+    "milestones": DOWNLOAD_COUNTS,
 }
 
 
@@ -73,10 +66,31 @@ def _run_by_name(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    table, start = _STREAMS[args.name]
-    rows = read_stream(spark, args.landing, table, args.files_per_batch)
-    store = Store(spark, _inputs(spark, args), args.state, _rules(args))
-    start(rows, store, Warehouse(spark, args.into), args.every).awaitTermination()
+    rows = read_stream(spark, args.landing, _STREAMS[args.name], args.files_per_batch)
+    into, rules, every = Warehouse(spark, args.into), _rules(args), args.every
+    store = Store(spark, _inputs(spark, args), args.state, rules)
+    starters = {
+        "link_ingest": lambda: links.stream_link_ingest(rows, into, every),
+        "tagged_apps": lambda: links.stream_tagged_apps(rows, store.inputs.apps, into, rules, every),
+        "editor_sessions": lambda: sessions.stream_editor_sessions(rows, into, rules, every),
+        "tracking_totals": lambda: tracking.stream_tracking_totals(rows, into, every),
+        "seven_day_funnel": lambda: tracking.stream_seven_day_funnel(rows, store.tags, into, rules, every),
+        "milestones": lambda: snapshots.stream_milestones(rows, into, every),
+    }
+    starters[args.name]().awaitTermination()
+
+
+def _status(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return published_status(spark, args.state)
+
+
+def _obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
+    for folder in Warehouse(spark, args.state).obsolete_folders(args.keep_versions):
+        print(folder)
+
+
+def _consolidate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return consolidate_tracking_shards(spark, args.shard_dir, args.state, args.shard)
 
 
 def _sync(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -95,12 +109,15 @@ def _sync(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
+    supplied = {_INPUTS[name]: _INPUTS[name].empty(spark) for name in args.without}
     published = Warehouse(spark, args.state).version()
-    kept = [_KEPT_INPUTS[name] for name in args.from_state]
-    for table in kept:
-        if not published.has(table):
-            raise SystemExit(f"--from-state: the warehouse has no table {table.name}")
-    return Inputs(spark, args.data, {table: published.read(table) for table in kept})
+    for name in args.from_state:
+        if not published.has(_INPUTS[name]):
+            raise SystemExit(f"--from-state: the warehouse has no table {name}")
+        supplied[_INPUTS[name]] = published.read(_INPUTS[name])
+    if args.exports:
+        supplied[SHEET_EXPORTS] = read_export_files(spark, args.exports)
+    return Inputs(spark, args.data, supplied)
 
 
 def _rules(args: argparse.Namespace) -> Rules:
@@ -126,49 +143,53 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tagshelf", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="describe all jobs and reports")
-    repeatable = {"action": "append", "default": [], "type": _assignment, "metavar": "NAME=VALUE"}
 
-    def command(name: str, summary: str, action: Callable, needs_state: bool) -> argparse.ArgumentParser:
+    def command(name: str, summary: str, action: Callable, needs_state: bool = True) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=summary, description=summary)
         sub.set_defaults(action=action)
         sub.add_argument("--state", required=needs_state, help="warehouse folder")
         return sub
 
-    run = command("run", "run a job that publishes tables", _run_by_name, needs_state=True)
-    report = command("report", "compute a report or a model's scores", _run_by_name, needs_state=False)
-    stream = command("stream", "keep a table current from arriving files", _stream, needs_state=False)
-    sync = command("sync", "do the daily run between two databases", _sync, needs_state=True)
-    status = command(
-        "status", "summarise the published tables", lambda spark, args: published_status(spark, args.state), True
-    )
-    consolidate = command(
-        "consolidate",
-        "load weekly tracking shards into the warehouse",
-        lambda spark, args: consolidate_tracking_shards(spark, args.shard_dir, args.state, args.shard),
-        needs_state=True,
-    )
-
+    run = command("run", "run a job that publishes tables", _run_by_name)
     run.add_argument("name", choices=[job.__name__ for job in JOBS], metavar="JOB")
+
+    report = command("report", "compute a report or a model's scores", _run_by_name, needs_state=False)
     report.add_argument("name", choices=[report.__name__ for report in REPORTS], metavar="REPORT")
+
+    stream = command("stream", "keep a table current from arriving files", _stream, needs_state=False)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
     stream.add_argument("--into", required=True, help="the stream's own warehouse folder")
     stream.add_argument("--every", help="such as '5 minutes'; without it the stream ends once it has caught up")
     stream.add_argument("--files-per-batch", type=int)
+
+    sync = command("sync", "do the daily run between two databases", _sync)
     sync.add_argument("--connections", required=True, help="INI file with sections operational and reporting")
+
+    consolidate = command("consolidate", "load weekly tracking shards into the warehouse", _consolidate)
     consolidate.add_argument("shard_dir", help="folder with one subfolder per week")
     consolidate.add_argument("--shard", action="append", help="load only this subfolder")
 
-    rule_names = ", ".join(field.name for field in fields(Rules) if field.name != "current_day")
+    status = command("status", "summarise the published tables", _status)
+
+    obsolete = command("obsolete", "list the folders that only old versions need", _obsolete)
+    obsolete.add_argument("--keep-versions", type=int, default=7)
+
     for sub in (run, report, stream, sync):
-        sub.add_argument("--data", required=True, help="folder of input tables")
-        sub.add_argument("--current-day", required=True, type=_server_day, help="today, as a date or server day")
-        sub.add_argument("--rule", help=f"override one of {rule_names}", **repeatable)
-        sub.add_argument(
-            "--from-state", action="append", default=[], choices=_KEPT_INPUTS, help="take an input from the warehouse"
-        )
+        _add_input_arguments(sub)
     for sub in (run, report, sync):
-        sub.add_argument("--option", help="an argument of the job or report itself", **repeatable)
+        sub.add_argument("--option", help="an argument of the job or report itself", **_ASSIGNMENTS, type=_assignment)
     for sub in (run, report, sync, status, consolidate):
         sub.add_argument("--output", help="new folder for the result, as Parquet; otherwise its top is shown")
     return parser
+
+
+def _add_input_arguments(parser: argparse.ArgumentParser) -> None:
+    rules = ", ".join(field.name for field in fields(Rules) if field.name != "current_day")
+    tables = {"action": "append", "default": [], "choices": _INPUTS, "metavar": "TABLE"}
+    parser.add_argument("--data", required=True, help="folder of input tables")
+    parser.add_argument("--current-day", required=True, type=_server_day, help="today, as a date or server day")
+    parser.add_argument("--rule", help=f"override one of {rules}", **_ASSIGNMENTS, type=_assignment)
+    parser.add_argument("--from-state", help="take this input from the warehouse", **tables)
+    parser.add_argument("--without", help="treat this input as empty", **tables)
+    parser.add_argument("--exports", help="take the spreadsheet exports from queue/*.csv and qa/*.csv in this folder")

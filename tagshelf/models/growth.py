@@ -51,7 +51,8 @@ def predict_tier_jump(
     learn_day = score_day - horizon_days
     apps = materialize(_growth_history(store.inputs, learn_day, score_day, horizon_days))
     score = fit(apps.where(f"as_of = {learn_day}"), "rose", _GROWTH_FEATURES, "binomial")
-    return apps.where(f"as_of = {score_day}").select("package_name", "base_downloads", "rose", score.alias("rise_score"))
+    scored = apps.where(f"as_of = {score_day}")
+    return scored.select("package_name", "base_downloads", "rose", score.alias("rise_score"))
 
 
 def forecast_category_impressions(spark: SparkSession, data: Source, start_days_ago: int = 16, **options) -> DataFrame:

@@ -64,10 +64,8 @@ def tagging_uplift_scores(spark: SparkSession, data: Source, **options) -> DataF
     described = ("package_name", "app_type", "play_category", "play_rating", "size", "price")
     treated = cohorts(store.stored_tags, days).selectExpr(*described, "'treated' AS role", "server_day")
     random_day = f"int({days.stop - 1} - pmod(xxhash64(package_name), {max(len(days), 1)}))"
-    untreated = (
-        store.packages.where("listed")
-        .join(store.stored_tags, "package_name", "left_anti")
-        .selectExpr(*described, f"stack(2, 'control', {random_day}, 'scored', {rules.current_day}) AS (role, server_day)")
+    untreated = store.untagged_packages.selectExpr(
+        *described, f"stack(2, 'control', {random_day}, 'scored', {rules.current_day}) AS (role, server_day)"
     )
     anchors = materialize(treated.unionByName(untreated))
     apps = materialize(
@@ -104,10 +102,11 @@ def tagging_uplift_scores(spark: SparkSession, data: Source, **options) -> DataF
 
 def _with_traffic(anchors: DataFrame, tracking: DataFrame) -> DataFrame:
     """``anchors`` with their recent traffic and with the ``installs`` of the week after, from one scan."""
+    sums = {**_RECENT_TRAFFIC, "installs": "if(day_offset > 0, install, 0)"}
     traffic = (
         traffic_around(anchors.select(*_ANCHOR), tracking, -max(_LOOKBACK_DAYS), FUNNEL_DAYS)
         .groupBy(*_ANCHOR)
-        .agg(*map(total, _RECENT_TRAFFIC.values(), _RECENT_TRAFFIC), total("if(day_offset > 0, install, 0)", "installs"))
+        .agg(*(total(expression, name) for name, expression in sums.items()))
     )
     return anchors.join(traffic, _ANCHOR, "left").fillna({"installs": 0})
 

@@ -15,6 +15,7 @@ from tagshelf.sources.scratch import materialize
 _FIELD_BYTES = 8
 _MEMORY_BYTES_PER_FILE_BYTE = 6
 _MAX_BROADCAST_BYTES = 512 << 20
+_SALTS_PER_PARTITION = 64
 _UNIT_BITS = {"": 0, "k": 10, "m": 20, "g": 30, "t": 40, "p": 50}
 
 
@@ -99,11 +100,10 @@ def lookup_joiner(
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Hashes of the keys that would fill over a quarter of an average partition, with the number of
-    salts that brings each below that. There are at most four of them per shuffle partition."""
+    """Hashes of the keys that would fill over a quarter of an average partition, each with a number of salts
+    in proportion to its rows. There can be at most four such keys per shuffle partition."""
     counts = materialize(rows.groupBy(F.xxhash64(*on).alias("_key")).count())
     all_rows = counts.agg(F.sum("count")).first()[0] or 0
-    fair_share = max(1, all_rows / (4 * shuffle_partitions(rows.sparkSession)))
-    return counts.where(F.col("count") > fair_share).select(
-        "_key", F.ceil(F.col("count") / fair_share).cast("int").alias("_salts")
-    )
+    partition_rows = max(1, all_rows / shuffle_partitions(rows.sparkSession))
+    salts = F.ceil(F.col("count") / partition_rows * _SALTS_PER_PARTITION).cast("int")
+    return counts.where(F.col("count") > partition_rows / 4).select("_key", salts.alias("_salts"))

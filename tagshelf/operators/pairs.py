@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tagshelf.operators.joins import join_lookup, spread
+from tagshelf.operators.joins import fits_broadcast, join_lookup, lookup_joiner, spread
 from tagshelf.sources.scratch import materialize
 
 TILE_ROWS = 1_000
@@ -54,3 +54,15 @@ def compare_within(
 
     pairs = side(left, "a").join(side(right, "b").hint("merge"), on)
     return pairs.where(f"({condition}) AND {member}_a < {member}_b").drop("_row", "_column")
+
+
+def describe_pairs(pairs: DataFrame, members: DataFrame, member: str) -> DataFrame:
+    """Give both ends of each pair the columns of their row in ``members``, with the ends' suffixes.
+
+    One member may be in a large share of all pairs. ``members`` is read more than once.
+    """
+    fits = fits_broadcast(members)
+    for end in "ab":
+        described = members.toDF(*(f"{column}_{end}" for column in members.columns))
+        pairs = lookup_joiner(pairs if fits else materialize(pairs), [f"{member}_{end}"], fits)(described)
+    return pairs

@@ -16,8 +16,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagshelf.operators.joins import fits_broadcast, join_lookup, lookup_joiner, spread
-from tagshelf.operators.pairs import Crowding, compare_within, crowding
+from tagshelf.operators.joins import join_lookup, spread
+from tagshelf.operators.pairs import Crowding, compare_within, crowding, describe_pairs
 from tagshelf.operators.ranking import cumulate, top_per_group
 from tagshelf.session import concurrently
 from tagshelf.sources.scratch import materialize
@@ -179,13 +179,9 @@ class TagSetIndex:
         if self._has_wide_sets:
             counted = counted.unionByName(self._wide_overlaps(min_shared))
         pairs = candidates.distinct().unionByName(counted, allowMissingColumns=True)
-        # One class can be the candidate of very many others, so these joins must cope with hot keys.
-        classes_fit = fits_broadcast(self.classes)
-        for side in "ab":
-            described = self.classes.toDF(*(f"{column}_{side}" for column in self.classes.columns))
-            pairs = lookup_joiner(pairs if classes_fit else materialize(pairs), [f"set_id_{side}"], classes_fit)(described)
         return (
-            pairs.withColumn("shared_nodes", F.expr("nvl(shared_nodes, size(array_intersect(nodes_a, nodes_b)))"))
+            describe_pairs(pairs, self.classes, "set_id")
+            .withColumn("shared_nodes", F.expr("nvl(shared_nodes, size(array_intersect(nodes_a, nodes_b)))"))
             .where(f"shared_nodes >= {min_shared} AND {self._reaches_threshold('shared_nodes')}")
             .withColumn("jaccard", F.expr("shared_nodes / (size_a + size_b - shared_nodes)"))
             .select(*_PAIR, "leader_b", "copies_b", "shared_nodes", "jaccard")

@@ -61,6 +61,27 @@ class Warehouse:
         with self.release() as release:
             return release.replace(table, rows)
 
+    def obsolete_folders(self, keep_versions: int) -> list[str]:
+        """The folders that none of the newest ``keep_versions`` versions needs, for a retention job to remove.
+
+        Unpublished writes are among them, so ask only while no job is running.
+        """
+        if keep_versions < 1:
+            raise ValueError("the newest version must be kept")
+        newest = self._newest()
+        needed = {
+            f"{name}/{folder.partition('/')[0]}"
+            for number in range(newest, max(newest - keep_versions, 0), -1)
+            for name, entry in self._manifest(number)["tables"].items()
+            for folder in entry["folders"]
+        }
+        return [
+            f"{self.root}/{name}/{folder}"
+            for name in files.list_names(self.spark, self.root)
+            for folder in files.list_names(self.spark, f"{self.root}/{name}")
+            if folder.startswith("write=") and f"{name}/{folder}" not in needed
+        ]
+
     def _newest(self) -> int:
         names = files.list_names(self.spark, f"{self.root}/_versions")
         return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)

@@ -180,7 +180,7 @@ export_records AS (
 ),
 export_cells AS (
     SELECT r.export_id, r.worklist, r.record_no, generate_subscripts(r.cells, 1)::INT AS cell_no,
-           unnest(header.cells) AS column_name, unnest(r.cells) AS cell_value
+           coalesce(unnest(header.cells), '') AS column_name, unnest(r.cells) AS cell_value
     FROM export_records r JOIN export_records header ON header.export_id = r.export_id AND header.record_no = 0
     WHERE r.record_no > 0 AND len(r.cells) = len(header.cells)
       AND (r.worklist IS DISTINCT FROM 'queue' OR list_contains(header.cells, 'package_name'))

@@ -66,8 +66,10 @@ class Store:
 
     @cached_property
     def stored_tags(self) -> DataFrame:
-        """``tags`` in a form that is cheap to read more than once."""
-        return self.tags if self.has(EDITOR_TAGS) else materialize(self.tags)
+        """``tags`` in a form that is cheap to read more than once. From here on, ``tags`` is that form too."""
+        if not self.has(EDITOR_TAGS):
+            self.tags = materialize(self.tags)
+        return self.tags
 
     @cached_property
     def measured_tags(self) -> DataFrame:

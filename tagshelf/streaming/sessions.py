@@ -43,36 +43,41 @@ def stream_editor_sessions(
 
     Open sessions are stored too. A late link may extend a stored session or join two of them.
     """
+    return start(
+        "editor_sessions", links, warehouse, lambda batch, release: _upsert(human_links(batch, rules), release), every
+    )
+
+
+def _upsert(editor_links: DataFrame, release: Release) -> None:
+    visits = release.append(EDITOR_VISITS, _visits(editor_links))
+    reach = (f"string(min(session_start) - {_PAUSE})", f"string(max(session_end) + {_PAUSE})")
+    first, last = visits.selectExpr(*reach).first()
+    if first is None:
+        return
+    within_reach = F.expr(f"session_end >= TIMESTAMP_NTZ '{first}' AND session_start <= TIMESTAMP_NTZ '{last}'")
+    sessions = materialize(_join_up(release.read(EDITOR_SESSIONS).where(within_reach), visits))
+
+    changed = sessions.where("changed")
+    spanned = "explode(sequence(week_start, date(session_end), INTERVAL 7 DAYS)) AS week"
+    weeks = distinct_values(changed.selectExpr(spanned), "week")
+    near = (
+        sessions.where(F.col("week_start").isin(weeks))
+        .join(_recount_targets(changed, release.read(EDITOR_VISITS, weeks)), list(EDITOR_SESSIONS.key), "left")
+        .withColumn("targets", F.coalesce("recounted", "targets"))
+    )
+    far = release.read(EDITOR_SESSIONS, weeks).where(~within_reach)
+    release.replace_partitions(EDITOR_SESSIONS, far.unionByName(near.select(*far.columns)), weeks)
 
-    def upsert(batch: DataFrame, release: Release) -> None:
-        visits = release.append(EDITOR_VISITS, _visits(human_links(batch, rules)))
-        first, last = visits.selectExpr(
-            f"string(min(session_start) - {_PAUSE})", f"string(max(session_end) + {_PAUSE})"
-        ).first()
-        if first is None:
-            return
-        within_reach = F.expr(f"session_end >= TIMESTAMP_NTZ '{first}' AND session_start <= TIMESTAMP_NTZ '{last}'")
-        sessions = materialize(_join_up(release.read(EDITOR_SESSIONS).where(within_reach), visits))
-
-        slots = sessions.where("changed").selectExpr(
-            "editor", "session_start", f"explode(sequence({_slot('session_start')}, {_slot('session_end')})) AS slot"
-        )
-        spanned = F.explode(F.expr("sequence(week_start, date(session_end), INTERVAL 7 DAYS)")).alias("week")
-        weeks = distinct_values(sessions.where("changed").select(spanned), "week")
-        targets = (
-            join_lookup(release.read(EDITOR_VISITS, weeks).select("editor", "slot", "app_id"), slots, ["editor", "slot"])
-            .groupBy(*EDITOR_SESSIONS.key)
-            .agg(F.expr("count(DISTINCT app_id) AS recounted"))
-        )
-        near = (
-            sessions.where(F.col("week_start").isin(weeks))
-            .join(targets, list(EDITOR_SESSIONS.key), "left")
-            .withColumn("targets", F.coalesce("recounted", "targets"))
-        )
-        far = release.read(EDITOR_SESSIONS, weeks).where(~within_reach)
-        release.replace_partitions(EDITOR_SESSIONS, far.unionByName(near.select(*far.columns)), weeks)
 
-    return start("editor_sessions", links, warehouse, upsert, every)
+def _recount_targets(sessions: DataFrame, visits: DataFrame) -> DataFrame:
+    slots = sessions.selectExpr(
+        *EDITOR_SESSIONS.key, f"explode(sequence({_slot('session_start')}, {_slot('session_end')})) AS slot"
+    )
+    return (
+        join_lookup(visits.select("editor", "slot", "app_id"), slots, ["editor", "slot"])
+        .groupBy(*EDITOR_SESSIONS.key)
+        .agg(F.expr("count(DISTINCT app_id) AS recounted"))
+    )
 
 
 def _slot(moment: str) -> str:

@@ -62,7 +62,8 @@ def stream_seven_day_funnel(
     is_late = f"loaded_day > server_day + {rules.wait_days}"
 
     def upsert(batch: DataFrame, release: Release) -> None:
-        rows = lookup_joiner(batch, ["app"], tag_days_fit)(tag_days).where(f"day - server_day BETWEEN 1 AND {FUNNEL_DAYS}")
+        of_tagged_apps = lookup_joiner(batch, ["app"], tag_days_fit)(tag_days)
+        rows = of_tagged_apps.where(f"day - server_day BETWEEN 1 AND {FUNNEL_DAYS}")
         increments = rows.groupBy(F.col("app").alias("package_name"), "server_day", "week_start").agg(
             *(total(f"if({is_late}, 0, {step})", counter) for step, counter in zip(FUNNEL_STEPS, COUNTERS)),
             F.expr(f"count_if({is_late}) AS late_rows"),

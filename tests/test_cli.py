@@ -4,6 +4,7 @@ import pytest
 
 from tagshelf import Warehouse
 from tagshelf.cli import main
+from tagshelf.plans.worklists import WORKLISTS
 from tagshelf.registry import JOBS, REPORTS
 from tagshelf.streaming.snapshots import MILESTONES
 from tagshelf.tables import DOWNLOAD_COUNTS, EDITOR_TAGS, TRACKING
@@ -39,6 +40,17 @@ def test_jobs_and_reports_share_a_warehouse(spark, make_inputs, tmp_path, capsys
     assert "|editor_tags|3|5285|3|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_exports_are_read_from_csv_files_once_per_content(spark, tmp_path):
+    sheet = tmp_path / "exports" / "queue" / "sponsors.csv"
+    sheet.parent.mkdir(parents=True)
+    for content in ("package_name\r\ncafé\r\n", "package_name\r\ncafé\r\n", "note,package_name\nnew,b\n"):
+        sheet.write_bytes(content.encode("utf-8-sig"))
+        folders = ("--data", tmp_path, "--exports", tmp_path / "exports", "--state", tmp_path / "state")
+        run("run", "load_worklists", *folders, "--current-day", 5296)
+    queue = Warehouse(spark, tmp_path / "state").read(WORKLISTS["queue"])
+    assert rows_of(queue, "package_name", "note") == [("b", "new"), ("café", None)]
+
+
 def test_a_stream_catches_up_and_ends(spark, make_inputs, tmp_path):
     (tmp_path / "landing").mkdir()
     write_table(tmp_path / "landing" / "rows.parquet", DOWNLOAD_COUNTS, [(5290, "a", 500)])

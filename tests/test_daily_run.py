@@ -111,7 +111,8 @@ def test_the_next_run_resumes_after_the_last_tag_day(spark, data, published):
 
 def test_reports_read_the_published_tables_instead_of_the_raw_ones(spark, make_inputs, published):
     scorecard = editor_scorecard(spark, make_inputs(), state=published.root, rules=RULES)
-    assert rows_of(scorecard, "tagged_by", "packages", "impression_7d") == [("ALGO", 1, 0), ("ann", 2, 37), ("bob", 1, 0)]
+    figures = rows_of(scorecard, "tagged_by", "packages", "impression_7d")
+    assert figures == [("ALGO", 1, 0), ("ann", 2, 37), ("bob", 1, 0)]
 
 
 def test_catching_up_after_a_crash_equals_one_run(spark, data, published, tmp_path):
@@ -142,13 +143,15 @@ def test_catching_up_after_a_crash_equals_one_run(spark, data, published, tmp_pa
 def test_a_resumed_run_sees_late_rows_only_on_open_days(spark, data, make_inputs):
     warehouse = Warehouse(spark)
     daily_refresh(spark, data, warehouse, RULES)
+    late_hits = [hit("a.note", 5287, 100, loaded=5296), hit("a.gone", 5287, 9, loaded=5296)]
     later = {
         **SMALL_STORE,
         "tlink": SMALL_STORE["tlink"] + links(3, [12], 5285, loaded=5296),
-        "tracking": SMALL_STORE["tracking"] + [hit("a.note", 5287, 100, loaded=5296), hit("a.gone", 5287, 9, loaded=5296)],
+        "tracking": SMALL_STORE["tracking"] + late_hits,
     }
     tags = daily_refresh(spark, make_inputs(**later), warehouse, current_day=TODAY + 1)
-    assert rows_of(tags, "package_name", "impression_7d") == [("a.fresh", 50), ("a.gone", 9), ("a.note", 30), ("g.race", 7)]
+    impressions = rows_of(tags, "package_name", "impression_7d")
+    assert impressions == [("a.fresh", 50), ("a.gone", 9), ("a.note", 30), ("g.race", 7)]
 
 
 def test_zoned_timestamps_and_the_session_zone_change_nothing(spark, make_inputs, published):
@@ -162,7 +165,7 @@ def test_zoned_timestamps_and_the_session_zone_change_nothing(spark, make_inputs
 
 @pytest.mark.parametrize(
     "damage",
-    [lambda table: table.drop_columns("install"), lambda table: table.set_column(1, "day", table["day"].cast("string"))],
+    [lambda rows: rows.drop_columns("install"), lambda rows: rows.set_column(1, "day", rows["day"].cast("string"))],
     ids=["missing column", "other type"],
 )
 def test_a_wrong_input_schema_stops_the_run(spark, make_inputs, damage):

@@ -63,9 +63,8 @@ def test_quantiles_hold_their_place_among_the_daily_totals(spark, messy_data):
 
 def test_intervals_agree_with_a_plain_bootstrap(spark, sample_data):
     data = str(sample_data / "sf0.1")
-    rates = dict(
-        ask(data, "SELECT tag_segment, list(install_7d / impression_7d) FROM segment_members WHERE impression_7d > 0 GROUP BY 1")
-    )
+    query = "SELECT tag_segment, list(install_7d / impression_7d) FROM segment_members WHERE impression_7d > 0"
+    rates = dict(ask(data, f"{query} GROUP BY ALL"))
     found = rows_of(segment_rate_intervals(spark, data))
     assert [row[0] for row in found] == sorted(rates)
     rng = np.random.default_rng(4)

@@ -53,8 +53,8 @@ def test_ratings_go_up_at_halves_and_are_null_when_too_large(spark):
 
 def test_typed_dates_must_be_real_and_in_one_of_two_forms(spark):
     july_10 = datetime.date(2014, 7, 10)
-    unreadable = ["2014-06-31", "2014-7-10", "2014-07-10 ", "2014-07-10\n", "13/1/2014", "2/29/2014", "7/10/14", "", None]
-    expected = {"2014-07-10": july_10, "7/10/2014": july_10, "07/10/2014": july_10, **dict.fromkeys(unreadable)}
+    unreadable = ["2014-06-31", "2014-7-10", "2014-07-10 ", "2014-07-10\n", "13/1/2014", "2/29/2014", "7/10/14", ""]
+    expected = dict.fromkeys(["2014-07-10", "7/10/2014", "07/10/2014"], july_10) | dict.fromkeys([*unreadable, None])
     assert evaluate(spark, typed_date(F.col("value")), expected) == expected
 
 
@@ -101,8 +101,8 @@ def test_csv_written_by_the_standard_library_is_read_back(spark):
             for _ in range(rng.randint(1, 5))
         ]
         file = io.StringIO()
-        style = {"lineterminator": rng.choice(["\n", "\r\n"]), "quoting": rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])}
-        csv.writer(file, **style).writerows(records)
+        ending, quoting = rng.choice(["\n", "\r\n"]), rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+        csv.writer(file, lineterminator=ending, quoting=quoting).writerows(records)
         expected[file.getvalue()] = [[cell or None for cell in record] for record in records]
     assert parse(spark, expected) == expected
 

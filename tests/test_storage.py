@@ -16,6 +16,10 @@ NUMBERS = Table("numbers", {"id": "bigint"})
 BY_PART = Table("by_part", {"part": "bigint", "id": "bigint"}, partition_by="part")
 
 
+def folder_of(rows):
+    return Path(urlparse(rows.inputFiles()[0]).path).parent
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path)
@@ -42,6 +46,15 @@ def test_partitions_are_replaced_or_emptied_without_deleting_a_file(spark, wareh
     assert files_before <= set(tmp_path.rglob("*"))
 
 
+def test_obsolete_folders_are_those_that_no_kept_version_reads(spark, warehouse):
+    replaced = warehouse.publish(NUMBERS, spark.range(1))
+    warehouse.publish(NUMBERS, spark.range(2))
+    with warehouse.release() as release:
+        release.append(NUMBERS, spark.range(3))
+    assert warehouse.obsolete_folders(keep_versions=3) == []
+    assert warehouse.obsolete_folders(keep_versions=1) == [str(folder_of(replaced))]
+
+
 def test_the_slower_of_two_writers_fails_instead_of_undoing_the_other(spark, warehouse):
     with pytest.raises(FileExistsError), warehouse.release() as slower:
         slower.replace(NUMBERS, spark.range(5))
@@ -58,9 +71,6 @@ def test_schemas_are_checked_on_writing_and_on_reading(spark, warehouse):
 
 
 def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
-    def folder_of(rows):
-        return Path(urlparse(rows.inputFiles()[0]).path).parent
-
     outside = folder_of(materialize(spark.range(3)))
     with scratch_scope(spark):
         (inside,) = concurrently(spark, lambda: folder_of(materialize(spark.range(3))))

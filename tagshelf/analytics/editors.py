@@ -16,7 +16,8 @@ from tagshelf.session import concurrently
 from tagshelf.sources.scratch import materialize
 from tagshelf.store import Source, Store
 
-_ITERATIONS_PER_CHECKPOINT = 2
+# So few editor-and-category totals are fitted in one stage, instead of with two shuffles per iteration.
+_TOTALS_PER_TASK = 50_000
 
 
 def editor_scorecard(spark: SparkSession, data: Source, **options) -> DataFrame:
@@ -165,11 +166,13 @@ def editor_rating_bias(
         "package_name", "tagged_by", "struct(play_category) AS category", "internal_rating"
     )
     mean = tags.selectExpr("try_divide(double(sum(internal_rating)), count(*))").first()[0] or 0.0
-    cells = (
+    cells = materialize(
         tags.groupBy("tagged_by", "category")
         .agg(F.expr("count(*) AS packages"), F.expr(f"double(sum(internal_rating)) - count(*) * {mean}D AS residual"))
         .withColumns({"editor_effect": F.lit(0.0), "category_effect": F.lit(0.0)})
     )
+    if cells.count() <= _TOTALS_PER_TASK:
+        cells = cells.coalesce(1)
 
     def refit(cells: DataFrame, effect: str, per: str, given: str) -> DataFrame:
         own = Window.partitionBy(per)
@@ -179,10 +182,8 @@ def editor_rating_bias(
     for iteration in range(1, iterations + 1):
         cells = refit(cells, "editor_effect", "tagged_by", "category_effect")
         cells = refit(cells, "category_effect", "category", "editor_effect")
-        if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
-            cells = materialize(cells)
 
-    return join_lookup(tags, cells, ["tagged_by", "category"]).selectExpr(
+    return join_lookup(tags, materialize(cells), ["tagged_by", "category"]).selectExpr(
         "package_name",
         "tagged_by",
         "editor_effect",

@@ -1,5 +1,7 @@
 """Every job and report against its plain-SQL definition, and on inputs without any rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tagshelf.analytics import downloads, editors, impact, lookalikes, quality, tags, workflow
@@ -19,36 +21,58 @@ SIZE_DEPENDENT = (
     lookalikes.lookalike_groups,
     lookalikes.similar_apps,
     quality.input_quality_audit,
+    tags.frequent_tag_sets,
     tags.hot_affinity_rank,
     tags.tag_cooccurrence,
     workflow.queue_name_repair,
 )
 
 
-def each(functions):
-    return pytest.mark.parametrize("function", functions, ids=lambda function: function.__name__)
+def side_by_side(request, check):
+    """Run ``check`` for the selected tests that use the calling fixture, several at once, as one small query
+    leaves most cores idle. Each test then picks up its own outcome."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    functions = [test.callspec.params["function"] for test in tests]
+    with ThreadPoolExecutor(6) as pool:
+        return {function: pool.submit(check, function) for function in functions}
 
 
 @pytest.fixture(scope="module")
-def no_data(tmp_path_factory):
-    return write_inputs(tmp_path_factory.mktemp("empty"))
+def on_messy_data(request, spark, messy_data):
+    return side_by_side(request, lambda function: assert_matches_definition(spark, function, messy_data))
+
+
+@pytest.fixture(scope="module")
+def as_if_large(request, spark, messy_data):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(editors, "_TOTALS_PER_TASK", 0)
+        return side_by_side(request, lambda function: assert_matches_definition(spark, function, messy_data))
+
+
+@pytest.fixture(scope="module")
+def on_no_data(request, spark, tmp_path_factory):
+    data = write_inputs(tmp_path_factory.mktemp("empty"))
+
+    def check(function):
+        if definition_of(function):
+            assert_matches_definition(spark, function, data)
+        else:
+            one_row_per_day = function.__name__ in ("resume_range", "approx_active_apps")
+            assert len(rows_of(function(spark, data))) == (90 if one_row_per_day else 0)
+
+    return side_by_side(request, check)
 
 
-@each([function for function in EVERYTHING if definition_of(function)])
-def test_matches_its_definition_on_messy_data(spark, messy_data, function):
-    assert assert_matches_definition(spark, function, messy_data)
+@pytest.mark.parametrize("function", [function for function in EVERYTHING if definition_of(function)])
+def test_matches_its_definition_on_messy_data(on_messy_data, function):
+    assert on_messy_data[function].result()
 
 
-@each(SIZE_DEPENDENT)
-def test_matches_its_definition_when_nothing_fits_a_broadcast(spark, messy_data, function):
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_matches_definition(spark, function, messy_data)
+@pytest.mark.parametrize("function", SIZE_DEPENDENT)
+def test_matches_its_definition_with_the_plan_for_large_data(as_if_large, function):
+    assert as_if_large[function].result()
 
 
-@each(EVERYTHING)
-def test_copes_with_empty_inputs(spark, no_data, function):
-    if definition_of(function):
-        assert_matches_definition(spark, function, no_data)
-    else:
-        one_row_per_day = function.__name__ in ("resume_range", "approx_active_apps")
-        assert len(rows_of(function(spark, no_data))) == (90 if one_row_per_day else 0)
+@pytest.mark.parametrize("function", EVERYTHING)
+def test_copes_with_empty_inputs(on_no_data, function):
+    on_no_data[function].result()

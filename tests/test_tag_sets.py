@@ -5,8 +5,8 @@ import random
 import pytest
 
 from tagshelf.analytics.lookalikes import approx_lookalike_pairs, lookalike_groups, similar_apps
-from tagshelf.analytics.tags import tag_cooccurrence
-from tagshelf.operators import pairs, set_similarity
+from tagshelf.analytics.tags import frequent_tag_sets, tag_cooccurrence
+from tagshelf.operators import bundles, pairs, set_similarity
 from tests.support import assert_matches_definition, rows_of, tagged_catalog, write_inputs
 
 
@@ -48,6 +48,15 @@ def test_longer_signatures_and_tiles_lose_no_neighbour(spark, awkward_data, monk
     assert_matches_definition(spark, similar_apps, awkward_data)
 
 
+@pytest.mark.parametrize("subsets_worth_listing", [0, 200, 10**6])
+def test_bundles_are_the_same_however_early_the_growing_stops(spark, make_inputs, monkeypatch, subsets_worth_listing):
+    rng = random.Random(7)
+    sets = [rng.sample(range(9), rng.randint(1, 6)) for _ in range(100)] + [range(20, 25)] * 11 + [range(3000)]
+    data = make_inputs(**tagged_catalog({f"app.{number}": nodes for number, nodes in enumerate(sets)}))
+    monkeypatch.setattr(bundles, "SUBSETS_WORTH_LISTING", subsets_worth_listing)
+    assert ("20,21,22,23,24", 5, 12, 12 / len(sets)) in assert_matches_definition(spark, frequent_tag_sets, data)
+
+
 def test_thousands_of_copies_are_searched_as_one(spark, make_inputs):
     names = [f"copy.{number:05d}" for number in range(20_000)]
     data = make_inputs(**tagged_catalog(dict.fromkeys(names, range(12))))

@@ -3,52 +3,44 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagshelf.functions.values import total
 from tagshelf.operators.components import connected_components
 from tagshelf.operators.joins import join_lookup, spread
+from tagshelf.operators.pairs import describe_pairs
 from tagshelf.operators.ranking import top_per_group
-from tagshelf.operators.set_similarity import TagSetIndex
-from tagshelf.session import concurrently
+from tagshelf.operators.set_similarity import Likeness, find_matches
 from tagshelf.sources.scratch import materialize
 from tagshelf.store import Source, Store
 
 
 def similar_apps(
-    spark: SparkSession,
-    data: Source,
-    neighbours: int = 5,
-    min_jaccard: float = 0.5,
-    min_shared: int = 3,
-    **options,
+    spark: SparkSession, data: Source, neighbours: int = 5, min_jaccard: float = 0.5, min_shared: int = 3, **options
 ) -> DataFrame:
     """For each package, the ``neighbours`` packages whose editors' tags are most like its own.
 
-    They rank by Jaccard similarity, then by shared tags, then by name. The search is exact. Packages with
-    the same tags share one short list, from which each drops only itself.
+    They rank by Jaccard similarity, then by shared tags, then by name. The search is exact. Each tail of a tag set
+    gets a short list of its best matches, with one place to spare for the package itself. A package that is not on
+    such a list is beaten by all that are, so every package finds its neighbours on the lists of its own tails.
     """
-    index = TagSetIndex(Store(spark, data, **options).tag_sets, min_jaccard)
-    first_names = top_per_group(index.members, ["set_id"], ["package_name"], neighbours + 1).selectExpr(
-        "set_id AS set_id_b", "package_name AS similar_package"
-    )
-    entry = "struct(-jaccard AS distance, -shared_nodes AS lack, similar_package)"
-    nearest, names = concurrently(
-        spark, lambda: materialize(index.nearest(min_shared, neighbours)), lambda: materialize(first_names)
+    tag_sets = Store(spark, data, **options).tag_sets
+    members, pairs = find_matches(tag_sets, Likeness(min_jaccard, min_shared=min_shared))
+    best_first = [F.desc("jaccard"), F.desc("shared_nodes"), "similar_package"]
+
+    first_names = top_per_group(members, ["tail"], ["package_name"], neighbours + 1).selectExpr(
+        "tail AS tail_b", "package_name AS similar_package"
     )
-    short_lists = (
-        join_lookup(nearest, names, ["set_id_b"])
-        .groupBy(F.col("set_id_a").alias("set_id"))
-        .agg(F.expr(f"slice(sort_array(collect_list({entry})), 1, {neighbours + 1}) AS short_list"))
+    offers = join_lookup(pairs, first_names, ["tail_b"]).withColumnRenamed("tail_a", "tail")
+    short_lists = top_per_group(offers, ["tail"], best_first, neighbours + 1).select(
+        "tail", "similar_package", "shared_nodes", "jaccard"
     )
-    others = f"slice(filter(short_list, entry -> entry.similar_package != package_name), 1, {neighbours})"
     return (
-        join_lookup(index.members, materialize(short_lists), ["set_id"])
-        .selectExpr("package_name", f"posexplode({others}) AS (place, entry)")
-        .selectExpr(
-            "package_name",
-            "entry.similar_package",
-            "place + 1 AS rank_no",
-            "-entry.lack AS shared_nodes",
-            "-entry.distance AS jaccard",
-        )
+        join_lookup(members, materialize(short_lists), ["tail"])
+        .where("similar_package != package_name")
+        .repartition("package_name")
+        .groupBy("package_name", "similar_package")
+        .agg(F.expr("max(shared_nodes) AS shared_nodes"), F.expr("max(jaccard) AS jaccard"))
+        .transform(top_per_group, ["package_name"], best_first, neighbours)
+        .select("package_name", "similar_package", "rank_no", "shared_nodes", "jaccard")
     )
 
 
@@ -57,23 +49,28 @@ def lookalike_groups(
 ) -> DataFrame:
     """Groups of richly tagged packages that chains of nearly equal tag sets connect: likely copies.
 
-    Each linked package comes with its group's first name and size, and its own number of direct links.
+    Each linked package comes with its group's first name and size, and its own number of direct links. Links are
+    counted and followed between the tails of tag sets, so those within a large family are never listed.
     """
-    index = TagSetIndex(Store(spark, data, **options).tag_sets, min_jaccard, min_tags)
-    links = materialize(index.matches().selectExpr("set_id_a AS vertex", "set_id_b AS neighbour", "copies_b"))
-    degrees = links.groupBy("vertex").agg(F.expr("sum(copies_b - int(vertex = neighbour)) AS direct_links"))
-    linked = materialize(
-        degrees.join(connected_components(links.drop("copies_b")), "vertex")
-        .withColumnRenamed("vertex", "set_id")
-        .join(index.classes.select("set_id", "leader", "copies"), "set_id")
+    members, pairs = find_matches(Store(spark, data, **options).tag_sets, Likeness(min_jaccard, min_size=min_tags))
+    tails = members.groupBy("tail").agg(F.expr("count(*) AS packages"), F.expr("min(package_name) AS leader"))
+    links = materialize(describe_pairs(pairs.where("is_counted"), tails, "tail"))
+    degrees = links.groupBy(F.col("tail_a").alias("tail"), F.col("leader_a").alias("leader")).agg(
+        total("packages_b - int(tail_a = tail_b)", "direct_links")
     )
-    groups = linked.groupBy("component").agg(
-        F.expr("min(leader) AS group_name"), F.expr("sum(copies) AS group_size")
+    # A package has a handful of tails, and is in one group with the leaders of those that are linked.
+    linked = materialize(
+        join_lookup(members, degrees, ["tail"])
+        .groupBy("package_name")
+        .agg(total("direct_links"), F.expr("collect_set(leader) AS leaders"))
+        .withColumn("vertex", F.array_min("leaders"))
     )
-    described = join_lookup(linked, groups, ["component"]).select(
-        "set_id", "group_name", "group_size", "direct_links"
+    edges = linked.selectExpr("vertex", "explode(leaders) AS neighbour").union(links.select("leader_a", "leader_b"))
+    placed = materialize(join_lookup(linked.drop("leaders"), connected_components(edges), ["vertex"]))
+    groups = placed.groupBy("component").agg(
+        F.expr("min(package_name) AS group_name"), F.expr("count(*) AS group_size")
     )
-    return join_lookup(index.members, materialize(described), ["set_id"]).drop("set_id")
+    return join_lookup(placed, groups, ["component"]).select("package_name", "group_name", "group_size", "direct_links")
 
 
 def approx_lookalike_pairs(
@@ -81,12 +78,19 @@ def approx_lookalike_pairs(
 ) -> DataFrame:
     """Pairs of richly tagged packages with largely the same tags, as leads on copied games.
 
-    A few missed pairs would do no harm here, but the exact search is used all the same: it passes over the
-    very common tags, which would crowd the buckets of a MinHash search.
+    A few missed pairs would do no harm here, but the exact search is used all the same: it passes over the very
+    common tags, which would crowd the buckets of a MinHash search. A family of copies has quadratically many pairs;
+    ``lookalike_groups`` describes it in one row per package.
     """
-    index = TagSetIndex(Store(spark, data, **options).tag_sets, min_jaccard, min_tags)
-    pairs = index.matches().select("set_id_a", "set_id_b", "jaccard")
-    for side in "ab":
-        members = spread(index.members, "package_name").toDF(f"package_{side}", f"set_id_{side}")
-        pairs = join_lookup(members, materialize(pairs), [f"set_id_{side}"]).drop(f"set_id_{side}")
-    return pairs.where("package_a < package_b").select("package_a", "package_b", "jaccard")
+    members, pairs = find_matches(Store(spark, data, **options).tag_sets, Likeness(min_jaccard, min_size=min_tags))
+
+    def packages(end: str) -> DataFrame:
+        return spread(members, "package_name").selectExpr(f"package_name AS package_{end}", f"tail AS tail_{end}")
+
+    one_end = join_lookup(packages("a"), pairs, ["tail_a"]).select("package_a", "tail_b", "jaccard")
+    return (
+        join_lookup(packages("b"), materialize(one_end), ["tail_b"])
+        .where("package_a < package_b")
+        .groupBy("package_a", "package_b")
+        .agg(F.expr("max(jaccard) AS jaccard"))
+    )

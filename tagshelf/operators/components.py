@@ -12,16 +12,18 @@ from tagshelf.sources.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of each ``vertex`` in ``edges``, named by one of its vertices.
 
-    ``edges`` has the columns ``vertex`` and ``neighbour``, lists each edge in both directions and is
-    read several times. In each pass every vertex merges into the one with the smallest hash among itself
-    and its neighbours. That shrinks any graph by a constant factor on average, so even a long chain needs
-    only logarithmically many passes, and no task ever gathers a component.
+    ``edges`` has the columns ``vertex`` and ``neighbour``; direction, loops and repeats do not matter. In each pass
+    every vertex merges into the one with the smallest hash among itself and its neighbours. That shrinks any graph
+    by a constant factor on average, so even a long chain needs only logarithmically many passes, and no task ever
+    gathers a component.
     """
+    edges = _stored_once_each(edges)
     labels, fits = None, False
     for seed in itertools.count():
-        both_ends = edges.selectExpr("vertex", "explode(array(vertex, neighbour)) AS choice")
+        ends = "explode(array(vertex, neighbour))"
+        choices = edges.selectExpr(f"{ends} AS chooser", f"{ends} AS choice").withColumnRenamed("chooser", "vertex")
         merged = materialize(
-            both_ends.groupBy("vertex").agg(F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS merged"))
+            choices.groupBy("vertex").agg(F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS merged"))
         )
         fits = fits or fits_broadcast(merged)
         if labels is None:
@@ -30,10 +32,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
             labels = _relabel(labels, "component", merged, fits)
             labels = labels if fits else materialize(labels)
         contracted = _relabel(_relabel(edges, "vertex", merged, fits), "neighbour", merged, fits)
-        edges = materialize(contracted.where("vertex != neighbour").distinct())
+        edges = _stored_once_each(contracted.where("vertex != neighbour"))
         if edges.isEmpty():
             break
-    return labels.select("vertex", "component")
+    return materialize(labels.select("vertex", "component"))
+
+
+def _stored_once_each(edges: DataFrame) -> DataFrame:
+    ordered = edges.select(F.least("vertex", "neighbour"), F.greatest("vertex", "neighbour"))
+    return materialize(ordered.toDF("vertex", "neighbour").distinct())
 
 
 def _relabel(rows: DataFrame, column: str, merged: DataFrame, fits: bool) -> DataFrame:

@@ -44,6 +44,8 @@ def total_bytes(rows: DataFrame) -> Column:
     for column, kind in rows.dtypes:
         if kind in ("string", "binary"):
             widths.append(f"coalesce(octet_length(`{column}`), 0)")
+        elif kind == "array<bigint>":
+            widths.append(f"coalesce({_FIELD_BYTES} * (array_size(`{column}`) + 2), 0)")
         elif kind.startswith(("array", "map", "struct")):
             widths.append(f"coalesce(octet_length(to_json(`{column}`)), 0)")
     return F.expr(f"coalesce(sum({' + '.join(widths)}), 0)")

@@ -1,259 +1,239 @@
-"""Exact Jaccard search over the packages' tag sets, without comparing every set with every other.
+"""Exact Jaccard search over the packages' tag sets, without listing the pairs of packages.
 
-Four ideas keep the work near linear, and none of them can lose a match:
+Each set is ordered from its rarest tag to its most common one. Its *tails* are what remains as tags are dropped
+from the front, for as long as enough remain for a match. Two sets match exactly if they have tails that begin with
+the same tag and overlap enough. So the search compares tails, not packages:
 
-* Packages that no other package can tell apart form one *class*, which is searched once.
-* Two sets that overlap enough must share some of their rarest tags (prefix filtering). Sets meet under
-  combinations of those, and the combinations get longer while the meeting places are crowded.
-* Most sets that meet are ruled out by their sizes and a 64-bit summary, before any tags are fetched.
-* Very large sets are never gathered into arrays. They are compared tag by tag in joins.
+* Packages with the same tail and set size are interchangeable in it. Copies share all their tails, and near copies
+  all those behind the few rare tags that tell them apart. However large such a family, it has few tails.
+* Tails meet only under their first tag, which is among the rarest of the set (prefix filtering). While those
+  meeting places are crowded, further tags are added to them.
+* Most tails that meet are ruled out by their lengths and a 64-bit summary, before any tags are fetched.
+
+Very large sets are never gathered into arrays. They are compared whole, tag by tag, in joins.
 """
 
 import math
+from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagshelf.operators.joins import join_lookup, spread
 from tagshelf.operators.pairs import Crowding, compare_within, crowding, describe_pairs
-from tagshelf.operators.ranking import cumulate, top_per_group
+from tagshelf.operators.ranking import cumulate
 from tagshelf.session import concurrently
 from tagshelf.sources.scratch import materialize
 
 # Sets with more tags than this are "wide", and are not held as arrays.
 MAX_ARRAY_TAGS = 64
 
-# Overlaps up to this size are so common that ``nearest`` must not list all pairs that have them.
-_SMALL_OVERLAP = 4
-
 _MAX_SIGNATURE_TAGS = 4
 
 # Shuffling one signature costs about as much as this many comparisons.
 _COMPARISONS_PER_SIGNATURE = 50
 
-_PAIR = ("set_id_a", "set_id_b")
+_PAIR = ("tail_a", "tail_b")
+_OVERLAP = (*_PAIR, "size_a", "size_b", "shared_nodes")
 
 
-class TagSetIndex:
-    """Tag sets with at least ``min_size`` tags, prepared for a search at a Jaccard ``threshold``.
+@dataclass(frozen=True)
+class Likeness:
+    """When two tag sets match: both have ``min_size`` tags, they share ``min_shared``, and reach ``min_jaccard``."""
 
-    A tag that only one package has cannot be shared. Packages whose sets have the same size and the same
-    shareable tags form a class, identified by a 128-bit fingerprint.
+    min_jaccard: float
+    min_size: int = 1
+    min_shared: int = 1
 
-    Attributes:
-        members: ``package_name`` and ``set_id`` of each package.
-        classes: Per ``set_id``, its ``size``, its number of ``shareable`` tags, its number of packages
-            (``copies``), the first of their names (``leader``) and, unless it is wide, its shareable
-            ``nodes``, rarest first.
-    """
+    def __post_init__(self) -> None:
+        if not 0 < self.threshold <= 1:
+            raise ValueError("min_jaccard must be above 0 and at most 1")
 
-    def __init__(self, tag_sets: DataFrame, threshold: float, min_size: int = 1):
-        if not 0 < threshold <= 1:
-            raise ValueError("the threshold must be above 0 and at most 1")
-        # As a fraction, the threshold can be compared in whole numbers.
-        self.threshold = Fraction(threshold).limit_denominator(1_000)
-        self.min_size = min_size
-
-        popularity, wide = concurrently(
-            tag_sets.sparkSession,
-            lambda: materialize(tag_sets.groupBy("node_id").agg(F.expr("count(*) AS holders"))),
-            lambda: wide_packages(tag_sets, MAX_ARRAY_TAGS),
-        )
-        self._tags = join_lookup(tag_sets, popularity, ["node_id"])
-        self._has_wide_sets = wide is not None
-
-        profiles = materialize(_profiles(self._tags, wide).where(f"size >= {min_size} AND shareable > 0"))
-        self.members = profiles.select("package_name", "set_id")
-        self.classes = materialize(
-            profiles.groupBy("set_id", "size", "shareable").agg(
-                F.expr("count(*) AS copies"),
-                F.expr("min(package_name) AS leader"),
-                F.expr("any_value(nodes) AS nodes"),
-            )
-        )
+    @property
+    def threshold(self) -> Fraction:
+        """``min_jaccard`` in a form that can be compared in whole numbers."""
+        return Fraction(self.min_jaccard).limit_denominator(1_000)
 
-    def matches(self, min_shared: int = 1) -> DataFrame:
-        """All pairs of classes whose packages reach the threshold and share ``min_shared`` tags.
-
-        Pairs come in both directions. A class is paired with itself if its own packages match each
-        other. Columns: ``set_id_a``, ``set_id_b``, ``leader_b``, ``copies_b``, ``shared_nodes``, ``jaccard``.
-        """
-        return self._verify(self._candidates(min_shared), min_shared)
-
-    def nearest(self, min_shared: int, k: int) -> DataFrame:
-        """The rows of ``matches`` that hold the ``k`` best neighbours of each package.
-
-        Neighbours rank by Jaccard, then by shared tags, then by name.
-        """
-        searches = [partial(self._candidates, max(min_shared, _SMALL_OVERLAP + 1))]
-        if min_shared <= _SMALL_OVERLAP:
-            searches.append(partial(self._best_small_overlaps, min_shared, k + 1))
-        candidates = reduce(DataFrame.union, concurrently(self.classes.sparkSession, *searches))
-        order = [F.desc("jaccard"), F.desc("shared_nodes"), "leader_b"]
-        return top_per_group(self._verify(candidates, min_shared), ["set_id_a"], order, k + 1)
-
-    def _reaches_threshold(self, shared: str) -> str:
-        """SQL for whether sets of ``size_a`` and ``size_b`` match if they share ``shared`` tags."""
-        above, below = self.threshold.as_integer_ratio()
-        return f"({shared}) * {above + below} >= {above} * (size_a + size_b)"
-
-    def _least_overlap(self, min_shared: int) -> int:
-        """The fewest tags that any matching pair shares."""
-        return max(min_shared, math.ceil(2 * self.min_size * self.threshold / (1 + self.threshold)))
-
-    def _with_slack(self, min_shared: int) -> DataFrame:
-        """The classes that can match at all, with ``slack``: how many shareable tags a match may lack."""
-        above, below = self.threshold.as_integer_ratio()
-        needed = f"greatest({self._least_overlap(min_shared)}, (size * {above} + {below - 1}) DIV {below})"
-        return self.classes.withColumn("slack", F.expr(f"int(shareable - {needed})")).where("slack >= 0")
-
-    def _candidates(self, min_shared: int) -> DataFrame:
-        """A superset of the matching pairs of classes that are not wide, in both directions."""
-        summary = "aggregate(nodes, 0L, (bits, node) -> bits | shiftleft(1L, hash(node)))"
-        narrow = self._with_slack(min_shared).where("nodes IS NOT NULL").withColumn("bits", F.expr(summary))
-        longest = min(_MAX_SIGNATURE_TAGS, self._least_overlap(min_shared))
-        signatures, load = _cheapest_signatures(spread(narrow, "set_id"), longest)
-
-        # Each bit in which two summaries differ stands for a tag that only one of the sets has.
-        by_summary = "(shareable_a + shareable_b - bit_count(bits_a ^ bits_b)) DIV 2"
-        possible = self._reaches_threshold(f"least(reach_a, reach_b, {by_summary})")
-        entries = signatures.select("signature", "set_id", "size", "shareable", "bits", "reach")
-        return _both_ways(compare_within(entries, ["signature"], "set_id", possible, load))
-
-    def _best_small_overlaps(self, min_shared: int, keep: int) -> DataFrame:
-        """Pair each class with the best ``keep`` holders of each small subset of its tags.
-
-        Among the sets that contain a subset, the smallest are the most similar to any set that shares just
-        that subset. So the others cannot be among its best neighbours, however many they are.
-        """
-        above, below = self.threshold.as_integer_ratio()
-        narrow = spread(self.classes.where("nodes IS NOT NULL"), "set_id")
-
-        def subsets_of_size(overlap: int) -> DataFrame:
-            able = narrow.where(f"shareable >= {overlap} AND size * {above} <= {overlap * below}")
-            subsets = _signatures(able.withColumn("slack", F.expr(f"int(shareable - {overlap})")), overlap)
-            return subsets.selectExpr("signature", "subset", f"{overlap} AS overlap", "set_id", "size", "leader")
-
-        subsets = reduce(DataFrame.union, map(subsets_of_size, range(min_shared, _SMALL_OVERLAP + 1)))
-        best = (
-            top_per_group(subsets, ["signature", "subset"], ["size", "leader"], keep)
-            .withColumn("holders", F.count("*").over(Window.partitionBy("signature", "subset")))
-            .where("holders > 1")
-            .selectExpr("signature", "set_id AS set_id_b", "size AS size_b")
-        )
-        seekers = subsets.selectExpr("signature", "overlap", "set_id AS set_id_a", "size AS size_a")
-        return (
-            join_lookup(seekers, materialize(best), ["signature"])
-            .where(f"{self._reaches_threshold('overlap')} AND set_id_a != set_id_b")
-            .select(*_PAIR)
-        )
+    @property
+    def least_overlap(self) -> int:
+        """The fewest tags that any match shares."""
+        return max(self.min_shared, math.ceil(2 * self.min_size * self.threshold / (1 + self.threshold)))
 
-    def _wide_overlaps(self, min_shared: int) -> DataFrame:
-        """Pairs with a wide class that may match, in both directions, with their exact ``shared_nodes``."""
-        large = self._with_slack(min_shared).where(f"size > {math.floor(MAX_ARRAY_TAGS * self.threshold)}")
-        leaders = large.selectExpr("leader AS package_name", "set_id", "size", "slack")
-        tags = materialize(join_lookup(self._tags.where("holders > 1"), leaders, ["package_name"]))
-
-        rarity = cumulate(tags.groupBy("set_id", "slack", "holders").count(), ["set_id"], "holders")
-        rare_enough = materialize(rarity.where("below <= slack").select("set_id", "holders"))
-        prefixes = join_lookup(tags, rare_enough, ["set_id", "holders"]).select("node_id", "set_id", "size")
-        possible = (
-            f"greatest(size_a, size_b) > {MAX_ARRAY_TAGS} AND {self._reaches_threshold('least(size_a, size_b)')}"
-        )
-        pairs = materialize(compare_within(prefixes, ["node_id"], "set_id", possible).select(*_PAIR).distinct())
+    @property
+    def needed_by_set(self) -> str:
+        """SQL for the fewest tags that a set of some ``size`` shares with any match."""
+        return self._at_least(self.threshold, "size")
 
-        overlaps = (
-            join_lookup(tags.selectExpr("set_id AS set_id_a", "node_id"), pairs, ["set_id_a"])
-            .join(tags.selectExpr("set_id AS set_id_b", "node_id"), ["set_id_b", "node_id"], "left_semi")
-            .groupBy(*_PAIR)
-            .agg(F.expr("count(*) AS shared_nodes"))
-        )
-        return _both_ways(overlaps, "shared_nodes")
+    @property
+    def needed_by_pair(self) -> str:
+        """SQL for the tags that sets of ``size_a`` and ``size_b`` must share to match."""
+        return self._at_least(self.threshold / (1 + self.threshold), "(size_a + size_b)")
 
-    def _verify(self, candidates: DataFrame, min_shared: int) -> DataFrame:
-        counted = self.classes.where("copies > 1").selectExpr(
-            "set_id AS set_id_a", "set_id AS set_id_b", "shareable AS shared_nodes"
-        )
-        if self._has_wide_sets:
-            counted = counted.unionByName(self._wide_overlaps(min_shared))
-        pairs = candidates.distinct().unionByName(counted, allowMissingColumns=True)
-        return (
-            describe_pairs(pairs, self.classes, "set_id")
-            .withColumn("shared_nodes", F.expr("nvl(shared_nodes, size(array_intersect(nodes_a, nodes_b)))"))
-            .where(f"shared_nodes >= {min_shared} AND {self._reaches_threshold('shared_nodes')}")
-            .withColumn("jaccard", F.expr("shared_nodes / (size_a + size_b - shared_nodes)"))
-            .select(*_PAIR, "leader_b", "copies_b", "shared_nodes", "jaccard")
-        )
+    def _at_least(self, share: Fraction, tags: str) -> str:
+        above, below = share.as_integer_ratio()
+        return f"int(greatest({self.least_overlap}, ({tags} * {above} + {below - 1}) DIV {below}))"
 
 
-def wide_packages(tag_sets: DataFrame, max_tags: int) -> DataFrame | None:
-    """The names of the packages with over ``max_tags`` tags, or None in the usual case that none has."""
-    wide = tag_sets.groupBy("package_name").count().where(f"count > {max_tags}").select("package_name")
-    return None if wide.isEmpty() else materialize(wide)
+class Matches(NamedTuple):
+    """All matching pairs of packages, in compressed form. Both tables are stored.
 
+    Attributes:
+        members: Which ``package_name`` has which ``tail``, for the tails that occur in ``pairs``.
+        pairs: Every package with ``tail_a`` matches every other package with ``tail_b``. Rows come in both
+            directions. Two packages may be covered by several rows: the largest ``shared_nodes`` and ``jaccard``
+            among those are their true ones, and exactly one of those rows ``is_counted``.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def find_matches(tag_sets: DataFrame, likeness: Likeness) -> Matches:
+    """Search stored ``tag_sets``, which have one row per ``package_name`` and ``node_id``."""
+    wide = tag_sets.groupBy("package_name").count().where(f"count > {MAX_ARRAY_TAGS}").select("package_name")
+    popularity, none_is_wide = concurrently(
+        tag_sets.sparkSession,
+        lambda: materialize(tag_sets.groupBy("node_id").agg(F.expr("count(*) AS holders"))),
+        wide.isEmpty,
+    )
+    tags = join_lookup(tag_sets, popularity, ["node_id"])
 
-def _profiles(tags: DataFrame, wide: DataFrame | None) -> DataFrame:
-    if wide is None:
-        tags = tags.withColumn("wide", F.lit(None))
+    if none_is_wide:
+        members, overlaps = _search_tails(tags, likeness)
     else:
-        tags = join_lookup(tags, wide.withColumn("wide", F.lit(True)), ["package_name"], "left")
-    gathered = tags.groupBy("package_name").agg(
+        tags = materialize(tags)
+        narrow = join_lookup(tags, materialize(wide), ["package_name"], "left_anti")
+        searches = concurrently(
+            tag_sets.sparkSession, lambda: _search_tails(narrow, likeness), lambda: _search_wide_sets(tags, likeness)
+        )
+        members, overlaps = (first.unionByName(second) for first, second in zip(*searches))
+
+    # Walking down two matching sets, their tails lose one shared tag at a time. So they share just the number
+    # that is needed exactly once. Pairs with a wide set have only one row anyway.
+    needed = likeness.needed_by_pair
+    both_ways = "array_distinct(array(struct(tail_a, tail_b), struct(tail_b AS tail_a, tail_a AS tail_b)))"
+    pairs = materialize(
+        overlaps.where(f"shared_nodes >= {needed}").selectExpr(
+            f"inline({both_ways})",
+            "shared_nodes",
+            "shared_nodes / (size_a + size_b - shared_nodes) AS jaccard",
+            f"shared_nodes = {needed} OR greatest(size_a, size_b) > {MAX_ARRAY_TAGS} AS is_counted",
+        )
+    )
+    matched_tails = pairs.selectExpr("tail_a AS tail").distinct()
+    return Matches(materialize(join_lookup(members, matched_tails, ["tail"], "left_semi")), pairs)
+
+
+def _search_tails(tags: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]:
+    """The packages' tails, and the overlaps of those that may match. A tag with one holder begins no tail."""
+    sets = tags.groupBy("package_name").agg(
         F.expr("count(*) AS size"),
-        F.expr("count_if(holders > 1) AS shareable"),
-        F.expr("bit_xor(xxhash64(1, node_id)) FILTER (WHERE holders > 1) AS high"),
-        F.expr("bit_xor(xxhash64(2, node_id)) FILTER (WHERE holders > 1) AS low"),
-        F.expr("collect_list(struct(holders, node_id)) FILTER (WHERE holders > 1 AND wide IS NULL) AS tags"),
+        F.expr("sort_array(collect_list(struct(holders, node_id)) FILTER (WHERE holders > 1)).node_id AS shareable"),
+    )
+    members = materialize(
+        sets.where(f"size >= {likeness.min_size} AND size(shareable) >= {likeness.needed_by_set}")
+        .selectExpr("*", f"posexplode(sequence({likeness.needed_by_set}, size(shareable))) AS (slack, length)")
+        .selectExpr("package_name", "size", "slack", "slice(shareable, -length, length) AS nodes")
+        .withColumn("tail", F.expr(_fingerprint("xxhash64(1, size, nodes)", "xxhash64(2, size, nodes)")))
+    )
+    tails = materialize(members.groupBy("tail", "size", "slack", "nodes").agg(F.expr("count(*) AS packages")))
+
+    summary = "aggregate(nodes, 0L, (bits, node) -> bits | shiftleft(1L, hash(node)))"
+    summarised = spread(tails, "tail").selectExpr("*", "size(nodes) AS length", f"{summary} AS bits")
+    signatures, load = _cheapest_signatures(summarised, min(_MAX_SIGNATURE_TAGS, likeness.least_overlap))
+    entries = signatures.select("signature", "tail", "size", "length", "bits", "reach")
+    # Each bit in which two summaries differ stands for a tag that only one of the tails has.
+    by_summary = "(length_a + length_b - bit_count(bits_a ^ bits_b)) DIV 2"
+    possible = f"least(reach_a, reach_b, {by_summary}) >= {likeness.needed_by_pair}"
+    candidates = compare_within(entries, ["signature"], "tail", possible, load).select(*_PAIR).distinct()
+
+    overlaps = (
+        describe_pairs(candidates, tails.select("tail", "size", "nodes"), "tail")
+        .where("nodes_a[0] = nodes_b[0]")
+        .withColumn("shared_nodes", F.expr("bigint(size(array_intersect(nodes_a, nodes_b)))"))
+        .select(*_OVERLAP)
+    )
+    return members.select("package_name", "tail"), overlaps.union(_with_itself(tails, "size(nodes)"))
+
+
+def _search_wide_sets(tags: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]:
+    """``_search_tails`` for the pairs with a wide set. Here a set has one tail: all its shareable tags."""
+    smallest_partner = max(likeness.min_size, math.ceil((MAX_ARRAY_TAGS + 1) * likeness.threshold))
+    halves = (f"xxhash64(count(*), bit_xor(xxhash64({half}, node_id)) FILTER (WHERE holders > 1))" for half in (1, 2))
+    members = materialize(
+        tags.groupBy("package_name")
+        .agg(
+            F.expr("count(*) AS size"),
+            F.expr("count_if(holders > 1) AS length"),
+            F.expr(f"{_fingerprint(*halves)} AS tail"),
+        )
+        .withColumn("slack", F.expr(f"length - {likeness.needed_by_set}"))
+        .where(f"size >= {smallest_partner} AND slack >= 0")
     )
-    return gathered.selectExpr(
-        "package_name",
-        "unhex(md5(concat_ws(' ', size, high, low))) AS set_id",
-        "size",
-        "shareable",
-        f"if(size <= {MAX_ARRAY_TAGS}, sort_array(tags).node_id, NULL) AS nodes",
+    tails = members.groupBy("tail", "size", "length", "slack").agg(
+        F.expr("count(*) AS packages"), F.expr("min(package_name) AS package_name")
     )
+    nodes = materialize(join_lookup(tags.where("holders > 1"), tails, ["package_name"]))
+
+    rarity = cumulate(nodes.groupBy("tail", "slack", "holders").count(), ["tail"], "holders")
+    rare_enough = materialize(rarity.where("below <= slack").select("tail", "holders"))
+    prefixes = join_lookup(nodes, rare_enough, ["tail", "holders"]).select("node_id", "tail", "size")
+    possible = f"greatest(size_a, size_b) > {MAX_ARRAY_TAGS} AND least(size_a, size_b) >= {likeness.needed_by_pair}"
+    candidates = materialize(compare_within(prefixes, ["node_id"], "tail", possible).drop("node_id").distinct())
+
+    overlaps = (
+        join_lookup(nodes.selectExpr("tail AS tail_a", "node_id"), candidates, ["tail_a"])
+        .join(nodes.selectExpr("tail AS tail_b", "node_id"), ["tail_b", "node_id"], "left_semi")
+        .groupBy(*_PAIR, "size_a", "size_b")
+        .agg(F.expr("count(*) AS shared_nodes"))
+    )
+    copies = _with_itself(tails.where(f"size > {MAX_ARRAY_TAGS}"), "length")
+    return members.select("package_name", "tail"), overlaps.union(copies)
+
+
+def _with_itself(tails: DataFrame, length: str) -> DataFrame:
+    """The overlap between the packages of each tail that has several."""
+    return tails.where("packages > 1").selectExpr("tail", "tail", "size", "size", length).toDF(*_OVERLAP)
+
 
+def _fingerprint(*halves: str) -> str:
+    """SQL that joins two 64-bit hashes into one 128-bit value, which is too long to collide at any scale."""
+    return "unhex(" + " || ".join(f"lpad(hex({half}), 16, '0')" for half in halves) + ")"
 
-def _signatures(classes: DataFrame, length: int) -> DataFrame:
-    """One row per way to choose ``length`` of a class's tags, in order, passing over at most ``slack``.
 
-    The first ``length`` tags that two matching sets share are such a choice in both. ``reach`` is the most
-    tags that they can then share: the chosen ones and all later ones.
+def _signatures(tails: DataFrame, tags: int) -> DataFrame:
+    """One row per way to choose ``tags`` of a tail's tags, starting with the first and passing over at most ``slack``.
+
+    The first tags that two matching tails share are such a choice in both. ``reach`` is the most tags that they can
+    then share: the chosen ones and all later ones.
     """
-    chosen = [f"node_{place}" for place in range(length)]
-    rows = classes.withColumn("skipped", F.lit(0))
-    for place, node in enumerate(chosen):
-        options = f"slice(nodes, {place + 1} + skipped, slack - skipped + 1)"
+    rows = tails.selectExpr("*", "xxhash64(nodes[0]) AS signature", "0 AS skipped")
+    for chosen in range(1, tags):
+        options = f"slice(nodes, {chosen + 1} + skipped, slack - skipped + 1)"
         rows = (
-            rows.selectExpr("*", f"posexplode({options}) AS (skip, {node})")
-            .withColumn("skipped", F.expr("skipped + skip"))
-            .drop("skip")
+            rows.selectExpr("*", f"posexplode({options}) AS (skip, node)")
+            .withColumns({"signature": F.xxhash64("signature", "node"), "skipped": F.expr("skipped + skip")})
+            .drop("skip", "node")
         )
-    return rows.withColumns(
-        {"signature": F.xxhash64(*chosen), "subset": F.array(*chosen), "reach": F.expr("shareable - skipped")}
-    )
+    return rows.withColumn("reach", F.expr("length - skipped"))
 
 
-def _cheapest_signatures(classes: DataFrame, longest: int) -> tuple[DataFrame, Crowding]:
+def _cheapest_signatures(tails: DataFrame, most_tags: int) -> tuple[DataFrame, Crowding]:
     """Lengthen the signatures for as long as the comparisons saved outweigh the rows added."""
 
     def cost(load: Crowding) -> float:
         return load.rows * _COMPARISONS_PER_SIGNATURE + load.comparisons
 
-    best = _signatures(classes, 1)
+    best = _signatures(tails, 1)
     best_load = crowding(best, ["signature"])
-    for length in range(2, longest + 1):
+    for tags in range(2, most_tags + 1):
         if best_load.comparisons <= 2 * best_load.rows * _COMPARISONS_PER_SIGNATURE:
             break
-        longer = _signatures(classes, length)
+        longer = _signatures(tails, tags)
         load = crowding(longer, ["signature"])
         if cost(load) >= cost(best_load):
             break
         best, best_load = longer, load
     return best, best_load
-
-
-def _both_ways(pairs: DataFrame, *columns: str) -> DataFrame:
-    directions = "array(struct(set_id_a, set_id_b), struct(set_id_b AS set_id_a, set_id_a AS set_id_b))"
-    return pairs.selectExpr(f"inline({directions})", *columns)

@@ -87,7 +87,7 @@ def test_quantiles_from_a_histogram_are_exact(spark):
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain, star, loop = range(400), range(1000, 1200), range(2000, 2001)
     edges = [*itertools.pairwise(chain), *((star[-1], leaf) for leaf in star[:-1]), (loop[0], loop[0])]
-    vertices, neighbours = zip(*edges, *(edge[::-1] for edge in edges))
+    vertices, neighbours = zip(*edges)
     members = {}
     for vertex, component in connected_components(frame(spark, vertex=vertices, neighbour=neighbours)).collect():
         members.setdefault(component, []).append(vertex)

@@ -7,6 +7,7 @@ import pytest
 from tagshelf.analytics.lookalikes import approx_lookalike_pairs, lookalike_groups, similar_apps
 from tagshelf.analytics.tags import frequent_tag_sets, tag_cooccurrence
 from tagshelf.operators import bundles, pairs, set_similarity
+from tagshelf.operators.set_similarity import Likeness, find_matches
 from tests.support import assert_matches_definition, rows_of, tagged_catalog, write_inputs
 
 
@@ -19,6 +20,7 @@ def awkward_tag_sets():
     sets += [range(20, 34)] * 15
     sets += [[*range(20, 33), next(unique)] for _ in range(8)]
     sets += [[*range(40, 50), next(unique), next(unique), next(unique)] for _ in range(3)]
+    sets += [rng.sample(range(60, 78), 17) + rng.sample(range(500, 520), rng.randrange(3)) for _ in range(80)]
     sets += [range(100 + step, 118 + step) for step in range(0, 60, 2)]
     sets += [rng.sample(range(200, 222), rng.randint(10, 20)) for _ in range(60)]
     sets += [rng.sample(range(300, 400), size) for size in (30, 33, 45, 60, 64, 65, 66, 80, 90, 95, 99)]
@@ -37,15 +39,15 @@ def test_awkward_tag_sets(spark, awkward_data, report):
     assert assert_matches_definition(spark, report, awkward_data)
 
 
-@pytest.mark.parametrize("length", [2, 4])
-def test_longer_signatures_and_tiles_lose_no_neighbour(spark, awkward_data, monkeypatch, length):
-    def fixed_length(classes, longest):
-        signatures = set_similarity._signatures(classes, min(length, longest))
+@pytest.mark.parametrize("report, length", [(similar_apps, 2), (similar_apps, 4), (lookalike_groups, 4)])
+def test_longer_signatures_and_tiles_lose_no_match(spark, awkward_data, monkeypatch, report, length):
+    def fixed_length(tails, most_tags):
+        signatures = set_similarity._signatures(tails, min(length, most_tags))
         return signatures, pairs.crowding(signatures, ["signature"])
 
     monkeypatch.setattr(set_similarity, "_cheapest_signatures", fixed_length)
     monkeypatch.setattr(pairs, "TILE_ROWS", 8)
-    assert_matches_definition(spark, similar_apps, awkward_data)
+    assert_matches_definition(spark, report, awkward_data)
 
 
 @pytest.mark.parametrize("subsets_worth_listing", [0, 200, 10**6])
@@ -66,3 +68,14 @@ def test_thousands_of_copies_are_searched_as_one(spark, make_inputs):
 
     chosen = similar_apps(spark, data).groupBy("similar_package").count()
     assert rows_of(chosen) == [*((name, 19_999) for name in names[:5]), (names[5], 5)]
+
+
+def test_near_copies_that_all_differ_are_not_compared_in_pairs(spark):
+    """Each of 6,000 packages lacks one of 20 common tags and has one of 300 others. All 18 million pairs match."""
+    nodes = "array_append(array_remove(sequence(0L, 19L), id % 20), 100 + id DIV 20)"
+    tag_sets = spark.range(6_000).selectExpr("string(id) AS package_name", f"explode({nodes}) AS node_id")
+    members, matches = find_matches(tag_sets, Likeness(0.8, min_size=12))
+    assert matches.count() < 25 * 6_000
+
+    covered = pairs.describe_pairs(matches.where("is_counted"), members.groupBy("tail").count(), "tail")
+    assert covered.selectExpr("sum(count_a * (count_b - int(tail_a = tail_b)))").first()[0] == 6_000 * 5_999

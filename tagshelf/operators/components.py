@@ -22,9 +22,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in itertools.count():
         ends = "explode(array(vertex, neighbour))"
         choices = edges.selectExpr(f"{ends} AS chooser", f"{ends} AS choice").withColumnRenamed("chooser", "vertex")
-        merged = materialize(
-            choices.groupBy("vertex").agg(F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS merged"))
-        )
+        # Edges often fan out from the smallest vertex, so the first pass goes by the vertices' own order.
+        order = f"xxhash64({seed}, choice)" if seed else "choice"
+        merged = materialize(choices.groupBy("vertex").agg(F.expr(f"min_by(choice, {order}) AS merged")))
         fits = fits or fits_broadcast(merged)
         if labels is None:
             labels = merged.withColumnRenamed("merged", "component")

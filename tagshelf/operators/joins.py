@@ -10,10 +10,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagshelf.sources.files import file_bytes
 from tagshelf.sources.scratch import materialize
 
 _FIELD_BYTES = 8
 _MEMORY_BYTES_PER_FILE_BYTE = 6
+_HIGH_COMPRESSION = 30
+_FEW_FILES = 32
 _MAX_BROADCAST_BYTES = 512 << 20
 _SALTS_PER_PARTITION = 64
 _UNIT_BITS = {"": 0, "k": 10, "m": 20, "g": 30, "t": 40, "p": 50}
@@ -52,8 +55,17 @@ def total_bytes(rows: DataFrame) -> Column:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    limit = broadcast_limit(rows.sparkSession)
-    return limit >= 0 and rows.agg(total_bytes(rows)).first()[0] <= limit
+    """Whether a stored table, or a selection or an aggregate of one, is within ``broadcast_limit``.
+
+    If its files are tiny beside the limit, the rows are not even read.
+    """
+    spark, paths = rows.sparkSession, rows.inputFiles()
+    limit = broadcast_limit(spark)
+    if limit < 0:
+        return False
+    if 0 < len(paths) <= _FEW_FILES and sum(file_bytes(spark, path) for path in paths) * _HIGH_COMPRESSION <= limit:
+        return True
+    return rows.agg(total_bytes(rows)).first()[0] <= limit
 
 
 def join_collapsed(

@@ -32,8 +32,8 @@ def tagged_apps_backfill(
 ) -> DataFrame:
     """Append to ``editor_tags`` each app on the first of ``days`` on which editors finished tagging it.
 
-    ``days`` defaults to all reporting days. Stored packages are skipped and stored rows are not
-    rewritten, so a rerun adds nothing. Returns the appended rows.
+    ``days`` defaults to all reporting days. Stored packages are skipped and keep their rows,
+    so a rerun adds nothing. Returns the appended rows.
     """
     store = Store(spark, data, state, rules)
     store.inputs.check(APPS, LINKS)

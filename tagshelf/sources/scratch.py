@@ -6,7 +6,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    return Path(_own_temporary_folder().name).as_uri()
+    return f"file:{_own_temporary_folder().name}"
 
 
 @cache

@@ -12,9 +12,11 @@ Readers follow the newest manifest and never see unfinished output. Nothing is o
 so earlier versions stay readable. A warehouse is meant to have one writer at a time.
 """
 
+import bisect
 import json
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
@@ -25,6 +27,9 @@ from tagshelf.sources import files
 from tagshelf.sources.scratch import scratch_path
 from tagshelf.tables import Table
 
+# A partition that has been appended to this often is rewritten as one folder, to keep its reads fast.
+MAX_APPENDS = 64
+
 
 class Warehouse:
     """The tables under ``root``, or in a new scratch folder if no root is given.
@@ -83,8 +88,15 @@ class Warehouse:
         ]
 
     def _newest(self) -> int:
-        names = files.list_names(self.spark, f"{self.root}/_versions")
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        """Versions have no gaps, so bisection finds the last. A stream makes too many to list them each time."""
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect.bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
     def _manifest(self, number: int) -> dict:
         if number == 0:
@@ -150,8 +162,8 @@ class Release(Version):
         return self._record(table, [], self._write(table, rows))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` without rewriting the stored ones, and return them as written."""
-        return self._record(table, self._folders(table), self._write(table, rows))
+        """Add ``rows`` beside the stored ones, and return them as written."""
+        return self._record(table, self._compacted(table), self._write(table, rows))
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Iterable = ()) -> DataFrame:
         """Replace the partitions that occur in ``rows``, and those named even if they are now empty."""
@@ -160,6 +172,13 @@ class Release(Version):
         kept = [folder for folder in self._folders(table) if _partition_value(folder) not in replaced]
         return self._record(table, kept, written)
 
+    def _compacted(self, table: Table) -> list[str]:
+        folders = self._folders(table)
+        appends = Counter(map(_partition_value, folders))
+        tidy = [folder for folder in folders if appends[_partition_value(folder)] < MAX_APPENDS]
+        scattered = sorted(set(folders) - set(tidy))
+        return tidy + self._write(table, self._scan(table, scattered)) if scattered else folders
+
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         table.check(dict(rows.dtypes))
         rows = rows.selectExpr(*table.columns)
@@ -182,4 +201,5 @@ class Release(Version):
 
 
 def _partition_value(folder: str) -> str:
-    return unquote(folder.rpartition("=")[2])
+    """The value in ``write=<id>/<column>=<value>``; empty for a table without partitions."""
+    return unquote(folder.partition("/")[2].partition("=")[2])

@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tagshelf import Warehouse
+from tagshelf.operators.joins import fits_broadcast
 from tagshelf.session import concurrently
 from tagshelf.sources.scratch import materialize, scratch_scope, shared_folder
 from tagshelf.tables import SchemaMismatch, Table
@@ -46,6 +47,16 @@ def test_partitions_are_replaced_or_emptied_without_deleting_a_file(spark, wareh
     assert files_before <= set(tmp_path.rglob("*"))
 
 
+def test_many_appends_are_compacted_and_lose_no_row(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tagshelf.sources.warehouse.MAX_APPENDS", 3)
+    for number in range(1, 8):
+        with warehouse.release() as release:
+            release.append(BY_PART, spark.range(number, number + 1).selectExpr("id DIV 7 AS part", "id"))
+        assert warehouse.version().number == number
+    assert rows_of(warehouse.read(BY_PART)) == [(number // 7, number) for number in range(1, 8)]
+    assert len(warehouse.read(BY_PART).inputFiles()) == 3
+
+
 def test_obsolete_folders_are_those_that_no_kept_version_reads(spark, warehouse):
     replaced = warehouse.publish(NUMBERS, spark.range(1))
     warehouse.publish(NUMBERS, spark.range(2))
@@ -78,6 +89,11 @@ def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
     assert outside.exists() and not inside.exists()
 
 
+def test_folders_may_have_blanks_and_percent_signs(spark, tmp_path):
+    stored = Warehouse(spark, tmp_path / "50% of café").publish(NUMBERS, spark.range(3))
+    assert stored.count() == 3 and fits_broadcast(stored)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     on_a_cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -116,9 +116,7 @@ def snapshot_changes(spark: SparkSession, data: Source, **options) -> DataFrame:
 def tier_climb_times(spark: SparkSession, data: Source, **options) -> DataFrame:
     """Days from one download tier to the next, for apps that were tagged before they got there and others."""
     store = Store(spark, data, **options)
-    steps = ", ".join(
-        f"{lower}L, {higher}L, {STAMPS[lower]}, {STAMPS[higher]}" for lower, higher in pairwise(STAMPS)
-    )
+    steps = ", ".join(f"{lower}L, {higher}L, {STAMPS[lower]}, {STAMPS[higher]}" for lower, higher in pairwise(STAMPS))
     group = ["from_tier", "to_tier", "tagged"]
     histogram = (
         store.trends.join(store.tags.select("package_name", "server_day"), "package_name", "left")

@@ -41,9 +41,7 @@ def catalog_features(editor_rating: bool = True, downloads: bool = True) -> list
     return features
 
 
-def fit(
-    training: DataFrame, label: str, features: Sequence[str], family: str, category: str | None = None
-) -> Column:
+def fit(training: DataFrame, label: str, features: Sequence[str], family: str, category: str | None = None) -> Column:
     """Fit on all rows of ``training``, and return the prediction as a column that is never null.
 
     Args:

@@ -6,14 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagshelf.operators.joins import fits_broadcast, join_lookup, lookup_joiner, spread
-from tagshelf.session import concurrently
 from tagshelf.sources.scratch import materialize
 
 _ITERATIONS_PER_CHECKPOINT = 3
 
-# Adds to each edge a column that holds an aggregate over the edges of its package.
-PerPackage = Callable[[DataFrame, str, str], DataFrame]
-
 
 def affinity_scores(tag_sets: DataFrame, sources: DataFrame, iterations: int, restart: float) -> DataFrame:
     """Each package's ``score`` and whether it ``is_source``. Scores add up to 1 unless there is no source.
@@ -24,45 +20,35 @@ def affinity_scores(tag_sets: DataFrame, sources: DataFrame, iterations: int, re
 
     Only one number per tag passes from one iteration to the next. If all tags fit a broadcast, then no
     package has too many for a task, and the edges stay in place throughout, grouped by package. Otherwise
-    both steps are salted joins.
+    both steps are salted joins. Both inputs are read more than once.
     """
-    if iterations < 1:
-        raise ValueError("at least one iteration is needed")
-    flagged = join_lookup(tag_sets, sources.selectExpr("package_name", "true AS is_source"), ["package_name"], "left")
-    edges = flagged.fillna({"is_source": False})
-    source_count, tags_fit = concurrently(
-        tag_sets.sparkSession, sources.count, lambda: fits_broadcast(tag_sets.groupBy("node_id").count())
-    )
-    start = f"if(is_source, 1 / {max(source_count, 1)}, 0)"
+    flags = sources.selectExpr("package_name", "true AS is_source")
+    edges = join_lookup(tag_sets, flags, ["package_name"], "left").fillna({"is_source": False})
+    start = f"if(is_source, 1 / {max(sources.count(), 1)}, 0)"
 
-    def walk(edges: DataFrame, per_package: PerPackage) -> DataFrame:
-        from_tags = lookup_joiner(edges, ["node_id"], tags_fit)
+    def walk(edges: DataFrame, receive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``receive`` turns the tags' shares into the edges, each with all that its package ``received``."""
         scored = edges.withColumn("score", F.expr(start))
         for iteration in range(1, iterations + 1):
             shares = scored.groupBy("node_id").agg(F.expr("avg(score / tags) AS share"))
-            if not tags_fit or iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+            if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
                 shares = materialize(shares)
-            scored = per_package(from_tags(shares), "sum(share)", "received").withColumn(
-                "score", F.expr(f"{restart}D * {start} + {1 - restart}D * received")
-            )
+            scored = receive(shares).withColumn("score", F.expr(f"{restart}D * {start} + {1 - restart}D * received"))
         return materialize(scored.groupBy("package_name", "is_source").agg(F.expr("max(score) AS score")))
 
-    if not tags_fit:
-        edges = materialize(_by_salted_join(edges, "count(*)", "tags"))
-        return walk(edges, _by_salted_join)
-    edges = _in_place(spread(edges, "package_name"), "count(*)", "tags").persist()
+    if not fits_broadcast(tag_sets.groupBy("node_id").count()):
+        sizes = tag_sets.groupBy("package_name").agg(F.expr("count(*) AS tags"))
+        edges = materialize(join_lookup(edges, sizes, ["package_name"]))
+        by_tag, by_package = (lookup_joiner(edges, [key], lookup_fits=False) for key in ("node_id", "package_name"))
+        received = F.expr("sum(share) AS received")
+        return walk(edges, lambda shares: by_package(by_tag(shares).groupBy("package_name").agg(received)))
+
+    package = Window.partitionBy("package_name")
+    edges = spread(edges, "package_name").withColumn("tags", F.count("*").over(package)).persist()
+    by_tag = lookup_joiner(edges, ["node_id"], lookup_fits=True)
     try:
+        # The planner relies on a cached table's partitioning only once the cache is filled.
         edges.count()
-        return walk(edges, _in_place)
+        return walk(edges, lambda shares: by_tag(shares).withColumn("received", F.sum("share").over(package)))
     finally:
         edges.unpersist()
-
-
-def _in_place(edges: DataFrame, aggregate: str, name: str) -> DataFrame:
-    return edges.withColumn(name, F.expr(aggregate).over(Window.partitionBy("package_name")))
-
-
-def _by_salted_join(edges: DataFrame, aggregate: str, name: str) -> DataFrame:
-    edges = materialize(edges)
-    totals = edges.groupBy("package_name").agg(F.expr(f"{aggregate} AS {name}"))
-    return lookup_joiner(edges, ["package_name"], lookup_fits=False)(totals)

@@ -13,12 +13,18 @@ from pyspark.sql import functions as F
 from tagshelf.sources.files import file_bytes
 from tagshelf.sources.scratch import materialize
 
-_FIELD_BYTES = 8
+# Spark's broadcast threshold is meant for compressed files. Rows take about this many times more in memory.
 _MEMORY_BYTES_PER_FILE_BYTE = 6
+_MAX_BROADCAST_BYTES = 512 << 20
+
+# A lookup in a few files is not measured if it would fit even after growing this many times.
 _HIGH_COMPRESSION = 30
 _FEW_FILES = 32
-_MAX_BROADCAST_BYTES = 512 << 20
+
+# A hot key is cut into pieces much smaller than a partition, so that the pieces even out.
 _SALTS_PER_PARTITION = 64
+
+_FIELD_BYTES = 8
 _UNIT_BITS = {"": 0, "k": 10, "m": 20, "g": 30, "t": 40, "p": 50}
 
 
@@ -34,7 +40,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 def broadcast_limit(spark: SparkSession) -> int:
     """The most uncompressed bytes that may be broadcast; negative if broadcasting is off.
 
-    It follows the session's threshold, which Spark applies to compressed files: 60 MB for the default 10 MB.
+    It follows ``spark.sql.autoBroadcastJoinThreshold``: 60 MB for the default of 10 MB.
     """
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()

@@ -21,9 +21,7 @@ def register_packages(trends: DataFrame, snapshots: DataFrame) -> DataFrame:
     return apply_snapshots(trends, snapshots, tiers=())
 
 
-def apply_snapshots(
-    trends: DataFrame, snapshots: DataFrame, tiers: Sequence[int] = DOWNLOAD_TIERS
-) -> DataFrame:
+def apply_snapshots(trends: DataFrame, snapshots: DataFrame, tiers: Sequence[int] = DOWNLOAD_TIERS) -> DataFrame:
     """Register the packages of any number of snapshots, and stamp the ``tiers`` they were seen in.
 
     A stamp is the first day on which the downloads equal the tier exactly, or 0 for "not yet". So a
@@ -38,10 +36,8 @@ def apply_snapshots(
         .groupBy("package_name")
         .agg(*(F.expr(f"min(if(downloads = {tier}, server_day, NULL)) AS seen_{tier}") for tier in STAMPS))
     )
-    stamps = (
-        f"coalesce(nullif({stamp}, 0), {f'seen_{tier}' if tier in tiers else 0}, 0) AS {stamp}"
-        for tier, stamp in STAMPS.items()
-    )
+    seen = {tier: f"seen_{tier}" if tier in tiers else "NULL" for tier in STAMPS}
+    stamps = (f"coalesce(nullif({stamp}, 0), {seen[tier]}, 0) AS {stamp}" for tier, stamp in STAMPS.items())
     return trends.join(sightings, "package_name", "full").selectExpr("package_name", *stamps)
 
 

@@ -51,9 +51,7 @@ def tagged_apps(apps: DataFrame, links: DataFrame, days: range, rules: Rules) ->
     return as_editor_tags(finishing_days(apps, daily_work(human_links(links, rules, days)), rules))
 
 
-def newly_tagged_apps(
-    stored: DataFrame, apps: DataFrame, links: DataFrame, days: range, rules: Rules
-) -> DataFrame:
+def newly_tagged_apps(stored: DataFrame, apps: DataFrame, links: DataFrame, days: range, rules: Rules) -> DataFrame:
     """``tagged_apps`` without the packages in ``stored``: a package is recorded once, ever."""
     return tagged_apps(apps, links, days, rules).join(stored, "package_name", "left_anti")
 

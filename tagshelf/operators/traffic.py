@@ -18,16 +18,12 @@ _MAX_SPELLED_OUT_DAYS = 15
 
 def usable_tracking(tracking: DataFrame) -> DataFrame:
     """The rows that have an app and a day, with the app as ``package_name``."""
-    return tracking.where("app IS NOT NULL AND day IS NOT NULL").selectExpr(
-        "app AS package_name", "day", *FUNNEL_STEPS
-    )
+    return tracking.where("app IS NOT NULL AND day IS NOT NULL").selectExpr("app AS package_name", "day", *FUNNEL_STEPS)
 
 
 def daily_totals(traffic: DataFrame) -> DataFrame:
     """``usable_tracking`` summed per package and day. A step that is null throughout stays null."""
-    return traffic.groupBy("package_name", "day").agg(
-        *(F.expr(f"sum({step}) AS {step}") for step in FUNNEL_STEPS)
-    )
+    return traffic.groupBy("package_name", "day").agg(*(F.expr(f"sum({step}) AS {step}") for step in FUNNEL_STEPS))
 
 
 def traffic_of(packages: DataFrame, tracking: DataFrame) -> DataFrame:

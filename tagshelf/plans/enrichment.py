@@ -14,11 +14,15 @@ _KEY = ("package_name", "server_day")
 
 
 def enrich_tags(
-    spark: SparkSession, data: Source, state: State = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data: Source, state: State = None, rules: Rules = DEFAULT_RULES, since_day: int | None = None
 ) -> DataFrame:
-    """Update the queue, delisting and fast-growth flags and the publication date in one write."""
+    """Update the queue, delisting and fast-growth flags and the publication date in one write.
+
+    ``since_day`` limits the queue flag, as in ``flag_queued``.
+    """
     store = Store(spark, data, state, rules)
-    tags = update_tags(store, lambda tags: store.enrich(tags, rules.first_day))
+    since_day = rules.first_day if since_day is None else since_day
+    tags = update_tags(store, lambda tags: store.enrich(tags, since_day))
     return tags.select(*_KEY, "pie", "in_playstore", "hot", "publication_date")
 
 
@@ -39,9 +43,7 @@ def flag_queued(
     return tags.select(*_KEY, "pie")
 
 
-def flag_delisted(
-    spark: SparkSession, data: Source, state: State = None, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def flag_delisted(spark: SparkSession, data: Source, state: State = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Mark the tagged packages that have left the store."""
     store = Store(spark, data, state, rules)
     tags = update_tags(store, lambda tags: enrichment.with_store_flag(tags, store.inputs.apps, rules))

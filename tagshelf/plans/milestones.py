@@ -22,24 +22,18 @@ def download_snapshot(
         return release.replace_partitions(DOWNLOAD_COUNTS, store.snapshot, [rules.last_day])
 
 
-def stamp_milestones(
-    spark: SparkSession, data: Source, state: State = None, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def stamp_milestones(spark: SparkSession, data: Source, state: State = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Apply all stored snapshots to ``download_trends`` at once, as if they came one by one."""
     return _replay_history(Store(spark, data, state, rules))
 
 
-def refresh_trends(
-    spark: SparkSession, data: Source, state: State = None, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def refresh_trends(spark: SparkSession, data: Source, state: State = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Snapshot the catalog, start tracking new apps, and stamp the tiers seen for the first time."""
     store = Store(spark, data, state, rules)
     return _update_trends(store, lambda trends: milestones.apply_snapshots(trends, store.snapshot))
 
 
-def register_apps(
-    spark: SparkSession, data: Source, state: State = None, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def register_apps(spark: SparkSession, data: Source, state: State = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Start tracking the listed apps that ``download_trends`` lacks, without stamping anything."""
     store = Store(spark, data, state, rules)
     return _update_trends(store, lambda trends: milestones.register_packages(trends, store.snapshot))
@@ -53,9 +47,7 @@ def stamp_milestone(
     return _update_trends(store, lambda trends: milestones.apply_snapshots(trends, store.snapshot, [tier]))
 
 
-def prune_delisted(
-    spark: SparkSession, data: Source, state: State = None, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def prune_delisted(spark: SparkSession, data: Source, state: State = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Drop delisted apps from ``download_trends``. The daily run keeps them, as they may come back."""
     store = Store(spark, data, state, rules)
     return _update_trends(store, lambda trends: milestones.without_delisted(trends, store.inputs.apps, rules))

@@ -8,9 +8,7 @@ from tagshelf.store import Source, State, Store
 from tagshelf.tables import SEGMENT_METRICS
 
 
-def segment_report(
-    spark: SparkSession, data: Source, state: State = None, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def segment_report(spark: SparkSession, data: Source, state: State = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Publish ``segment_metrics``: rating, count and first-week traffic of six segments on every day.
 
     Counters are filled days after tagging, so all days are rebuilt and not just the newest.

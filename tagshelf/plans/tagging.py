@@ -52,9 +52,7 @@ def tagged_apps_day(
     return tagged_apps_backfill(spark, data, state, rules, range(day, day + 1))
 
 
-def editor_report(
-    spark: SparkSession, data: Source, state: State = None, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def editor_report(spark: SparkSession, data: Source, state: State = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Publish ``editor_tag_report``: how many apps and games each editor finished each day, by rating.
 
     The report is rebuilt from ``editor_tags`` as a whole, so no rerun can lose or double a day.

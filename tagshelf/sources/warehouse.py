@@ -37,9 +37,7 @@ class Warehouse:
     ``after_write`` is called with a table's name once its rows are written, before they are published.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str | None = None, after_write: Callable[[str], None] | None = None
-    ):
+    def __init__(self, spark: SparkSession, root: str | None = None, after_write: Callable[[str], None] | None = None):
         self.spark = spark
         self.root = str(root or scratch_path(spark)).rstrip("/")
         self.after_write = after_write

@@ -47,9 +47,7 @@ _STREAMS = {
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, function in _BY_NAME.items():
-            summary = " ".join(inspect.getdoc(function).split("\n\n")[0].split())
-            print(f"{'run' if function in JOBS else 'report'} {name}\n    {summary}")
+        print("\n".join(map(_describe, _BY_NAME.values())))
         return
     spark = build_session()
     with scratch_scope(spark):
@@ -60,6 +58,11 @@ def main(argv: Sequence[str] | None = None) -> None:
             result.show(truncate=40)
 
 
+def _describe(function: Callable) -> str:
+    summary = " ".join(inspect.getdoc(function).split("\n\n")[0].replace("``", "").split())
+    return f"{'run' if function in JOBS else 'report'} {function.__name__}\n    {summary}"
+
+
 def _run_by_name(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     function = _BY_NAME[args.name]
     return function(spark, _inputs(spark, args), state=args.state, rules=_rules(args), **dict(args.option))

@@ -15,6 +15,8 @@ def within_one_edit(typed: DataFrame, known: DataFrame) -> DataFrame:
     text. A typed text looks up only the entries that would make a match. Texts under one entry differ in
     a single character, so no entry is crowded, however many names share a long prefix.
     """
+    longest = known.agg(F.max(F.length("known_text"))).first()[0] or 0
+    typed = typed.where(F.length("typed_text") <= longest + 1)
     entries = _at_each_position(spread(known, "known_text"), "known_text").selectExpr(
         *known.columns, "xxhash64(position, rest) AS entry"
     )

@@ -33,7 +33,7 @@ def consolidate_tracking_shards(
         spark.read.schema(TRACKING.ddl).parquet(f"{shard_dir}/{shard}").withColumn("shard", F.lit(shard))
         for shard in shards
     )
-    rows = reduce(DataFrame.union, scans, TRACKING_QUARANTINE.empty(spark))
+    rows = reduce(DataFrame.unionByName, scans, TRACKING_QUARANTINE.empty(spark))
 
     with as_warehouse(spark, state).release() as release:
         concurrently(

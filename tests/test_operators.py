@@ -103,5 +103,5 @@ def test_every_text_one_edit_away_is_found(spark, either_join):
         return {head + new + tail[drop:] for head, tail in cuts for new in ("", *alphabet) for drop in (0, 1)}
 
     expected = [(text, near, int(text != near)) for text in texts for near in one_edit(text) & set(texts)]
-    found = within_one_edit(frame(spark, typed_text=texts), frame(spark, known_text=texts))
+    found = within_one_edit(frame(spark, typed_text=[*texts, "a" * 10**6]), frame(spark, known_text=texts))
     assert rows_of(found, "typed_text", "known_text", "edit_distance") == in_order(expected)

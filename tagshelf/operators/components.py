@@ -31,7 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         else:
             labels = _relabel(labels, "component", merged, fits)
             labels = labels if fits else materialize(labels)
-        contracted = _relabel(_relabel(edges, "vertex", merged, fits), "neighbour", merged, fits)
+        half_done = _relabel(edges, "vertex", merged, fits)
+        contracted = _relabel(half_done if fits else materialize(half_done), "neighbour", merged, fits)
         edges = _stored_once_each(contracted.where("vertex != neighbour"))
         if edges.isEmpty():
             break

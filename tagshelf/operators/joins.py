@@ -102,11 +102,13 @@ def lookup_joiner(
     if lookup_fits:
         return lambda lookup: rows.join(F.broadcast(lookup), list(on), how)
 
-    hot_keys = F.broadcast(_hot_keys(rows, on))
+    hot_keys = _hot_keys(rows, on)
+    if hot_keys.isEmpty():
+        return lambda lookup: rows.join(lookup.hint("merge"), list(on), how)
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        keyed = side.withColumn("_key", F.xxhash64(*on)).join(hot_keys, "_key", "left")
+        keyed = side.withColumn("_key", F.xxhash64(*on)).join(F.broadcast(hot_keys), "_key", "left")
         return keyed.withColumn("_salt", salt).drop("_key", "_salts")
 
     # The salt depends on the row alone, so a task that is run again sends each row to the same place.
@@ -122,8 +124,7 @@ def lookup_joiner(
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """Hashes of the keys that would fill over a quarter of an average partition, each with a number of salts
     in proportion to its rows. There can be at most four such keys per shuffle partition."""
-    counts = materialize(rows.groupBy(F.xxhash64(*on).alias("_key")).count())
-    all_rows = counts.agg(F.sum("count")).first()[0] or 0
-    partition_rows = max(1, all_rows / shuffle_partitions(rows.sparkSession))
+    partition_rows = max(1, rows.count() / shuffle_partitions(rows.sparkSession))
+    hot = rows.groupBy(F.xxhash64(*on).alias("_key")).count().where(F.col("count") > partition_rows / 4)
     salts = F.ceil(F.col("count") / partition_rows * _SALTS_PER_PARTITION).cast("int")
-    return counts.where(F.col("count") > partition_rows / 4).select("_key", salts.alias("_salts"))
+    return materialize(hot.select("_key", salts.alias("_salts")))

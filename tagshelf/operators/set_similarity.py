@@ -61,6 +61,10 @@ class Likeness:
         """The fewest tags that any match shares."""
         return max(self.min_shared, math.ceil(2 * self.min_size * self.threshold / (1 + self.threshold)))
 
+    @property
+    def smallest_match_of_wide_set(self) -> int:
+        return max(self.min_size, math.ceil((MAX_ARRAY_TAGS + 1) * self.threshold))
+
     @property
     def needed_by_set(self) -> str:
         """SQL for the fewest tags that a set of some ``size`` shares with any match."""
@@ -92,23 +96,22 @@ class Matches(NamedTuple):
 
 def find_matches(tag_sets: DataFrame, likeness: Likeness) -> Matches:
     """Search stored ``tag_sets``, which have one row per ``package_name`` and ``node_id``."""
-    wide = tag_sets.groupBy("package_name").count().where(f"count > {MAX_ARRAY_TAGS}").select("package_name")
-    popularity, none_is_wide = concurrently(
+    sizes = tag_sets.groupBy("package_name").count()
+    is_wide = f"count > {MAX_ARRAY_TAGS}"
+    popularity, (wide_sets, large_sets) = concurrently(
         tag_sets.sparkSession,
         lambda: materialize(tag_sets.groupBy("node_id").agg(F.expr("count(*) AS holders"))),
-        wide.isEmpty,
+        sizes.selectExpr(f"count_if({is_wide})", f"count_if(count >= {likeness.smallest_match_of_wide_set})").first,
     )
-    tags = join_lookup(tag_sets, popularity, ["node_id"])
-
-    if none_is_wide:
-        members, overlaps = _search_tails(tags, likeness)
-    else:
+    tags = narrow = join_lookup(tag_sets, popularity, ["node_id"])
+    if wide_sets:
         tags = materialize(tags)
-        narrow = join_lookup(tags, materialize(wide), ["package_name"], "left_anti")
-        searches = concurrently(
-            tag_sets.sparkSession, lambda: _search_tails(narrow, likeness), lambda: _search_wide_sets(tags, likeness)
-        )
-        members, overlaps = (first.unionByName(second) for first, second in zip(*searches))
+        narrow = join_lookup(tags, materialize(sizes.where(is_wide)), ["package_name"], "left_anti")
+
+    members, overlaps = _search_tails(narrow, likeness)
+    if wide_sets and large_sets > 1:
+        wide_members, wide_overlaps = _search_wide_sets(tags, likeness)
+        members, overlaps = members.union(wide_members), overlaps.union(wide_overlaps)
 
     # Walking down two matching sets, their tails lose one shared tag at a time. So they share just the number
     # that is needed exactly once. Pairs with a wide set have only one row anyway.
@@ -160,7 +163,6 @@ def _search_tails(tags: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataF
 
 def _search_wide_sets(tags: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]:
     """``_search_tails`` for the pairs with a wide set. Here a set has one tail: all its shareable tags."""
-    smallest_partner = max(likeness.min_size, math.ceil((MAX_ARRAY_TAGS + 1) * likeness.threshold))
     halves = (f"xxhash64(count(*), bit_xor(xxhash64({half}, node_id)) FILTER (WHERE holders > 1))" for half in (1, 2))
     members = materialize(
         tags.groupBy("package_name")
@@ -170,7 +172,7 @@ def _search_wide_sets(tags: DataFrame, likeness: Likeness) -> tuple[DataFrame, D
             F.expr(f"{_fingerprint(*halves)} AS tail"),
         )
         .withColumn("slack", F.expr(f"length - {likeness.needed_by_set}"))
-        .where(f"size >= {smallest_partner} AND slack >= 0")
+        .where(f"size >= {likeness.smallest_match_of_wide_set} AND slack >= 0")
     )
     tails = members.groupBy("tail", "size", "length", "slack").agg(
         F.expr("count(*) AS packages"), F.expr("min(package_name) AS package_name")

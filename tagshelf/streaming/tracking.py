@@ -1,5 +1,7 @@
 """Streams of tracking rows: into weekly totals, and into the seven-day counters of tagged apps."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tagshelf.config import DEFAULT_RULES, FUNNEL_DAYS, Rules
 from tagshelf.functions.days import week_start_of
 from tagshelf.functions.values import total
-from tagshelf.operators.joins import fits_broadcast, lookup_joiner
+from tagshelf.operators.joins import join_collapsed, join_lookup
 from tagshelf.session import concurrently
 from tagshelf.sources.warehouse import Release, Warehouse
 from tagshelf.streaming.runner import merge_by_key, start
@@ -58,21 +60,29 @@ def stream_seven_day_funnel(
         zeros = unseen.selectExpr(*LIVE_FUNNELS.key, *(f"0L AS {column}" for column in _FUNNEL_SUMS))
         opening.append(LIVE_FUNNELS, zeros.withColumn("week_start", week_start_of("server_day")))
     tag_days = opening.read(LIVE_FUNNELS).selectExpr("package_name AS app", "server_day", "week_start")
-    tag_days_fit = fits_broadcast(tag_days)
+    in_first_week = f"day - server_day BETWEEN 1 AND {FUNNEL_DAYS}"
     is_late = f"loaded_day > server_day + {rules.wait_days}"
 
-    def upsert(batch: DataFrame, release: Release) -> None:
-        of_tagged_apps = lookup_joiner(batch, ["app"], tag_days_fit)(tag_days)
-        rows = of_tagged_apps.where(f"day - server_day BETWEEN 1 AND {FUNNEL_DAYS}")
-        increments = rows.groupBy(F.col("app").alias("package_name"), "server_day", "week_start").agg(
-            *(total(f"if({is_late}, 0, {step})", counter) for step, counter in zip(FUNNEL_STEPS, COUNTERS)),
-            F.expr(f"count_if({is_late}) AS late_rows"),
-        )
-        concurrently(
-            warehouse.spark,
-            lambda: merge_by_key(release, LIVE_FUNNELS, increments, "sum"),
-            lambda: release.append(LATE_TRACKING, rows.where(is_late)),
+    def add_to_counters(batch: DataFrame, release: Release) -> None:
+        increments = (
+            join_collapsed(batch.withColumn("row_count", F.lit(1)), tag_days, ["app"], _sum_by_arrival)
+            .where(in_first_week)
+            .groupBy(F.col("app").alias("package_name"), "server_day", "week_start")
+            .agg(
+                *(total(f"if({is_late}, 0, {step})", counter) for step, counter in zip(FUNNEL_STEPS, COUNTERS)),
+                total(f"if({is_late}, row_count, 0)", "late_rows"),
+            )
         )
+        merge_by_key(release, LIVE_FUNNELS, increments, "sum")
+
+    def set_late_rows_aside(batch: DataFrame, release: Release) -> None:
+        # Only the few rows that took this long can be late, whatever their app's tag day.
+        delayed = batch.where(f"loaded_day - day > {rules.wait_days - FUNNEL_DAYS}")
+        release.append(LATE_TRACKING, join_lookup(delayed, tag_days, ["app"]).where(f"{in_first_week} AND {is_late}"))
+
+    def upsert(batch: DataFrame, release: Release) -> None:
+        steps = (add_to_counters, set_late_rows_aside)
+        concurrently(warehouse.spark, *(partial(step, batch, release) for step in steps))
 
     return start("seven_day_funnel", tracking, warehouse, upsert, every)
 
@@ -81,3 +91,7 @@ def funnels_so_far(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFr
     """The streamed counters. Those that are ``closed`` are final, because the package's wait is over."""
     closed = F.col("server_day") <= rules.last_measurable_day
     return warehouse.read(LIVE_FUNNELS).drop("week_start").withColumn("closed", closed)
+
+
+def _sum_by_arrival(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("app", "day", "loaded_day").agg(*map(total, ("row_count", *FUNNEL_STEPS)))

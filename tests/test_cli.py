@@ -39,6 +39,12 @@ def test_jobs_and_reports_share_a_warehouse(spark, make_inputs, tmp_path, capsys
     run("status", *state)
     assert "|editor_tags|3|5285|3|" in capsys.readouterr().out.replace(" ", "")
 
+    run("run", "flag_queued", *common, "--without", "editor_tag_queue")
+    capsys.readouterr()
+    run("obsolete", *state, "--keep-versions", 1)
+    (replaced,) = capsys.readouterr().out.splitlines()
+    assert all(replaced in path for path in stored.inputFiles())
+
 
 def test_exports_are_read_from_csv_files_once_per_content(spark, tmp_path):
     sheet = tmp_path / "exports" / "queue" / "sponsors.csv"

@@ -42,8 +42,9 @@ def test_jobs_and_reports_share_a_warehouse(spark, make_inputs, tmp_path, capsys
     run("run", "flag_queued", *common, "--without", "editor_tag_queue")
     capsys.readouterr()
     run("obsolete", *state, "--keep-versions", 1)
-    (replaced,) = capsys.readouterr().out.splitlines()
-    assert all(replaced in path for path in stored.inputFiles())
+    replaced_tags, empty_quarantine = capsys.readouterr().out.splitlines()
+    assert all(replaced_tags in path for path in stored.inputFiles())
+    assert "tracking_quarantine" in empty_quarantine
 
 
 def test_exports_are_read_from_csv_files_once_per_content(spark, tmp_path):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagshelf.operators.joins import fits_broadcast, lookup_joiner
 from tagshelf.sources.scratch import materialize
+from tagshelf.sources.sizes import size_of
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         half_done = _relabel(edges, "vertex", merged, fits)
         contracted = _relabel(half_done if fits else materialize(half_done), "neighbour", merged, fits)
         edges = _stored_once_each(contracted.where("vertex != neighbour"))
-        if edges.isEmpty():
+        if not size_of(edges).rows:
             break
     return materialize(labels.select("vertex", "component"))
 

@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 Each measures the smaller side and broadcasts it only if it is within ``broadcast_limit``. Measuring reads
-that side once more, and salting the other one, so pass stored tables or something as cheap.
+that side once more unless it was materialized, and salting the other one, so pass stored tables or something as cheap.
 """
 
 import re
@@ -10,21 +10,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagshelf.sources.files import file_bytes
 from tagshelf.sources.scratch import materialize
+from tagshelf.sources.sizes import known_size, size_of
 
 # Spark's broadcast threshold is meant for compressed files. Rows take about this many times more in memory.
 _MEMORY_BYTES_PER_FILE_BYTE = 6
 _MAX_BROADCAST_BYTES = 512 << 20
 
-# A lookup in a few files is not measured if it would fit even after growing this many times.
-_HIGH_COMPRESSION = 30
-_FEW_FILES = 32
-
 # A hot key is cut into pieces much smaller than a partition, so that the pieces even out.
 _SALTS_PER_PARTITION = 64
 
-_FIELD_BYTES = 8
 _UNIT_BITS = {"": 0, "k": 10, "m": 20, "g": 30, "t": 40, "p": 50}
 
 
@@ -37,41 +32,25 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def bytes_setting(spark: SparkSession, name: str) -> int:
+    """A session setting such as ``10MB``, in bytes."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(number) << _UNIT_BITS[unit]
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most uncompressed bytes that may be broadcast; negative if broadcasting is off.
 
     It follows ``spark.sql.autoBroadcastJoinThreshold``: 60 MB for the default of 10 MB.
     """
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return min((int(number) << _UNIT_BITS[unit]) * _MEMORY_BYTES_PER_FILE_BYTE, _MAX_BROADCAST_BYTES)
-
-
-def total_bytes(rows: DataFrame) -> Column:
-    """An aggregate for the uncompressed size of ``rows``."""
-    widths = [str(_FIELD_BYTES * (len(rows.columns) + 1))]
-    for column, kind in rows.dtypes:
-        if kind in ("string", "binary"):
-            widths.append(f"coalesce(octet_length(`{column}`), 0)")
-        elif kind == "array<bigint>":
-            widths.append(f"coalesce({_FIELD_BYTES} * (array_size(`{column}`) + 2), 0)")
-        elif kind.startswith(("array", "map", "struct")):
-            widths.append(f"coalesce(octet_length(to_json(`{column}`)), 0)")
-    return F.expr(f"coalesce(sum({' + '.join(widths)}), 0)")
+    threshold = bytes_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+    return min(threshold * _MEMORY_BYTES_PER_FILE_BYTE, _MAX_BROADCAST_BYTES)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a stored table, or a selection or an aggregate of one, is within ``broadcast_limit``.
-
-    If its files are tiny beside the limit, the rows are not even read.
-    """
-    spark, paths = rows.sparkSession, rows.inputFiles()
-    limit = broadcast_limit(spark)
-    if limit < 0:
-        return False
-    if 0 < len(paths) <= _FEW_FILES and sum(file_bytes(spark, path) for path in paths) * _HIGH_COMPRESSION <= limit:
-        return True
-    return rows.agg(total_bytes(rows)).first()[0] <= limit
+    """Whether ``rows`` are within ``broadcast_limit``. The size of their files would not tell."""
+    limit = broadcast_limit(rows.sparkSession)
+    return limit >= 0 and size_of(rows).bytes <= limit
 
 
 def join_collapsed(
@@ -103,7 +82,7 @@ def lookup_joiner(
         return lambda lookup: rows.join(F.broadcast(lookup), list(on), how)
 
     hot_keys = _hot_keys(rows, on)
-    if hot_keys.isEmpty():
+    if not size_of(hot_keys).rows:
         return lambda lookup: rows.join(lookup.hint("merge"), list(on), how)
     salts = F.coalesce("_salts", F.lit(1))
 
@@ -124,7 +103,9 @@ def lookup_joiner(
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """Hashes of the keys that would fill over a quarter of an average partition, each with a number of salts
     in proportion to its rows. There can be at most four such keys per shuffle partition."""
-    partition_rows = max(1, rows.count() / shuffle_partitions(rows.sparkSession))
-    hot = rows.groupBy(F.xxhash64(*on).alias("_key")).count().where(F.col("count") > partition_rows / 4)
+    counts, size = rows.groupBy(F.xxhash64(*on).alias("_key")).count(), known_size(rows)
+    all_rows = F.lit(size.rows) if size else counts.agg(F.sum("count")).scalar()
+    partition_rows = F.greatest(all_rows / shuffle_partitions(rows.sparkSession), F.lit(1))
+    hot = counts.where(F.col("count") > partition_rows / 4)
     salts = F.ceil(F.col("count") / partition_rows * _SALTS_PER_PARTITION).cast("int")
     return materialize(hot.select("_key", salts.alias("_salts")))

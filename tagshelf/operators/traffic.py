@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagshelf.functions.days import on_days
-from tagshelf.operators.joins import broadcast_limit, join_collapsed, total_bytes
+from tagshelf.operators.joins import broadcast_limit, join_collapsed
+from tagshelf.sources.sizes import total_bytes
 from tagshelf.tables import FUNNEL_STEPS
 
 # For a longer band, a row per anchor and day would cost more than shuffling the daily totals again.

@@ -2,7 +2,6 @@
 
 import uuid
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -26,12 +25,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def file_bytes(spark: SparkSession, uri: str) -> int:
-    """The length of a file that ``DataFrame.inputFiles`` named."""
-    file_system, location = locate(spark, unquote(uri))
-    return file_system.getFileStatus(location).getLen()
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = locate(spark, path)
     stream = file_system.open(location)

@@ -7,9 +7,11 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tagshelf.sources.files import locate
+from tagshelf.sources.sizes import Size, total_bytes, with_known_size
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -39,11 +41,12 @@ def scratch_path(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into scratch space and read them back.
 
-    This cuts the lineage, survives the loss of executors, and shows the planner the real size.
+    This cuts the lineage and survives the loss of executors. The rows are measured on the way, so ``size_of``
+    the result costs nothing.
     """
-    path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    path, written = scratch_path(rows.sparkSession), Observation()
+    rows.observe(written, F.count("*").alias("rows"), total_bytes(rows).alias("bytes")).write.parquet(path)
+    return with_known_size(rows.sparkSession.read.schema(rows.schema).parquet(path), Size(**written.get))
 
 
 @contextmanager

@@ -24,7 +24,8 @@ from typing import Any
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType, StructField, StructType
 
@@ -70,16 +71,19 @@ _COMPARISONS: Mapping[type, Callable[[Any, Any], bool]] = {
 _FILTERS = (*_COMPARISONS, datasource.In, datasource.EqualNullSafe, datasource.IsNull, datasource.IsNotNull)
 
 
-def read_warc(spark: SparkSession, path: str, schema: str = SCHEMA) -> DataFrame:
-    """The records of a file, or of all ``.warc`` and ``.warc.gz`` files under a folder.
+def read_warc(spark: SparkSession, path: str, schema: str = SCHEMA, where: Column | str = "true") -> DataFrame:
+    """The records that meet ``where`` in a file, or in all ``.warc`` and ``.warc.gz`` files under a folder.
 
-    Header columns may be strings or integers; a header that is no integer is then null. A damaged file fails the
-    job. Call this anew for each query: Spark keeps the filters that it has pushed into a Python source with the
-    loaded table, and would apply them to the table's other uses too.
+    Header columns may be strings or integers; a header that is no integer is then null. A damaged file fails the job.
+
+    Only ``where`` is pushed into the reader, so the result can be used like any table. A table loaded straight from
+    ``format("warc")`` is good for one filter: Spark 4.1 applies the last one that it pushed to all the table's uses.
     """
     register(spark)
     reader = spark.read.format(WarcSource.name()).schema(schema)
-    return reader.load(_uri(spark, path), partitionBytes=bytes_setting(spark, "spark.sql.files.maxPartitionBytes"))
+    records = reader.load(_uri(spark, path), partitionBytes=bytes_setting(spark, "spark.sql.files.maxPartitionBytes"))
+    # Spark moves no later filter past one that it takes for nondeterministic.
+    return records.where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, folder: str, **options: Any) -> None:

@@ -55,10 +55,10 @@ def index_archive(spark: SparkSession, folder: str) -> DataFrame:
     response, or nulls if the archive lacks it.
     """
     page = "record_type string, page_id long, target_uri string"
-    responses = read_warc(spark, folder, f"{page}, record_id string, payload binary").where("record_type = 'response'")
+    responses = read_warc(spark, folder, f"{page}, record_id string, payload binary", "record_type = 'response'")
     digests = {"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": F.sha1("payload")}
     responses = checkpointed(responses.withColumns(digests).drop("payload"))
-    revisits = read_warc(spark, folder, f"{page}, refers_to string").where("record_type = 'revisit'")
+    revisits = read_warc(spark, folder, f"{page}, refers_to string", "record_type = 'revisit'")
     revisits = checkpointed(revisits.withColumnRenamed("refers_to", "record_id"))
 
     stored = responses.select("record_id", F.col("page_id").alias("refers_to"), *digests).distinct()

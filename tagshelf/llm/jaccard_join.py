@@ -179,8 +179,8 @@ def _overlaps(sets: pa.ChunkedArray) -> np.ndarray:
     values = pc.list_flatten(sets).to_numpy()
     order = np.argsort(values)
     holders = np.diff(runs(values[order]))
-    rows = np.repeat(np.arange(len(sets)), pc.list_value_length(sets).to_numpy())[order[np.repeat(holders > 1, holders)]]
-    holders = holders[holders > 1]
+    rows = np.repeat(np.arange(len(sets)), pc.list_value_length(sets).to_numpy())[order]
+    rows, holders = rows[np.repeat(holders > 1, holders)], holders[holders > 1]
     columns = np.repeat(np.arange(len(holders)), holders)
 
     overlaps, width = np.zeros((len(sets), len(sets)), np.int64), _MATRIX_CELLS // len(sets)

@@ -62,7 +62,7 @@ def fit_language_models(docs: DataFrame, order: int = 5, sample_chars: int = 8_0
     texts in an order drawn from their hashes. A language whose texts are all longer than that gets one. A fifth of
     the sample is kept from the models to calibrate their scores. Models beyond ``MAX_MODEL_BYTES`` are refused.
     """
-    sample = _sample(docs, sample_chars)
+    sample = training_sample(docs, sample_chars)
     tables = "lang string, grams binary, discounted binary, contexts binary, left_over binary"
     fitted = checkpointed(map_groups(sample.where("NOT calibrates"), "lang", partial(_fit, order=order), tables))
     if size_of(fitted).bytes > MAX_MODEL_BYTES:
@@ -97,7 +97,8 @@ def is_held_out(one_in: int = 5) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % one_in == 0
 
 
-def _sample(docs: DataFrame, sample_chars: int) -> DataFrame:
+def training_sample(docs: DataFrame, sample_chars: int) -> DataFrame:
+    """The stored ``lang`` and ``text`` that ``fit_language_models`` uses, marking the part that ``calibrates``."""
     labelled = docs.select(F.col("lang").cast("string"), decodable().alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     labelled = labelled.withColumn("draw", F.xxhash64("text"))

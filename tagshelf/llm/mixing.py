@@ -66,9 +66,8 @@ def _plan(docs: DataFrame, weights: Weights, scale: float, max_epochs: float, se
 
 def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
-        named = sources.sparkSession.createDataFrame(
-            [((name,), float(weight)) for name, weight in weights.items()], "origin struct<source string>, weight double"
-        )
+        pairs = [((name,), float(weight)) for name, weight in weights.items()]
+        named = sources.sparkSession.createDataFrame(pairs, "origin struct<source string>, weight double")
         return sources.join(named, "origin", "left").fillna({"weight": 0.0})
     listed = sources.withColumns({"unnamed": F.isnull("origin.source"), "sources": F.lit(1)})
     turn = (F.col("sources_before") % len(weights)).cast("int")

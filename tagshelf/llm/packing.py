@@ -122,7 +122,7 @@ def _cut(
         owner, starts = np.repeat(np.arange(len(batch)), counts), ranges(0, counts) * window
         lengths = np.minimum(doc_tokens[owner] - starts, window)
 
-        # Equal rows draw different shards. They are interchangeable, so the order in which they come is immaterial.
+        # A task's equal rows draw different shards. They are interchangeable, so a repeated task deals them alike.
         draws = batch["draw"].to_numpy().copy()
         for row, draw in enumerate(draws.tolist()):
             draws[row] ^= seen[draw]

@@ -1,13 +1,13 @@
 """How much the editors do, how alike they work, and how they rate."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagshelf.functions.days import week_start_of
 from tagshelf.functions.values import ratio, total
 from tagshelf.operators.catalog import delisted_packages
 from tagshelf.operators.enrichment import mark_members
-from tagshelf.operators.joins import join_lookup
+from tagshelf.operators.joins import fits_broadcast, join_lookup, lookup_joiner
 from tagshelf.operators.links import human_links
 from tagshelf.operators.pairs import compare_within
 from tagshelf.operators.performance import cohorts
@@ -16,9 +16,6 @@ from tagshelf.session import concurrently
 from tagshelf.sources.scratch import materialize
 from tagshelf.store import Source, Store
 
-# So few editor-and-category totals are fitted in one stage, instead of with two shuffles per iteration.
-_TOTALS_PER_TASK = 50_000
-
 
 def editor_scorecard(spark: SparkSession, data: Source, **options) -> DataFrame:
     """One line per editor: output, rating habits, and how their apps did afterwards.
@@ -166,24 +163,24 @@ def editor_rating_bias(
         "package_name", "tagged_by", "struct(play_category) AS category", "internal_rating"
     )
     mean = tags.selectExpr("try_divide(double(sum(internal_rating)), count(*))").first()[0] or 0.0
-    cells = materialize(
-        tags.groupBy("tagged_by", "category")
-        .agg(F.expr("count(*) AS packages"), F.expr(f"double(sum(internal_rating)) - count(*) * {mean}D AS residual"))
-        .withColumns({"editor_effect": F.lit(0.0), "category_effect": F.lit(0.0)})
-    )
-    if cells.count() <= _TOTALS_PER_TASK:
-        cells = cells.coalesce(1)
-
-    def refit(cells: DataFrame, effect: str, per: str, given: str) -> DataFrame:
-        own = Window.partitionBy(per)
-        unexplained = F.sum(F.expr(f"residual - packages * {given}")).over(own)
-        return cells.withColumn(effect, unexplained / (F.sum("packages").over(own) + shrinkage))
-
-    for iteration in range(1, iterations + 1):
-        cells = refit(cells, "editor_effect", "tagged_by", "category_effect")
-        cells = refit(cells, "category_effect", "category", "editor_effect")
-
-    return join_lookup(tags, materialize(cells), ["tagged_by", "category"]).selectExpr(
+    residual = F.expr(f"double(sum(internal_rating)) - count(*) * {mean}D AS residual")
+    cells = materialize(tags.groupBy("tagged_by", "category").agg(F.expr("count(*) AS packages"), residual))
+    editors = cells.selectExpr("tagged_by", "0D AS editor_effect").distinct()
+    categories = cells.selectExpr("category", "0D AS category_effect").distinct()
+    with_editors = lookup_joiner(cells, ["tagged_by"], fits_broadcast(editors))
+    with_categories = lookup_joiner(cells, ["category"], fits_broadcast(categories))
+
+    def refit(effect: str, given: str) -> Column:
+        return F.expr(f"sum(residual - packages * {given}) / (sum(packages) + {shrinkage}D) AS {effect}")
+
+    for _ in range(iterations):
+        editors = with_categories(categories).groupBy("tagged_by").agg(refit("editor_effect", "category_effect"))
+        categories = with_editors(editors).groupBy("category").agg(refit("category_effect", "editor_effect"))
+        categories = materialize(categories)
+
+    effects = with_editors(editors).join(with_categories(categories), ["tagged_by", "category"])
+    effects = materialize(effects.select("tagged_by", "category", "editor_effect", "category_effect"))
+    return join_lookup(tags, effects, ["tagged_by", "category"]).selectExpr(
         "package_name",
         "tagged_by",
         "editor_effect",

@@ -38,3 +38,8 @@ def ratio(dividend: Column | str, divisor: Column | str) -> Column:
 def total(expression: str, name: str | None = None) -> Column:
     """An aggregate that sums a column or SQL expression, and is 0 where there is nothing to add."""
     return F.expr(f"coalesce(sum({expression}), 0) AS {name or expression}")
+
+
+def exact_sum(expression: str) -> str:
+    """SQL that sums doubles as decimals, so that the result does not depend on the order of the rows."""
+    return f"double(sum(CAST({expression} AS decimal(28, 15))))"

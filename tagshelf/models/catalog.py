@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagshelf.functions.values import total
-from tagshelf.models.regression import HELD_OUT, catalog_features, fit, logged
+from tagshelf.models.regression import HELD_OUT, catalog_features, logged, predict_by_category
 from tagshelf.operators.links import is_automatic
 from tagshelf.operators.traffic import usable_tracking
 from tagshelf.sources.scratch import materialize
@@ -36,8 +36,9 @@ def predict_delisting(spark: SparkSession, data: Source, **options) -> DataFrame
         "automatic_links > 0",
         logged("automatic_links"),
     ]
-    score = fit(apps.where("NOT held_out AND delisted IS NOT NULL"), "delisted", features, "binomial", _CATEGORY)
-    return apps.select("package_name", "held_out", "delisted", score.alias("delist_score"))
+    training = apps.where("NOT held_out AND delisted IS NOT NULL")
+    scored = predict_by_category(apps, training, "delisted", features, "binomial", _CATEGORY)
+    return scored.selectExpr("package_name", "held_out", "delisted", "prediction AS delist_score")
 
 
 def predict_internal_rating(spark: SparkSession, data: Source, **options) -> DataFrame:
@@ -60,6 +61,6 @@ def predict_internal_rating(spark: SparkSession, data: Source, **options) -> Dat
         *map(logged, FUNNEL_STEPS),
     ]
     training = apps.where("NOT held_out AND actual_rating IS NOT NULL")
-    rating = fit(training, "actual_rating", features, "gaussian", _CATEGORY)
-    on_scale = F.least(F.greatest(rating, F.lit(0.0)), F.lit(10.0))
-    return apps.select("package_name", "held_out", "actual_rating", on_scale.alias("predicted_rating"))
+    scored = predict_by_category(apps, training, "actual_rating", features, "gaussian", _CATEGORY)
+    on_scale = "least(greatest(prediction, 0), 10) AS predicted_rating"
+    return scored.selectExpr("package_name", "held_out", "actual_rating", on_scale)

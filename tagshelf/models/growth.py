@@ -1,5 +1,7 @@
 """Looking ahead: which apps will rise in downloads, and how much traffic each category will get."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,12 +57,16 @@ def predict_tier_jump(
     return scored.select("package_name", "base_downloads", "rose", score.alias("rise_score"))
 
 
-def forecast_category_impressions(spark: SparkSession, data: Source, start_days_ago: int = 16, **options) -> DataFrame:
+def forecast_category_impressions(
+    spark: SparkSession, data: Source, start_days_ago: int = 16, max_growth: float = math.inf, **options
+) -> DataFrame:
     """Each category's daily impressions in the week that began ``start_days_ago``, forecast from the days
     before it, beside what really happened.
 
     A category's recent weekly level is carried forward at the store's rate of growth. It is then shared out
     over the weekdays, half by the category's own pattern and half by the store's, which is less noisy.
+
+    ``max_growth`` limits the factor by which the level is taken to rise or fall in a week. By default nothing does.
     """
     store = Store(spark, data, **options)
     start = store.rules.current_day - start_days_ago
@@ -86,10 +92,9 @@ def forecast_category_impressions(spark: SparkSession, data: Source, start_days_
     grid = materialize(grid)
 
     newer, older = grid.selectExpr("sum(week_1 + week_2)", "sum(week_3 + week_4)").first()
-    growth = min(max((newer / older) ** 0.5, 0.8), 1.25) if older else 1.0
+    growth = min(max((newer / older) ** 0.5, 1 / max_growth), max_growth) if older else 1.0
     category, weekday = Window.partitionBy("play_category"), Window.partitionBy("server_day")
-    carried = " + ".join(f"{weight * growth**n}D * week_{n}" for n, weight in zip(weeks, _WEEK_WEIGHTS))
-    level = F.sum(F.expr(carried).cast("decimal(28, 6)")).over(category)
+    level = sum(weight * growth**n * F.sum(f"week_{n}").over(category) for n, weight in zip(weeks, _WEEK_WEIGHTS))
     own_share = ratio("on_weekday", F.sum("on_weekday").over(category))
     store_share = ratio(F.sum("on_weekday").over(weekday), F.lit((newer or 0) + (older or 0)))
     forecast = F.zeroifnull(level * (own_share + store_share) / 2)

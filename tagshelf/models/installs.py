@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagshelf.config import FUNNEL_DAYS
 from tagshelf.functions.days import day_of
 from tagshelf.functions.values import total
-from tagshelf.models.regression import catalog_features, fit, logged
+from tagshelf.models.regression import catalog_features, fit, logged, predict_by_category
 from tagshelf.operators.enrichment import first_releases, mark_members
 from tagshelf.operators.joins import join_collapsed
 from tagshelf.operators.performance import cohorts
@@ -43,11 +43,11 @@ def predict_installs(spark: SparkSession, data: Source, holdout_days: int = 30,
 
     features = [*catalog_features(), logged("number_of_tags"), *_TRAFFIC_FEATURES]
     training = cohorts(apps, rules.measurable_days).where(is_training)
-    log_installs = fit(training, logged("installs"), features, "gaussian", "trim(play_category)")
-    return apps.where(~is_training).select(
+    later = apps.where(~is_training)
+    return predict_by_category(later, training, logged("installs"), features, "gaussian", "trim(play_category)").select(
         *_ANCHOR,
         F.expr(f"if(server_day <= {rules.last_measurable_day}, installs, NULL) AS actual_installs"),
-        F.greatest(F.expm1(log_installs), F.lit(0.0)).alias("predicted_installs"),
+        F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_installs"),
     )
 
 

@@ -1,19 +1,25 @@
 """Fitting a generalised linear model, and scoring with it as a plain column expression."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagshelf.functions.values import exact_sum
+from tagshelf.operators.joins import join_lookup
+from tagshelf.sources.scratch import materialize
+
 # Every fifth app is kept out of training, so that a model's quality can be checked.
 HELD_OUT = "app_id % 5 = 0"
 
-_MAX_LEVELS = 64
 _RIDGE = 1e-3
 _TOLERANCE = 1e-4
 
+# A category's offset is pulled towards 0 as if by this much more evidence. In a linear model, one row gives 1.
+_CATEGORY_SHRINKAGE = 5
+
 # Sums over partitions vary in their last bits from run to run. Cutting them off makes scores repeatable.
 _COEFFICIENT_DIGITS = 6
 
@@ -41,7 +47,7 @@ def catalog_features(editor_rating: bool = True, downloads: bool = True) -> list
     return features
 
 
-def fit(training: DataFrame, label: str, features: Sequence[str], family: str, category: str | None = None) -> Column:
+def fit(training: DataFrame, label: str, features: Sequence[str], family: str) -> Column:
     """Fit on all rows of ``training``, and return the prediction as a column that is never null.
 
     Args:
@@ -49,21 +55,36 @@ def fit(training: DataFrame, label: str, features: Sequence[str], family: str, c
         label: SQL for the outcome.
         features: SQL for each input. Booleans count as 0 or 1, and null as 0.
         family: ``gaussian`` for a value, ``binomial`` for a probability, ``poisson`` for a count.
-        category: SQL for a text input. Its most common values get an effect each.
     """
+    return _fit(training, label, features, family)(F.lit(0.0))
+
+
+def predict_by_category(
+    rows: DataFrame, training: DataFrame, label: str, features: Sequence[str], family: str, category: str
+) -> DataFrame:
+    """``rows`` with the ``prediction`` of ``fit``, shifted by an offset for each value of the SQL ``category``.
+
+    An offset is one shrunk Newton step on what the model leaves unexplained in its category. The offsets stay a table,
+    so there may be any number of them. A null or unseen category has none.
+    """
+    predict = _fit(training, label, features, family)
+    evidence = {"gaussian": "1", "binomial": "expected * (1 - expected)", "poisson": "expected"}[family]
+    offset = f"{exact_sum(f'double({label}) - expected')} / ({exact_sum(evidence)} + {_CATEGORY_SHRINKAGE})"
+    fitted = training.withColumns({"_level": F.expr(category), "expected": predict(F.lit(0.0))})
+    offsets = materialize(fitted.groupBy("_level").agg(F.expr(f"{offset} AS _offset")))
+    shifted = join_lookup(rows.withColumn("_level", F.expr(category)), offsets, ["_level"], "left")
+    return shifted.select(*rows.columns, predict(F.zeroifnull("_offset")).alias("prediction"))
+
+
+def _fit(training: DataFrame, label: str, features: Sequence[str], family: str) -> Callable[[Column], Column]:
+    """The prediction, as a function of an offset to the linear score."""
     smallest, largest = training.selectExpr(f"min(double({label}))", f"max(double({label}))").first()
     if smallest == largest:
-        return F.lit(smallest or 0.0)
+        return lambda offset: F.lit(smallest or 0.0)
 
     values = [f"coalesce(double({feature}), 0D)" for feature in features]
-    inputs = F.expr(f"array({', '.join(values)})")
-    levels = _common_values(training, category) if category else []
-    if levels:
-        level = F.zeroifnull(F.array_position(F.lit(levels), F.expr(category))).cast("int")
-        one_hot = F.array_insert(F.array_repeat(F.lit(0.0), len(levels)), level + 1, F.lit(1.0))
-        inputs = F.concat(inputs, one_hot)
-
-    examples = training.select(array_to_vector(inputs).alias("features"), F.expr(f"double({label}) AS label"))
+    inputs = array_to_vector(F.expr(f"array({', '.join(values)})"))
+    examples = training.select(inputs.alias("features"), F.expr(f"double({label}) AS label"))
     try:
         model = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=_TOLERANCE).fit(examples.persist())
     finally:
@@ -71,13 +92,8 @@ def fit(training: DataFrame, label: str, features: Sequence[str], family: str, c
     intercept, *weights = (round(float(w), _COEFFICIENT_DIGITS) for w in (model.intercept, *model.coefficients))
 
     score = F.expr(" + ".join([f"{intercept}D", *(f"{w}D * {value}" for w, value in zip(weights, values))]))
-    if levels:
-        score += F.get(F.lit(weights[len(values) :]), level)
-    if family == "binomial":
-        return 1 / (1 + F.exp(-score))
-    return F.exp(score) if family == "poisson" else score
-
-
-def _common_values(rows: DataFrame, expression: str) -> list[str]:
-    counts = rows.groupBy(F.expr(f"{expression} AS value")).count().dropna()
-    return [row.value for row in counts.orderBy(F.desc("count"), "value").take(_MAX_LEVELS)]
+    return {
+        "gaussian": lambda offset: score + offset,
+        "binomial": lambda offset: 1 / (1 + F.exp(-score - offset)),
+        "poisson": lambda offset: F.exp(score + offset),
+    }[family]

@@ -53,35 +53,29 @@ def download_spells(spark: SparkSession, data: Source, **options) -> DataFrame:
     """Publish the snapshot history in compact form: the runs of snapshots in which an app stayed listed with
     one download count. ``ended_day`` is the first snapshot after a run, null while it lasts.
 
-    The snapshots in which a package had a count are gathered as a bitmap, with one bit per snapshot day. It
-    is small however often rows repeat, and the runs are read off it without a second shuffle.
+    Within a run, a snapshot's number among all and among those with the package's count rise together, so their
+    difference names the run. Repeats are dropped first, which leaves any package one row per snapshot.
     """
     store = Store(spark, data, **options)
     snapshots = store.inputs.download_counts
-    days = sorted(snapshots.agg(F.collect_set("server_day")).first()[0])
-    calendar = f"CAST(array({', '.join(map(str, days))}) AS array<int>)"
-    words = (f"bit_or(if(place DIV 64 = {word}, shiftleft(1L, place % 64), 0))" for word in range(len(days) // 64 + 1))
-    is_set = "getbit(bitmap[int(place DIV 64)], place % 64) = 1"
+    # One row per calendar day at most.
+    calendar = F.broadcast(
+        snapshots.agg(F.expr("sort_array(collect_set(server_day)) AS days"))
+        .selectExpr("days", "posexplode(days) AS (place, server_day)")
+        .selectExpr("server_day", "place", "get(days, place + 1) AS next_day")
+    )
+    with_count = Window.partitionBy("package_name", "downloads").orderBy("place")
     spells = (
         snapshots.where("package_name IS NOT NULL")
-        .withColumn("place", F.expr(f"int(array_position({calendar}, server_day)) - 1"))
-        .groupBy("package_name", "downloads")
-        .agg(F.expr(f"array({', '.join(words)}) AS bitmap"))
-        .withColumn("seen", F.expr(f"filter(sequence(0, {len(days)}), place -> {is_set})"))
-        .withColumns(
-            {
-                "opening": F.expr("filter(seen, (place, i) -> get(seen, i - 1) IS DISTINCT FROM place - 1)"),
-                "closing": F.expr("filter(seen, (place, i) -> get(seen, i + 1) IS DISTINCT FROM place + 1)"),
-            }
-        )
-        .selectExpr("package_name", "downloads", "inline(arrays_zip(opening, closing))")
-        .selectExpr(
-            "package_name",
-            f"get({calendar}, opening) AS first_day",
-            f"get({calendar}, closing) AS last_day",
-            f"get({calendar}, closing + 1) AS ended_day",
-            "downloads",
-            "closing - opening + 1 AS snapshots",
+        .distinct()
+        .join(calendar, "server_day")
+        .withColumn("run", F.col("place") - F.row_number().over(with_count))
+        .groupBy("package_name", "downloads", "run")
+        .agg(
+            F.expr("min(server_day) AS first_day"),
+            F.expr("max(server_day) AS last_day"),
+            F.expr("max_by(next_day, server_day) AS ended_day"),
+            F.expr("int(count(*)) AS snapshots"),
         )
     )
     return store.warehouse.publish(DOWNLOAD_SPELLS, spells)

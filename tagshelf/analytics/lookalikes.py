@@ -8,7 +8,7 @@ from tagshelf.operators.components import connected_components
 from tagshelf.operators.joins import join_lookup, spread
 from tagshelf.operators.pairs import describe_pairs
 from tagshelf.operators.ranking import top_per_group
-from tagshelf.operators.set_similarity import Likeness, find_matches
+from tagshelf.operators.set_similarity import MAX_ARRAY_TAGS, Likeness, find_matches
 from tagshelf.sources.scratch import materialize
 from tagshelf.store import Source, Store
 
@@ -81,16 +81,46 @@ def approx_lookalike_pairs(
     A few missed pairs would do no harm here, but the exact search is used all the same: it passes over the very
     common tags, which would crowd the buckets of a MinHash search. A family of copies has quadratically many pairs;
     ``lookalike_groups`` describes it in one row per package.
+
+    Equal tag sets are searched as one, and each pair of different sets is formed and measured once. Only then are
+    the pairs of packages written out, with no further shuffle.
     """
-    members, pairs = find_matches(Store(spark, data, **options).tag_sets, Likeness(min_jaccard, min_size=min_tags))
+    tag_sets = Store(spark, data, **options).tag_sets
+    content = "struct(count(*) AS size, bit_xor(xxhash64(1, node_id)) AS low, bit_xor(xxhash64(2, node_id)) AS high)"
+    packages = tag_sets.groupBy("package_name").agg(F.expr(f"{content} AS content"))
+    packages = materialize(packages.where(f"content.size >= {min_tags}"))
+    sets = materialize(packages.groupBy("content").agg(F.min("package_name").alias("example"), F.count("*").alias("n")))
+    examples = sets.selectExpr("example AS package_name", "content.size")
+    matches = _measured_pairs(materialize(join_lookup(tag_sets, examples, ["package_name"])), min_tags, min_jaccard)
+    matches = materialize(matches.union(sets.where("n > 1").selectExpr("example", "example", "1D")))
+    members = materialize(join_lookup(packages, sets, ["content"]).select("package_name", "example"))
+    return _member_pairs(members, matches, "example")
+
+
+def _measured_pairs(tag_sets: DataFrame, min_tags: int, min_jaccard: float) -> DataFrame:
+    """Each matching pair once, as ``example_a``, ``example_b`` and ``jaccard``. The tags come with their set's size."""
+    members, pairs = find_matches(tag_sets.drop("size"), Likeness(min_jaccard, min_size=min_tags))
+    found = _member_pairs(members, pairs.where("is_counted AND tail_a <= tail_b"), "tail")
+    # The search compares wide sets whole, so their pairs already have the true figure.
+    nodes = F.expr(f"collect_list(node_id) FILTER (WHERE size <= {MAX_ARRAY_TAGS}) AS nodes")
+    sets = tag_sets.groupBy(F.col("package_name").alias("package"), "size").agg(nodes)
+    measured = "size(array_intersect(nodes_a, nodes_b)) / size(array_union(nodes_a, nodes_b))"
+    return describe_pairs(found, materialize(sets), "package").selectExpr(
+        "package_a AS example_a",
+        "package_b AS example_b",
+        f"if(greatest(size_a, size_b) > {MAX_ARRAY_TAGS}, jaccard, {measured}) AS jaccard",
+    )
+
+
+def _member_pairs(members: DataFrame, pairs: DataFrame, group: str) -> DataFrame:
+    """Turn pairs of groups, each listed in one direction, into the pairs of their packages."""
 
     def packages(end: str) -> DataFrame:
-        return spread(members, "package_name").selectExpr(f"package_name AS package_{end}", f"tail AS tail_{end}")
+        return spread(members, "package_name").selectExpr(f"package_name AS {end}", f"{group} AS {group}_{end}")
 
-    one_end = join_lookup(packages("a"), pairs, ["tail_a"]).select("package_a", "tail_b", "jaccard")
+    one_end = join_lookup(packages("a"), pairs.select(f"{group}_a", f"{group}_b", "jaccard"), [f"{group}_a"])
     return (
-        join_lookup(packages("b"), materialize(one_end), ["tail_b"])
-        .where("package_a < package_b")
-        .groupBy("package_a", "package_b")
-        .agg(F.expr("max(jaccard) AS jaccard"))
+        join_lookup(packages("b"), materialize(one_end), [f"{group}_b"])
+        .where(f"if({group}_a = {group}_b, a < b, a != b)")
+        .selectExpr("least(a, b) AS package_a", "greatest(a, b) AS package_b", "jaccard")
     )

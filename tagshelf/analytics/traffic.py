@@ -17,6 +17,9 @@ _SKETCH_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2_000
 
+# At most one app in this many shares a bucket with a heavy one.
+_BUCKETS_PER_HEAVY_APP = 20
+
 
 def funnel_rollup(spark: SparkSession, data: Source, **options) -> DataFrame:
     """The weekly funnel by app type and category, with subtotals and conversion rates.
@@ -148,18 +151,25 @@ def approx_funnel_quantiles(spark: SparkSession, data: Source, **options) -> Dat
 def approx_heavy_apps(spark: SparkSession, data: Source, one_in: int = 100, **options) -> DataFrame:
     """The apps that take at least one in ``one_in`` of a week's impressions, reversals aside.
 
-    An estimate would do, but partial sums per app and week cost little more than a sketch, so the figures
-    are exact.
+    A first pass sums each week by a hash of the app, as a Count-Min sketch does. Only a heavy bucket can hold a heavy
+    app, so a second pass shuffles just the apps of those few buckets. The figures are exact.
     """
-    tracking = Store(spark, data, **options).inputs.tracking.where("impression > 0")
-    weeks = usable_tracking(tracking).groupBy(week_start_of("day").alias("week_start"))
-    # One row per calendar week, whatever the traffic.
-    week_totals = F.broadcast(weeks.agg(total("impression", "week_impressions")))
+    rows = usable_tracking(Store(spark, data, **options).inputs.tracking.where("impression > 0")).select(
+        week_start_of("day").alias("week_start"),
+        F.expr(f"pmod(hash(package_name), {one_in * _BUCKETS_PER_HEAVY_APP}) AS bucket"),
+        F.col("package_name").alias("app"),
+        "impression",
+    )
+    is_heavy = f"impressions * {one_in} >= week_impressions"
+    buckets = rows.groupBy("week_start", "bucket").agg(total("impression", "impressions"))
+    buckets = buckets.withColumn("week_impressions", F.sum("impressions").over(Window.partitionBy("week_start")))
+    # At most ``one_in`` rows per calendar week, whatever the traffic.
+    heavy_buckets = F.broadcast(buckets.where(is_heavy).drop("impressions"))
     return (
-        _weekly_impressions(tracking)
-        .join(week_totals, "week_start")
-        .where(f"impressions * {one_in} >= week_impressions")
-        .withColumnRenamed("package_name", "app")
+        rows.join(heavy_buckets, ["week_start", "bucket"])
+        .groupBy("week_start", "app")
+        .agg(total("impression", "impressions"), F.max("week_impressions").alias("week_impressions"))
+        .where(is_heavy)
     )
 
 

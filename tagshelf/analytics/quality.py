@@ -71,7 +71,7 @@ def _rules_for(table: Table) -> dict[str, Column]:
             "no_downloads": F.zeroifnull(lower_bound("downloadcounttext")) == 0,
         }
     if table is LINKS:
-        incomplete = F.expr(" OR ".join(f"{column} IS NULL" for column in LINKS.columns))
+        incomplete = F.expr(" OR ".join(f"{name} IS NULL" for name in LINKS.columns if name not in LINKS.optional))
         return {"incomplete": incomplete, "unknown_app": unknown_app, "repeated": repeated}
     if table is TRACKING:
         return {

@@ -1,14 +1,17 @@
 """The state of the tagging queue, and quality assurance of finished work."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagshelf.functions.days import day_of
+from tagshelf.functions.days import as_date, day_of
 from tagshelf.functions.values import ratio, total, typed_date
 from tagshelf.operators.ranking import first_per_group, rank_in_bands
 from tagshelf.operators.typos import within_one_edit
 from tagshelf.operators.worklists import export_records, worklist_rows
-from tagshelf.sources.scratch import materialize, scratch_path
+from tagshelf.sources.files import exists
+from tagshelf.sources.scratch import materialize
 from tagshelf.store import Source, Store
 
 # Space, tab and no-break space: what pasting into a spreadsheet leaves around a name.
@@ -119,9 +122,11 @@ def qa_sample(
 
     Every stratum gives exactly its share, and at least one package. Packages are drawn in the order of a
     seeded hash of their names, so the sample is repeatable. It is written as CSV to ``csv_dir``, which must
-    not exist yet; by default to scratch space.
+    not exist yet. By default that is ``qa_sample/<current date>/draw_<number>`` in the warehouse, where the
+    day's draws count from 1.
     """
-    tags = Store(spark, data, **options).stored_tags.select("package_name", "tagged_by", "app_type", "server_day")
+    store = Store(spark, data, **options)
+    tags = store.stored_tags.select("package_name", "tagged_by", "app_type", "server_day")
     shuffled = rank_in_bands(
         tags.withColumn("lot", F.xxhash64(F.lit(seed), "package_name")),
         group=["tagged_by", "app_type"],
@@ -131,5 +136,7 @@ def qa_sample(
     sample = materialize(
         shuffled.where(f"(rank_no - 1) * {one_in} < group_size").selectExpr(*tags.columns, "group_size AS stratum_size")
     )
-    sample.write.csv(str(csv_dir or scratch_path(spark)), **SPREADSHEET_CSV)
+    today = f"{store.warehouse.root}/qa_sample/{as_date(store.rules.current_day)}"
+    unused = (folder for number in count(1) if not exists(spark, folder := f"{today}/draw_{number}"))
+    sample.write.csv(str(csv_dir or next(unused)), **SPREADSHEET_CSV)
     return sample

@@ -65,6 +65,8 @@ def _describe(function: Callable) -> str:
 
 def _run_by_name(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     function = _BY_NAME[args.name]
+    if "csv_dir" in inspect.signature(function).parameters and not (args.state or dict(args.option).get("csv_dir")):
+        raise SystemExit(f"{args.name} writes a CSV file: give it --state or --option csv_dir=FOLDER")
     return function(spark, _inputs(spark, args), state=args.state, rules=_rules(args), **dict(args.option))
 
 

@@ -1,6 +1,6 @@
 """The business rules that every job and report shares."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 # Download counts at which an app's first sighting is recorded.
 DOWNLOAD_TIERS = (500, 1_000, 5_000, 10_000, 50_000, 100_000, 500_000, 1_000_000, 5_000_000, 10_000_000)
@@ -28,7 +28,7 @@ class Rules:
         hot_days: How many days before the day in question those tiers may lie.
     """
 
-    current_day: int = 5375
+    current_day: int
     first_day: int = 5285
     application_tags: int = 3
     game_tags: int = 12
@@ -67,4 +67,20 @@ class Rules:
         return range(self.first_day, self.last_measurable_day + 1)
 
 
-DEFAULT_RULES = Rules()
+_standing_rules: Rules | None = None
+
+
+def use_rules(rules: Rules | None) -> None:
+    """Make ``rules`` hold, in this process, for every job and report that is not given its own."""
+    global _standing_rules
+    _standing_rules = rules
+
+
+def rules_in_force(rules: Rules | None = None, current_day: int | None = None) -> Rules:
+    """``rules``, or else those of ``use_rules``, moved to ``current_day`` if that is given. No day is ever assumed."""
+    rules = rules or _standing_rules
+    if current_day is not None:
+        return replace(rules, current_day=current_day) if rules else Rules(current_day)
+    if rules is None:
+        raise ValueError("the current day is unknown: pass rules=Rules(current_day=...), or call use_rules first")
+    return rules

@@ -50,22 +50,3 @@ def with_publication_date(tags: DataFrame, publications: DataFrame) -> DataFrame
         .withColumn("publication_date", F.coalesce("first_release", "publication_date"))
         .drop("first_release")
     )
-
-
-def enrich(
-    tags: DataFrame,
-    *,
-    queue: DataFrame,
-    since_day: int,
-    apps: DataFrame,
-    trends: DataFrame,
-    publications: DataFrame,
-    rules: Rules,
-) -> DataFrame:
-    """Apply all four updates. They share the key, so ``tags`` is shuffled once at most."""
-    return (
-        tags.transform(with_queue_flag, queue, since_day)
-        .transform(with_store_flag, apps, rules)
-        .transform(with_hot_flag, trends, rules)
-        .transform(with_publication_date, publications)
-    )

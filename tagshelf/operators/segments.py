@@ -11,6 +11,16 @@ from tagshelf.operators.calendar import server_days
 
 SEGMENTS = ("Total", "Editor", "PIE", "New", "Hidden", "Hot")
 
+# The columns of editor_tags that decide each segment and are not known on the tag day.
+DECIDING_COLUMNS = {
+    "Total": [],
+    "Editor": ["pie"],
+    "PIE": ["pie"],
+    "New": ["publication_date"],
+    "Hidden": ["publication_date"],
+    "Hot": ["hot"],
+}
+
 
 def segment_condition(segment: str, rules: Rules) -> str:
     """The SQL condition on an ``editor_tags`` row that puts it in a segment. Segments overlap."""

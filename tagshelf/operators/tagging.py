@@ -32,12 +32,16 @@ def finishing_days(apps: DataFrame, work: DataFrame, rules: Rules) -> DataFrame:
     return first_per_group(finished, ["package_name"], ["server_day", "app_id"])
 
 
-def as_editor_tags(finished: DataFrame) -> DataFrame:
-    """New ``editor_tags`` rows for ``finishing_days``: in the store, not measured and not flagged."""
-    dated = finished.withColumns(
+def with_tag_day_columns(finished: DataFrame) -> DataFrame:
+    """``finishing_days`` with the remaining ``TAG_DAY_COLUMNS``."""
+    return finished.withColumns(
         {"date": date_of("server_day"), "weekday": weekday_of("server_day"), "in_playstore": F.lit(1)}
     )
-    return dated.selectExpr(
+
+
+def as_editor_tags(finished: DataFrame) -> DataFrame:
+    """New ``editor_tags`` rows for ``finishing_days``: in the store, not measured and not flagged."""
+    return with_tag_day_columns(finished).selectExpr(
         *TAG_DAY_COLUMNS,
         *(f"0L AS {counter}" for counter in COUNTERS),
         "0 AS pie",

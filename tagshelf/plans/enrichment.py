@@ -5,24 +5,25 @@ Each returns the columns that it maintains, for all packages.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagshelf.config import DEFAULT_RULES, Rules
+from tagshelf.config import Rules
 from tagshelf.operators import enrichment
 from tagshelf.plans.tagging import update_tags
-from tagshelf.store import Source, State, Store
+from tagshelf.store import ENRICHED, Source, State, Store
 
 _KEY = ("package_name", "server_day")
 
 
 def enrich_tags(
-    spark: SparkSession, data: Source, state: State = None, rules: Rules = DEFAULT_RULES, since_day: int | None = None
+    spark: SparkSession, data: Source, state: State = None, rules: Rules | None = None, since_day: int | None = None
 ) -> DataFrame:
     """Update the queue, delisting and fast-growth flags and the publication date in one write.
 
     ``since_day`` limits the queue flag, as in ``flag_queued``.
     """
     store = Store(spark, data, state, rules)
-    since_day = rules.first_day if since_day is None else since_day
-    tags = update_tags(store, lambda tags: store.enrich(tags, since_day))
+    since_day = store.rules.first_day if since_day is None else since_day
+    days = range(since_day, store.rules.current_day)
+    tags = update_tags(store, lambda tags: store.enrich(tags, since_day), {ENRICHED: days})
     return tags.select(*_KEY, "pie", "in_playstore", "hot", "publication_date")
 
 
@@ -30,7 +31,7 @@ def flag_queued(
     spark: SparkSession,
     data: Source,
     state: State = None,
-    rules: Rules = DEFAULT_RULES,
+    rules: Rules | None = None,
     since_day: int | None = None,
 ) -> DataFrame:
     """Flag the queued packages tagged on or after ``since_day``, by default the first reporting day.
@@ -38,27 +39,27 @@ def flag_queued(
     Earlier flags stay, so the queue may be replaced between runs.
     """
     store = Store(spark, data, state, rules)
-    since_day = rules.first_day if since_day is None else since_day
+    since_day = store.rules.first_day if since_day is None else since_day
     tags = update_tags(store, lambda tags: enrichment.with_queue_flag(tags, store.inputs.queue, since_day))
     return tags.select(*_KEY, "pie")
 
 
-def flag_delisted(spark: SparkSession, data: Source, state: State = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def flag_delisted(spark: SparkSession, data: Source, state: State = None, rules: Rules | None = None) -> DataFrame:
     """Mark the tagged packages that have left the store."""
     store = Store(spark, data, state, rules)
-    tags = update_tags(store, lambda tags: enrichment.with_store_flag(tags, store.inputs.apps, rules))
+    tags = update_tags(store, lambda tags: enrichment.with_store_flag(tags, store.inputs.apps, store.rules))
     return tags.select(*_KEY, "in_playstore")
 
 
-def flag_hot(spark: SparkSession, data: Source, state: State = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def flag_hot(spark: SparkSession, data: Source, state: State = None, rules: Rules | None = None) -> DataFrame:
     """Mark the packages that were climbing download tiers when they were tagged."""
     store = Store(spark, data, state, rules)
-    tags = update_tags(store, lambda tags: enrichment.with_hot_flag(tags, store.trends, rules))
+    tags = update_tags(store, lambda tags: enrichment.with_hot_flag(tags, store.trends, store.rules))
     return tags.select(*_KEY, "hot")
 
 
 def attach_publication_date(
-    spark: SparkSession, data: Source, state: State = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data: Source, state: State = None, rules: Rules | None = None
 ) -> DataFrame:
     """Give each tagged package the date of its first release, which the New and Hidden segments need."""
     store = Store(spark, data, state, rules)

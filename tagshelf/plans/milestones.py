@@ -4,14 +4,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagshelf.config import DEFAULT_RULES, Rules
+from tagshelf.config import Rules
 from tagshelf.operators import milestones
 from tagshelf.store import Source, State, Store
 from tagshelf.tables import DOWNLOAD_COUNTS, DOWNLOAD_TRENDS
 
 
 def download_snapshot(
-    spark: SparkSession, data: Source, state: State = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data: Source, state: State = None, rules: Rules | None = None
 ) -> DataFrame:
     """Store the download count of every listed app under the last complete day, and return it.
 
@@ -19,38 +19,38 @@ def download_snapshot(
     """
     store = Store(spark, data, state, rules)
     with store.warehouse.release() as release:
-        return release.replace_partitions(DOWNLOAD_COUNTS, store.snapshot, [rules.last_day])
+        return release.replace_partitions(DOWNLOAD_COUNTS, store.snapshot, [store.rules.last_day])
 
 
-def stamp_milestones(spark: SparkSession, data: Source, state: State = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def stamp_milestones(spark: SparkSession, data: Source, state: State = None, rules: Rules | None = None) -> DataFrame:
     """Apply all stored snapshots to ``download_trends`` at once, as if they came one by one."""
     return _replay_history(Store(spark, data, state, rules))
 
 
-def refresh_trends(spark: SparkSession, data: Source, state: State = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def refresh_trends(spark: SparkSession, data: Source, state: State = None, rules: Rules | None = None) -> DataFrame:
     """Snapshot the catalog, start tracking new apps, and stamp the tiers seen for the first time."""
     store = Store(spark, data, state, rules)
     return _update_trends(store, lambda trends: milestones.apply_snapshots(trends, store.snapshot))
 
 
-def register_apps(spark: SparkSession, data: Source, state: State = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def register_apps(spark: SparkSession, data: Source, state: State = None, rules: Rules | None = None) -> DataFrame:
     """Start tracking the listed apps that ``download_trends`` lacks, without stamping anything."""
     store = Store(spark, data, state, rules)
     return _update_trends(store, lambda trends: milestones.register_packages(trends, store.snapshot))
 
 
 def stamp_milestone(
-    spark: SparkSession, data: Source, state: State = None, rules: Rules = DEFAULT_RULES, tier: int = 1_000
+    spark: SparkSession, data: Source, state: State = None, rules: Rules | None = None, tier: int = 1_000
 ) -> DataFrame:
     """``refresh_trends`` for a single download tier."""
     store = Store(spark, data, state, rules)
     return _update_trends(store, lambda trends: milestones.apply_snapshots(trends, store.snapshot, [tier]))
 
 
-def prune_delisted(spark: SparkSession, data: Source, state: State = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def prune_delisted(spark: SparkSession, data: Source, state: State = None, rules: Rules | None = None) -> DataFrame:
     """Drop delisted apps from ``download_trends``. The daily run keeps them, as they may come back."""
     store = Store(spark, data, state, rules)
-    return _update_trends(store, lambda trends: milestones.without_delisted(trends, store.inputs.apps, rules))
+    return _update_trends(store, lambda trends: milestones.without_delisted(trends, store.inputs.apps, store.rules))
 
 
 def _replay_history(store: Store) -> DataFrame:

@@ -1,21 +1,22 @@
 """Jobs that measure the week after tagging, and views of their steps."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagshelf.config import DEFAULT_RULES, Rules
+from tagshelf.config import Rules
 from tagshelf.operators import performance
 from tagshelf.plans.tagging import update_tags
 from tagshelf.sources.scratch import materialize
-from tagshelf.store import Source, State, Store
+from tagshelf.store import MEASURED, Source, State, Store
 from tagshelf.tables import COUNTERS, TRACKING
 
-_MEASURED = ("package_name", "server_day", *COUNTERS)
+_RESULT = ("package_name", "server_day", *COUNTERS)
 
 
 def refresh_performance(
-    spark: SparkSession, data: Source, state: State = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data: Source, state: State = None, rules: Rules | None = None
 ) -> DataFrame:
     """Measure the first week of all pending cohorts, and merge the counters into ``editor_tags``.
 
@@ -25,16 +26,16 @@ def refresh_performance(
     store.inputs.check(TRACKING)
 
     def measure(tags: DataFrame) -> DataFrame:
-        return performance.measure_days(tags, store.inputs.tracking, performance.pending_days(tags, rules))
+        return performance.measure_days(tags, store.inputs.tracking, store.due_days(tags))
 
-    return update_tags(store, measure).selectExpr(*_MEASURED)
+    return update_tags(store, measure, {MEASURED: store.rules.measurable_days}).selectExpr(*_RESULT)
 
 
 def merge_funnel(
     spark: SparkSession,
     data: Source,
     state: State = None,
-    rules: Rules = DEFAULT_RULES,
+    rules: Rules | None = None,
     days: range | None = None,
 ) -> DataFrame:
     """Measure cohorts again, pending or not, so that tracking rows that came after the wait count too.
@@ -43,11 +44,12 @@ def merge_funnel(
     ``restated`` marking those that changed.
     """
     store = Store(spark, data, state, rules)
-    days = rules.measurable_days if days is None else days
+    days = store.rules.measurable_days if days is None else days
     counters = f"array({', '.join(COUNTERS)})"
     before = store.tags.selectExpr("package_name", f"{counters} AS before")
-    merged = update_tags(store, lambda tags: performance.measure_days(tags, store.inputs.tracking, days))
-    return merged.join(before, "package_name").selectExpr(*_MEASURED, f"{counters} != before AS restated")
+    measure = partial(performance.measure_days, tracking=store.inputs.tracking, days=days)
+    merged = update_tags(store, measure, {MEASURED: days})
+    return merged.join(before, "package_name").selectExpr(*_RESULT, f"{counters} != before AS restated")
 
 
 def pending_range(spark: SparkSession, data: Source, **options) -> DataFrame:

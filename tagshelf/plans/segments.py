@@ -2,19 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagshelf.config import DEFAULT_RULES, Rules
-from tagshelf.operators.segments import segment_metrics
+from tagshelf.config import Rules
+from tagshelf.operators.segments import DECIDING_COLUMNS, segment_metrics
 from tagshelf.store import Source, State, Store
 from tagshelf.tables import SEGMENT_METRICS
 
 
-def segment_report(spark: SparkSession, data: Source, state: State = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def segment_report(spark: SparkSession, data: Source, state: State = None, rules: Rules | None = None) -> DataFrame:
     """Publish ``segment_metrics``: rating, count and first-week traffic of six segments on every day.
 
     Counters are filled days after tagging, so all days are rebuilt and not just the newest.
     """
     store = Store(spark, data, state, rules)
-    return store.warehouse.publish(SEGMENT_METRICS, segment_metrics(store.enriched_tags, rules))
+    return store.warehouse.publish(SEGMENT_METRICS, segment_metrics(store.enriched_tags, store.rules))
 
 
 def segment_total(spark: SparkSession, data: Source, **options) -> DataFrame:
@@ -48,4 +48,4 @@ def segment_hot(spark: SparkSession, data: Source, **options) -> DataFrame:
 
 
 def _one_segment(store: Store, segment: str) -> DataFrame:
-    return segment_metrics(store.enriched_tags, store.rules, [segment])
+    return segment_metrics(store.measured_tags_with(DECIDING_COLUMNS[segment]), store.rules, [segment])

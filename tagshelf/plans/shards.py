@@ -2,20 +2,23 @@
 
 from collections.abc import Sequence
 from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagshelf.functions.days import day_of, week_start_of
+from tagshelf.functions.days import as_date, day_of, week_start_of
 from tagshelf.functions.values import total
+from tagshelf.operators.ranking import first_per_group
 from tagshelf.session import concurrently
 from tagshelf.sources.files import list_names
+from tagshelf.sources.warehouse import Release
 from tagshelf.store import State, as_warehouse
 from tagshelf.tables import FUNNEL_STEPS, TOTALS, TRACKING, Table
 
 TRACKING_QUARANTINE = Table("tracking_quarantine", {**TRACKING.columns, "shard": "string"}, partition_by="shard")
 
-_COMPLETE = "app IS NOT NULL AND day IS NOT NULL"
+_WEEK_OF = "week of shard "
 
 
 def consolidate_tracking_shards(
@@ -23,9 +26,10 @@ def consolidate_tracking_shards(
 ) -> DataFrame:
     """Load weekly shards into the warehouse's ``tracking``, where a range of days can be read alone.
 
-    ``shards`` names folders in ``shard_dir``, by default all of them. A shard holds whole weeks and
-    replaces just their days, so it can be loaded again at any time. Rows without an app or a day go to
-    a quarantine. Returns each stored day's totals, to reconcile with the source.
+    ``shards`` names folders in ``shard_dir``, by default all of them. A shard owns one week: the one that held most
+    of its rows when it was first loaded. It replaces just those days, so it can be loaded again at any time, and two
+    shards with one week are refused. Rows without an app, or without a day in the shard's week, go to a quarantine.
+    Returns each stored day's totals, to reconcile with the source.
     """
     if shards is None:
         shards = [name for name in list_names(spark, str(shard_dir)) if not name.startswith(("_", "."))]
@@ -36,10 +40,14 @@ def consolidate_tracking_shards(
     rows = reduce(DataFrame.unionByName, scans, TRACKING_QUARANTINE.empty(spark))
 
     with as_warehouse(spark, state).release() as release:
+        mondays = _claim_weeks(release, rows, shards)
+        own_monday = F.create_map(*map(F.lit, chain(*mondays.items()))).cast("map<string, int>")[F.col("shard")]
+        belongs = (F.col("app").isNotNull() & (F.col("day") - own_monday).between(0, 6)).eqNullSafe(True)
+        days = [monday + offset for monday in mondays.values() for offset in range(7)]
         concurrently(
             spark,
-            lambda: release.replace_partitions(TRACKING, rows.where(_COMPLETE), _days_of_whole_weeks(rows)),
-            partial(release.replace_partitions, TRACKING_QUARANTINE, rows.where(f"NOT ({_COMPLETE})"), shards),
+            partial(release.replace_partitions, TRACKING, rows.where(belongs), days),
+            partial(release.replace_partitions, TRACKING_QUARANTINE, rows.where(~belongs), shards),
         )
         return day_totals(release.read(TRACKING))
 
@@ -53,6 +61,15 @@ def day_totals(tracking: DataFrame) -> DataFrame:
     )
 
 
-def _days_of_whole_weeks(rows: DataFrame) -> list[int]:
-    mondays = rows.agg(F.collect_set(day_of(week_start_of("day")))).first()[0]
-    return [monday + offset for monday in mondays for offset in range(7)]
+def _claim_weeks(release: Release, rows: DataFrame, shards: Sequence[str]) -> dict[str, int]:
+    """The Monday of each shard's week, which is noted in the marks. A shard that never had a usable row has none."""
+    weeks = rows.dropna(subset=["app", "day"]).groupBy("shard", day_of(week_start_of("day")).alias("monday")).count()
+    for shard, monday, _ in first_per_group(weeks, ["shard"], [F.desc("count"), "monday"]).collect():
+        release.marks.setdefault(_WEEK_OF + shard, monday)
+
+    owners: dict[int, str] = {}
+    for mark, monday in release.marks.items():
+        shard = mark.removeprefix(_WEEK_OF)
+        if shard != mark and owners.setdefault(monday, shard) != shard:
+            raise ValueError(f"the shards {owners[monday]} and {shard} both hold the week of {as_date(monday)}")
+    return {shard: monday for monday, shard in owners.items() if shard in shards}

@@ -1,15 +1,18 @@
 """Jobs that load ``editor_tags`` and report on the editors' output."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tagshelf.config import DEFAULT_RULES, Rules
+from tagshelf.config import Rules
 from tagshelf.operators import performance, tagging
 from tagshelf.operators.calendar import calendar_days, day_span, days_to_load
+from tagshelf.operators.segments import segment_metrics
+from tagshelf.plans.worklists import with_exported_queue
 from tagshelf.sources.scratch import materialize
-from tagshelf.store import Source, State, Store
-from tagshelf.tables import APPS, EDITOR_TAG_REPORT, EDITOR_TAGS, LINKS, TAG_DAY_COLUMNS
+from tagshelf.store import ENRICHED, MEASURED, Source, State, Store, mark_done
+from tagshelf.tables import APPS, EDITOR_TAG_REPORT, EDITOR_TAGS, LINKS, SEGMENT_METRICS, TAG_DAY_COLUMNS
 
 
 def calendar(spark: SparkSession, data: Source, **options) -> DataFrame:
@@ -27,7 +30,7 @@ def tagged_apps_backfill(
     spark: SparkSession,
     data: Source,
     state: State = None,
-    rules: Rules = DEFAULT_RULES,
+    rules: Rules | None = None,
     days: range | None = None,
 ) -> DataFrame:
     """Append to ``editor_tags`` each app on the first of ``days`` on which editors finished tagging it.
@@ -37,22 +40,22 @@ def tagged_apps_backfill(
     """
     store = Store(spark, data, state, rules)
     store.inputs.check(APPS, LINKS)
-    return _load(store, rules.reporting_days if days is None else days).selectExpr(*TAG_DAY_COLUMNS)
+    return _load(store, store.rules.reporting_days if days is None else days).selectExpr(*TAG_DAY_COLUMNS)
 
 
 def tagged_apps_day(
     spark: SparkSession,
     data: Source,
     state: State = None,
-    rules: Rules = DEFAULT_RULES,
+    rules: Rules | None = None,
     day: int | None = None,
 ) -> DataFrame:
     """Append the apps finished on one day, by default the last complete one, and return them."""
-    day = rules.last_day if day is None else day
+    day = store.rules.last_day if day is None else day
     return tagged_apps_backfill(spark, data, state, rules, range(day, day + 1))
 
 
-def editor_report(spark: SparkSession, data: Source, state: State = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def editor_report(spark: SparkSession, data: Source, state: State = None, rules: Rules | None = None) -> DataFrame:
     """Publish ``editor_tag_report``: how many apps and games each editor finished each day, by rating.
 
     The report is rebuilt from ``editor_tags`` as a whole, so no rerun can lose or double a day.
@@ -61,46 +64,58 @@ def editor_report(spark: SparkSession, data: Source, state: State = None, rules:
     return store.warehouse.publish(EDITOR_TAG_REPORT, tagging.editor_output(store.tags))
 
 
-def late_link_repair(
-    spark: SparkSession,
-    data: Source,
-    state: State = None,
-    rules: Rules = DEFAULT_RULES,
-    remeasure: bool = True,
-) -> DataFrame:
+def late_link_repair(spark: SparkSession, data: Source, state: State = None, rules: Rules | None = None) -> DataFrame:
     """Correct the ``editor_tags`` rows that earlier runs missed or got wrong because links came late.
 
-    A daily run never looks back, so this job recounts all reporting days. It upserts the rows that
-    differ and rebuilds ``editor_tag_report`` from them in the same release. With ``remeasure``, it
-    also measures the first week of the corrected packages, which the daily run may no longer visit.
-    Returns the corrections.
+    A daily run never looks back, so this job recounts all reporting days and upserts the rows that differ. Their
+    tag days are measured as a whole, because the daily run takes a day with any impressions for finished. If the
+    table has its flags, the corrected rows get theirs. ``editor_tag_report``, and ``segment_metrics`` if there is
+    one, are rebuilt in the same release. Returns the corrections.
     """
     store = Store(spark, data, state, rules)
+    rules = store.rules
     truth = tagging.tagged_apps(store.inputs.apps, store.inputs.links, rules.reporting_days, rules)
     with store.warehouse.release() as release:
         stored = release.read(EDITOR_TAGS)
         changes = materialize(tagging.corrections(stored, truth))
         corrected = changes.selectExpr(*EDITOR_TAGS.columns)
-        if remeasure:
-            corrected = performance.measure_days(corrected, store.inputs.tracking, rules.measurable_days)
-        untouched = stored.join(changes, "package_name", "left_anti")
-        tags = release.replace(EDITOR_TAGS, untouched.unionByName(corrected))
+        if ENRICHED in release.marks:
+            corrected = with_exported_queue(store, release).enrich(corrected, rules.first_day)
+        tags = materialize(stored.join(changes, "package_name", "left_anti").unionByName(corrected))
+
+        days = performance.cohorts(changes, rules.measurable_days).agg(F.collect_set("server_day")).first()[0]
+        totals = performance.first_week_totals(tags.where(F.col("server_day").isin(days)), store.inputs.tracking)
+        tags = release.replace(EDITOR_TAGS, performance.merge_counters(tags, totals))
         release.replace(EDITOR_TAG_REPORT, tagging.editor_output(tags))
+        if release.has(SEGMENT_METRICS):
+            release.replace(SEGMENT_METRICS, segment_metrics(with_exported_queue(store, release).enriched_tags, rules))
     return changes.select("package_name", "change_kind", "stored_day", "server_day", "number_of_tags", "tagged_by")
 
 
-def update_tags(store: Store, update: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def update_tags(
+    store: Store, update: Callable[[DataFrame], DataFrame], completes: Mapping[str, range] | None = None
+) -> DataFrame:
     """Publish ``update`` of the stored ``editor_tags``, which is backfilled first if there is none.
 
-    Nothing is written if ``update`` hands back the DataFrame it was given.
+    ``completes`` has the days that are then ``MEASURED`` or ``ENRICHED``. Nothing is written if ``update`` hands
+    back the DataFrame it was given.
     """
     stored = store.tags if store.has(EDITOR_TAGS) else _load(store, store.rules.reporting_days)
     updated = update(stored)
-    return stored if updated is stored else store.warehouse.publish(EDITOR_TAGS, updated)
+    if updated is stored:
+        return stored
+    with store.warehouse.release() as release:
+        for mark, days in (completes or {}).items():
+            mark_done(release, mark, days, store.rules)
+        return release.replace(EDITOR_TAGS, updated)
 
 
 def _load(store: Store, days: range) -> DataFrame:
     with store.warehouse.release() as release:
         stored = release.read(EDITOR_TAGS)
         new = tagging.newly_tagged_apps(stored, store.inputs.apps, store.inputs.links, days, store.rules)
-        return release.append(EDITOR_TAGS, new)
+        appended = release.append(EDITOR_TAGS, new)
+        passed = [mark for mark in (MEASURED, ENRICHED) if release.marks.get(mark, days.start - 1) >= days.start]
+        if passed and (new_days := day_span(appended, "server_day")):
+            release.marks.update({mark: min(release.marks[mark], new_days.start - 1) for mark in passed})
+        return appended

@@ -30,7 +30,7 @@ class Inputs:
 
     def read(self, table: Table) -> DataFrame:
         if table in self._supplied:
-            return self._supplied[table].select(*table.columns)
+            return table.conform(self._supplied[table])
         return self.spark.read.schema(table.ddl).parquet(self._path(table))
 
     def check(self, *needed: Table) -> None:

@@ -128,7 +128,11 @@ class Version:
         if partitions is not None:
             wanted = {str(value) for value in partitions}
             folders = [folder for folder in folders if _partition_value(folder) in wanted]
-        return self._scan(table, folders)
+        return self._combined(table, folders)
+
+    def _combined(self, table: Table, folders: list[str]) -> DataFrame:
+        rows = self._scan(table, folders)
+        return table.combine(rows).select(*table.columns) if table.combine else rows
 
     def _folders(self, table: Table) -> list[str]:
         if not self.has(table):
@@ -175,11 +179,11 @@ class Release(Version):
         appends = Counter(map(_partition_value, folders))
         tidy = [folder for folder in folders if appends[_partition_value(folder)] < MAX_APPENDS]
         scattered = sorted(set(folders) - set(tidy))
-        return tidy + self._write(table, self._scan(table, scattered)) if scattered else folders
+        return tidy + self._write(table, self._combined(table, scattered)) if scattered else folders
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         table.check(dict(rows.dtypes))
-        rows = rows.selectExpr(*table.columns)
+        rows = table.conform(rows)
         folder = f"write={uuid.uuid4().hex}"
         path = f"{self.warehouse.root}/{table.name}/{folder}"
         if table.partition_by is None:

@@ -1,42 +1,66 @@
 """What a job or report works with: the raw inputs, the published tables and the rules."""
 
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagshelf.config import DEFAULT_RULES, Rules
+from tagshelf.config import Rules, rules_in_force
+from tagshelf.functions.days import on_days
 from tagshelf.operators import catalog, enrichment, links, milestones, performance, tagging
 from tagshelf.sources.inputs import Inputs
 from tagshelf.sources.scratch import materialize
-from tagshelf.sources.warehouse import Warehouse
-from tagshelf.tables import DOWNLOAD_TRENDS, EDITOR_TAGS, Table
+from tagshelf.sources.warehouse import Release, Version, Warehouse
+from tagshelf.tables import DOWNLOAD_TRENDS, EDITOR_TAGS, LIVE_EDITOR_TAGS, Table
 
 Source = str | Inputs
 State = str | Warehouse | None
 
+# Marks for the last tag day up to which all rows of the stored editor_tags have their counters, and their flags.
+MEASURED = "editor_tags measured"
+ENRICHED = "editor_tags enriched"
+
+ENRICHED_COLUMNS = ("pie", "in_playstore", "hot", "publication_date")
+
 
 def as_warehouse(spark: SparkSession, state: State) -> Warehouse:
     return state if isinstance(state, Warehouse) else Warehouse(spark, state)
 
 
+def mark_done(release: Release, mark: str, days: range, rules: Rules) -> None:
+    """Move ``MEASURED`` or ``ENRICHED`` to the end of ``days``, unless that would pass over other days."""
+    done = release.marks.get(mark, rules.first_day - 1)
+    if days.start <= max(done + 1, rules.first_day):
+        release.marks[mark] = max(done, days.stop - 1)
+
+
 class Store:
     """An app store's data. Reports pass their keyword options on to this class.
 
     The curation tables are read from the warehouse if it has them, and derived from the raw inputs if it
-    does not. So a report can run on the state that the daily run keeps, or with no state at all.
+    does not. The same goes for counters and flags that no job has filled in yet. So a report can run on the state
+    of the daily run, on that of a single job or of the stream of tagged apps, or with no state at all.
 
     Args:
         data: The folder of input tables, or ``Inputs``.
         state: The warehouse or its folder. By default a new, empty one in scratch space.
-        rules: Thresholds, and the day on which to report.
+        rules: Thresholds, and the day on which to report. By default those given to ``use_rules``.
+        version: The version of the warehouse to read. By default the newest.
     """
 
-    def __init__(self, spark: SparkSession, data: Source, state: State = None, rules: Rules = DEFAULT_RULES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data: Source,
+        state: State = None,
+        rules: Rules | None = None,
+        version: Version | None = None,
+    ):
         self.spark = spark
         self.inputs = data if isinstance(data, Inputs) else Inputs(spark, data)
         self.warehouse = as_warehouse(spark, state)
-        self.rules = rules
-        self._published = self.warehouse.version()
+        self.rules = rules_in_force(rules)
+        self._published = version or self.warehouse.version()
 
     def has(self, table: Table) -> bool:
         """Whether the warehouse had the table when this store was opened."""
@@ -59,31 +83,53 @@ class Store:
 
     @cached_property
     def tags(self) -> DataFrame:
-        """``editor_tags``, of which only the columns known on the tag day need be filled."""
+        """``editor_tags``, of which only the columns known on the tag day need be filled.
+
+        Packages that a stream has recorded on a reporting day are included.
+        """
+        stored = self._published.read(EDITOR_TAGS)
+        if self.has(LIVE_EDITOR_TAGS):
+            live = self._published.read(LIVE_EDITOR_TAGS).where(on_days("server_day", self.rules.reporting_days))
+            return stored.unionByName(tagging.as_editor_tags(live).join(stored, "package_name", "left_anti"))
         if self.has(EDITOR_TAGS):
-            return self._published.read(EDITOR_TAGS)
+            return stored
         return tagging.tagged_apps(self.inputs.apps, self.inputs.links, self.rules.reporting_days, self.rules)
 
     @cached_property
     def stored_tags(self) -> DataFrame:
         """``tags`` in a form that is cheap to read more than once. From here on, ``tags`` is that form too."""
-        if not self.has(EDITOR_TAGS):
+        if self.has(LIVE_EDITOR_TAGS) or not self.has(EDITOR_TAGS):
             self.tags = materialize(self.tags)
         return self.tags
 
     @cached_property
     def measured_tags(self) -> DataFrame:
         """``tags`` with the seven-day counters."""
-        if self.has(EDITOR_TAGS):
-            return self.tags
-        return performance.measure_days(self.stored_tags, self.inputs.tracking, self.rules.measurable_days)
+        days = self.days_after(MEASURED, self.rules.measurable_days)
+        return performance.measure_days(self.stored_tags, self.inputs.tracking, days)
 
     @cached_property
     def enriched_tags(self) -> DataFrame:
         """``measured_tags`` with the flags and the publication date."""
-        if self.has(EDITOR_TAGS):
-            return self.tags
-        return self.enrich(self.measured_tags, self.rules.first_day)
+        return self.measured_tags_with(ENRICHED_COLUMNS)
+
+    def measured_tags_with(self, columns: Iterable[str]) -> DataFrame:
+        """``measured_tags`` with at least these of the ``ENRICHED_COLUMNS`` filled."""
+        if not self.days_after(ENRICHED, self.rules.reporting_days):
+            return self.measured_tags
+        return self.enrich(self.measured_tags, self.rules.first_day, columns)
+
+    def days_after(self, mark: str, days: range) -> range:
+        """Those of ``days`` that ``MEASURED`` or ``ENRICHED`` does not vouch for. Neither does for streamed rows."""
+        done = None if self.has(LIVE_EDITOR_TAGS) else self._published.marks.get(mark)
+        return days if done is None else range(max(days.start, done + 1), days.stop)
+
+    def due_days(self, tags: DataFrame) -> range:
+        """The pending days of ``tags``, from further back if packages were added to a day after it was measured."""
+        pending = performance.pending_days(tags, self.rules)
+        if MEASURED not in self._published.marks:
+            return pending
+        return max(pending, self.days_after(MEASURED, self.rules.measurable_days), key=len)
 
     @cached_property
     def trends(self) -> DataFrame:
@@ -97,14 +143,17 @@ class Store:
         """The catalog's download counts, dated the last complete day."""
         return milestones.catalog_snapshot(self.inputs.apps, self.rules.last_day, self.rules)
 
-    def enrich(self, tags: DataFrame, since_day: int) -> DataFrame:
-        """``tags`` updated from this store's queue, catalog, trends and publication dates."""
-        return enrichment.enrich(
-            tags,
-            queue=self.inputs.queue,
-            since_day=since_day,
-            apps=self.inputs.apps,
-            trends=self.trends,
-            publications=self.inputs.publications,
-            rules=self.rules,
-        )
+    def enrich(self, tags: DataFrame, since_day: int, columns: Iterable[str] = ENRICHED_COLUMNS) -> DataFrame:
+        """``tags`` with ``columns`` updated from this store's queue, catalog, trends and publication dates.
+
+        The updates share their key, so ``tags`` is shuffled once at most.
+        """
+        updates = {
+            "pie": lambda rows: enrichment.with_queue_flag(rows, self.inputs.queue, since_day),
+            "in_playstore": lambda rows: enrichment.with_store_flag(rows, self.inputs.apps, self.rules),
+            "hot": lambda rows: enrichment.with_hot_flag(rows, self.trends, self.rules),
+            "publication_date": lambda rows: enrichment.with_publication_date(rows, self.inputs.publications),
+        }
+        for column in columns:
+            tags = updates[column](tags)
+        return tags

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tagshelf.config import DEFAULT_RULES, Rules
+from tagshelf.config import Rules, rules_in_force
 from tagshelf.functions.days import day_of, week_start_of
 from tagshelf.operators.joins import join_lookup
 from tagshelf.operators.links import human_links, is_automatic
-from tagshelf.operators.tagging import as_editor_tags, daily_work, finishing_days
+from tagshelf.operators.tagging import daily_work, finishing_days, with_tag_day_columns
 from tagshelf.session import concurrently
 from tagshelf.sources.scratch import materialize
 from tagshelf.sources.warehouse import Release, Warehouse
 from tagshelf.streaming.runner import distinct_values, start
-from tagshelf.tables import LINKS, TAG_DAY_COLUMNS, Table
+from tagshelf.tables import LINKS, LIVE_EDITOR_TAGS, Table
 
 _LINK = ("target_id", "node_id", "update_date", "updated_by")
 _WORK_DAY = ["app_id", "server_day"]
@@ -26,15 +26,12 @@ CLEAN_LINKS = Table(
 )
 LINK_QUARANTINE = Table("link_quarantine", LINKS.columns)
 
-# The tags that each app got on each day. A tag may recur, from different batches.
+# The tags that each editor gave each app on each day.
 DAY_TAGS = Table(
     "day_tags",
     {"app_id": "bigint", "server_day": "int", "node_id": "bigint", "editor": "string", "week_start": "date"},
     partition_by="week_start",
 )
-LIVE_EDITOR_TAGS = Table(
-    "live_editor_tags", {**TAG_DAY_COLUMNS, "week_start": "date"}, key=("package_name",), partition_by="week_start"
-)
 
 
 def stream_link_ingest(links: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -56,9 +53,9 @@ def stream_link_ingest(links: DataFrame, warehouse: Warehouse, every: str | None
     return start("link_ingest", links, warehouse, ingest, every)
 
 
-def links_per_day(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def links_per_day(warehouse: Warehouse, rules: Rules | None = None) -> DataFrame:
     """The ingested links of each day, split into human and automatic ones, and the apps that they touch."""
-    automatic = is_automatic(rules)
+    automatic = is_automatic(rules_in_force(rules))
     return (
         warehouse.read(CLEAN_LINKS)
         .groupBy("server_day")
@@ -72,31 +69,28 @@ def links_per_day(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFra
 
 
 def stream_tagged_apps(
-    links: DataFrame, apps: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES, every: str | None = None
+    links: DataFrame, apps: DataFrame, warehouse: Warehouse, rules: Rules | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``live_editor_tags`` equal to what a backfill of the reporting days would give for the links so far.
+    """Keep the warehouse's ``editor_tags`` equal to what a backfill would give for the links so far.
+
+    Links of all days since reporting began are taken in, however long the stream runs. Reports on the warehouse, and
+    ``Store.tags``, see the packages that were finished before their own ``current_day``.
 
-    A batch recounts just the days of the apps that it touches. Counts never fall, so a finishing day stays
-    one: a recount can only update a package's row or move it to an earlier day. Links outside
-    ``rules.reporting_days`` are passed over for good, so set ``current_day`` beyond the stream's life.
+    A batch recounts just the days of the apps that it brings new tags for. Counts never fall, so a finishing day stays
+    one: a recount can only update a package's row or move it to an earlier day.
     """
+    rules = rules_in_force(rules)
 
     def upsert(batch: DataFrame, release: Release) -> None:
-        tags = human_links(batch, rules, rules.reporting_days).select(*_WORK_DAY, "node_id", "editor").distinct()
-        arrived = release.append(DAY_TAGS, _with_week(tags))
-        history = release.read(DAY_TAGS, distinct_values(arrived, "week_start"))
-        touched = join_lookup(history, arrived.select(*_WORK_DAY).distinct(), _WORK_DAY, "left_semi")
-        recounted = _with_week(as_editor_tags(finishing_days(apps, daily_work(touched), rules)))
-
-        places = release.read(LIVE_EDITOR_TAGS).selectExpr(
-            "package_name", "server_day AS stored_day", "week_start AS stored_week"
-        )
-        changes = materialize(
-            recounted.join(places, "package_name", "left").where("stored_day IS NULL OR server_day <= stored_day")
-        )
-        weeks = distinct_values(changes.selectExpr("explode(array(week_start, stored_week)) AS week"), "week")
-        kept = release.read(LIVE_EDITOR_TAGS, weeks).join(changes, "package_name", "left_anti")
-        release.replace_partitions(LIVE_EDITOR_TAGS, kept.unionByName(changes.select(*kept.columns)), weeks)
+        dated = human_links(batch, rules).where(f"app_id IS NOT NULL AND server_day >= {rules.first_day}")
+        tags = materialize(_with_week(dated).select(*DAY_TAGS.columns).distinct())
+        weeks, low, high = tags.selectExpr("collect_set(week_start)", "min(app_id)", "max(app_id)").first()
+        history = release.read(DAY_TAGS, weeks).where(F.col("app_id").between(low, high))
+        known = materialize(join_lookup(history, tags.select(*_WORK_DAY).distinct(), _WORK_DAY, "left_semi"))
+        new = release.append(DAY_TAGS, tags.subtract(known))
+        touched = join_lookup(known, new.select(*_WORK_DAY).distinct(), _WORK_DAY, "left_semi").unionByName(new)
+        finished = finishing_days(apps.where(F.col("id").between(low, high)), daily_work(touched), rules)
+        release.append(LIVE_EDITOR_TAGS, _with_week(with_tag_day_columns(finished)))
 
     return start("tagged_apps", links, warehouse, upsert, every)
 

@@ -1,20 +1,21 @@
 """Running a stream into a warehouse so that each batch counts exactly once.
 
 No row is ever too late for these jobs, so no watermark could expire their state. They therefore keep it in
-their own tables, not in the state store: a batch is summarised, merged with the partitions that it
-touches, and published together with its batch number. A batch that is delivered again after a crash finds
-its number there and is skipped.
+their own tables, not in the state store. A batch appends just what it changes, and is published together with
+its number; a batch that is delivered again after a crash finds its number there and is skipped. The changes to
+a key are combined when the table is read, and for good when the warehouse compacts a partition.
 
 A running stream is its warehouse's one writer, so give each stream a warehouse of its own.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tagshelf.sources.scratch import materialize, scratch_scope
+from tagshelf.sources.scratch import scratch_scope
 from tagshelf.sources.warehouse import Release, Warehouse
 from tagshelf.tables import Table
 
@@ -58,13 +59,8 @@ def distinct_values(rows: DataFrame, partition: Column | str) -> list:
     return rows.agg(F.collect_set(partition)).first()[0]
 
 
-def merge_by_key(release: Release, table: Table, changes: DataFrame, combine: str) -> None:
-    """Upsert ``changes``. Where the key is stored already, the SQL aggregate ``combine`` joins the values.
-
-    Only the partitions that ``changes`` touches are read and rewritten.
-    """
-    changes = materialize(changes)
-    stored = release.read(table, distinct_values(changes, table.partition_by))
+def aggregated(table: Table, function: str) -> Table:
+    """``table`` as one whose changes to a key are combined by a SQL aggregate, such as ``sum`` or ``min``."""
     fixed = list(dict.fromkeys([*table.key, table.partition_by]))
-    values = [F.expr(f"{combine}({column}) AS {column}") for column in table.columns if column not in fixed]
-    release.replace_partitions(table, stored.unionByName(changes).groupBy(*fixed).agg(*values))
+    values = [f"{function}({column}) AS {column}" for column in table.columns if column not in fixed]
+    return replace(table, combine=lambda changes: changes.groupBy(*fixed).agg(*map(F.expr, values)))

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tagshelf.config import DEFAULT_RULES, Rules
+from tagshelf.config import Rules, rules_in_force
 from tagshelf.functions.days import day_of, week_start_of
 from tagshelf.operators.joins import join_lookup
 from tagshelf.operators.links import human_links
+from tagshelf.operators.ranking import first_per_group
 from tagshelf.sources.scratch import materialize
 from tagshelf.sources.warehouse import Release, Warehouse
 from tagshelf.streaming.runner import distinct_values, start
@@ -21,11 +22,17 @@ from tagshelf.tables import Table
 _PAUSE = "INTERVAL '30' MINUTE"
 _SPAN = {"session_start": "timestamp_ntz", "session_end": "timestamp_ntz", "links": "bigint"}
 
+# The mark for how many days the longest session has lasted, which bounds how far back a link can extend one.
+_LONGEST = "longest session"
+
+# A session only grows, so its newest row has the most links. One that has become part of another gets a last row
+# without any.
 EDITOR_SESSIONS = Table(
     "editor_sessions",
     {"editor": "string", **_SPAN, "targets": "bigint", "week_start": "date"},
     key=("editor", "session_start"),
     partition_by="week_start",
+    combine=lambda rows: first_per_group(rows, EDITOR_SESSIONS.key, [F.desc_nulls_first("links")]).where("links > 0"),
 )
 
 # Each batch's links per editor, slot and app. A session's distinct apps are counted from these.
@@ -37,12 +44,13 @@ EDITOR_VISITS = Table(
 
 
 def stream_editor_sessions(
-    links: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES, every: str | None = None
+    links: DataFrame, warehouse: Warehouse, rules: Rules | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``editor_sessions`` current. A pause of over 30 minutes starts a new session.
 
     Open sessions are stored too. A late link may extend a stored session or join two of them.
     """
+    rules = rules_in_force(rules)
     return start(
         "editor_sessions", links, warehouse, lambda batch, release: _upsert(human_links(batch, rules), release), every
     )
@@ -50,23 +58,28 @@ def stream_editor_sessions(
 
 def _upsert(editor_links: DataFrame, release: Release) -> None:
     visits = release.append(EDITOR_VISITS, _visits(editor_links))
-    reach = (f"string(min(session_start) - {_PAUSE})", f"string(max(session_end) + {_PAUSE})")
-    first, last = visits.selectExpr(*reach).first()
-    if first is None:
-        return
-    within_reach = F.expr(f"session_end >= TIMESTAMP_NTZ '{first}' AND session_start <= TIMESTAMP_NTZ '{last}'")
-    sessions = materialize(_join_up(release.read(EDITOR_SESSIONS).where(within_reach), visits))
-
-    changed = sessions.where("changed")
-    spanned = "explode(sequence(week_start, date(session_end), INTERVAL 7 DAYS)) AS week"
-    weeks = distinct_values(changed.selectExpr(spanned), "week")
-    near = (
-        sessions.where(F.col("week_start").isin(weeks))
-        .join(_recount_targets(changed, release.read(EDITOR_VISITS, weeks)), list(EDITOR_SESSIONS.key), "left")
-        .withColumn("targets", F.coalesce("recounted", "targets"))
-    )
-    far = release.read(EDITOR_SESSIONS, weeks).where(~within_reach)
-    release.replace_partitions(EDITOR_SESSIONS, far.unionByName(near.select(*far.columns)), weeks)
+    if _LONGEST not in release.marks:
+        release.marks[_LONGEST] = _longest_days(release.read(EDITOR_SESSIONS))
+    earliest_start = f"session_start - {_PAUSE} - INTERVAL {release.marks[_LONGEST]} DAYS"
+    near = release.read(EDITOR_SESSIONS, _weeks(visits, earliest_start, f"session_end + {_PAUSE}"))
+    near = materialize(join_lookup(near, visits.select("editor").distinct(), ["editor"], "left_semi"))
+    sessions = materialize(_join_up(near, visits))
+
+    key, changed = list(EDITOR_SESSIONS.key), sessions.where("changed")
+    targets = _recount_targets(changed, release.read(EDITOR_VISITS, _weeks(changed, "session_start", "session_end")))
+    absorbed = near.join(sessions, key, "left_anti").select(*key, "week_start")
+    release.append(EDITOR_SESSIONS, changed.join(targets, key).unionByName(absorbed, allowMissingColumns=True))
+    release.marks[_LONGEST] = max(release.marks[_LONGEST], _longest_days(changed))
+
+
+def _longest_days(sessions: DataFrame) -> int:
+    return sessions.selectExpr("max(datediff(session_end, session_start)) + 1").first()[0] or 0
+
+
+def _weeks(rows: DataFrame, first: str, last: str) -> list:
+    """The weeks between the moments ``first`` and ``last`` of any row."""
+    mondays = F.sequence(*(week_start_of(day_of(F.expr(end))) for end in (first, last)), F.expr("INTERVAL 7 DAYS"))
+    return distinct_values(rows.select(F.explode(mondays).alias("week")), "week")
 
 
 def _recount_targets(sessions: DataFrame, visits: DataFrame) -> DataFrame:
@@ -76,7 +89,7 @@ def _recount_targets(sessions: DataFrame, visits: DataFrame) -> DataFrame:
     return (
         join_lookup(visits.select("editor", "slot", "app_id"), slots, ["editor", "slot"])
         .groupBy(*EDITOR_SESSIONS.key)
-        .agg(F.expr("count(DISTINCT app_id) AS recounted"))
+        .agg(F.expr("count(DISTINCT app_id) AS targets"))
     )
 
 
@@ -111,6 +124,6 @@ def _join_up(stored: DataFrame, visits: DataFrame) -> DataFrame:
         .withColumn("busy_until", F.max("session_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1)))
         .withColumn("session_no", F.count_if(F.expr(f"session_start > busy_until + {_PAUSE}")).over(timeline))
         .groupBy("editor", "session_no")
-        .agg(*span, F.expr("max(targets) AS targets"), F.expr("count(slot) > 0 AS changed"))
+        .agg(*span, F.expr("count(slot) > 0 AS changed"))
         .withColumn("week_start", week_start_of(day_of("session_start")))
     )

@@ -5,30 +5,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagshelf.config import DOWNLOAD_TIERS
+from tagshelf.operators.joins import fits_broadcast
+from tagshelf.sources.scratch import materialize
 from tagshelf.sources.warehouse import Release, Warehouse
-from tagshelf.streaming.runner import merge_by_key, start
+from tagshelf.streaming.runner import aggregated, distinct_values, start
 from tagshelf.tables import Table
 
-MILESTONES = Table(
-    "milestones",
-    {"package_name": "string", "tier": "bigint", "first_day": "int"},
-    key=("package_name", "tier"),
-    partition_by="tier",
+MILESTONES = aggregated(
+    Table(
+        "milestones",
+        {"package_name": "string", "tier": "bigint", "first_day": "int"},
+        key=("package_name", "tier"),
+        partition_by="tier",
+    ),
+    "min",
 )
 
 
 def stream_milestones(snapshots: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Record the first day on which each app was seen in each download tier, as snapshots arrive.
 
-    An older snapshot that arrives late moves that day back.
+    An older snapshot that arrives late moves that day back. Sightings that change nothing are not written.
     """
 
     def upsert(batch: DataFrame, release: Release) -> None:
-        sightings = (
+        sightings = materialize(
             batch.where(F.col("package_name").isNotNull() & F.col("downloads").isin(*DOWNLOAD_TIERS))
             .groupBy("package_name", F.col("downloads").alias("tier"))
             .agg(F.expr("min(server_day) AS first_day"))
         )
-        merge_by_key(release, MILESTONES, sightings, "min")
+        key = list(MILESTONES.key)
+        stored = release.read(MILESTONES, distinct_values(sightings, "tier"))
+        if fits_broadcast(sightings):
+            stored = stored.join(F.broadcast(sightings), key, "left_semi")
+        compared = sightings.join(stored.withColumnRenamed("first_day", "stored_day"), key, "left")
+        release.append(MILESTONES, compared.where("stored_day IS NULL OR first_day < stored_day"))
 
     return start("milestones", snapshots, warehouse, upsert, every)

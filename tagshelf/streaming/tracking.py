@@ -6,29 +6,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tagshelf.config import DEFAULT_RULES, FUNNEL_DAYS, Rules
+from tagshelf.config import FUNNEL_DAYS, Rules, rules_in_force
 from tagshelf.functions.days import week_start_of
 from tagshelf.functions.values import total
 from tagshelf.operators.joins import join_collapsed, join_lookup
 from tagshelf.session import concurrently
+from tagshelf.sources.scratch import materialize
 from tagshelf.sources.warehouse import Release, Warehouse
-from tagshelf.streaming.runner import merge_by_key, start
+from tagshelf.streaming.runner import aggregated, start
 from tagshelf.tables import COUNTERS, FUNNEL_STEPS, TOTALS, TRACKING, Table
 
-WEEKLY_TOTALS = Table(
-    "weekly_totals",
-    {"app": "string", "week_start": "date", "row_count": "bigint", **dict.fromkeys(TOTALS, "bigint")},
-    key=("app", "week_start"),
-    partition_by="week_start",
+WEEKLY_TOTALS = aggregated(
+    Table(
+        "weekly_totals",
+        {"app": "string", "week_start": "date", "row_count": "bigint", **dict.fromkeys(TOTALS, "bigint")},
+        key=("app", "week_start"),
+        partition_by="week_start",
+    ),
+    "sum",
 )
 
 _FUNNEL_SUMS = (*COUNTERS, "late_rows")
 
-LIVE_FUNNELS = Table(
-    "live_funnels",
-    {"package_name": "string", "server_day": "int", **dict.fromkeys(_FUNNEL_SUMS, "bigint"), "week_start": "date"},
-    key=("package_name", "server_day"),
-    partition_by="week_start",
+LIVE_FUNNELS = aggregated(
+    Table(
+        "live_funnels",
+        {"package_name": "string", "server_day": "int", **dict.fromkeys(_FUNNEL_SUMS, "bigint"), "week_start": "date"},
+        key=("package_name", "server_day"),
+        partition_by="week_start",
+    ),
+    "sum",
 )
 LATE_TRACKING = Table("late_tracking", {**TRACKING.columns, "server_day": "int"})
 
@@ -42,24 +49,25 @@ def stream_tracking_totals(tracking: DataFrame, warehouse: Warehouse, every: str
             .groupBy("app", week_start_of("day").alias("week_start"))
             .agg(F.expr("count(*) AS row_count"), *map(total, FUNNEL_STEPS, TOTALS))
         )
-        merge_by_key(release, WEEKLY_TOTALS, increments, "sum")
+        release.append(WEEKLY_TOTALS, increments)
 
     return start("tracking_totals", tracking, warehouse, upsert, every)
 
 
 def stream_seven_day_funnel(
-    tracking: DataFrame, tags: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES, every: str | None = None
+    tracking: DataFrame, tags: DataFrame, warehouse: Warehouse, rules: Rules | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Fill the seven-day counters of the packages in ``tags`` as their tracking rows arrive.
 
     A row loaded after the package's wait is over goes to ``late_tracking`` instead. That is judged by its
     ``loaded_day`` and not by when the stream happens to read it, so a replay gives the same counters.
     """
+    rules = rules_in_force(rules)
     with warehouse.release() as opening:
         unseen = tags.join(opening.read(LIVE_FUNNELS), "package_name", "left_anti")
         zeros = unseen.selectExpr(*LIVE_FUNNELS.key, *(f"0L AS {column}" for column in _FUNNEL_SUMS))
         opening.append(LIVE_FUNNELS, zeros.withColumn("week_start", week_start_of("server_day")))
-    tag_days = opening.read(LIVE_FUNNELS).selectExpr("package_name AS app", "server_day", "week_start")
+    tag_days = materialize(opening.read(LIVE_FUNNELS).selectExpr("package_name AS app", "server_day", "week_start"))
     in_first_week = f"day - server_day BETWEEN 1 AND {FUNNEL_DAYS}"
     is_late = f"loaded_day > server_day + {rules.wait_days}"
 
@@ -73,7 +81,7 @@ def stream_seven_day_funnel(
                 total(f"if({is_late}, row_count, 0)", "late_rows"),
             )
         )
-        merge_by_key(release, LIVE_FUNNELS, increments, "sum")
+        release.append(LIVE_FUNNELS, increments.where(" OR ".join(f"{column} != 0" for column in _FUNNEL_SUMS)))
 
     def set_late_rows_aside(batch: DataFrame, release: Release) -> None:
         # Only the few rows that took this long can be late, whatever their app's tag day.
@@ -87,9 +95,9 @@ def stream_seven_day_funnel(
     return start("seven_day_funnel", tracking, warehouse, upsert, every)
 
 
-def funnels_so_far(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def funnels_so_far(warehouse: Warehouse, rules: Rules | None = None) -> DataFrame:
     """The streamed counters. Those that are ``closed`` are final, because the package's wait is over."""
-    closed = F.col("server_day") <= rules.last_measurable_day
+    closed = F.col("server_day") <= rules_in_force(rules).last_measurable_day
     return warehouse.read(LIVE_FUNNELS).drop("week_start").withColumn("closed", closed)
 
 

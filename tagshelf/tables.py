@@ -1,10 +1,12 @@
 """Declared schemas of the input tables and of the tables that the batch jobs publish."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tagshelf.config import DOWNLOAD_TIERS
+from tagshelf.operators.ranking import first_per_group
 
 
 class SchemaMismatch(ValueError):
@@ -13,12 +15,19 @@ class SchemaMismatch(ValueError):
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, its columns with their Spark SQL types, its key and its partition column."""
+    """A table's name, its columns with their Spark SQL types, its key and its partition column.
+
+    Attributes:
+        optional: Columns that an input may lack. They are then null.
+        combine: For a table that is stored as appended changes, turns those into one row per key.
+    """
 
     name: str
     columns: dict[str, str]
     key: tuple[str, ...] = ()
     partition_by: str | None = None
+    optional: tuple[str, ...] = ()
+    combine: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def ddl(self) -> str:
@@ -29,12 +38,18 @@ class Table:
         nulls = [f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in self.columns.items()]
         return spark.range(1).selectExpr(*nulls).limit(0)
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The declared columns of ``rows``, in their order and types."""
+        absent = set(self.optional) - {column.lower() for column in rows.columns}
+        values = {column: "NULL" if column in absent else f"`{column}`" for column in self.columns}
+        return rows.selectExpr(*(f"CAST({values[name]} AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
+
     def check(self, found: dict[str, str]) -> None:
-        """Raise ``SchemaMismatch`` unless ``found`` has every declared column with its type."""
+        """Raise ``SchemaMismatch`` if ``found`` lacks a required column, or has a declared one in another type."""
         faults = [
             f"{column} should be {kind} but is {found.get(column, 'missing')}"
             for column, kind in self.columns.items()
-            if found.get(column) != kind
+            if found.get(column, kind if column in self.optional else None) != kind
         ]
         if faults:
             raise SchemaMismatch(f"{self.name}: {'; '.join(faults)}")
@@ -74,12 +89,14 @@ LINKS = Table(
         "updated_by": "string",
         "loaded_day": "int",
     },
+    optional=("loaded_day",),
 )
 
 TRACKING = Table(
     "tracking",
     {"app": "string", "day": "int", **dict.fromkeys(FUNNEL_STEPS, "bigint"), "loaded_day": "int"},
     partition_by="day",
+    optional=("loaded_day",),
 )
 
 DOWNLOAD_COUNTS = Table(
@@ -128,6 +145,18 @@ EDITOR_TAGS = Table(
     key=("package_name",),
 )
 
+# The tagged packages as a stream keeps them. Links only ever add to a day's work, so of a package's rows the true
+# one has the earliest day, and then the most tags and the first editor.
+LIVE_EDITOR_TAGS = Table(
+    "live_editor_tags",
+    {**TAG_DAY_COLUMNS, "app_id": "bigint", "week_start": "date"},
+    key=("package_name",),
+    partition_by="week_start",
+    combine=lambda rows: first_per_group(
+        rows, ["package_name"], ["server_day", "app_id", rows["number_of_tags"].desc(), "tagged_by"]
+    ),
+)
+
 EDITOR_TAG_REPORT = Table(
     "editor_tag_report",
     {

@@ -3,8 +3,14 @@ from pathlib import Path
 
 import pytest
 
+from tagshelf import use_rules
 from tagshelf.session import build_session
-from tests.support import session_settings, write_inputs, write_messy_copy
+from tests.support import SAMPLE_RULES, session_settings, write_inputs, write_messy_copy
+
+
+@pytest.fixture(scope="session", autouse=True)
+def standing_rules():
+    use_rules(SAMPLE_RULES)
 
 
 @pytest.fixture(scope="session")

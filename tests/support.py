@@ -2,6 +2,7 @@
 
 import datetime
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
@@ -10,10 +11,14 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tagshelf import Rules
 from tagshelf.definitions import definition, with_shared_views
 from tagshelf.functions.days import as_date
 from tagshelf.tables import APPS, DOWNLOAD_COUNTS, INPUT_TABLES
 
+# The day on which the sample tables were taken. The SQL definitions and most tests assume it too.
+SAMPLE_RULES = Rules(current_day=5375)
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -146,6 +151,15 @@ def assert_matches_definition(spark, function, folder):
     return rows
 
 
+def side_by_side(request, check):
+    """Run ``check`` for the selected tests that use the calling fixture, several at once, as one small query
+    leaves most cores idle. Each test then picks up its own outcome."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    functions = [test.callspec.params["function"] for test in tests]
+    with ThreadPoolExecutor(6) as pool:
+        return {function: pool.submit(check, function) for function in functions}
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {name: spark.conf.get(name) for name in settings}

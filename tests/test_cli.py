@@ -69,3 +69,13 @@ def test_a_stream_catches_up_and_ends(spark, make_inputs, tmp_path):
 def test_a_job_needs_a_warehouse_and_a_day():
     with pytest.raises(SystemExit):
         run("run", "daily_refresh", "--data", "anywhere")
+
+
+def test_the_qa_sample_is_left_in_a_known_place(spark, make_inputs, tmp_path):
+    command = ("report", "qa_sample", "--data", make_inputs(**SMALL_STORE), "--current-day", "2014-07-02")
+    with pytest.raises(SystemExit, match="csv_dir"):
+        run(*command)
+    for draw in ("draw_1", "draw_2"):
+        run(*command, "--state", tmp_path)
+        written = spark.read.csv(str(tmp_path / "qa_sample" / "2014-07-02" / draw), header=True)
+        assert rows_of(written, "package_name") == [("a.fresh",), ("a.gone",), ("a.note",), ("g.race",)]

@@ -7,22 +7,24 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tagshelf import Rules, Warehouse
+from tagshelf import Inputs, Rules, Warehouse, config
 from tagshelf.analytics.editors import editor_scorecard
 from tagshelf.operators.performance import pending_days
 from tagshelf.plans.daily import daily_refresh, published_status
-from tagshelf.plans.tagging import resume_range
+from tagshelf.plans.segments import segment_report
+from tagshelf.plans.tagging import late_link_repair, resume_range, tagged_apps_backfill
 from tagshelf.tables import (
     COUNTERS,
     DOWNLOAD_TRENDS,
     EDITOR_TAG_REPORT,
     EDITOR_TAGS,
+    LINKS,
     RESULT_TABLES,
     SEGMENT_METRICS,
     SchemaMismatch,
 )
 from tests.small_store import SMALL_STORE, TODAY
-from tests.support import assert_same_rows, hit, links, rows_of, session_settings, write_inputs
+from tests.support import app, assert_same_rows, hit, links, rows_of, session_settings, write_inputs
 
 RULES = Rules(current_day=TODAY)
 
@@ -174,3 +176,63 @@ def test_a_wrong_input_schema_stops_the_run(spark, make_inputs, damage):
     with pytest.raises(SchemaMismatch, match="tracking"):
         daily_refresh(spark, folder, warehouse, RULES)
     assert warehouse.version().number == 0
+
+
+def test_inputs_need_not_say_when_their_rows_were_loaded(spark, make_inputs, published):
+    folder = make_inputs(**SMALL_STORE)
+    for path in (f"{folder}/tlink.parquet", f"{folder}/tracking.parquet"):
+        pq.write_table(pq.read_table(path).drop_columns("loaded_day"), path)
+    inputs = Inputs(spark, folder, {LINKS: spark.read.parquet(f"{folder}/tlink.parquet")})
+    assert rows_of(daily_refresh(spark, inputs, rules=RULES)) == rows_of(published.read(EDITOR_TAGS))
+
+
+def test_no_day_is_assumed(spark, data, monkeypatch):
+    monkeypatch.setattr(config, "_standing_rules", None)
+    for function in (daily_refresh, editor_scorecard):
+        with pytest.raises(ValueError, match="current day"):
+            function(spark, data)
+    assert config.rules_in_force(current_day=TODAY) == RULES
+
+
+def test_every_name_under_a_repeated_header_is_queued(spark, make_inputs):
+    exports = [(1, "queue", "package_name,package_name\ng.race,a.fresh\n"), (2, "qa", "package_name\na.gone\n")]
+    tags = daily_refresh(spark, make_inputs(**SMALL_STORE, sheet_exports=exports), rules=RULES)
+    assert rows_of(tags.where("pie = 1"), "package_name") == [("a.fresh",), ("a.note",), ("g.race",)]
+
+
+def test_a_report_completes_a_state_that_was_only_backfilled(spark, data, published):
+    warehouse = Warehouse(spark)
+    tagged_apps_backfill(spark, data, warehouse, RULES)
+    assert rows_of(segment_report(spark, data, warehouse, RULES)) == rows_of(published.read(SEGMENT_METRICS))
+
+
+@pytest.fixture
+def before_and_after_late_links(make_inputs):
+    fixed = {
+        "apps": [app(1, "on time"), app(2, "late", status=2), app(3, "recent")],
+        "tracking": [hit("on time", 5291, 100), hit("late", 5291, 7), hit("recent", 5296, 1)],
+        "sheet_exports": [(1, "queue", "package_name\nlate\n")],
+    }
+    on_time = links(1, range(3), 5290) + links(3, range(3), 5295)
+    return make_inputs(**fixed, tlink=on_time), make_inputs(**fixed, tlink=on_time + links(2, range(3), 5290))
+
+
+def test_a_repair_between_two_runs_leaves_no_package_unmeasured(spark, before_and_after_late_links):
+    (before, after), warehouse, at_once = before_and_after_late_links, Warehouse(spark), Warehouse(spark)
+    daily_refresh(spark, before, warehouse, current_day=5298)
+    late_link_repair(spark, after, warehouse, Rules(current_day=5299))
+    status = published_status(spark, warehouse).where("table_name != 'download_trends'")
+    assert rows_of(status, "packages") == [(3,)] * 3
+    assert rows_of(warehouse.read(EDITOR_TAGS).where("package_name = 'late'"), "pie", "in_playstore") == [(1, 0)]
+
+    for state in (warehouse, at_once):
+        daily_refresh(spark, after, state, current_day=5310)
+    assert contents(warehouse) == contents(at_once)
+
+
+def test_a_package_backfilled_into_a_measured_day_is_measured_too(spark, before_and_after_late_links):
+    (before, after), warehouse, rules = before_and_after_late_links, Warehouse(spark), Rules(current_day=5310)
+    daily_refresh(spark, before, warehouse, rules)
+    tagged_apps_backfill(spark, after, warehouse, rules)
+    assert rows_of(editor_scorecard(spark, after, state=warehouse, rules=rules), "impression_7d") == [(108,)]
+    assert rows_of(daily_refresh(spark, after, warehouse, rules), "impression_7d") == [(1,), (7,), (100,)]

@@ -1,13 +1,18 @@
 """Every job and report against its plain-SQL definition, and on inputs without any rows."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tagshelf.analytics import downloads, editors, impact, lookalikes, quality, tags, workflow
 from tagshelf.plans import daily
 from tagshelf.registry import JOBS, REPORTS
-from tests.support import assert_matches_definition, definition_of, rows_of, session_settings, write_inputs
+from tests.support import (
+    assert_matches_definition,
+    definition_of,
+    rows_of,
+    session_settings,
+    side_by_side,
+    write_inputs,
+)
 
 EVERYTHING = (*JOBS, *REPORTS)
 
@@ -18,6 +23,7 @@ SIZE_DEPENDENT = (
     editors.editor_rating_bias,
     impact.cohort_curves,
     impact.tagging_lift_vs_control,
+    lookalikes.approx_lookalike_pairs,
     lookalikes.lookalike_groups,
     lookalikes.similar_apps,
     quality.input_quality_audit,
@@ -28,15 +34,6 @@ SIZE_DEPENDENT = (
 )
 
 
-def side_by_side(request, check):
-    """Run ``check`` for the selected tests that use the calling fixture, several at once, as one small query
-    leaves most cores idle. Each test then picks up its own outcome."""
-    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
-    functions = [test.callspec.params["function"] for test in tests]
-    with ThreadPoolExecutor(6) as pool:
-        return {function: pool.submit(check, function) for function in functions}
-
-
 @pytest.fixture(scope="module")
 def on_messy_data(request, spark, messy_data):
     return side_by_side(request, lambda function: assert_matches_definition(spark, function, messy_data))
@@ -44,8 +41,7 @@ def on_messy_data(request, spark, messy_data):
 
 @pytest.fixture(scope="module")
 def as_if_large(request, spark, messy_data):
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), pytest.MonkeyPatch.context() as patch:
-        patch.setattr(editors, "_TOTALS_PER_TASK", 0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         return side_by_side(request, lambda function: assert_matches_definition(spark, function, messy_data))
 
 

@@ -64,7 +64,7 @@ def test_automatic_taggers_are_algo_followed_by_anything(spark):
         **dict.fromkeys(["ALGO", " ALGO_manual", "hidalgo_2", "", "x\nalgo_2"], False),
         None: None,
     }
-    assert evaluate(spark, is_automatic(Rules()), expected, column="updated_by") == expected
+    assert evaluate(spark, is_automatic(Rules(5375)), expected, column="updated_by") == expected
 
 
 def test_a_ratio_needs_a_positive_divisor(spark):
@@ -84,7 +84,7 @@ def test_calendar_is_the_same_in_every_time_zone(spark, zone):
 @pytest.mark.parametrize("wrong", [{"game_tags": 0}, {"wait_days": 7}])
 def test_rules_that_cannot_work_are_refused(wrong):
     with pytest.raises(ValueError):
-        Rules(**wrong)
+        Rules(5375, **wrong)
 
 
 def parse(spark, files):

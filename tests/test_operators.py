@@ -14,6 +14,8 @@ from tagshelf.operators.components import connected_components
 from tagshelf.operators.joins import broadcast_limit, fits_broadcast, join_lookup
 from tagshelf.operators.ranking import cumulate, median_of, percentile_of, rank_in_bands
 from tagshelf.operators.typos import within_one_edit
+from tagshelf.sources.scratch import materialize
+from tagshelf.sources.sizes import known_size, size_of
 from tests.support import frame, in_order, rows_of, session_settings
 
 FIXED_SHUFFLES = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -53,6 +55,18 @@ def test_the_broadcast_check_counts_bytes_and_not_rows(spark):
         assert not fits_broadcast(spark.range(1).selectExpr("sequence(1, 5000) AS numbers"))
 
 
+def test_a_tiny_file_of_long_repeated_texts_is_not_broadcast(spark):
+    stored = materialize(spark.range(2_000, numPartitions=1).selectExpr("id", "repeat('long', 10000) AS category"))
+    assert not fits_broadcast(stored) and not fits_broadcast(stored.select("category"))
+    assert fits_broadcast(stored.select("id"))
+
+
+def test_a_scratch_table_is_measured_while_it_is_written(spark):
+    rows = spark.range(3).selectExpr("array(named_struct('text', repeat('x', 1000))) AS `a.b`", "map(id, 'y') AS pairs")
+    assert known_size(materialize(rows)) == size_of(rows)
+    assert size_of(rows).rows == 3 and 3000 < size_of(rows).bytes < 3500
+
+
 def test_a_crowded_key_is_compared_in_tiles_and_each_pair_once(spark, monkeypatch):
     monkeypatch.setattr(pairs, "TILE_ROWS", 10)
     rows = spark.range(300).selectExpr("id", "if(id < 200, 0, id % 40) AS key")

@@ -4,15 +4,19 @@ import re
 
 import pytest
 
-from tagshelf import Inputs, Rules, Warehouse
+from tagshelf import Inputs, Warehouse
+from tagshelf.analytics import lookalikes
+from tagshelf.analytics.downloads import download_spells
+from tagshelf.analytics.traffic import approx_heavy_apps
 from tagshelf.operators import performance, tagging
 from tagshelf.operators.ranking import top_per_group
 from tagshelf.operators.segments import segment_metrics
 from tagshelf.plans.daily import daily_refresh
+from tagshelf.plans.segments import segment_total
 from tagshelf.store import Store
 from tagshelf.tables import TRACKING
 from tests.small_store import SMALL_STORE
-from tests.support import session_settings
+from tests.support import SAMPLE_RULES, hit, session_settings, tagged_catalog
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -35,7 +39,7 @@ def data(sample_data):
 
 def test_the_days_to_load_reach_the_scan_of_the_links(spark, data, plan_of):
     inputs = Inputs(spark, data)
-    plan = plan_of(tagging.tagged_apps(inputs.apps, inputs.links, range(5300, 5301), Rules()))
+    plan = plan_of(tagging.tagged_apps(inputs.apps, inputs.links, range(5300, 5301), SAMPLE_RULES))
     assert "GreaterThanOrEqual(update_date,2014-07-06T00:00), LessThan(update_date,2014-07-07T00:00)" in plan
     assert "loaded_day" not in plan
 
@@ -56,7 +60,7 @@ def test_a_cohort_reads_only_its_own_week_of_tracking(spark, make_inputs, plan_o
 
 def test_the_segment_report_scans_each_large_table_once_and_stays_in_the_jvm(spark, data, plan_of):
     with session_settings(spark, NO_BROADCAST):
-        plan = plan_of(segment_metrics(Store(spark, data).enriched_tags, Rules()))
+        plan = plan_of(segment_metrics(Store(spark, data).enriched_tags, SAMPLE_RULES))
     assert plan.count("tracking.parquet") == plan.count("download_counts.parquet") == 1
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition|Broadcast", plan)
 
@@ -78,3 +82,25 @@ def test_ninety_days_take_no_more_spark_jobs_than_fifteen(spark, data):
 
     with session_settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
         assert jobs(5375) == jobs(5300) <= 20
+
+
+def test_a_segment_reads_only_the_tables_that_decide_it(spark, data, plan_of):
+    assert not re.search("download_counts|publications|editor_tag_queue", plan_of(segment_total(spark, data)))
+
+
+def test_light_apps_are_dropped_before_apps_are_shuffled(spark, make_inputs, plan_of):
+    plan = plan_of(approx_heavy_apps(spark, make_inputs(tracking=[hit("a", 5290)])))
+    assert plan.index("Exchange hashpartitioning(week_start, app") < plan.index("BroadcastHashJoin [week_start, bucket")
+
+
+def test_the_plan_for_spells_does_not_grow_with_the_snapshot_days(spark, make_inputs, plan_of, monkeypatch):
+    monkeypatch.setattr(Warehouse, "publish", lambda warehouse, table, rows: rows)
+    plan = plan_of(download_spells(spark, make_inputs(download_counts=[(day, "a", 5) for day in range(4000, 5000)])))
+    assert "BroadcastHashJoin [server_day" in plan and "4001,4002" not in plan.replace(" ", "")
+
+
+def test_pairs_of_copies_are_formed_once_and_never_shuffled(spark, make_inputs, plan_of):
+    data = make_inputs(**tagged_catalog({f"copy.{number}": range(20 + number % 2) for number in range(200)}))
+    pairs = lookalikes.approx_lookalike_pairs(spark, data)
+    assert "Aggregate" not in plan_of(pairs)
+    assert pairs.count() == pairs.distinct().count() == 200 * 199 // 2

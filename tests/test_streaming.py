@@ -3,11 +3,15 @@
 import datetime
 import itertools
 import random
+from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tagshelf import Inputs, Warehouse
+from tagshelf import Inputs, Rules, Warehouse
+from tagshelf.analytics.editors import editor_scorecard
+from tagshelf.sources import warehouse as warehouse_module
 from tagshelf.store import Store
 from tagshelf.streaming import links as link_streams
 from tagshelf.streaming import sessions, snapshots, tracking
@@ -41,6 +45,13 @@ class Feed:
     def rows(self, table, *columns):
         return rows_of(self.warehouse.read(table), *columns)
 
+    def written_by(self, batch, table):
+        """Deliver one batch, and return the rows of all files that it adds to a table."""
+        before = set(self.root.glob(f"{table.name}/**/*.parquet"))
+        self.deliver(batch)
+        files = set(self.root.glob(f"{table.name}/**/*.parquet")) - before
+        return [tuple(row.values()) for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+
 
 def test_a_batch_counts_once_whether_the_crash_comes_before_or_after_publishing(spark, tmp_path):
     def crash(table_name):
@@ -62,6 +73,15 @@ def test_a_batch_counts_once_whether_the_crash_comes_before_or_after_publishing(
         ("a", datetime.date(2014, 6, 23), 3, -5),
         ("b", datetime.date(2014, 6, 23), 1, 0),
     ]
+    assert feed.written_by([hit("b", 5290, 4)], tracking.WEEKLY_TOTALS) == [("b", 1, 4, 0, 0, 0, 0)]
+
+
+def test_compaction_combines_the_changes_to_a_key(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_APPENDS", 3)
+    feed = Feed(spark, tmp_path, TRACKING, tracking.stream_tracking_totals)
+    feed.deliver(*[[hit("a", 5290, 5)]] * 4)
+    assert feed.rows(replace(tracking.WEEKLY_TOTALS, combine=None), "impressions") == [(5,), (15,)]
+    assert feed.rows(tracking.WEEKLY_TOTALS, "row_count", "impressions") == [(4, 20)]
 
 
 def test_links_are_stored_once_however_late_the_repeat(spark, tmp_path):
@@ -85,6 +105,25 @@ def test_late_links_complete_update_and_move_tagged_apps(spark, tmp_path, make_i
         links(1, [4, None], 5290, "ann") + links(2, range(9), 5301),
     )
     assert feed.rows(link_streams.LIVE_EDITOR_TAGS, *columns) == [("moves", 5300, 4, "bob"), ("split", 5290, 4, "ann")]
+    assert feed.written_by(links(1, [4], 5290), link_streams.LIVE_EDITOR_TAGS) == []
+    assert len(feed.written_by(links(1, [5], 5290), link_streams.LIVE_EDITOR_TAGS)) == 1
+
+
+def test_apps_finished_today_reach_the_reports_of_later_days(spark, tmp_path, make_inputs):
+    first, second = links(1, range(3), 5375) + links(2, [1, 2], 5376) + links(3, range(3), 5290), links(2, [3], 5376)
+    tables = {"apps": [app(1, "today"), app(2, "tomorrow"), app(3, "earlier")], "tracking": [hit("earlier", 5291, 9)]}
+    data, rules = make_inputs(**tables), Rules(current_day=5375)
+    apps = Inputs(spark, data).apps
+    feed = Feed(spark, tmp_path, LINKS, lambda rows, into: link_streams.stream_tagged_apps(rows, apps, into, rules))
+    feed.deliver(first)
+    assert rows_of(Store(spark, data, feed.warehouse, rules).tags, "package_name") == [("earlier",)]
+
+    rules = Rules(current_day=5377)
+    feed.deliver(second)
+    backfill = Store(spark, make_inputs(**tables, tlink=first + second), rules=rules).tags
+    assert rows_of(Store(spark, data, feed.warehouse, rules).tags) == rows_of(backfill)
+    scorecard = editor_scorecard(spark, data, state=feed.warehouse, rules=rules)
+    assert rows_of(scorecard, "packages", "impression_7d") == [(3, 9)]
 
 
 def test_a_late_link_joins_two_sessions_across_the_turn_of_the_week(spark, tmp_path):
@@ -102,6 +141,15 @@ def test_a_late_link_joins_two_sessions_across_the_turn_of_the_week(spark, tmp_p
         (moment(sunday, "23:30"), moment(monday, "00:30"), 4, 1),
         (moment(monday, "01:00:00.000001"), moment(monday, "01:00:00.000001"), 1, 1),
     ]
+    extended = feed.written_by(links(3, [1], monday, clock="01:10"), sessions.EDITOR_SESSIONS)
+    assert extended == [("ann", moment(monday, "01:00:00.000001"), moment(monday, "01:10"), 2, 2)]
+
+
+def test_a_session_that_began_weeks_ago_is_extended(spark, tmp_path):
+    times = [moment(5286) + datetime.timedelta(minutes=30 * step) for step in range(48 * 20)]
+    feed = Feed(spark, tmp_path, LINKS, sessions.stream_editor_sessions)
+    feed.deliver([(1, 1, time, "shared", 5310) for time in times[:-1]], [(2, 1, times[-1], "shared", 5310)])
+    assert feed.rows(sessions.EDITOR_SESSIONS, "session_start", "links", "targets") == [(times[0], len(times), 2)]
 
 
 def test_sessions_from_shuffled_batches_equal_one_ordered_pass(spark, tmp_path):
@@ -142,6 +190,8 @@ def test_rows_loaded_after_the_wait_are_set_aside(spark, tmp_path, make_inputs,
         ("quiet", 0, 0, True),
     ]
     assert feed.rows(tracking.LATE_TRACKING, "app", "day", "loaded_day") == [("closed", 5291, 5300)]
+    written = feed.written_by([hit("open", 5369, 3), hit("quiet", 5369, 0)], tracking.LIVE_FUNNELS)
+    assert written == [("open", 5367, 3, 0, 0, 0, 0, 0)]
 
 
 def test_an_older_snapshot_moves_a_milestone_back(spark, tmp_path):
@@ -149,3 +199,5 @@ def test_an_older_snapshot_moves_a_milestone_back(spark, tmp_path):
     feed.deliver([(5300, "a", 500), (5301, "a", 1000), (5300, None, 500), (5300, "b", 750), (5300, "c", None)])
     feed.deliver([(5310, "a", 1000)], [(5290, "a", 500)])
     assert feed.rows(snapshots.MILESTONES) == [("a", 500, 5290), ("a", 1000, 5301)]
+    assert feed.written_by([(5290, "a", 500), (5320, "a", 1000)], snapshots.MILESTONES) == []
+    assert feed.written_by([(5320, "a", 500), (5320, "b", 500)], snapshots.MILESTONES) == [("b", 5320)]

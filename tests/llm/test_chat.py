@@ -54,7 +54,8 @@ def test_turns_and_loss_are_read_back_exactly(spark, template, part_bytes):
         expected[conv_id].append((role, text))
 
     texts, trained, counts = defaultdict(str), defaultdict(list), defaultdict(list)
-    for conv_id, _, n_turns, text, spans in rows_of(format_conversations(turns(spark, rows), template, part_bytes=part_bytes)):
+    formatted = format_conversations(turns(spark, rows), template, part_bytes=part_bytes)
+    for conv_id, _, n_turns, text, spans in rows_of(formatted):
         texts[conv_id] += text
         trained[conv_id] += [template.unescape(text[span["start"] : span["end"]]) for span in spans]
         counts[conv_id].append(n_turns)

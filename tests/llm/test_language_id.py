@@ -57,11 +57,11 @@ def test_probabilities_add_up_to_one(context):
 
 def test_unseen_texts_are_identified_and_an_unknown_language_is_rejected(spark):
     models = fit_language_models(documents(spark, TRAINING))
-    rows = [(n, prose(f"new {n}", 10 + n % 50, SYLLABLES[lang]), lang, "x") for n, lang in enumerate([*SYLLABLES] * 200)]
+    rows = [(n, prose(f"new {n}", 10 + n % 50, SYLLABLES[lang]), lang) for n, lang in enumerate([*SYLLABLES] * 200)]
     rows.append((800, prose(0, 50, SYLLABLES["east"]) + " " + prose(0, 300_000, SYLLABLES["south"]), "south", "x"))
     verdicts = identify_languages(documents(spark, rows), models, reject_rate=0.05)
-    outcomes = Counter()
-    for row, (_, lang_pred, score, rejected) in zip(rows, rows_of(verdicts, "doc_id", "lang_pred", "score", "rejected")):
+    found, outcomes = rows_of(verdicts, "doc_id", "lang_pred", "score", "rejected"), Counter()
+    for row, (_, lang_pred, score, rejected) in zip(rows, found, strict=True):
         assert row[2] == "stranger" or (lang_pred == row[2] and 0.9 < score <= 1)
         outcomes[row[2] == "stranger", rejected] += 1
     assert outcomes[True, True] == 200 and 5 < outcomes[False, True] < 70
@@ -92,6 +92,7 @@ def test_nothing_is_learned_from_an_empty_table(spark):
 
 def test_held_out_documents_of_the_sample_are_identified(spark, sample_data):
     folder = sample_data / "sf0.01"
-    held_out = predicted_languages(spark, folder).where("held_out").join(read_table(spark, folder, "documents"), "doc_id")
+    held_out = predicted_languages(spark, folder).where("held_out")
+    held_out = held_out.join(read_table(spark, folder, "documents"), "doc_id")
     hits = [lang == lang_pred for lang, lang_pred in rows_of(held_out, "lang", "lang_pred")]
     assert 150 < len(hits) < 250 and np.mean(hits) > 0.97

@@ -41,7 +41,9 @@ def brute_force(rows):
 def test_removal_equals_a_sequential_pass(spark, either_join):
     draw = random.Random(1)
     rows = [(1, "\n".join(PASSAGE)), (2, "\n".join(PASSAGE)), (3, "\n".join(own_lines(3, 20) * 2) + "\n")]
-    rows += [(n, "\n".join(own_lines(n, n % 5) + PASSAGE[draw.randrange(9) :][: draw.randrange(40)])) for n in range(4, 60)]
+    for doc_id in range(4, 60):
+        quoted = PASSAGE[draw.randrange(9) :][: draw.randrange(40)]
+        rows.append((doc_id, "\n".join(own_lines(doc_id, doc_id % 5) + quoted)))
     rows += [(60, "\n".join(own_lines(60, 20_000) + PASSAGE)), (61, "same line again\n" * 500), (62, "\n" * 300)]
     rows += [(None, "\n".join(PASSAGE)), *[(63, "\n".join(["é 😀", *PASSAGE]))] * 2, *ODD_DOCUMENTS]
     docs = documents(spark, rows)

@@ -25,7 +25,7 @@ def reshared_targets(sizes, weights, scale, max_epochs):
     while True:
         rest = {source: share for source, share in weight.items() if source not in full}
         level = (scale * sizes.total() - sum(full.values())) / max(sum(rest.values()), 1)
-        over = {source: max_epochs * sizes[source] for source in rest if rest[source] * level > max_epochs * sizes[source]}
+        over = {name: max_epochs * sizes[name] for name in rest if rest[name] * level > max_epochs * sizes[name]}
         if not over:
             return full | {source: share * level for source, share in rest.items()}
         full |= over

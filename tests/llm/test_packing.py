@@ -83,7 +83,8 @@ def test_an_empty_table_has_no_pieces(spark, vocabulary):
 
 
 def test_the_query_packs_the_sample_with_little_padding(spark, sample_data, vocabulary):
-    rows = [(row["doc_id"], row["text"]) for row in pq.read_table(sample_data / "sf0.001/documents.parquet").to_pylist()]
+    table = pq.read_table(sample_data / "sf0.001/documents.parquet")
+    rows = zip(table["doc_id"].to_pylist(), table["text"].to_pylist())
     expected = [(*row[:3], zlib.crc32(row[3]), row[4]) for row in expected_pieces(rows, vocabulary, 4096)]
     found = rows_of(packed_pieces(spark, sample_data / "sf0.001"))
     assert [row[:5] for row in found] == sorted(expected)

@@ -62,8 +62,8 @@ def test_cut_offs_follow_each_language_and_source(spark, either_join):
 
 def test_labelled_junk_goes_and_clean_text_stays(spark, sample_data):
     folder = sample_data / "sf0.01"
-    judged = quality_verdicts(spark, folder).where("NOT base_failed").join(read_table(spark, folder, "labels"), "doc_id")
-    outcomes = Counter(rows_of(judged, "quality", "kept"))
+    judged = quality_verdicts(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
+    outcomes = Counter(rows_of(judged.where("NOT base_failed"), "quality", "kept"))
     assert outcomes[1, False] <= 0.02 * outcomes[1, True] and outcomes[0, True] <= 0.1 * outcomes[0, False]
 
 

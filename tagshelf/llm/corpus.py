@@ -54,6 +54,15 @@ def keyed_rows(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.select(document_key(*columns), F.struct("*").alias("row"))
 
 
+def join_by_document(texts: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows that hold texts to at most one row of ``notes`` per ``doc``.
+
+    The notes grow with the corpus, so they are never broadcast. They are tiny beside the texts of their partition, so
+    each task hashes them and the texts stream by unsorted.
+    """
+    return texts.join(notes.hint("shuffle_hash"), "doc", how)
+
+
 def pick_documents(docs: DataFrame, chosen: DataFrame, *columns: str) -> DataFrame:
     """``chosen``, which holds each ``doc`` once, with one ``row`` of that document: the first as text."""
     others = F.struct(*(f"`{name.replace('`', '``')}`" for name in docs.columns if name != "text")).cast("string")

@@ -10,7 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagshelf.llm.arrays import unpacked
-from tagshelf.llm.corpus import WHITE_SPACE, checkpointed, document_key, join_totals, or_empty, pick_documents
+from tagshelf.llm.corpus import (
+    WHITE_SPACE,
+    checkpointed,
+    document_key,
+    join_by_document,
+    join_totals,
+    or_empty,
+    pick_documents,
+)
 from tagshelf.llm.tasks import Columns, field_of, map_batches
 from tagshelf.operators.joins import join_lookup, spread
 from tagshelf.sources.sizes import size_of
@@ -94,7 +102,7 @@ def _verdicts(
     groups = _groups(rows)
 
     suspects = checkpointed(join_lookup(rows, groups, ["fingerprint"]).select("doc", "fingerprint").distinct())
-    texts = docs.select(document_key(), or_empty().alias("text")).join(suspects, "doc")
+    texts = join_by_document(docs.select(document_key(), or_empty().alias("text")), suspects)
     chunks = _chunks(texts, normalise, chunk_bytes)
     disputed = _disputed_places(chunks)
     if size_of(disputed).rows:

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagshelf.llm.corpus import SPACE_CLASS, WORD, checkpointed, document_key, keyed_rows, or_empty
+from tagshelf.llm.corpus import SPACE_CLASS, WORD, checkpointed, document_key, join_by_document, keyed_rows, or_empty
 from tagshelf.operators.joins import join_lookup
 
 SYMBOL = "[#*$%&|<>]"
@@ -70,11 +70,12 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     """For each row: ``doc_id``, the ``MEASURES``, ``base_failed``, ``kept`` and the signals that are ``outliers``.
 
     A text is kept if it passes the base rules and none of its signals lies beyond the cut-offs of its language and
-    source. Those come from quantile sketches over all texts that pass the base rules. The ratios of short texts
-    scatter more, so a text with a quarter of its peers' median length gets twice the margin.
+    source. Those come from quantile sketches over all texts that pass the base rules. Copies count once there, so
+    junk cannot become the norm by being repeated. The ratios of short texts scatter more, so a text with a quarter of
+    its peers' median length gets twice the margin.
 
-    A null text has no words and fails. Null is a language or a source like any other, repeated rows each count, and
-    other columns are ignored.
+    A null text has no words and fails. Null is a language or a source like any other, repeated rows get the same
+    verdict, and other columns are ignored.
     """
     return _verdicts(docs, rules).select("doc.doc_id", *MEASURES, "base_failed", "kept", "outliers")
 
@@ -82,7 +83,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns."""
     rejected = checkpointed(_verdicts(docs, rules).where("NOT kept").select("doc").distinct())
-    return keyed_rows(docs, "lang", "source").join(rejected, "doc", "left_anti").select("row.*")
+    return join_by_document(keyed_rows(docs, "lang", "source"), rejected, "left_anti").select("row.*")
 
 
 def measure_texts(docs: DataFrame) -> DataFrame:
@@ -148,7 +149,8 @@ def peer_quartiles(measured: DataFrame, rules: QualityRules) -> DataFrame:
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     fails = F.expr(f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words")
     measured = checkpointed(measure_texts(docs).withColumn("base_failed", fails))
-    compared = join_lookup(measured, peer_quartiles(measured.where("NOT base_failed"), rules), ["peers"], "left")
+    distinct_texts = measured.where("NOT base_failed").withColumn("doc", F.col("doc.content")).distinct()
+    compared = join_lookup(measured, peer_quartiles(distinct_texts, rules), ["peers"], "left")
     names = (F.when(_is_outlier(signal, rules.spreads), signal.name) for signal in rules.signals)
     judged = compared.withColumn("outliers", F.when(F.col("base_failed"), "").otherwise(F.concat_ws(",", *names)))
     return judged.withColumn("kept", F.expr("NOT base_failed AND outliers = ''"))

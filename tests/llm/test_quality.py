@@ -39,7 +39,7 @@ def test_cut_offs_follow_each_language_and_source(spark, either_join):
     rows += [(n, with_symbols(n), "en", "code") for n in range(300, 360)]
     rows += [(n, prose(n, 200, long_syllables), "fi", None) for n in range(360, 420)]
     rows += [
-        (500, with_symbols(1), "en", "web"),
+        *[(500, with_symbols(1), "en", "web")] * 300,
         (501, prose(1, 200, long_syllables), "en", "web"),
         (502, prose(2, 200).upper(), "en", "web"),
         (503, prose(3, 200), "fi", None),
@@ -52,7 +52,8 @@ def test_cut_offs_follow_each_language_and_source(spark, either_join):
     ]
     docs = documents(spark, rows)
     assert rows_of(judge_quality(docs).where("NOT kept"), "doc_id", "outliers") == [
-        *[(500, "symbols"), (501, "word_length"), (502, "capitals"), (503, "word_length")],
+        *[(500, "symbols")] * 300,
+        *[(501, "word_length"), (502, "capitals"), (503, "word_length")],
         *[(505, "symbols"), (507, "symbols"), (508, ""), (508, "")],
     ]
     kept = drop_low_quality(docs)

@@ -227,7 +227,7 @@ class WarcWriter(datasource.DataSourceArrowWriter):
 def _uri(spark: SparkSession, path: str) -> str:
     """A path as the session understands it, so that one without a scheme is not taken for a local one."""
     file_system, location = locate(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+    return re.sub("^s3a:", "s3:", file_system.makeQualified(location).toUri().toASCIIString())
 
 
 def _header_name(column: str) -> str:

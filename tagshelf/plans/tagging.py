@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagshelf.config import Rules
+from tagshelf.config import Rules, rules_in_force
 from tagshelf.operators import performance, tagging
 from tagshelf.operators.calendar import calendar_days, day_span, days_to_load
 from tagshelf.operators.segments import segment_metrics
@@ -51,7 +51,7 @@ def tagged_apps_day(
     day: int | None = None,
 ) -> DataFrame:
     """Append the apps finished on one day, by default the last complete one, and return them."""
-    day = store.rules.last_day if day is None else day
+    day = rules_in_force(rules).last_day if day is None else day
     return tagged_apps_backfill(spark, data, state, rules, range(day, day + 1))
 
 

@@ -11,6 +11,7 @@ from tagshelf.operators.joins import fits_broadcast, join_lookup, lookup_joiner
 from tagshelf.operators.links import human_links
 from tagshelf.operators.pairs import compare_within
 from tagshelf.operators.performance import cohorts
+from tagshelf.operators.ranking import rank_in_bands
 from tagshelf.operators.tagging import daily_work, finishing_days
 from tagshelf.session import concurrently
 from tagshelf.sources.scratch import materialize
@@ -47,20 +48,19 @@ def editor_scorecard(spark: SparkSession, data: Source, **options) -> DataFrame:
 
 def editor_weekly_leaderboard(spark: SparkSession, data: Source, places: int = 10, **options) -> DataFrame:
     """Each week's most productive editors, with their share of the week and their place the week before."""
-    week = Window.partitionBy("week_start")
-    week_before = Window.partitionBy("tagged_by").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
-    return (
+    output = materialize(
         Store(spark, data, **options)
         .tags.groupBy(week_start_of("server_day").alias("week_start"), "tagged_by")
         .agg(F.expr("count(*) AS packages"), total("number_of_tags", "nodes"))
-        .withColumns(
-            {
-                "rank_no": F.row_number().over(week.orderBy(F.desc("packages"), F.desc("nodes"), "tagged_by")),
-                "week_share": F.col("packages") / F.sum("packages").over(week),
-            }
-        )
+    )
+    week_before = Window.partitionBy("tagged_by").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    return (
+        rank_in_bands(output, ["week_start"], F.expr("struct(-packages, -nodes)"), ["tagged_by"])
+        .withColumn("rank_no", F.col("rank_no").cast("int"))
         .withColumn("previous_rank", F.max("rank_no").over(week_before))
         .where(f"rank_no <= {places}")
+        .join(output.groupBy("week_start").agg(total("packages", "week_packages")), "week_start")
+        .withColumn("week_share", F.expr("packages / week_packages"))
         .select("week_start", "tagged_by", "rank_no", "packages", "nodes", "previous_rank", "week_share")
     )
 

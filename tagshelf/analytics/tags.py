@@ -11,7 +11,7 @@ from tagshelf.operators.bundles import frequent_bundles
 from tagshelf.operators.enrichment import with_hot_flag
 from tagshelf.operators.joins import join_lookup
 from tagshelf.operators.links import automatic_links, package_nodes
-from tagshelf.operators.pairs import compare_within, describe_pairs
+from tagshelf.operators.pairs import describe_pairs, member_pairs
 from tagshelf.operators.performance import cohorts
 from tagshelf.operators.ranking import cumulate, median_of
 from tagshelf.session import concurrently
@@ -29,10 +29,8 @@ def tag_cooccurrence(spark: SparkSession, data: Source, min_packages: int = 3, *
     """
     tag_sets = Store(spark, data, **options).tag_sets
     sizes = tag_sets.groupBy("package_name").count()
-    all_packages, largest = concurrently(
-        spark, sizes.count, lambda: [row[0] for row in sizes.orderBy(F.desc("count")).take(min_packages - 1)]
-    )
-    in_largest = F.col("package_name").isin(largest)
+    all_packages, largest = concurrently(spark, sizes.count, lambda: sizes.orderBy(F.desc("count")).take(min_packages))
+    in_largest = F.col("package_name").isin([name for name, _ in largest[: min_packages - 1]])
 
     nodes = materialize(
         tag_sets.groupBy("node_id")
@@ -40,7 +38,8 @@ def tag_cooccurrence(spark: SparkSession, data: Source, min_packages: int = 3, *
         .where(f"packages >= {min_packages}")
     )
     ordinary = join_lookup(tag_sets.where(~in_largest), nodes, ["node_id"], "left_semi")
-    pairs = compare_within(ordinary, ["package_name"], "node_id").groupBy("node_id_a", "node_id_b").count()
+    pairs = member_pairs(ordinary, "package_name", "node_id", min((size for _, size in largest), default=0))
+    pairs = pairs.groupBy("node_id_a", "node_id_b").count()
     return (
         describe_pairs(pairs, nodes, "node_id")
         .withColumn("packages_both", F.expr("count + size(array_intersect(large_a, large_b))"))

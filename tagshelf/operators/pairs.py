@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tagshelf.operators.joins import fits_broadcast, join_lookup, lookup_joiner, spread
 from tagshelf.sources.scratch import materialize
@@ -56,6 +57,25 @@ def compare_within(
     return pairs.where(f"({condition}) AND {member}_a < {member}_b").drop("_row", "_column")
 
 
+def member_pairs(rows: DataFrame, key: str, member: str, largest_group: int) -> DataFrame:
+    """``compare_within`` for distinct rows of just a key and a member, of which no key has over ``largest_group``.
+
+    An ordinary group is expanded from one sorted array, which forms each pair once. Only crowded ones are tiled.
+    """
+    ends = [f"{member}_a", f"{member}_b"]
+    if largest_group > TILE_ROWS:
+        crowded = materialize(rows.groupBy(key).count().where(f"count > {TILE_ROWS}").select(key))
+        tiled = compare_within(join_lookup(rows, crowded, [key], "left_semi"), [key], member).select(*ends)
+        return tiled.union(member_pairs(join_lookup(rows, crowded, [key], "left_anti"), key, member, TILE_ROWS))
+    return (
+        spread(rows, key)
+        .groupBy(key)
+        .agg(F.expr(f"sort_array(collect_list({member})) AS members"))
+        .selectExpr("members", f"posexplode(members) AS (place, {ends[0]})")
+        .selectExpr(ends[0], f"explode(slice(members, place + 2, size(members))) AS {ends[1]}")
+    )
+
+
 def describe_pairs(pairs: DataFrame, members: DataFrame, member: str) -> DataFrame:
     """Give both ends of each pair the columns of their row in ``members``, with the ends' suffixes.
 

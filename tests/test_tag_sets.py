@@ -39,6 +39,11 @@ def test_awkward_tag_sets(spark, awkward_data, report):
     assert assert_matches_definition(spark, report, awkward_data)
 
 
+def test_tag_pairs_from_arrays_and_from_tiles_add_up(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(pairs, "TILE_ROWS", 18)
+    assert_matches_definition(spark, tag_cooccurrence, awkward_data)
+
+
 def test_one_giant_tag_set_does_not_disturb_the_others(spark, make_inputs):
     data = make_inputs(**tagged_catalog({"giant": range(50_000), "a": range(4), "b": range(1, 5)}))
     assert rows_of(similar_apps(spark, data)) == [("a", "b", 1, 3, 0.6), ("b", "a", 1, 3, 0.6)]

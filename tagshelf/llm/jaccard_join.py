@@ -70,7 +70,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     Exact counts take work that grows with the square of a family, unless it is a tight one. ``drop_near_copies``
     needs no counts, and is linear in a family of texts that link to one original.
     """
-    grouped = _grouped(docs, similarity, count_links=True)
+    grouped = _grouped(docs, similarity, count_links=True).withColumn("repeat", F.expr("explode(sequence(1, rows))"))
     return grouped.selectExpr("doc.doc_id", "size AS n_shingles", "first.doc_id AS component_id", "n_links")
 
 
@@ -84,10 +84,10 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 
 def _grouped(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
-    """Each row's ``doc`` and ``size``, the ``first`` document of its component, and ``n_links`` if it is asked for."""
+    """Each ``doc`` with its ``rows`` and ``size``, the ``first`` of its component, and ``n_links`` if asked for."""
     scheme = PrefixScheme(similarity.ratio, similarity.class_limits)
     shingled = shingled_documents(docs, similarity.shingle_words, scheme, similarity.block_bytes)
-    sets = shingled.where("size > 0").groupBy("set_id").agg(F.count("*").alias("copies"), F.min("doc").alias("doc"))
+    sets = shingled.where("size > 0").groupBy("set_id").agg(F.sum("rows").alias("copies"), F.min("doc").alias("doc"))
 
     # Jaccard distance is a metric, so sets within half the allowed distance of a leader all link to each other.
     # For components alone it is enough that they link to the leader.
@@ -102,8 +102,8 @@ def _grouped(docs: DataFrame, similarity: Similarity, count_links: bool) -> Data
     )
     sets = join_totals(checkpointed(sets), "component", F.min("doc").alias("first"))
     sets = checkpointed(sets.select("set_id", "first", "n_links"))
-    rows = join_lookup(shingled.select("doc", "size", "set_id"), sets, ["set_id"], "left")
-    rows = rows.selectExpr("doc", "size", "nvl(first, doc) AS first", "nvl(n_links, 0) AS n_links")
+    rows = join_lookup(shingled.select("doc", "rows", "size", "set_id"), sets, ["set_id"], "left")
+    rows = rows.selectExpr("doc", "rows", "size", "nvl(first, doc) AS first", "nvl(n_links, 0) AS n_links")
     return rows if count_links else rows.drop("n_links")
 
 
@@ -119,7 +119,7 @@ def _family_members(shingled: DataFrame, core_similarity: Fraction) -> DataFrame
     leaders = checkpointed(leaders.agg(F.expr("sort_array(collect_list(leader)) AS leaders")))
 
     sets = shingled.where("size > 0").groupBy("set_id")
-    sets = sets.agg(*map(F.expr, ["count(*) AS copies", "max(size) AS size", "any_value(shared, true) AS shared"]))
+    sets = sets.agg(*map(F.expr, ["sum(rows) AS copies", "max(size) AS size", "any_value(shared, true) AS shared"]))
     sets = checkpointed(sets.join(leaders, "set_id"))
     members = sets.selectExpr("*", "posexplode(leaders) AS (place, leader)")
     centres = sets.where("array_contains(leaders, set_id)")

@@ -16,32 +16,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagshelf.llm.arrays import STEP, mix, offsets_of, packed, runs, span_hashes, unpacked
-from tagshelf.llm.corpus import WHITE_SPACE, checkpointed, document_key, or_empty, text_bytes
+from tagshelf.llm.corpus import ROW_BYTES, WHITE_SPACE, checkpointed, document_key, or_empty
 from tagshelf.llm.signatures import PrefixScheme, frequency_levels
 from tagshelf.llm.tasks import Columns, field_of, map_cogroups, map_groups, slices
 from tagshelf.operators.joins import shuffle_partitions
 
 _IN_WORD = np.array([chr(byte) not in WHITE_SPACE for byte in range(256)])
+_DESCRIPTION = "rows long, size long, set_id binary, signatures array<long>, shared array<long>"
 
 
 def shingled_documents(docs: DataFrame, width: int, scheme: PrefixScheme, block_bytes: int) -> DataFrame:
-    """A stored row for each of ``docs``: its ``doc``, the ``size`` of its set, and a ``set_id`` unless that is empty.
+    """Stored rows with a ``doc``, the ``size`` of its set, a ``set_id`` unless that is empty, and the number of
+    ``rows`` of ``docs`` that they stand for.
 
     Set ids sort by how many shingles a set has to itself, so the smallest of a family is near its centre. If a set
     might link to a different one, one of its rows in each block also has its ``signatures`` and, as ``shared``, the
     shingles that it does not have to itself.
     """
-    blocks = max(text_bytes(docs) // block_bytes + 1, shuffle_partitions(docs.sparkSession))
-    texts = docs.select(document_key(), F.concat(or_empty(), F.lit(" ")).alias("text"))
-    texts = texts.withColumn("block", F.pmod(F.xxhash64("doc"), F.lit(blocks)))
+    texts, blocks = _in_blocks(docs, block_bytes)
     counts = map_groups(
         texts,
         "block",
         partial(_count_in_block, width=width, buckets=blocks),
-        "block long, bucket long, keys binary, counts binary",
+        "block int, bucket int, keys binary, counts binary",
     )
-    totals = map_groups(counts, "bucket", _total_in_bucket, "block long, bucket long, levels binary")
-    schema = f"{field_of(texts, 'doc')}, size long, set_id binary, signatures array<long>, shared array<long>"
+    totals = map_groups(counts, "bucket", _total_in_bucket, "block int, bucket int, levels binary")
+    schema = f"{field_of(texts, 'doc')}, {_DESCRIPTION}"
     return checkpointed(map_cogroups(texts, totals, "block", partial(_describe, width=width, scheme=scheme), schema))
 
 
@@ -59,6 +59,20 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [ordered[runs(ordered)[:-1]] for ordered in map(np.sort, own)]
 
 
+def _in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The texts, dealt by hash to blocks, and the number of blocks."""
+    texts = docs.select(document_key(), F.concat(or_empty(), F.lit(" ")).alias("text"), F.expr("1L AS rows"))
+    weight = F.expr(f"sum(octet_length(text) + {ROW_BYTES}L) AS bytes")
+    weights = texts.groupBy("doc").agg(weight, F.count("*").alias("n"))
+    total, most_repeated = weights.selectExpr("nvl(sum(bytes), 0)", "nvl(max(bytes - bytes div n), 0)").first()
+    if most_repeated > block_bytes:
+        # No hash can spread the repeats of one row, so they are counted before they move.
+        texts = texts.groupBy("doc", "text").agg(F.count("*").alias("rows"))
+    blocks = max(total // block_bytes + 1, shuffle_partitions(docs.sparkSession))
+    block = F.pmod(F.xxhash64("doc"), F.lit(blocks)).cast("int")
+    return texts.withColumn("block", block), blocks
+
+
 def _distinct_sets(block: pa.Table, width: int) -> tuple[list[bytes], dict[bytes, np.ndarray]]:
     """The digest of each row's set, and the set of each digest."""
     digests, sets = [], {}
@@ -110,6 +124,7 @@ def _describe(block: pa.Table, totals: pa.Table, width: int, scheme: PrefixSchem
             shared[digest] = shingles[own_levels > 0].view(np.int64)
     return {
         "doc": block["doc"],
+        "rows": block["rows"],
         "size": [len(sets[digest]) for digest in digests],
         "set_id": [set_ids.get(digest) for digest in digests],
         "signatures": [signatures.pop(digest, None) for digest in digests],

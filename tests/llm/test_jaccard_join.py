@@ -52,7 +52,8 @@ def brute_force(rows, width, threshold):
 
 def test_tiny_blocks_tiles_and_classes_lose_no_link(spark, either_join):
     similarity = Similarity(3, 0.9, class_limits=(2, 9), block_bytes=9_000, tile_sets=7)
-    assert rows_of(jaccard_join(documents(spark, corpus()), similarity)) == brute_force(corpus(), 3, Fraction("0.9"))
+    rows = corpus() + [(None, prose("tight", 600))] * 9
+    assert rows_of(jaccard_join(documents(spark, rows), similarity)) == brute_force(rows, 3, Fraction("0.9"))
 
 
 def test_the_default_is_five_words_and_eighty_percent(spark):

@@ -40,7 +40,9 @@ def shingled_documents(docs: DataFrame, width: int, scheme: PrefixScheme, block_
         partial(_count_in_block, width=width, buckets=blocks),
         "block int, bucket int, keys binary, counts binary",
     )
+    counts = counts.repartitionById(blocks, "bucket")
     totals = map_groups(counts, "bucket", _total_in_bucket, "block int, bucket int, levels binary")
+    totals = totals.repartitionById(blocks, "block")
     schema = f"{field_of(texts, 'doc')}, {_DESCRIPTION}"
     return checkpointed(map_cogroups(texts, totals, "block", partial(_describe, width=width, scheme=scheme), schema))
 
@@ -60,7 +62,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def _in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """The texts, dealt by hash to blocks, and the number of blocks."""
+    """The texts, dealt by hash to blocks that each have a partition, and the number of blocks."""
     texts = docs.select(document_key(), F.concat(or_empty(), F.lit(" ")).alias("text"), F.expr("1L AS rows"))
     weight = F.expr(f"sum(octet_length(text) + {ROW_BYTES}L) AS bytes")
     weights = texts.groupBy("doc").agg(weight, F.count("*").alias("n"))
@@ -70,7 +72,7 @@ def _in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
         texts = texts.groupBy("doc", "text").agg(F.count("*").alias("rows"))
     blocks = max(total // block_bytes + 1, shuffle_partitions(docs.sparkSession))
     block = F.pmod(F.xxhash64("doc"), F.lit(blocks)).cast("int")
-    return texts.withColumn("block", block), blocks
+    return texts.withColumn("block", block).repartitionById(blocks, "block"), blocks
 
 
 def _distinct_sets(block: pa.Table, width: int) -> tuple[list[bytes], dict[bytes, np.ndarray]]:

@@ -95,16 +95,16 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     texts = docs.select(
         document_key("lang", "source"), F.struct("lang", "source").alias("peers"), or_empty().alias("text")
     )
-    following = ", ".join(f"words[i + {step}]" for step in range(1, WINDOW_WORDS))
+    window = ", ".join(["word", *(f"words[i + {step}]" for step in range(1, WINDOW_WORDS))])
     heads = f"slice(words, 1, greatest(size(words) - {WINDOW_WORDS - 1}, 0))"
-    numbered = "transform(windows, (content, i) -> named_struct('content', content, 'start', i))"
+    windows = f"transform({heads}, (word, i) -> named_struct('content', concat_ws(' ', {window}), 'start', i))"
     is_twin = "(one, i) -> one.content IN (get(sorted, i - 1).content, get(sorted, i + 1).content)"
     steps = {
         "words": f"regexp_extract_all(text, r'{WORD}', 0)",
         "lines": rf"filter(split(text, '\n'), line -> line RLIKE r'{WORD}')",
-        "windows": f"transform({heads}, (word, i) -> concat_ws(' ', word, {following}))",
-        # Most texts repeat no window, and are not sorted.
-        "sorted": f"if(size(array_distinct(windows)) < size(windows), sort_array({numbered}), array())",
+        "hashes": f"transform({heads}, (word, i) -> xxhash64({window}))",
+        # In most texts the hashes all differ. Only the others have their windows spelled out and compared.
+        "sorted": f"if(size(array_distinct(hashes)) < size(hashes), sort_array({windows}), array())",
         "starts": f"sort_array(filter(sorted, {is_twin}).start)",
     }
     for name, step in steps.items():

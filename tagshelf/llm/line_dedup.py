@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagshelf.llm.arrays import STEP, mix, offsets_of, span_hashes, unpacked
-from tagshelf.llm.corpus import checkpointed, document_key, join_totals, keyed_rows, or_empty
+from tagshelf.llm.corpus import checkpointed, document_key, join_by_document, join_totals, keyed_rows, or_empty
 from tagshelf.llm.tasks import Columns, field_of, map_batches, slices
 
 
@@ -47,7 +47,7 @@ def later_occurrences(texts: DataFrame, chunks: DataFrame) -> DataFrame:
     content = r"array_join(transform(sequence(span.first, span.last), line -> lines[line]), '\n')"
     fetched = _given_lines("text", f"transform(spans, span -> named_struct('span', span, 'content', {content}))")
     firsts = (
-        texts.join(suspects, "doc")
+        join_by_document(texts, suspects)
         .selectExpr("doc", f"inline_outer({fetched})")
         .groupBy("content")
         .agg(F.expr("min(struct(doc, span)) AS first"))
@@ -68,7 +68,7 @@ def _without_chunks(docs: DataFrame, cuts: DataFrame) -> DataFrame:
         .withField("removed_chunks", F.expr("nvl(array_size(spans), 0L)"))
         .withField("removed_lines", F.expr(f"nvl(array_size({removed}), 0L)"))
     )
-    return keyed_rows(docs).join(cuts, "doc", "left").select(row.alias("row")).select("row.*")
+    return join_by_document(keyed_rows(docs), cuts, "left").select(row.alias("row")).select("row.*")
 
 
 def _given_lines(text: str, expression: str) -> str:

@@ -3,8 +3,8 @@
 1. Equal shingle sets become one, and each set gets its prefix signatures (``shingles``, ``signatures``).
 2. The smallest set with a signature is its *leader*. All sets under the signatures of one leader form a *family*,
    so two sets that share a signature are in a common family.
-3. Each member is compared with its leader. Those close enough to it are the family's *core*, and need not be
-   compared with each other.
+3. A *clique* is a part of a family within which nothing need be compared: the members that prove close enough to
+   the leader, or those that have all met in an earlier family. The largest clique is the family's *core*.
 4. The other members are compared with the whole family, in tiles of a bounded size. A tile returns a row per member,
    with its number of links and one set to which they connect it.
 """
@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagshelf.functions.values import total
 from tagshelf.llm.arrays import runs
 from tagshelf.llm.corpus import checkpointed, join_totals, pick_documents
 from tagshelf.llm.shingles import shingled_documents
@@ -68,7 +69,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     or one without words links to nothing. Repeated rows link like other copies, and other columns are ignored.
 
     Exact counts take work that grows with the square of a family, unless it is a tight one. ``drop_near_copies``
-    needs no counts, and is linear in a family of texts that link to one original.
+    needs no counts, and is linear in a family whose texts link to its leader.
     """
     grouped = _grouped(docs, similarity, count_links=True).withColumn("repeat", F.expr("explode(sequence(1, rows))"))
     return grouped.selectExpr("doc.doc_id", "size AS n_shingles", "first.doc_id AS component_id", "n_links")
@@ -107,10 +108,10 @@ def _grouped(docs: DataFrame, similarity: Similarity, count_links: bool) -> Data
     return rows if count_links else rows.drop("n_links")
 
 
-def _family_members(shingled: DataFrame, core_similarity: Fraction) -> DataFrame:
-    """A stored row per ``leader`` and set, saying if it is ``in_core`` and in which ``earlier`` families it is too.
+def _family_members(shingled: DataFrame, closeness: Fraction) -> DataFrame:
+    """A stored row per ``leader`` and set, with its ``clique`` if any, and the ``earlier`` families that hold it too.
 
-    A pair is counted in the first family that holds both, so a set joins the core of its first family only.
+    A pair is counted in the first family that holds both. So a clique is named by the first leader of its members.
     """
     postings = shingled.select("set_id", F.explode("signatures").alias("signature"))
     ends = F.min("set_id").alias("leader"), F.max("set_id").alias("last")
@@ -126,23 +127,23 @@ def _family_members(shingled: DataFrame, core_similarity: Fraction) -> DataFrame
     centres = centres.selectExpr("set_id AS leader", "size AS leader_size", "shared AS leader_shared")
     compared = join_lookup(members, centres, ["leader"])
     overlap, sizes = F.expr("size(array_intersect(shared, leader_shared))"), F.expr("size + leader_size")
-    is_close = F.expr("set_id = leader") | _is_similar(overlap.cast("long"), sizes, core_similarity)
+    is_close = F.expr("set_id = leader") | _is_similar(overlap.cast("long"), sizes, closeness)
     earlier = F.expr("transform(slice(leaders, 1, place), other -> xxhash64(other)) AS earlier")
-    in_core = (F.expr("place = 0") & is_close).alias("in_core")
-    return checkpointed(compared.select("leader", "set_id", "copies", "size", "shared", earlier, in_core))
+    clique = F.when(F.expr("place > 0") | is_close, F.col("leaders")[0]).alias("clique")
+    return checkpointed(compared.select("leader", "set_id", "copies", "size", "shared", earlier, clique))
 
 
 def _links(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows of ``set_id``, a ``neighbour`` in its component, and a number of ``links`` to documents with other sets."""
     share = f"greatest(size / {similarity.tile_shingles}, 1 / {similarity.tile_sets})"
-    members = join_totals(
-        members,
-        "leader",
-        F.expr(f"ceil(sum(if(in_core, 0, {share}))) AS outer_sides"),
-        F.expr(f"ceil(sum(if(in_core, {share}, 0))) AS core_sides"),
-        F.expr("sum(if(in_core, copies, 0)) AS core_copies"),
-    )
-    in_cores = members.where("in_core").selectExpr("set_id", "leader AS neighbour", "core_copies - copies AS links")
+    cliques = members.groupBy("leader", "clique").agg(F.expr(f"sum({share}) AS share"), total("copies"))
+    core = F.expr("max(struct(share, clique, copies)) FILTER (WHERE clique IS NOT NULL) AS core")
+    families = cliques.groupBy("leader").agg(core, F.sum("share").alias("share"), F.count("*").alias("parts"))
+    outer_sides = "if(parts > 1, greatest(ceil(share - core.share), 1), 0) AS outer_sides"
+    families = checkpointed(families.selectExpr("leader", "core", "ceil(core.share) AS core_sides", outer_sides))
+    members = join_lookup(members, families, ["leader"]).withColumn("in_core", F.expr("clique <=> core.clique"))
+    in_cores = members.where("in_core AND clique = leader")
+    in_cores = in_cores.selectExpr("set_id", "leader AS neighbour", "core.copies - copies AS links")
 
     side = "if(in_core, outer_sides, 0) + pmod(xxhash64(set_id), if(in_core, core_sides, outer_sides)) AS side"
     facing = "explode(sequence(0, outer_sides + if(in_core, 0, core_sides) - 1)) AS facing"

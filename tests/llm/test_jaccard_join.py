@@ -73,7 +73,9 @@ def test_dropping_keeps_the_first_row_of_each_component(spark):
 def test_a_tight_family_is_counted_without_comparing_its_pairs(spark, monkeypatch):
     tiled, map_groups = [], join_module.map_groups
     monkeypatch.setattr(join_module, "map_groups", lambda rows, *rest: tiled.append(rows) or map_groups(rows, *rest))
-    rows = [(n, f"{prose('original', 150)} copy{n}") for n in range(1500)]
+    # The copies also reach into a band of smaller sets than the original does, where they form a second family.
+    rows = [(0, prose("original", 165)), (1, f"{prose('original', 165)} more")]
+    rows += [(n, f"{prose('original', 160)} copy{n}") for n in range(2, 1500)]
     assert set(rows_of(jaccard_join(documents(spark, rows)), "component_id", "n_links")) == {(0, 1499)}
     assert tiled[0].isEmpty()
 

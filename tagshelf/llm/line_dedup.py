@@ -37,7 +37,7 @@ def remove_repeated_chunks(
 
 
 def later_occurrences(texts: DataFrame, chunks: DataFrame) -> DataFrame:
-    """For each ``doc``, the ``spans`` of those of its ``chunks`` whose bytes occur earlier.
+    """For each ``doc``, the number of its ``chunks`` whose bytes occur earlier, and the ``places`` of their lines.
 
     Hashes only pick the chunks whose bytes are fetched. Those are grouped by the bytes themselves, which each task
     reduces to one row, so a chunk that is everywhere costs no more than any other.
@@ -54,19 +54,21 @@ def later_occurrences(texts: DataFrame, chunks: DataFrame) -> DataFrame:
         .groupBy("first.doc")
         .agg(F.expr("collect_list(first.span) AS firsts"))
     )
-    later = suspects.join(firsts, "doc", "left").selectExpr("doc", "array_except(spans, nvl(firsts, array())) AS spans")
-    return checkpointed(later.where("size(spans) > 0"))
+    # Spark subtracts arrays of numbers by hashing, but arrays of structs in quadratic time.
+    lines_of = "flatten(transform(nvl({}, array()), span -> sequence(span.first, span.last)))".format
+    later = suspects.join(firsts, "doc", "left").selectExpr("*", "size(spans) - nvl(array_size(firsts), 0) AS chunks")
+    places = f"array_except({lines_of('spans')}, {lines_of('firsts')}) AS places"
+    return checkpointed(later.where("chunks > 0").selectExpr("doc", "chunks", places))
 
 
 def _without_chunks(docs: DataFrame, cuts: DataFrame) -> DataFrame:
-    removed = "flatten(transform(spans, span -> sequence(span.first, span.last)))"
-    kept = f"transform(array_except(sequence(0, size(lines) - 1), {removed}), line -> lines[line])"
+    kept = "transform(array_except(sequence(0, size(lines) - 1), places), line -> lines[line])"
     shortened = _given_lines("row.text", rf"array_join({kept}, '\n')")
     row = (
         F.col("row")
-        .withField("text", F.expr(f"if(spans IS NULL, row.text, {shortened})"))
-        .withField("removed_chunks", F.expr("nvl(array_size(spans), 0L)"))
-        .withField("removed_lines", F.expr(f"nvl(array_size({removed}), 0L)"))
+        .withField("text", F.expr(f"if(places IS NULL, row.text, {shortened})"))
+        .withField("removed_chunks", F.expr("nvl(chunks, 0L)"))
+        .withField("removed_lines", F.expr("nvl(array_size(places), 0L)"))
     )
     return join_by_document(keyed_rows(docs), cuts, "left").select(row.alias("row")).select("row.*")
 

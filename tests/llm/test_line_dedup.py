@@ -66,6 +66,12 @@ def test_a_passage_is_found_wherever_it_stands(spark):
         ]
 
 
+def test_a_copy_with_very_many_chunks_loses_them_all(spark):
+    text = "\n".join(f"this is line number {line}" for line in range(200_000))
+    result = remove_repeated_chunks(documents(spark, [(1, text), (2, text)]))
+    assert rows_of(result, "doc_id", "text", "removed_lines") == [(1, text, 0), (2, "", 200_000)]
+
+
 def test_equal_hashes_of_different_bytes_remove_nothing(spark):
     texts = documents(spark, [(1, "a\nb"), (2, "a\nc"), (3, "a\nc")]).select(document_key(), "text")
     colliding = texts.selectExpr("doc", "0 AS first", "1 AS last", "7L AS hash")

@@ -15,7 +15,7 @@ _TWO_NUMBERS = struct.Struct("<II")
 
 _INPUT_BYTES = 1 << 14
 _HEADER_STEP_BYTES = 1 << 9
-_MAX_HEADER_BYTES = 1 << 20
+_MAX_HEADER_BYTES = 1 << 26
 _SKIP_STEP_BYTES = 1 << 20
 
 
@@ -56,7 +56,7 @@ class GzipStream:
 
     def readline(self) -> bytes:
         while not (length := self._ready.find(b"\n") + 1):
-            if len(self._ready) >= _MAX_HEADER_BYTES or not self._inflate(_HEADER_STEP_BYTES):
+            if len(self._ready) >= _MAX_HEADER_BYTES or not self._inflate(_HEADER_STEP_BYTES + len(self._ready)):
                 return self.read(len(self._ready))
         return self.read(length)
 

@@ -112,6 +112,7 @@ def test_pages_come_back_with_large_copies_as_revisits(spark, tmp_path, either_j
     rows = [(1, "http://a", large), (3, None, large), (3, None, large), (None, "http://b", large), (2, "", large)]
     rows += [(4, "http://c", small), (5, "http://c", small), (6, "http://d\r\nWARC-Type: x", None), (7, "é", "")]
     rows += [(-8, "http://e", huge), (-9, "http://e", huge), (-9, "http://e", large + "!"), (None, None, None)]
+    rows += [(10, "http://f/" + "long" * 500_000, small)]
     archive_pages(pages(spark, rows), str(tmp_path), CAPTURED)
 
     expected = []

@@ -106,7 +106,7 @@ class Store:
     def measured_tags(self) -> DataFrame:
         """``tags`` with the seven-day counters."""
         days = self.days_after(MEASURED, self.rules.measurable_days)
-        return performance.measure_days(self.stored_tags, self.inputs.tracking, days)
+        return performance.measure_days(self.stored_tags, self.inputs.tracking, days) if days else self.tags
 
     @cached_property
     def enriched_tags(self) -> DataFrame:

@@ -66,8 +66,11 @@ def _plan(docs: DataFrame, weights: Weights, scale: float, max_epochs: float, se
 
 def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
-        pairs = [((name,), float(weight)) for name, weight in weights.items()]
-        named = sources.sparkSession.createDataFrame(pairs, "origin struct<source string>, weight double")
+        pairs = (
+            F.struct(F.struct(F.lit(name).cast("string").alias("source")), F.lit(float(weight)))
+            for name, weight in weights.items()
+        )
+        named = sources.sparkSession.range(1).select(F.inline(F.array(*pairs))).toDF("origin", "weight")
         return sources.join(named, "origin", "left").fillna({"weight": 0.0})
     listed = sources.withColumns({"unnamed": F.isnull("origin.source"), "sources": F.lit(1)})
     turn = (F.col("sources_before") % len(weights)).cast("int")

@@ -7,10 +7,9 @@ that side once more unless it was materialized, and salting the other one, so pa
 import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagshelf.sources.scratch import materialize
 from tagshelf.sources.sizes import known_size, size_of
 
 # Spark's broadcast threshold is meant for compressed files. Rows take about this many times more in memory.
@@ -82,30 +81,28 @@ def lookup_joiner(
         return lambda lookup: rows.join(F.broadcast(lookup), list(on), how)
 
     hot_keys = _hot_keys(rows, on)
-    if not size_of(hot_keys).rows:
+    if not hot_keys:
         return lambda lookup: rows.join(lookup.hint("merge"), list(on), how)
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        keyed = side.withColumn("_key", F.xxhash64(*on)).join(F.broadcast(hot_keys), "_key", "left")
-        return keyed.withColumn("_salt", salt).drop("_key", "_salts")
+    key = f"xxhash64({', '.join(f'`{column}`' for column in on)})"
+    cases = (f"WHEN {key} IN ({', '.join(f'{one}L' for one in hashes)}) THEN {salts}" for salts, hashes in hot_keys)
+    salts = F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
     # The salt depends on the row alone, so a task that is run again sends each row to the same place.
-    scattered = salted(rows, F.pmod(F.hash(*rows.columns), salts))
+    scattered = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
 
     def join(lookup: DataFrame) -> DataFrame:
-        copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+        copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return scattered.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
     return join
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Hashes of the keys that would fill over a quarter of an average partition, each with a number of salts
-    in proportion to its rows. There can be at most four such keys per shuffle partition."""
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> list[tuple[int, list[int]]]:
+    """Hashes of the keys that would fill over a quarter of an average partition, by their number of salts: a
+    power of two in proportion to their rows. There can be at most four such keys per shuffle partition."""
     counts, size = rows.groupBy(F.xxhash64(*on).alias("_key")).count(), known_size(rows)
     all_rows = F.lit(size.rows) if size else counts.agg(F.sum("count")).scalar()
     partition_rows = F.greatest(all_rows / shuffle_partitions(rows.sparkSession), F.lit(1))
     hot = counts.where(F.col("count") > partition_rows / 4)
-    salts = F.ceil(F.col("count") / partition_rows * _SALTS_PER_PARTITION).cast("int")
-    return materialize(hot.select("_key", salts.alias("_salts")))
+    salts = F.pow(2.0, F.ceil(F.log2(F.col("count") / partition_rows * _SALTS_PER_PARTITION))).cast("int")
+    return hot.groupBy(salts).agg(F.collect_list("_key")).collect()

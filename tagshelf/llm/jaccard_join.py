@@ -135,7 +135,7 @@ def _family_members(shingled: DataFrame, closeness: Fraction) -> DataFrame:
 
 def _links(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows of ``set_id``, a ``neighbour`` in its component, and a number of ``links`` to documents with other sets."""
-    share = f"greatest(size / {similarity.tile_shingles}, 1 / {similarity.tile_sets})"
+    share = f"least(greatest(size / {similarity.tile_shingles}, 1 / {similarity.tile_sets}), 1)"
     cliques = members.groupBy("leader", "clique").agg(F.expr(f"sum({share}) AS share"), total("copies"))
     core = F.expr("max(struct(share, clique, copies)) FILTER (WHERE clique IS NOT NULL) AS core")
     families = cliques.groupBy("leader").agg(core, F.sum("share").alias("share"), F.count("*").alias("parts"))

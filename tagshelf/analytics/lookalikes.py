@@ -29,7 +29,7 @@ def similar_apps(
     first_names = top_per_group(members, ["tail"], ["package_name"], neighbours + 1).selectExpr(
         "tail AS tail_b", "package_name AS similar_package"
     )
-    offers = join_lookup(pairs, first_names, ["tail_b"]).withColumnRenamed("tail_a", "tail")
+    offers = join_lookup(pairs, first_names, ["tail_b"], part_of=members).withColumnRenamed("tail_a", "tail")
     short_lists = top_per_group(offers, ["tail"], best_first, neighbours + 1).select(
         "tail", "similar_package", "shared_nodes", "jaccard"
     )
@@ -91,7 +91,8 @@ def approx_lookalike_pairs(
     packages = materialize(packages.where(f"content.size >= {min_tags}"))
     sets = materialize(packages.groupBy("content").agg(F.min("package_name").alias("example"), F.count("*").alias("n")))
     examples = sets.selectExpr("example AS package_name", "content.size")
-    matches = _measured_pairs(materialize(join_lookup(tag_sets, examples, ["package_name"])), min_tags, min_jaccard)
+    distinct_sets = materialize(join_lookup(tag_sets, examples, ["package_name"], part_of=sets))
+    matches = _measured_pairs(distinct_sets, min_tags, min_jaccard)
     matches = materialize(matches.union(sets.where("n > 1").selectExpr("example", "example", "1D")))
     members = materialize(join_lookup(packages, sets, ["content"]).select("package_name", "example"))
     return _member_pairs(members, matches, "example")

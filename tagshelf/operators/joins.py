@@ -46,10 +46,13 @@ def broadcast_limit(spark: SparkSession) -> int:
     return min(threshold * _MEMORY_BYTES_PER_FILE_BYTE, _MAX_BROADCAST_BYTES)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within ``broadcast_limit``. The size of their files would not tell."""
+def fits_broadcast(rows: DataFrame, part_of: DataFrame | None = None) -> bool:
+    """Whether ``rows`` are within ``broadcast_limit``. The size of their files would not tell.
+
+    If they are just some rows and columns of a materialized table that fits, naming it as ``part_of`` saves a pass.
+    """
     limit = broadcast_limit(rows.sparkSession)
-    return limit >= 0 and size_of(rows).bytes <= limit
+    return limit >= 0 and any(size_of(table).bytes <= limit for table in (part_of, rows) if table is not None)
 
 
 def join_collapsed(
@@ -65,12 +68,14 @@ def join_collapsed(
     return collapse(rows).join(lookup, list(on))
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", part_of: DataFrame | None = None
+) -> DataFrame:
     """Join rows with hot keys to a ``lookup`` that has few rows per key, by broadcast or by salting.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. For ``part_of``, see ``fits_broadcast``.
     """
-    return lookup_joiner(rows, on, fits_broadcast(lookup), how)(lookup)
+    return lookup_joiner(rows, on, fits_broadcast(lookup, part_of), how)(lookup)
 
 
 def lookup_joiner(

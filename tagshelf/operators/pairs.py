@@ -76,12 +76,13 @@ def member_pairs(rows: DataFrame, key: str, member: str, largest_group: int) ->
     )
 
 
-def describe_pairs(pairs: DataFrame, members: DataFrame, member: str) -> DataFrame:
+def describe_pairs(pairs: DataFrame, members: DataFrame, member: str, part_of: DataFrame | None = None) -> DataFrame:
     """Give both ends of each pair the columns of their row in ``members``, with the ends' suffixes.
 
-    One member may be in a large share of all pairs. ``members`` is read more than once.
+    One member may be in a large share of all pairs. ``members`` is read more than once. For ``part_of``, see
+    ``fits_broadcast``.
     """
-    fits = fits_broadcast(members)
+    fits = fits_broadcast(members, part_of)
     for end in "ab":
         described = members.toDF(*(f"{column}_{end}" for column in members.columns))
         pairs = lookup_joiner(pairs if fits else materialize(pairs), [f"{member}_{end}"], fits)(described)

@@ -126,7 +126,7 @@ def find_matches(tag_sets: DataFrame, likeness: Likeness) -> Matches:
         )
     )
     matched_tails = pairs.selectExpr("tail_a AS tail").distinct()
-    return Matches(materialize(join_lookup(members, matched_tails, ["tail"], "left_semi")), pairs)
+    return Matches(materialize(join_lookup(members, matched_tails, ["tail"], "left_semi", part_of=pairs)), pairs)
 
 
 def _search_tails(tags: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]:
@@ -153,7 +153,7 @@ def _search_tails(tags: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataF
     candidates = compare_within(entries, ["signature"], "tail", possible, load).select(*_PAIR).distinct()
 
     overlaps = (
-        describe_pairs(candidates, tails.select("tail", "size", "nodes"), "tail")
+        describe_pairs(candidates, tails.select("tail", "size", "nodes"), "tail", part_of=tails)
         .where("nodes_a[0] = nodes_b[0]")
         .withColumn("shared_nodes", F.expr("bigint(size(array_intersect(nodes_a, nodes_b)))"))
         .select(*_OVERLAP)

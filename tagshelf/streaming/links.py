@@ -86,14 +86,18 @@ def stream_tagged_apps(
         tags = materialize(_with_week(dated).select(*DAY_TAGS.columns).distinct())
         weeks, low, high = tags.selectExpr("collect_set(week_start)", "min(app_id)", "max(app_id)").first()
         history = release.read(DAY_TAGS, weeks).where(F.col("app_id").between(low, high))
-        known = materialize(join_lookup(history, tags.select(*_WORK_DAY).distinct(), _WORK_DAY, "left_semi"))
+        known = materialize(join_lookup(history, _work_days(tags), _WORK_DAY, "left_semi", part_of=tags))
         new = release.append(DAY_TAGS, tags.subtract(known))
-        touched = join_lookup(known, new.select(*_WORK_DAY).distinct(), _WORK_DAY, "left_semi").unionByName(new)
+        touched = join_lookup(known, _work_days(new), _WORK_DAY, "left_semi", part_of=tags).unionByName(new)
         finished = finishing_days(apps.where(F.col("id").between(low, high)), daily_work(touched), rules)
         release.append(LIVE_EDITOR_TAGS, _with_week(with_tag_day_columns(finished)))
 
     return start("tagged_apps", links, warehouse, upsert, every)
 
 
+def _work_days(tags: DataFrame) -> DataFrame:
+    return tags.select(*_WORK_DAY).distinct()
+
+
 def _with_week(rows: DataFrame) -> DataFrame:
     return rows.withColumn("week_start", week_start_of("server_day"))

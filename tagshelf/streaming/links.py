@@ -71,7 +71,7 @@ def links_per_day(warehouse: Warehouse, rules: Rules | None = None) -> DataFrame
 def stream_tagged_apps(
     links: DataFrame, apps: DataFrame, warehouse: Warehouse, rules: Rules | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the warehouse's ``editor_tags`` equal to what a backfill would give for the links so far.
+    """Keep ``live_editor_tags`` equal to what a backfill would give for the links so far.
 
     Links of all days since reporting began are taken in, however long the stream runs. Reports on the warehouse, and
     ``Store.tags``, see the packages that were finished before their own ``current_day``.

@@ -61,6 +61,7 @@ def stream_seven_day_funnel(
 
     A row loaded after the package's wait is over goes to ``late_tracking`` instead. That is judged by its
     ``loaded_day`` and not by when the stream happens to read it, so a replay gives the same counters.
+    The packages are kept in scratch space, so an enclosing ``scratch_scope`` must outlast the stream.
     """
     rules = rules_in_force(rules)
     with warehouse.release() as opening:

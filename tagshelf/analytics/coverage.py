@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagshelf.functions.days import on_days
 from tagshelf.functions.values import ratio, total
-from tagshelf.operators.catalog import describe_apps, taggable_apps
+from tagshelf.operators.catalog import describe_apps, package_identifier, taggable_apps
 from tagshelf.operators.enrichment import mark_members
 from tagshelf.operators.links import human_links, is_automatic
 from tagshelf.operators.performance import cohorts, first_week_totals
@@ -17,7 +17,10 @@ from tagshelf.store import Source, Store
 
 
 def tagging_rejections(spark: SparkSession, data: Source, **options) -> DataFrame:
-    """Why each app that editors worked on is not recorded, and how many tags its best day fell short."""
+    """Why each app that editors worked on is not recorded, and how many tags its best day fell short.
+
+    The figures cover the app's own links. An app counts as recorded if its name is, whoever's links achieved that.
+    """
     store = Store(spark, data, **options)
     links = human_links(store.inputs.links, store.rules, store.rules.reporting_days)
     # One pass counts the distinct tags of each day and, where server_day is null, of all days together.
@@ -39,6 +42,7 @@ def tagging_rejections(spark: SparkSession, data: Source, **options) -> DataFram
         effort.join(describe_apps(store.inputs.apps, store.rules), "app_id")
         .withColumn("reason", reason)
         .where("reason IS NOT NULL")
+        .join(store.tags, "package_name", "left_anti")
         .selectExpr(
             "app_id",
             "package_name",
@@ -54,16 +58,18 @@ def tagging_rejections(spark: SparkSession, data: Source, **options) -> DataFram
 def cumulative_qualification(spark: SparkSession, data: Source, **options) -> DataFrame:
     """The day on which each package would be finished if tags added up across days, beside its tag day."""
     store = Store(spark, data, **options)
-    so_far = Window.partitionBy("app_id").orderBy("cumulative_day")
+    with_package_id = package_identifier(store.inputs.apps)
+    so_far = Window.partitionBy("package_id").orderBy("cumulative_day")
     reached = (
         human_links(store.inputs.links, store.rules, store.rules.reporting_days)
         .where("node_id IS NOT NULL")
-        .groupBy("app_id", "node_id")
+        .transform(with_package_id)
+        .groupBy("package_id", "node_id")
         .agg(F.expr("min(server_day) AS cumulative_day"))
-        .groupBy("app_id", "cumulative_day")
+        .groupBy("package_id", "cumulative_day")
         .count()
         .withColumn("nodes_by_then", F.sum("count").over(so_far))
-        .join(taggable_apps(store.inputs.apps, store.rules), "app_id")
+        .join(with_package_id(taggable_apps(store.inputs.apps, store.rules)), "package_id")
         .where("nodes_by_then >= tags_needed")
     )
     return (
@@ -80,13 +86,13 @@ def threshold_sweep(spark: SparkSession, data: Source, max_threshold: int = 20,
     only record days are measured, each once, and tracking is read once for all thresholds.
     """
     store = Store(spark, data, **options)
-    rules = store.rules
+    rules, with_package_id = store.rules, package_identifier(store.inputs.apps)
     earlier = (
         Window.partitionBy("package_name").orderBy("server_day", "app_id").rowsBetween(Window.unboundedPreceding, -1)
     )
     record_days = materialize(
-        daily_work(human_links(store.inputs.links, rules, rules.reporting_days))
-        .join(taggable_apps(store.inputs.apps, rules), "app_id")
+        daily_work(with_package_id(human_links(store.inputs.links, rules, rules.reporting_days)))
+        .join(with_package_id(taggable_apps(store.inputs.apps, rules)), "package_id")
         .select(
             "package_name",
             "app_type",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagshelf.functions.days import week_start_of
 from tagshelf.functions.values import ratio, total
-from tagshelf.operators.catalog import delisted_packages
+from tagshelf.operators.catalog import delisted_packages, package_identifier, taggable_apps
 from tagshelf.operators.enrichment import mark_members
 from tagshelf.operators.joins import fits_broadcast, join_lookup, lookup_joiner
 from tagshelf.operators.links import human_links
@@ -97,11 +97,13 @@ def editor_credit_split(spark: SparkSession, data: Source, **options) -> DataFra
     it. ``packages_named`` is what the editor gets of those packages under the one-name rule.
     """
     store = Store(spark, data, **options)
-    links = human_links(store.inputs.links, store.rules, store.rules.reporting_days)
-    contributions = materialize(links.select("app_id", "server_day", "node_id", "editor").distinct())
-    finished = finishing_days(store.inputs.apps, daily_work(contributions), store.rules)
+    with_package_id = package_identifier(store.inputs.apps)
+    links = with_package_id(human_links(store.inputs.links, store.rules, store.rules.reporting_days))
+    contributions = materialize(links.select("package_id", "server_day", "node_id", "editor").distinct())
+    taggable = with_package_id(taggable_apps(store.inputs.apps, store.rules))
+    finished = finishing_days(taggable, daily_work(contributions), store.rules)
 
-    work_day = ["app_id", "server_day"]
+    work_day = ["package_id", "server_day"]
     shares = (
         contributions.where("node_id IS NOT NULL")
         .withColumn("share", 1 / F.count("*").over(Window.partitionBy(*work_day, "node_id")))

@@ -5,6 +5,6 @@ SELECT editor, sum(1 / number_of_tags / node_editors) AS credit,
 FROM (SELECT *, count(*) OVER (PARTITION BY package_name, node_id) AS node_editors,
              count(DISTINCT editor) OVER (PARTITION BY package_name) AS package_editors
       FROM (SELECT DISTINCT package_name, number_of_tags, tagged_by, node_id, updated_by AS editor
-            FROM tags JOIN human_links ON target_id = app_id AND link_day = server_day
+            FROM tags JOIN package_links ON packagename = package_name AND link_day = server_day
             WHERE node_id IS NOT NULL))
 GROUP BY editor

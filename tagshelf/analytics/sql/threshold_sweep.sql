@@ -3,7 +3,8 @@ WITH grid AS (
 ),
 would_be_tagged AS (
     SELECT app_type, threshold, packagename, link_day
-    FROM day_work JOIN taggable_apps ON id = target_id JOIN grid ON app_type = apptype AND number_of_tags >= threshold
+    FROM day_work JOIN taggable_apps USING (packagename)
+    JOIN grid ON app_type = apptype AND number_of_tags >= threshold
     QUALIFY row_number() OVER (PARTITION BY packagename, threshold ORDER BY link_day, id) = 1
 )
 SELECT app_type, threshold,

@@ -1,11 +1,15 @@
 """The app catalog in the terms that the reports use."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagshelf.config import Rules
 from tagshelf.functions.values import lower_bound, one_decimal
+from tagshelf.operators.joins import join_lookup
 from tagshelf.operators.ranking import first_per_group
+from tagshelf.sources.scratch import materialize
 
 
 def describe_apps(apps: DataFrame, rules: Rules) -> DataFrame:
@@ -41,6 +45,22 @@ def packages(apps: DataFrame, rules: Rules) -> DataFrame:
     return describe_apps(first_per_group(named, ["packagename"], ["id"]), rules)
 
 
+def package_identifier(apps: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds ``package_id`` to rows with an ``app_id``: the lowest id of the apps that share its name.
+
+    Grouping links by it pools those of one package. Shared names are rare, so only the apps that have one are looked
+    up, and the links need not be shuffled to meet the whole catalog.
+    """
+    names = apps.where("packagename IS NOT NULL").selectExpr("packagename", "id AS app_id")
+    ids = names.groupBy("packagename").agg(F.expr("min(app_id) AS package_id"), F.expr("count(*) AS apps"))
+    shared = ids.where("apps > 1")
+    if shared.isEmpty():
+        return lambda rows: rows.withColumn("package_id", F.col("app_id"))
+    namesakes = materialize(names.join(shared, "packagename").select("app_id", "package_id"))
+    package_id = F.coalesce("package_id", "app_id")
+    return lambda rows: join_lookup(rows, namesakes, ["app_id"], "left").withColumn("package_id", package_id)
+
+
 def taggable_apps(apps: DataFrame, rules: Rules) -> DataFrame:
     """The apps that enough tags would finish: named, rated applications and games."""
     return describe_apps(apps, rules).where(

@@ -5,30 +5,31 @@ from pyspark.sql import functions as F
 
 from tagshelf.config import Rules
 from tagshelf.functions.days import date_of, weekday_of
-from tagshelf.operators.catalog import taggable_apps
+from tagshelf.operators.catalog import package_identifier, taggable_apps
 from tagshelf.operators.links import human_links
 from tagshelf.operators.ranking import first_per_group
 from tagshelf.tables import COUNTERS, TAG_DAY_COLUMNS
 
 
 def daily_work(editor_links: DataFrame) -> DataFrame:
-    """Per app and day, the number of distinct tags from all editors together.
+    """Per ``package_id`` and day, the number of distinct tags from all editors together.
 
-    Where editors share an app, the day is credited to the name that sorts first.
+    Where editors share a package, the day is credited to the name that sorts first.
     """
-    return editor_links.groupBy("app_id", "server_day").agg(
+    return editor_links.groupBy("package_id", "server_day").agg(
         F.expr("count(DISTINCT node_id) AS number_of_tags"), F.expr("min(editor) AS tagged_by")
     )
 
 
-def finishing_days(apps: DataFrame, work: DataFrame, rules: Rules) -> DataFrame:
-    """Each package's first row of ``daily_work`` with enough tags, joined to its catalog values.
+def finishing_days(taggable: DataFrame, work: DataFrame, rules: Rules) -> DataFrame:
+    """Each package's first row of ``daily_work`` with enough tags for one of its ``taggable_apps``, joined to that app.
 
+    Should several apps of the package qualify on that day, the one with the lowest id supplies the catalog values.
     Tags do not add up across days. The threshold is applied before the first day is picked, which
     makes one pass over many days equal to loading them one by one.
     """
     promising = work.where(f"number_of_tags >= {min(rules.application_tags, rules.game_tags)}")
-    finished = promising.join(taggable_apps(apps, rules), "app_id").where("number_of_tags >= tags_needed")
+    finished = promising.join(taggable, "package_id").where("number_of_tags >= tags_needed")
     return first_per_group(finished, ["package_name"], ["server_day", "app_id"])
 
 
@@ -51,8 +52,13 @@ def as_editor_tags(finished: DataFrame) -> DataFrame:
 
 
 def tagged_apps(apps: DataFrame, links: DataFrame, days: range, rules: Rules) -> DataFrame:
-    """One ``editor_tags`` row per package finished within ``days``, on the first day it was."""
-    return as_editor_tags(finishing_days(apps, daily_work(human_links(links, rules, days)), rules))
+    """One ``editor_tags`` row per package finished within ``days``, on the first day it was.
+
+    Apps that share a name pool their links.
+    """
+    with_package_id = package_identifier(apps)
+    work = daily_work(with_package_id(human_links(links, rules, days)))
+    return as_editor_tags(finishing_days(with_package_id(taggable_apps(apps, rules)), work, rules))
 
 
 def newly_tagged_apps(stored: DataFrame, apps: DataFrame, links: DataFrame, days: range, rules: Rules) -> DataFrame:

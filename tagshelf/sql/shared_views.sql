@@ -57,9 +57,12 @@ set_overlaps AS (
     JOIN set_sizes a ON a.package_name = package_a
     JOIN set_sizes b ON b.package_name = package_b
 ),
+package_links AS (
+    SELECT packagename, l.* FROM human_links l JOIN apps ON id = target_id WHERE packagename IS NOT NULL
+),
 day_work AS (
-    SELECT target_id, link_day, count(DISTINCT node_id) AS number_of_tags, min(updated_by) AS tagged_by
-    FROM human_links
+    SELECT packagename, link_day, count(DISTINCT node_id) AS number_of_tags, min(updated_by) AS tagged_by
+    FROM package_links
     WHERE link_day BETWEEN 5285 AND 5374
     GROUP BY ALL
 ),
@@ -71,7 +74,7 @@ tags AS (
            dayname(DATE '2000-01-01' + link_day) AS weekday, 1 AS in_playstore, apptype AS app_type,
            packagename AS package_name, play_category, internal_rating, play_rating, size, price,
            min_downloads, number_of_tags, tagged_by, id AS app_id
-    FROM day_work JOIN taggable_apps ON id = target_id
+    FROM day_work JOIN taggable_apps USING (packagename)
     WHERE number_of_tags >= tags_needed
     QUALIFY row_number() OVER (PARTITION BY packagename ORDER BY link_day, id) = 1
 ),

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagshelf.config import Rules, rules_in_force
 from tagshelf.functions.days import day_of, week_start_of
+from tagshelf.operators.catalog import package_identifier, taggable_apps
 from tagshelf.operators.joins import join_lookup
 from tagshelf.operators.links import human_links, is_automatic
 from tagshelf.operators.tagging import daily_work, finishing_days, with_tag_day_columns
@@ -16,7 +17,7 @@ from tagshelf.streaming.runner import distinct_values, start
 from tagshelf.tables import LINKS, LIVE_EDITOR_TAGS, Table
 
 _LINK = ("target_id", "node_id", "update_date", "updated_by")
-_WORK_DAY = ["app_id", "server_day"]
+_WORK_DAY = ["package_id", "server_day"]
 
 CLEAN_LINKS = Table(
     "clean_links",
@@ -26,10 +27,10 @@ CLEAN_LINKS = Table(
 )
 LINK_QUARANTINE = Table("link_quarantine", LINKS.columns)
 
-# The tags that each editor gave each app on each day.
+# The tags that each editor gave each package on each day.
 DAY_TAGS = Table(
     "day_tags",
-    {"app_id": "bigint", "server_day": "int", "node_id": "bigint", "editor": "string", "week_start": "date"},
+    {"package_id": "bigint", "server_day": "int", "node_id": "bigint", "editor": "string", "week_start": "date"},
     partition_by="week_start",
 )
 
@@ -76,20 +77,22 @@ def stream_tagged_apps(
     Links of all days since reporting began are taken in, however long the stream runs. Reports on the warehouse, and
     ``Store.tags``, see the packages that were finished before their own ``current_day``.
 
-    A batch recounts just the days of the apps that it brings new tags for. Counts never fall, so a finishing day stays
-    one: a recount can only update a package's row or move it to an earlier day.
+    A batch recounts just the days of the packages that it brings new tags for. Counts never fall, so a finishing day
+    stays one: a recount can only update a package's row or move it to an earlier day.
     """
-    rules = rules_in_force(rules)
+    rules, with_package_id = rules_in_force(rules), package_identifier(apps)
+    taggable = with_package_id(taggable_apps(apps, rules))
 
     def upsert(batch: DataFrame, release: Release) -> None:
         dated = human_links(batch, rules).where(f"app_id IS NOT NULL AND server_day >= {rules.first_day}")
-        tags = materialize(_with_week(dated).select(*DAY_TAGS.columns).distinct())
-        weeks, low, high = tags.selectExpr("collect_set(week_start)", "min(app_id)", "max(app_id)").first()
-        history = release.read(DAY_TAGS, weeks).where(F.col("app_id").between(low, high))
+        tags = materialize(_with_week(with_package_id(dated)).select(*DAY_TAGS.columns).distinct())
+        weeks, low, high = tags.selectExpr("collect_set(week_start)", "min(package_id)", "max(package_id)").first()
+        in_batch = F.col("package_id").between(low, high)
+        history = release.read(DAY_TAGS, weeks).where(in_batch)
         known = materialize(join_lookup(history, _work_days(tags), _WORK_DAY, "left_semi", part_of=tags))
         new = release.append(DAY_TAGS, tags.subtract(known))
         touched = join_lookup(known, _work_days(new), _WORK_DAY, "left_semi", part_of=tags).unionByName(new)
-        finished = finishing_days(apps.where(F.col("id").between(low, high)), daily_work(touched), rules)
+        finished = finishing_days(taggable.where(in_batch), daily_work(touched), rules)
         release.append(LIVE_EDITOR_TAGS, _with_week(with_tag_day_columns(finished)))
 
     return start("tagged_apps", links, warehouse, upsert, every)

@@ -109,6 +109,17 @@ def test_late_links_complete_update_and_move_tagged_apps(spark, tmp_path, make_i
     assert len(feed.written_by(links(1, [5], 5290), link_streams.LIVE_EDITOR_TAGS)) == 1
 
 
+def test_apps_of_one_name_pool_their_links_across_batches(spark, tmp_path, make_inputs):
+    apps = Inputs(spark, make_inputs(apps=[app(1, "pooled", "GAME"), app(9, "pooled")])).apps
+    feed = Feed(spark, tmp_path, LINKS, lambda rows, into: link_streams.stream_tagged_apps(rows, apps, into))
+    columns = ("package_name", "app_type", "number_of_tags")
+
+    feed.deliver(links(9, [1, 2], 5290), links(1, [2, 3], 5290))
+    assert feed.rows(link_streams.LIVE_EDITOR_TAGS, *columns) == [("pooled", "APPLICATION", 3)]
+    feed.deliver(links(9, range(12), 5290))
+    assert feed.rows(link_streams.LIVE_EDITOR_TAGS, *columns) == [("pooled", "GAME", 12)]
+
+
 def test_apps_finished_today_reach_the_reports_of_later_days(spark, tmp_path, make_inputs):
     first, second = links(1, range(3), 5375) + links(2, [1, 2], 5376) + links(3, range(3), 5290), links(2, [3], 5376)
     tables = {"apps": [app(1, "today"), app(2, "tomorrow"), app(3, "earlier")], "tracking": [hit("earlier", 5291, 9)]}

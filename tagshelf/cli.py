@@ -16,6 +16,7 @@ from tagshelf.config import Rules
 from tagshelf.functions.days import EPOCH
 from tagshelf.plans.daily import published_status
 from tagshelf.plans.database_sync import database_sync
+from tagshelf.plans.history import import_reporting_history
 from tagshelf.plans.shards import consolidate_tracking_shards
 from tagshelf.registry import JOBS, REPORTS
 from tagshelf.session import build_session
@@ -98,6 +99,10 @@ def _consolidate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return consolidate_tracking_shards(spark, args.shard_dir, args.state, args.shard)
 
 
+def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return import_reporting_history(spark, _inputs(spark, args), args.export_dir, args.state, _rules(args))
+
+
 def _sync(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     settings = configparser.ConfigParser(interpolation=None)
     settings.optionxform = str
@@ -175,16 +180,19 @@ def _parser() -> argparse.ArgumentParser:
     consolidate.add_argument("shard_dir", help="folder with one subfolder per week")
     consolidate.add_argument("--shard", action="append", help="load only this subfolder")
 
+    history = command("import", "take over the history of an earlier installation", _import)
+    history.add_argument("export_dir", help="folder with the CSV exports of editor_tags and download_trends")
+
     status = command("status", "summarise the published tables", _status)
 
     obsolete = command("obsolete", "list the folders that only old versions need", _obsolete)
     obsolete.add_argument("--keep-versions", type=int, default=7)
 
-    for sub in (run, report, stream, sync):
+    for sub in (run, report, stream, sync, history):
         _add_input_arguments(sub)
     for sub in (run, report, sync):
         sub.add_argument("--option", help="an argument of the job or report itself", **_ASSIGNMENTS, type=_assignment)
-    for sub in (run, report, sync, status, consolidate):
+    for sub in (run, report, sync, status, consolidate, history):
         sub.add_argument("--output", help="new folder for the result, as Parquet; otherwise its top is shown")
     return parser
 

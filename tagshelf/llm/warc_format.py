@@ -123,10 +123,10 @@ class Record:
             self._stream.skip(self._unread)
 
 
-def read_records(file: BinaryIO) -> Iterator[Record]:
-    """The records of a seekable file. Repeated headers are joined by commas."""
+def read_records(file: BinaryIO, start: int = 0) -> Iterator[Record]:
+    """The records of a seekable file, from the one at byte ``start``. Repeated headers are joined by commas."""
     is_compressed = file.read(2) == _MEMBER_START[:2]
-    file.seek(0)
+    file.seek(start)
     stream = GzipStream(file) if is_compressed else PlainStream(file)
     while line := stream.readline():
         if line.startswith(b"WARC/"):

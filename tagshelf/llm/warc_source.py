@@ -19,7 +19,7 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, islice
 from typing import Any
 
 import pyarrow as pa
@@ -31,6 +31,7 @@ from pyspark.sql.types import IntegralType, StructField, StructType
 
 from tagshelf.llm.tasks import supply_library
 from tagshelf.llm.warc_format import END_OF_HEADERS, DamagedArchive, Record, encode_record, read_records
+from tagshelf.llm.warc_splits import OFFSETS_SUFFIX, Landmark, Split, encode_offsets, plan_splits
 from tagshelf.operators.joins import bytes_setting
 from tagshelf.sources.files import locate
 
@@ -56,7 +57,8 @@ _MANDATORY_COLUMNS = ("record_type", "record_id", "date")
 
 _BATCH_BYTES = 4 << 20
 _ROW_BYTES = 1 << 10
-_OPENING_BYTES = 1 << 20
+_BUFFER_BYTES = 1 << 20
+_OFFSET_BYTES = 1 << 20
 
 _COMPARISONS: Mapping[type, Callable[[Any, Any], bool]] = {
     datasource.EqualTo: operator.eq,
@@ -103,8 +105,10 @@ class WarcSource(datasource.DataSource):
     """Reads and writes any file system that PyArrow can open.
 
     Options:
-        partitionBytes: Files are read whole, and small ones are put together up to this size.
+        partitionBytes: Small files are put together up to this size. Larger ones are split if they have a list of
+            offsets, as those written here do, and are otherwise read whole.
         fileBytes: A task begins a new file once it has written this much. By default the customary 1 GB.
+        offsetBytes: How far apart the listed offsets lie. A smaller file gets no list.
         compression: A gzip level, or ``none``. Each record is a gzip member that states its length.
     """
 
@@ -125,7 +129,8 @@ class WarcSource(datasource.DataSource):
             raise ValueError(f"a WARC record needs {', '.join(missing)}")
         compression = self.options.get("compression", "6")
         level = None if compression == "none" else int(compression)
-        return WarcWriter(self.options["path"], int(self.options.get("fileBytes", 10**9)), level)
+        offset_bytes = int(self.options.get("offsetBytes", _OFFSET_BYTES))
+        return WarcWriter(self.options["path"], int(self.options.get("fileBytes", 10**9)), level, offset_bytes)
 
 
 class WarcReader(datasource.DataSourceReader):
@@ -143,14 +148,8 @@ class WarcReader(datasource.DataSourceReader):
                 yield condition
 
     def partitions(self) -> list[datasource.InputPartition]:
-        groups, load = [[]], 0
-        for file in sorted(self._files(), key=lambda file: (-file.size, file.path)):
-            if load and load + file.size > self._partition_bytes:
-                groups.append([])
-                load = 0
-            groups[-1].append(file.path)
-            load += file.size + _OPENING_BYTES
-        return [datasource.InputPartition(paths) for paths in groups]
+        groups = plan_splits(*self._files(), self._partition_bytes)
+        return [datasource.InputPartition(splits) for splits in groups]
 
     def read(self, partition: datasource.InputPartition) -> Iterator[pa.RecordBatch]:
         fields, rows, load = to_arrow_schema(self._schema), [], 0
@@ -163,18 +162,22 @@ class WarcReader(datasource.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, fields)
 
-    def _files(self) -> list[fs.FileInfo]:
+    def _files(self) -> tuple[list[str], dict[str, int]]:
+        """The archives, and the sizes of these and of the files beside them."""
         file_system, path = fs.FileSystem.from_uri(self._uri)
-        if (entry := file_system.get_file_info(path)).is_file:
-            return [entry]
-        entries = file_system.get_file_info(fs.FileSelector(path, recursive=True))
-        return [entry for entry in entries if entry.is_file and entry.path.endswith((".warc", ".warc.gz"))]
+        entries = file_system.get_file_info([path, path + OFFSETS_SUFFIX])
+        if not entries[0].is_file:
+            entries = file_system.get_file_info(fs.FileSelector(path, recursive=True))
+        sizes = {entry.path: entry.size for entry in entries if entry.is_file}
+        return [name for name in sizes if name == path or name.endswith((".warc", ".warc.gz"))], sizes
 
-    def _rows(self, path: str) -> Iterator[dict[str, Any]]:
+    def _rows(self, split: Split) -> Iterator[dict[str, Any]]:
         wants_block = not _BLOCK_COLUMNS.isdisjoint(self._schema.names)
-        with fs.FileSystem.from_uri(self._uri)[0].open_input_file(path) as file:
+        file_system, path = fs.FileSystem.from_uri(self._uri)[0], split.path
+        with file_system.open_input_file(path) as file:
             try:
-                for record in read_records(io.BufferedReader(file, _OPENING_BYTES)):
+                start, count = _extent(file_system, split)
+                for record in islice(read_records(io.BufferedReader(file, _BUFFER_BYTES), start), count):
                     row = {name: _header_value(record, field) for name, field in self._header_fields.items()}
                     if all(_holds(condition, row) for condition in self._filters):
                         yield row | {"headers": record.headers, "file": path} | (_split(record) if wants_block else {})
@@ -192,8 +195,9 @@ class WarcWriter(datasource.DataSourceArrowWriter):
 
     _DRAFT = ".open"
 
-    def __init__(self, uri: str, file_bytes: int, compression_level: int | None):
+    def __init__(self, uri: str, file_bytes: int, compression_level: int | None, offset_bytes: int = _OFFSET_BYTES):
         self._uri, self._file_bytes, self._level = uri, file_bytes, compression_level
+        self._offset_bytes = offset_bytes
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Drafts:
         file_system, folder = fs.FileSystem.from_uri(self._uri)
@@ -201,11 +205,14 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         rows = (row.as_py() for batch in iterator for row in batch.to_struct_array())
         records, paths = map(self._encode, rows), []
         for first in records:
-            paths.append(f"{folder}/{uuid.uuid4().hex}.warc{'' if self._level is None else '.gz'}{self._DRAFT}")
-            with file_system.open_output_stream(paths[-1], compression=None, buffer_size=_OPENING_BYTES) as file:
-                written = file.write(first)
-                while written < self._file_bytes and (record := next(records, None)):
-                    written += file.write(record)
+            path = f"{folder}/{uuid.uuid4().hex}.warc{'' if self._level is None else '.gz'}"
+            paths.append(path + self._DRAFT)
+            with file_system.open_output_stream(paths[-1], compression=None, buffer_size=_BUFFER_BYTES) as file:
+                marks = self._fill(file, chain([first], records))
+            if len(marks) > 2:
+                paths.append(path + OFFSETS_SUFFIX + self._DRAFT)
+                with file_system.open_output_stream(paths[-1], compression=None) as file:
+                    file.write(encode_offsets(marks))
         return Drafts(paths)
 
     def commit(self, messages: list[Drafts]) -> None:
@@ -214,6 +221,17 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         for path in chain.from_iterable(message.paths for message in messages):
             file_system.move(path, path.removesuffix(self._DRAFT))
 
+    def _fill(self, file: pa.NativeFile, records: Iterator[bytes]) -> list[Landmark]:
+        """Write records until the file is full. Returns its start, the places where it can be split, and its end."""
+        marks = [end := Landmark(0, 0)]
+        for record in records:
+            if end.offset - marks[-1].offset >= self._offset_bytes:
+                marks.append(end)
+            end = Landmark(end.offset + file.write(record), end.records_before + 1)
+            if end.offset >= self._file_bytes:
+                break
+        return [*marks, end]
+
     def _encode(self, row: dict[str, Any]) -> bytes:
         headers = {
             _header_name(column): value
@@ -230,6 +248,14 @@ def _uri(spark: SparkSession, path: str) -> str:
     return re.sub("^s3a:", "s3:", file_system.makeQualified(location).toUri().toASCIIString())
 
 
+def _extent(file_system: fs.FileSystem, split: Split) -> tuple[int, int | None]:
+    """The offset of a split's first record, and its number of records; None for all of the file."""
+    if split.size == split.file_bytes:
+        return 0, None
+    with file_system.open_input_file(split.path + OFFSETS_SUFFIX) as offsets:
+        return split.locate(offsets.read())
+
+
 def _header_name(column: str) -> str:
     return STANDARD_HEADERS.get(column) or column.replace("_", "-").title()
 

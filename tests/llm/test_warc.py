@@ -16,7 +16,7 @@ from tagshelf.llm.warc_format import DamagedArchive, encode_record, read_records
 from tagshelf.llm.warc_source import WarcReader, WarcWriter, read_warc, write_warc
 from tagshelf.llm.web_archive import archive_pages, index_archive
 from tests.llm.support import assert_matches_sql
-from tests.support import in_order, rows_of
+from tests.support import in_order, rows_of, session_settings
 
 CAPTURED = datetime(2020, 1, 2, tzinfo=timezone.utc)
 BLOCKS = [b"", b"short", b"\r\n\r\nWARC/1.1\r\nContent-Length: 9\r\n\r\n", random.Random(1).randbytes(200_000), b"end"]
@@ -76,6 +76,51 @@ def test_only_committed_files_are_planned_and_small_ones_go_together(tmp_path):
     assert [len(part.value) for part in reader.partitions()] == [1, 2, 2]
 
 
+def one_splittable_file(folder, compression_level):
+    """Forty records, among them long ones and some whose payloads are archives themselves."""
+    payloads = [*BLOCKS, FILES["plain"][:2000], FILES["members with lengths"][:2000], bytes(300)] * 5
+    writer = WarcWriter(folder.as_uri(), 10**9, compression_level, offset_bytes=500)
+    writer.commit([writer.write(iter([pa.record_batch({"number": range(40), "payload": payloads})]))])
+    (archive,) = (path for path in folder.iterdir() if path.suffix != ".offsets")
+    return archive, list(enumerate(payloads))
+
+
+def read_by_partition(path, partition_bytes):
+    reader = WarcReader(path.as_uri(), StructType().add("number", "long").add("payload", "binary"), partition_bytes)
+    parts = (reader.read(partition) for partition in reader.partitions())
+    return [[tuple(row.values()) for batch in batches for row in batch.to_pylist()] for batches in parts]
+
+
+@pytest.mark.parametrize("compression_level", [None, 6])
+@pytest.mark.parametrize("partition_bytes", [3_001, 150_000, 600_000])
+def test_the_splits_of_a_large_file_hold_each_record_once(tmp_path, compression_level, partition_bytes):
+    archive, records = one_splittable_file(tmp_path, compression_level)
+    for path in (tmp_path, archive):
+        parts = read_by_partition(path, partition_bytes)
+        assert sorted(row for part in parts for row in part) == records
+        assert max(map(len, parts)) < len(records)
+
+
+def test_a_large_file_without_offsets_is_read_whole(tmp_path):
+    (tmp_path / "foreign.warc.gz").write_bytes(FILES["one member"])
+    assert read_by_partition(tmp_path, 1000) == [list(enumerate(BLOCKS))]
+
+
+def test_offsets_that_do_not_fit_their_file_are_noticed(tmp_path):
+    archive, _ = one_splittable_file(tmp_path, None)
+    archive.write_bytes(FILES["plain"])
+    with pytest.raises(DamagedArchive, match="was written with"):
+        read_by_partition(tmp_path, 50_000)
+
+
+def test_one_file_is_read_by_many_tasks(spark, tmp_path):
+    _, records = one_splittable_file(tmp_path, 6)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300k"}):
+        found = read_warc(spark, str(tmp_path), "number long, payload binary", "number >= 2")
+        rows = rows_of(found.selectExpr("*", "spark_partition_id()"))
+    assert [row[:2] for row in rows] == records[2:] and len({row[2] for row in rows}) == 4
+
+
 def test_pushed_filters_give_what_spark_would(spark, tmp_path, capsys):
     folder = str(tmp_path / "with space")
     records = spark.range(24).selectExpr(

@@ -77,10 +77,11 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Returns ``conv_id``, ``part``, ``n_turns``, ``formatted`` and ``loss_spans``: the half-open spans of code points
-    that hold the texts of ``loss_roles``, with their end markers if ``loss_on_turn_end``. A conversation is one row,
-    with part 0, unless it outweighs ``part_bytes``. Then it is cut between turns, and its parts joined in ascending
-    order are the whole.
+    Returns ``conv_id``, ``part``, ``n_turns``, ``formatted``, ``loss_spans`` and ``whole``. The spans are half-open,
+    count code points, and hold the texts of ``loss_roles``, with their end markers if ``loss_on_turn_end``.
+
+    A conversation is one ``whole`` row, with part 0, unless it outweighs ``part_bytes``. Then it is cut between turns,
+    and its parts are to be joined in ascending order. A filter on ``whole`` spares the work for the other kind.
 
     Turns are ordered by number, null last, and on a tie by role and text. A null role or text is empty, rows with a
     null id are one conversation, repeated rows are repeated turns, and other columns are ignored.
@@ -94,24 +95,29 @@ def format_conversations(
     )
     rows = rows.withColumn("bytes", F.expr(f"{ROW_BYTES}L + octet_length(role) + octet_length(text)"))
     in_order = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns")
-    parts = _with_parts(rows, part_bytes).groupBy("conversation.conv_id", "part")
     spans = "loss_spans array<struct<start long, end long>>"
-    return map_batches(
-        parts.agg(in_order, F.sum("bytes").alias("bytes")),
-        partial(_format, template=template, loss_roles=list(loss_roles), loss_on_turn_end=loss_on_turn_end),
-        f"{field_of(turns, 'conv_id')}, part long, n_turns long, formatted string, {spans}",
-    )
+
+    def assembled(parts: DataFrame, whole: bool) -> DataFrame:
+        return map_batches(
+            parts.groupBy("conversation.conv_id", "part").agg(in_order, F.sum("bytes").alias("bytes")),
+            partial(_format, template=template, loss_roles=list(loss_roles), loss_on_turn_end=loss_on_turn_end),
+            f"{field_of(turns, 'conv_id')}, part long, n_turns long, formatted string, {spans}",
+        ).withColumn("whole", F.lit(whole))
+
+    ordinary, cut = _with_parts(rows, part_bytes)
+    formatted = assembled(ordinary.withColumn("part", F.expr("0L")), whole=True)
+    return formatted if cut is None else formatted.unionByName(assembled(cut, whole=False))
 
 
-def _with_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
+def _with_parts(rows: DataFrame, part_bytes: int) -> tuple[DataFrame, DataFrame | None]:
+    """The turns of ordinary conversations, and those of overlong ones, if there are any, with their ``part``."""
     sizes = rows.groupBy("conversation").agg(F.sum("bytes").alias("total"))
     overlong = checkpointed(sizes.where(F.col("total") > part_bytes))
     if not size_of(overlong).rows:
-        return rows.withColumn("part", F.expr("0L"))
+        return rows, None
     rows = join_lookup(rows, overlong, ["conversation"], "left")
     cut = with_totals_before(rows.where("total IS NOT NULL"), ["conversation"], _TURN_ORDER, "bytes")
-    cut = cut.withColumn("part", F.expr(f"bytes_before div {part_bytes}")).drop("bytes_before")
-    return rows.where("total IS NULL").withColumn("part", F.expr("0L")).unionByName(cut)
+    return rows.where("total IS NULL"), cut.withColumn("part", F.expr(f"bytes_before div {part_bytes}"))
 
 
 def _format(

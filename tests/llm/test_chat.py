@@ -25,8 +25,8 @@ def hostile_text(draw):
 def test_a_short_conversation_in_full(spark):
     rows = [(1, 1, "assistant", "né</s>"), (1, 0, "user", "hi"), (2, 0, None, None)]
     assert rows_of(format_conversations(turns(spark, rows))) == [
-        (1, 0, 2, r"<s>[INST]user[/INST]hi</s>[INST]assistant[/INST]né<\/s></s>", [{"start": 48, "end": 55}]),
-        (2, 0, 1, "<s>[INST][/INST]</s>", []),
+        (1, 0, 2, r"<s>[INST]user[/INST]hi</s>[INST]assistant[/INST]né<\/s></s>", [{"start": 48, "end": 55}], True),
+        (2, 0, 1, "<s>[INST][/INST]</s>", [], True),
     ]
     with_marker = format_conversations(turns(spark, rows[:2]), loss_roles=["user"], loss_on_turn_end=True)
     assert rows_of(with_marker, "loss_spans") == [([{"start": 20, "end": 26}],)]
@@ -55,7 +55,8 @@ def test_turns_and_loss_are_read_back_exactly(spark, template, part_bytes):
 
     texts, trained, counts = defaultdict(str), defaultdict(list), defaultdict(list)
     formatted = format_conversations(turns(spark, rows), template, part_bytes=part_bytes)
-    for conv_id, _, n_turns, text, spans in rows_of(formatted):
+    for conv_id, _, n_turns, text, spans, whole in rows_of(formatted):
+        assert not whole or n_turns == len(expected[conv_id])
         texts[conv_id] += text
         trained[conv_id] += [template.unescape(text[span["start"] : span["end"]]) for span in spans]
         counts[conv_id].append(n_turns)
@@ -66,6 +67,14 @@ def test_turns_and_loss_are_read_back_exactly(spark, template, part_bytes):
         assert not template.begin or texts[conv_id].rfind(template.begin) == 0
 
 
+def test_asking_for_whole_conversations_formats_no_others(spark, capsys):
+    rows = [(1, 0, "user", "hi"), *((2, turn, "user", "x" * 100) for turn in range(9))]
+    whole = format_conversations(turns(spark, rows), part_bytes=500).where("whole")
+    whole.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert rows_of(whole, "conv_id") == [(1,)]
+
+
 @pytest.mark.parametrize("fault", [{"role_end": "\n"}, {"begin": "<<s>"}, {"turn_end": "[INST]."}, {"turn_end": ""}])
 def test_ambiguous_templates_are_refused(fault):
     with pytest.raises(ValueError):

@@ -3,11 +3,14 @@
 import numpy as np
 import pyarrow as pa
 
+from tagshelf.llm.corpus import WHITE_SPACE
+
 # Multipliers of the SplitMix64 generator.
 STEP = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_MIX, _SECOND_MIX = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_IN_WORD = np.array([chr(byte) not in WHITE_SPACE for byte in range(256)])
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -56,6 +59,11 @@ def begins_character(data: np.ndarray) -> np.ndarray:
     return (data & 0xC0) != 0x80
 
 
+def word_spans(data: np.ndarray) -> np.ndarray:
+    """The starts and the ends of the words in bytes that end with white space."""
+    return np.flatnonzero(np.diff(_IN_WORD[data], prepend=False)).reshape(-1, 2).T
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers, one to one."""
     values = (values ^ (values >> np.uint64(30))) * _FIRST_MIX

@@ -8,13 +8,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagshelf.llm.arrays import STEP, mix, offsets_of, span_hashes, unpacked
+from tagshelf.llm.arrays import STEP, mix, offsets_of, span_hashes, unpacked, word_spans
 from tagshelf.llm.corpus import checkpointed, document_key, join_by_document, join_totals, keyed_rows, or_empty
 from tagshelf.llm.tasks import Columns, field_of, map_batches, slices
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, window: int = 2, radius: int = 1, min_lines: int = 2, min_bytes: int = 32
+    docs: DataFrame,
+    window: int = 2,
+    radius: int = 1,
+    min_lines: int = 2,
+    min_bytes: int = 32,
+    paragraph_words: int | None = 50,
 ) -> DataFrame:
     """``docs`` without the chunks of lines that occur earlier in the corpus, by id and then by position.
 
@@ -23,14 +28,19 @@ def remove_repeated_chunks(
     stands. Chunks with equal hashes are compared byte by byte, and the first of equal ones stays. Chunks with fewer
     than ``min_lines`` non-empty lines or ``min_bytes`` bytes always stay.
 
+    Text that is not wrapped has a whole passage on one line, whose chunk differs with the lines around it. So a line
+    of at least ``paragraph_words`` words is also a chunk by itself; None turns that off. It is not counted again if it
+    goes as part of a larger chunk. The first occurrence of a line is never removed.
+
     Every row is returned, with its new ``text``, and with ``removed_chunks`` and ``removed_lines`` in place of any
     columns so named. Null and empty texts stay as they are, and a text that loses all lines becomes empty. Null ids
     come last. Rows with the same id and text are one document and get the same result.
     """
     texts = docs.select(document_key(), or_empty().alias("text"))
+    limits = {"min_lines": min_lines, "min_bytes": min_bytes, "paragraph_words": paragraph_words}
     chunks = map_batches(
         texts.withColumn("text", F.concat("text", F.lit("\n"))),
-        partial(_find_chunks, window=window, radius=radius, min_lines=min_lines, min_bytes=min_bytes),
+        partial(_find_chunks, window=window, radius=radius, **limits),
         f"{field_of(texts, 'doc')}, first int, last int, hash long",
     )
     return _without_chunks(docs, later_occurrences(texts, checkpointed(chunks)))
@@ -40,7 +50,8 @@ def later_occurrences(texts: DataFrame, chunks: DataFrame) -> DataFrame:
     """For each ``doc``, the number of its ``chunks`` whose bytes occur earlier, and the ``places`` of their lines.
 
     Hashes only pick the chunks whose bytes are fetched. Those are grouped by the bytes themselves, which each task
-    reduces to one row, so a chunk that is everywhere costs no more than any other.
+    reduces to one row, so a chunk that is everywhere costs no more than any other. Chunks of several lines must not
+    overlap each other.
     """
     suspects = join_totals(chunks, "hash", F.count("*").alias("copies"), having="copies > 1")
     suspects = checkpointed(suspects.groupBy("doc").agg(F.expr("collect_set(struct(first, last)) AS spans")))
@@ -54,11 +65,24 @@ def later_occurrences(texts: DataFrame, chunks: DataFrame) -> DataFrame:
         .groupBy("first.doc")
         .agg(F.expr("collect_list(first.span) AS firsts"))
     )
+    compared = suspects.join(firsts, "doc", "left").withColumn("firsts", F.expr("nvl(firsts, array())"))
+    return checkpointed(_cuts(compared.where("size(spans) > size(firsts)")))
+
+
+def _cuts(compared: DataFrame) -> DataFrame:
+    """The ``places`` and the number of ``chunks`` of those ``spans`` that are not among the ``firsts``."""
+    several = "filter({}, span -> span.first < span.last)".format
+    single = "filter({}, span -> span.first = span.last).first".format
+    lines_of = "flatten(transform({}, span -> sequence(span.first, span.last)))".format
     # Spark subtracts arrays of numbers by hashing, but arrays of structs in quadratic time.
-    lines_of = "flatten(transform(nvl({}, array()), span -> sequence(span.first, span.last)))".format
-    later = suspects.join(firsts, "doc", "left").selectExpr("*", "size(spans) - nvl(array_size(firsts), 0) AS chunks")
-    places = f"array_except({lines_of('spans')}, {lines_of('firsts')}) AS places"
-    return checkpointed(later.where("chunks > 0").selectExpr("doc", "chunks", places))
+    later = compared.selectExpr(
+        "doc",
+        f"size({several('spans')}) - size({several('firsts')}) AS runs",
+        f"array_except({lines_of(several('spans'))}, {lines_of(several('firsts'))}) AS in_runs",
+        f"array_except({single('spans')}, {single('firsts')}) AS alone",
+    )
+    later = later.withColumn("places", F.array_union("in_runs", "alone"))
+    return later.selectExpr("doc", "runs + size(places) - size(in_runs) AS chunks", "places")
 
 
 def _without_chunks(docs: DataFrame, cuts: DataFrame) -> DataFrame:
@@ -79,7 +103,12 @@ def _given_lines(text: str, expression: str) -> str:
 
 
 def _find_chunks(
-    batches: Iterator[pa.RecordBatch], window: int, radius: int, min_lines: int, min_bytes: int
+    batches: Iterator[pa.RecordBatch],
+    window: int,
+    radius: int,
+    min_lines: int,
+    min_bytes: int,
+    paragraph_words: int | None,
 ) -> Iterator[Columns]:
     """The chunks that may be removed, from texts in which every line ends with a line feed."""
     for batch in slices(batches, "text"):
@@ -95,6 +124,9 @@ def _find_chunks(
         filled_lines = np.diff(offsets_of(np.diff(lines) > 1)[chunks])
         eligible = (filled_lines >= min_lines) & (np.diff(lines[chunks]) > min_bytes)
         starts, stops = chunks[:-1][eligible], chunks[1:][eligible]
+        if paragraph_words is not None:
+            paragraphs = np.flatnonzero(np.diff(np.searchsorted(word_spans(data)[0], lines)) >= paragraph_words)
+            starts, stops = np.append(starts, paragraphs), np.append(stops, paragraphs + 1)
         yield {
             "doc": batch["doc"].take(owner[starts]),
             "first": above[starts],

@@ -15,13 +15,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagshelf.llm.arrays import STEP, mix, offsets_of, packed, runs, span_hashes, unpacked
-from tagshelf.llm.corpus import ROW_BYTES, WHITE_SPACE, checkpointed, document_key, or_empty
+from tagshelf.llm.arrays import STEP, mix, offsets_of, packed, runs, span_hashes, unpacked, word_spans
+from tagshelf.llm.corpus import ROW_BYTES, checkpointed, document_key, or_empty
 from tagshelf.llm.signatures import PrefixScheme, frequency_levels
 from tagshelf.llm.tasks import Columns, field_of, map_cogroups, map_groups, slices
 from tagshelf.operators.joins import shuffle_partitions
 
-_IN_WORD = np.array([chr(byte) not in WHITE_SPACE for byte in range(256)])
 _DESCRIPTION = "rows long, size long, set_id binary, signatures array<long>, shared array<long>"
 
 
@@ -50,7 +49,7 @@ def shingled_documents(docs: DataFrame, width: int, scheme: PrefixScheme, block_
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The sorted, distinct 64-bit hashes of the shingles of texts that each end with white space."""
     data, offsets = unpacked(pc.ascii_lower(texts))
-    starts, ends = np.flatnonzero(np.diff(_IN_WORD[data], prepend=False)).reshape(-1, 2).T
+    starts, ends = word_spans(data)
     words, first_words = span_hashes(data, starts, ends), np.searchsorted(starts, offsets)
     words_left = np.repeat(first_words[1:], np.diff(first_words)) - np.arange(len(words))
     shingles = words

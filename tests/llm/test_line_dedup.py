@@ -5,7 +5,7 @@ import numpy as np
 from tagshelf.llm.arrays import STEP, mix
 from tagshelf.llm.corpus import document_key
 from tagshelf.llm.line_dedup import later_occurrences, remove_repeated_chunks
-from tests.llm.support import ODD_DOCUMENTS, documents, prose
+from tests.llm.support import ODD_DOCUMENTS, documents, prose, words_of
 from tests.llm.test_arrays import hashes_of
 from tests.support import in_order, rows_of
 
@@ -31,7 +31,12 @@ def brute_force(rows):
         for chunk in chunks_of(text or ""):
             content = "\n".join(chunk).encode()
             is_repeat = content in seen and sum(map(bool, chunk)) >= 2 and len(content) >= 32
-            (removed if is_repeat else kept).append(chunk)
+            if is_repeat:
+                removed.append(chunk)
+                continue
+            for line in chunk:
+                (removed if line in seen and len(words_of(line)) >= 50 else kept).append([line])
+                seen.add(line)
             seen.add(content)
         cleaned = text and "\n".join(line for chunk in kept for line in chunk)
         results[doc_id, text] = (doc_id, cleaned, len(removed), sum(map(len, removed)))
@@ -46,6 +51,9 @@ def test_removal_equals_a_sequential_pass(spark, either_join):
         rows.append((doc_id, "\n".join(own_lines(doc_id, doc_id % 5) + quoted)))
     rows += [(60, "\n".join(own_lines(60, 20_000) + PASSAGE)), (61, "same line again\n" * 500), (62, "\n" * 300)]
     rows += [(None, "\n".join(PASSAGE)), *[(63, "\n".join(["é 😀", *PASSAGE]))] * 2, *ODD_DOCUMENTS]
+    mixed_lines = [prose(f"paragraph {line}", words) for line, words in enumerate([3, 20, 49, 50, 51, 200] * 3)]
+    rows += [(doc_id, "\n".join(draw.choices(mixed_lines, k=doc_id % 9))) for doc_id in range(70, 100)]
+    rows += [(doc_id, "\n".join(mixed_lines)) for doc_id in (100, 101)]
     docs = documents(spark, rows)
     result = remove_repeated_chunks(docs)
     assert result.columns == [*docs.columns, "removed_chunks", "removed_lines"]
@@ -66,6 +74,17 @@ def test_a_passage_is_found_wherever_it_stands(spark):
         ]
 
 
+def test_a_passage_on_one_line_goes_whatever_surrounds_it(spark):
+    paragraph, shorter = prose("paragraph", 50), prose("shorter", 49)
+    texts = [f"above {n}\n{paragraph}\nbetween {n}\n{shorter}\nbelow {n}" for n in range(3)]
+    docs = documents(spark, list(enumerate(texts)))
+    assert rows_of(remove_repeated_chunks(docs), "doc_id", "text", "removed_chunks", "removed_lines") == [
+        (0, texts[0], 0, 0),
+        *[(n, f"above {n}\nbetween {n}\n{shorter}\nbelow {n}", 1, 1) for n in (1, 2)],
+    ]
+    assert rows_of(remove_repeated_chunks(docs, paragraph_words=None), "doc_id", "text") == list(enumerate(texts))
+
+
 def test_a_copy_with_very_many_chunks_loses_them_all(spark):
     text = "\n".join(f"this is line number {line}" for line in range(200_000))
     result = remove_repeated_chunks(documents(spark, [(1, text), (2, text)]))

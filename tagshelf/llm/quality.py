@@ -36,6 +36,7 @@ SIGNALS = (
     Signal("capitals", "n_capitals / word_chars", 0.05),
     Signal("non_letters", "n_non_letters / word_chars", 0.05),
     Signal("duplicate_lines", "n_dup_lines / n_lines", 0.1),
+    Signal("doubled_words", "n_doubled_words / n_words", 0.05),
 )
 
 
@@ -91,6 +92,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
 
     ``word_chars`` counts the code points in words, ``n_dup_lines`` the lines with a word that equal an earlier line,
     and ``n_repeat_words`` the words that lie in a five-word window which the text has more than once.
+    ``n_doubled_words`` equal the word before them; a text can say each word twice without repeating any window.
     """
     texts = docs.select(
         document_key("lang", "source"), F.struct("lang", "source").alias("peers"), or_empty().alias("text")
@@ -118,6 +120,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         "n_non_letters": rf"regexp_count(text, r'[^\p{{L}}\p{{M}}{SPACE_CLASS}]')",
         "n_lines": "size(lines)",
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",
+        "n_doubled_words": "size(filter(words, (word, i) -> word = get(words, i - 1)))",
         "n_repeat_words": f"aggregate({newly_covered}, 0, (total, covered) -> total + covered)",
     }
     return texts.selectExpr("doc", "peers", *(f"bigint({count}) AS {name}" for name, count in counts.items()))

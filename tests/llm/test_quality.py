@@ -49,12 +49,13 @@ def test_cut_offs_follow_each_language_and_source(spark, either_join):
         (507, with_symbols(7), None, None),
         (508, "too short"),
         (508, "too short"),
+        (509, " ".join(f"{word} {word}" for word in words_of(prose(9, 100)))),
     ]
     docs = documents(spark, rows)
     assert rows_of(judge_quality(docs).where("NOT kept"), "doc_id", "outliers") == [
         *[(500, "symbols")] * 300,
         *[(501, "word_length"), (502, "capitals"), (503, "word_length")],
-        *[(505, "symbols"), (507, "symbols"), (508, ""), (508, "")],
+        *[(505, "symbols"), (507, "symbols"), (508, ""), (508, ""), (509, "doubled_words")],
     ]
     kept = drop_low_quality(docs)
     assert kept.columns == docs.columns

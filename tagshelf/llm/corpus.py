@@ -1,5 +1,8 @@
 """What the corpus operators share: words, the identity of a document, and intermediate tables."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -71,15 +74,21 @@ def pick_documents(docs: DataFrame, chosen: DataFrame, *columns: str) -> DataFra
     return rows.withColumn("place", place).where("place = 1").select("doc", "row").join(chosen, "doc")
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """``materialize``, after which Spark drops the shuffle files at once. They can be as large as the corpus."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each write at once. They can be as large as the corpus."""
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        yield
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """``materialize``, leaving no shuffle files behind."""
+    with releasing_shuffles(rows.sparkSession):
+        return materialize(rows)
 
 
 def join_totals(rows: DataFrame, key: str, *totals: Column, having: str = "true", how: str = "inner") -> DataFrame:

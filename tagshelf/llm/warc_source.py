@@ -27,7 +27,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, datasource
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import IntegralType, StructField, StructType
+from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType, StructField, StructType
 
 from tagshelf.llm.tasks import supply_library
 from tagshelf.llm.warc_format import END_OF_HEADERS, DamagedArchive, Record, encode_record, read_records
@@ -55,6 +55,9 @@ _BLOCK_COLUMNS = {"http_headers", "payload"}
 _OTHER_COLUMNS = {"headers", "file", *_BLOCK_COLUMNS}
 _MANDATORY_COLUMNS = ("record_type", "record_id", "date")
 
+_INTEGER = re.compile("-?[0-9]{1,64}")
+_INTEGER_BOUNDS = {ByteType: 1 << 7, ShortType: 1 << 15, IntegerType: 1 << 31, LongType: 1 << 63}
+
 _BATCH_BYTES = 4 << 20
 _ROW_BYTES = 1 << 10
 _BUFFER_BYTES = 1 << 20
@@ -76,7 +79,7 @@ _FILTERS = (*_COMPARISONS, datasource.In, datasource.EqualNullSafe, datasource.I
 def read_warc(spark: SparkSession, path: str, schema: str = SCHEMA, where: Column | str = "true") -> DataFrame:
     """The records that meet ``where`` in a file, or in all ``.warc`` and ``.warc.gz`` files under a folder.
 
-    Header columns may be strings or integers; a header that is no integer is then null. A damaged file fails the job.
+    Header columns may be strings or integers; a header that does not fit is then null. A damaged file fails the job.
 
     Only ``where`` is pushed into the reader, so the result can be used like any table. A table loaded straight from
     ``format("warc")`` is good for one filter: Spark 4.1 applies the last one that it pushed to all the table's uses.
@@ -262,9 +265,10 @@ def _header_name(column: str) -> str:
 
 def _header_value(record: Record, field: StructField) -> str | int | None:
     value = record.headers.get(_header_name(field.name).lower())
-    if value is None or not isinstance(field.dataType, IntegralType):
+    bound = _INTEGER_BOUNDS.get(type(field.dataType))
+    if value is None or bound is None:
         return value
-    return int(value) if value.removeprefix("-").isdecimal() else None
+    return int(value) if _INTEGER.fullmatch(value) and -bound <= int(value) < bound else None
 
 
 def _split(record: Record) -> dict[str, Any]:

@@ -176,3 +176,17 @@ def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
 
 def test_the_query_matches_its_sql(spark, sample_data):
     assert_matches_sql(spark, archived_pages, sample_data / "sf0.01")
+
+
+def test_a_number_too_large_for_its_column_is_null(spark, tmp_path):
+    # Made-up records with numbers that no crawler would write.
+    numbers = [-(2**31), 2**31, 2**63 - 1, 2**63, "9" * 5000]
+    record = "WARC/1.1\r\nPlace: {0}\r\nNarrow: {1}\r\nWide: {1}\r\nContent-Length: 0\r\n\r\n\r\n\r\n".format
+    (tmp_path / "numbers.warc").write_bytes("".join(record(*pair) for pair in enumerate(numbers)).encode())
+    assert rows_of(read_warc(spark, str(tmp_path), "place int, narrow int, wide long")) == [
+        (0, -(2**31), -(2**31)),
+        (1, None, 2**31),
+        (2, None, 2**63 - 1),
+        (3, None, None),
+        (4, None, None),
+    ]

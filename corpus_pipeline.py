@@ -5,16 +5,21 @@ columns of the documents. The operators' docstrings say what becomes of nulls, t
 gives an empty result.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagshelf.llm.corpus import checkpointed, read_table
 from tagshelf.llm.exact_dedup import drop_copies
 from tagshelf.llm.jaccard_join import drop_near_copies
 from tagshelf.llm.mixing import mix_sources
-from tagshelf.llm.packing import pack_documents
+from tagshelf.llm.packing import assemble_sequences, pack_documents
 from tagshelf.llm.quality import drop_low_quality
 from tagshelf.llm.queries import END_OF_DOCUMENT, TRAINING_MIX, TRAINING_VOCABULARY, vocabulary_path
+from tagshelf.llm.stages import run_stages
+from tagshelf.session import build_session
+from tagshelf.sources.scratch import scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +58,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = checkpointed(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written to the shared folder and read again.
+
+    Given a ``work_dir``, the results are kept there instead, and a run that failed resumes from them.
+    """
+    return run_stages(spark, STAGES, sf_dir, work_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into padded training sequences.")
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    parser.add_argument("--work-dir", help="keep each stage's result here, and resume from those that are there")
+    parser.add_argument("--pad-id", type=int, default=0)
+    args = parser.parse_args(argv)
+    spark = build_session()
+    with scratch_scope(spark):
+        assemble_sequences(run(spark, args.data, args.work_dir), args.pad_id).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,6 +1,6 @@
 from collections import Counter
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, main, run
 from tagshelf.llm.corpus import checkpointed
 from tests.llm.support import ODD_DOCUMENTS, documents, prose, words_of
 from tests.support import rows_of
@@ -34,3 +34,12 @@ def test_each_stage_acts_on_all_that_the_one_before_it_kept(spark):
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert run(spark, str(tmp_path)).isEmpty()
+
+
+def test_the_command_line_writes_all_pieces_as_sequences(spark, tmp_path):
+    documents(spark, [(n, prose(n, 150)) for n in range(20)]).write.parquet(str(tmp_path / "documents.parquet"))
+    data, work, output = str(tmp_path), str(tmp_path / "work"), str(tmp_path / "sequences")
+    main(["--data", data, "--work-dir", work, "--output", output])
+    lengths = spark.read.parquet(output).selectExpr("explode(piece_lengths)")
+    assert lengths.count() >= 30
+    assert rows_of(lengths) == rows_of(run(spark, data, work), "length")

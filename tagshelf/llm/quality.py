@@ -36,7 +36,7 @@ SIGNALS = (
     Signal("capitals", "n_capitals / word_chars", 0.05),
     Signal("non_letters", "n_non_letters / word_chars", 0.05),
     Signal("duplicate_lines", "n_dup_lines / n_lines", 0.1),
-    Signal("doubled_words", "n_doubled_words / n_words", 0.05),
+    Signal("doubled_words", "n_doubled_words / n_words", 0.03),
 )
 
 

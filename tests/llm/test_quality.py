@@ -22,6 +22,10 @@ def with_symbols(seed):
     return prose(seed, 200).replace(" ", " #", 100)
 
 
+def each_word_twice(text):
+    return " ".join(f"{word} {word}" for word in words_of(text))
+
+
 def test_measures_equal_a_plain_count(spark):
     draw, counting = random.Random(2), " ".join(map(str, range(40)))
     rows = [(n, "".join(draw.choices(["a ", "b ", "<c>\n", "\n", "é\r\n"], k=n))) for n in range(80)]
@@ -49,13 +53,15 @@ def test_cut_offs_follow_each_language_and_source(spark, either_join):
         (507, with_symbols(7), None, None),
         (508, "too short"),
         (508, "too short"),
-        (509, " ".join(f"{word} {word}" for word in words_of(prose(9, 100)))),
+        (509, each_word_twice(prose(9, 100))),
+        (510, each_word_twice(prose(10, 8))),
     ]
     docs = documents(spark, rows)
     assert rows_of(judge_quality(docs).where("NOT kept"), "doc_id", "outliers") == [
         *[(500, "symbols")] * 300,
         *[(501, "word_length"), (502, "capitals"), (503, "word_length")],
-        *[(505, "symbols"), (507, "symbols"), (508, ""), (508, ""), (509, "doubled_words")],
+        *[(505, "symbols"), (507, "symbols"), (508, ""), (508, "")],
+        *[(509, "doubled_words"), (510, "doubled_words")],
     ]
     kept = drop_low_quality(docs)
     assert kept.columns == docs.columns

@@ -1,17 +1,20 @@
-"""Removing runs of lines that the corpus repeats, found by content-defined chunking."""
+"""Removing runs of lines that the corpus repeats, found by content-defined chunking and by their number of words."""
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagshelf.llm.arrays import STEP, mix, offsets_of, span_hashes, unpacked, word_spans
+from tagshelf.llm.arrays import STEP, mix, offsets_of, shares, span_hashes, unpacked, word_spans
 from tagshelf.llm.corpus import checkpointed, document_key, join_by_document, join_totals, keyed_rows, or_empty
 from tagshelf.llm.tasks import Columns, field_of, map_batches, slices
 
+_STEP_BACK = np.uint64(pow(int(STEP), -1, 2**64))
+
 
 def remove_repeated_chunks(
     docs: DataFrame,
@@ -28,9 +31,12 @@ def remove_repeated_chunks(
     stands. Chunks with equal hashes are compared byte by byte, and the first of equal ones stays. Chunks with fewer
     than ``min_lines`` non-empty lines or ``min_bytes`` bytes always stay.
 
-    Text that is not wrapped has a whole passage on one line, whose chunk differs with the lines around it. So a line
-    of at least ``paragraph_words`` words is also a chunk by itself; None turns that off. It is not counted again if it
-    goes as part of a larger chunk. The first occurrence of a line is never removed.
+    The chunks at the ends of a passage differ with the lines around it, and a short passage has no others. So the
+    shortest run of lines with ``paragraph_words`` words that starts at a line is also a chunk, and so is the shortest
+    that ends at it; None turns that off. These cover every repeated run of whole lines with that many words, be it one
+    line or thousands. Adjoining lines without words count as one line here.
+
+    Removed chunks that overlap are counted as one. The first occurrence of a line is never removed.
 
     Every row is returned, with its new ``text``, and with ``removed_chunks`` and ``removed_lines`` in place of any
     columns so named. Null and empty texts stay as they are, and a text that loses all lines becomes empty. Null ids
@@ -39,7 +45,7 @@ def remove_repeated_chunks(
     texts = docs.select(document_key(), or_empty().alias("text"))
     limits = {"min_lines": min_lines, "min_bytes": min_bytes, "paragraph_words": paragraph_words}
     chunks = map_batches(
-        texts.withColumn("text", F.concat("text", F.lit("\n"))),
+        _terminated(texts),
         partial(_find_chunks, window=window, radius=radius, **limits),
         f"{field_of(texts, 'doc')}, first int, last int, hash long",
     )
@@ -50,17 +56,20 @@ def later_occurrences(texts: DataFrame, chunks: DataFrame) -> DataFrame:
     """For each ``doc``, the number of its ``chunks`` whose bytes occur earlier, and the ``places`` of their lines.
 
     Hashes only pick the chunks whose bytes are fetched. Those are grouped by the bytes themselves, which each task
-    reduces to one row, so a chunk that is everywhere costs no more than any other. Chunks of several lines must not
-    overlap each other.
+    reduces to one row, so a chunk that is everywhere costs no more than any other. Chunks may overlap.
     """
     suspects = join_totals(chunks, "hash", F.count("*").alias("copies"), having="copies > 1")
-    suspects = checkpointed(suspects.groupBy("doc").agg(F.expr("collect_set(struct(first, last)) AS spans")))
-    content = r"array_join(transform(sequence(span.first, span.last), line -> lines[line]), '\n')"
-    fetched = _given_lines("text", f"transform(spans, span -> named_struct('span', span, 'content', {content}))")
+    # A span is one number, as Spark subtracts arrays of numbers by hashing, but arrays of structs in quadratic time.
+    # Its low half counts the lines after the first: the JVM hashes by XOR of the halves, so they must not be alike.
+    spans = F.expr("collect_set(shiftleft(bigint(first), 32) + last - first) AS spans")
+    suspects = checkpointed(suspects.groupBy("doc").agg(spans))
+    fetched = map_batches(
+        join_by_document(_terminated(texts), suspects),
+        _fetch_chunks,
+        f"{field_of(texts, 'doc')}, span long, content binary",
+    )
     firsts = (
-        join_by_document(texts, suspects)
-        .selectExpr("doc", f"inline_outer({fetched})")
-        .groupBy("content")
+        fetched.groupBy("content")
         .agg(F.expr("min(struct(doc, span)) AS first"))
         .groupBy("first.doc")
         .agg(F.expr("collect_list(first.span) AS firsts"))
@@ -71,18 +80,19 @@ def later_occurrences(texts: DataFrame, chunks: DataFrame) -> DataFrame:
 
 def _cuts(compared: DataFrame) -> DataFrame:
     """The ``places`` and the number of ``chunks`` of those ``spans`` that are not among the ``firsts``."""
-    several = "filter({}, span -> span.first < span.last)".format
-    single = "filter({}, span -> span.first = span.last).first".format
-    lines_of = "flatten(transform({}, span -> sequence(span.first, span.last)))".format
-    # Spark subtracts arrays of numbers by hashing, but arrays of structs in quadratic time.
-    later = compared.selectExpr(
+    later = compared.selectExpr("doc", "array_except(spans, firsts) AS later").selectExpr(
+        "doc",
+        "sort_array(transform(later, span -> int(shiftright(span, 32)))) AS starts",
+        f"sort_array(transform(later, span -> int(shiftright(span, 32) + span % {2**32}))) AS ends",
+    )
+    # Overlapping spans are merged first, so that each line is listed once however many of them hold it.
+    merged = later.selectExpr(
         "doc",
-        f"size({several('spans')}) - size({several('firsts')}) AS runs",
-        f"array_except({lines_of(several('spans'))}, {lines_of(several('firsts'))}) AS in_runs",
-        f"array_except({single('spans')}, {single('firsts')}) AS alone",
+        "filter(starts, (line, i) -> i = 0 OR line > get(ends, i - 1)) AS opens",
+        "filter(ends, (line, i) -> i = size(ends) - 1 OR line < get(starts, i + 1)) AS closes",
     )
-    later = later.withColumn("places", F.array_union("in_runs", "alone"))
-    return later.selectExpr("doc", "runs + size(places) - size(in_runs) AS chunks", "places")
+    places = "flatten(zip_with(opens, closes, (top, bottom) -> sequence(top, bottom)))"
+    return merged.selectExpr("doc", "size(opens) AS chunks", f"{places} AS places")
 
 
 def _without_chunks(docs: DataFrame, cuts: DataFrame) -> DataFrame:
@@ -102,6 +112,35 @@ def _given_lines(text: str, expression: str) -> str:
     return rf"transform(array(split({text}, '\n')), lines -> {expression})[0]"
 
 
+def _terminated(texts: DataFrame) -> DataFrame:
+    """``texts`` in which the last line, too, ends with a line feed."""
+    return texts.withColumn("text", F.concat("text", F.lit("\n")))
+
+
+def _split_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of ``_terminated`` texts, the offsets of their lines, and the offsets of the texts among the lines."""
+    data, offsets = unpacked(texts)
+    lines = np.append(0, np.flatnonzero(data == ord("\n")) + 1)
+    return data, lines, np.searchsorted(lines, offsets)
+
+
+def _fetch_chunks(batches: Iterator[pa.RecordBatch], size: int = 1 << 22) -> Iterator[Columns]:
+    """The bytes of each text's ``spans``, about ``size`` at a time, since overlapping ones can outweigh their text."""
+    for batch in slices(batches, "text"):
+        data, lines, first_lines = _split_lines(batch["text"])
+        spans = batch["spans"].flatten().to_numpy()
+        owner = np.repeat(np.arange(len(batch)), batch["spans"].value_lengths().to_numpy())
+        first, further = np.divmod(spans, 2**32)
+        starts, stops = lines[first_lines[owner] + first], lines[first_lines[owner] + first + further + 1]
+        whole = data.tobytes()
+        for low, high in pairwise(shares(stops - starts, size)):
+            yield {
+                "doc": batch["doc"].take(owner[low:high]),
+                "span": spans[low:high],
+                "content": [whole[start:stop] for start, stop in zip(starts[low:high], stops[low:high])],
+            }
+
+
 def _find_chunks(
     batches: Iterator[pa.RecordBatch],
     window: int,
@@ -112,29 +151,55 @@ def _find_chunks(
 ) -> Iterator[Columns]:
     """The chunks that may be removed, from texts in which every line ends with a line feed."""
     for batch in slices(batches, "text"):
-        data, texts = unpacked(batch["text"])
-        lines = np.append(0, np.flatnonzero(data == ord("\n")) + 1)
-        first_lines = np.searchsorted(lines, texts)
+        data, lines, first_lines = _split_lines(batch["text"])
         owner = np.repeat(np.arange(len(batch)), np.diff(first_lines))
         above = np.arange(len(owner)) - first_lines[owner]
         below = first_lines[owner + 1] - np.arange(len(owner)) - 1
 
-        ends = _chunk_ends(span_hashes(data, lines[:-1], lines[1:]), above, below, window, radius)
+        hashes = span_hashes(data, lines[:-1], lines[1:])
+        ends = _chunk_ends(hashes, above, below, window, radius)
         chunks = np.append(0, np.flatnonzero(ends) + 1)
         filled_lines = np.diff(offsets_of(np.diff(lines) > 1)[chunks])
         eligible = (filled_lines >= min_lines) & (np.diff(lines[chunks]) > min_bytes)
         starts, stops = chunks[:-1][eligible], chunks[1:][eligible]
         if paragraph_words is not None:
-            paragraphs = np.flatnonzero(np.diff(np.searchsorted(word_spans(data)[0], lines)) >= paragraph_words)
-            starts, stops = np.append(starts, paragraphs), np.append(stops, paragraphs + 1)
+            words = np.diff(np.searchsorted(word_spans(data)[0], lines))
+            starts, stops = np.hstack([(starts, stops), _shortest_runs(words, owner, paragraph_words)])
+            # A chunk that is found twice would pass for a copy of itself and have its bytes fetched.
+            starts, stops = np.divmod(np.unique(starts * len(lines) + stops), len(lines))
         yield {
             "doc": batch["doc"].take(owner[starts]),
             "first": above[starts],
             "last": above[stops - 1],
-            "hash": span_hashes(data, lines[starts], lines[stops]).view(np.int64),
+            "hash": _run_hashes(hashes, starts, stops).view(np.int64),
         }
 
 
+def _shortest_runs(words: np.ndarray, owner: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and stops of the shortest runs with ``least`` words within a text, down and up from each line.
+
+    The runs downwards alone would miss the last lines of a passage. Lines without words are taken together, or a long
+    gap would be part of as many runs as it has lines.
+    """
+    in_gap = (words[1:] == 0) & (words[:-1] == 0) & (owner[1:] == owner[:-1])
+    edges = np.flatnonzero(np.concatenate([[True], ~in_gap, [True]]))
+    before, each = offsets_of(words)[edges], np.arange(len(edges) - 1)
+    down = np.maximum(np.searchsorted(before, before[:-1] + least), each + 1)
+    up = np.minimum(np.searchsorted(before, before[1:] - least, "right") - 1, each)
+    starts, stops = np.append(each, up), np.append(down, each + 1)
+    reached = (starts >= 0) & (stops < len(edges))
+    starts, stops = edges[starts[reached]], edges[stops[reached]]
+    in_one_text = owner[starts] == owner[stops - 1]
+    return starts[in_one_text], stops[in_one_text]
+
+
+def _run_hashes(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A polynomial over the line ``hashes`` of each run. Prefix sums make a long run as cheap as a short one."""
+    powers, inverses = (np.cumprod(np.full(len(hashes), step)) for step in (STEP, _STEP_BACK))
+    sums = np.append(np.uint64(0), np.cumsum(hashes * powers))
+    return (sums[stops] - sums[starts]) * inverses[starts]
+
+
 def _chunk_ends(hashes: np.ndarray, above: np.ndarray, below: np.ndarray, window: int, radius: int) -> np.ndarray:
     """Which lines end a chunk, given how many lines of its text stand above and below each."""
     rolling = hashes

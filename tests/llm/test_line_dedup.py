@@ -1,4 +1,5 @@
 import random
+from itertools import combinations, islice
 
 import numpy as np
 
@@ -21,25 +22,38 @@ def chunks_of(text):
     hashes = [0, *hashes_of([f"{line}\n".encode() for line in lines])]
     rolling = mix(np.array([(own * int(STEP) + above) % 2**64 for above, own in zip(hashes, hashes[1:])], np.uint64))
     cuts = [i + 1 for i in range(1, len(lines) - 2) if rolling[i - 1] > rolling[i] <= rolling[i + 1]]
-    return [lines[start:end] for start, end in zip([0, *cuts], [*cuts, len(lines)])]
+    spans = [(start, lines[start:end]) for start, end in zip([0, *cuts], [*cuts, len(lines)])]
+    return {
+        (start, start + len(chunk))
+        for start, chunk in spans
+        if sum(map(bool, chunk)) >= 2 and len("\n".join(chunk).encode()) >= 32
+    }
+
+
+def passages_of(text):
+    words = [len(words_of(line)) for line in text.split("\n")]
+    edges = [0, *(i for i in range(1, len(words)) if words[i - 1] or words[i]), len(words)]
+    spans = set()
+    for i, edge in enumerate(edges):
+        down = ((edge, edges[j]) for j in range(i + 1, len(edges)))
+        up = ((edges[j], edge) for j in reversed(range(i)))
+        for growing in (down, up):
+            spans.update(islice(((start, end) for start, end in growing if sum(words[start:end]) >= 50), 1))
+    return spans
 
 
 def brute_force(rows):
     seen, results = set(), {}
     for doc_id, text in in_order({row[:2] for row in rows}):
-        kept, removed = [], []
-        for chunk in chunks_of(text or ""):
-            content = "\n".join(chunk).encode()
-            is_repeat = content in seen and sum(map(bool, chunk)) >= 2 and len(content) >= 32
-            if is_repeat:
-                removed.append(chunk)
-                continue
-            for line in chunk:
-                (removed if line in seen and len(words_of(line)) >= 50 else kept).append([line])
-                seen.add(line)
+        lines, removed, chunks = (text or "").split("\n"), set(), 0
+        for start, end in sorted(chunks_of(text or "") | passages_of(text or "")):
+            content = "\n".join(lines[start:end])
+            if content in seen:
+                chunks += start not in removed
+                removed.update(range(start, end))
             seen.add(content)
-        cleaned = text and "\n".join(line for chunk in kept for line in chunk)
-        results[doc_id, text] = (doc_id, cleaned, len(removed), sum(map(len, removed)))
+        cleaned = text and "\n".join(line for place, line in enumerate(lines) if place not in removed)
+        results[doc_id, text] = (doc_id, cleaned, chunks, len(removed))
     return in_order(results[row[:2]] for row in rows)
 
 
@@ -67,7 +81,7 @@ def test_a_passage_is_found_wherever_it_stands(spark):
     (_, first, _), *later = rows_of(remove_repeated_chunks(documents(spark, rows)), "doc_id", "text", "removed_lines")
     assert first == rows[0][1]
     for doc_id, text, removed_lines in later:
-        assert removed_lines >= 28
+        assert removed_lines == len(PASSAGE)
         assert [line for line in text.split("\n") if line not in PASSAGE] == [
             *own_lines(doc_id, doc_id),
             *own_lines(-doc_id - 1, 3),
@@ -85,6 +99,46 @@ def test_a_passage_on_one_line_goes_whatever_surrounds_it(spark):
     assert rows_of(remove_repeated_chunks(docs, paragraph_words=None), "doc_id", "text") == list(enumerate(texts))
 
 
+def test_a_passage_of_a_few_short_lines_goes_whole(spark):
+    shapes = [[49, 1], [1, 49], [30, 30, 10], [5, 60, 5], [60, 0, 0, 60], [25, 24, 25, 24]]
+    shapes += [[50 // count + 1] * count for count in range(2, 9)]
+    rows, expected = [], []
+    for shape in [*shapes, [25, 24]]:
+        passage = [prose(f"{shape} {line}", words) for line, words in enumerate(shape)]
+        for copy in range(4 if shape in shapes else 2):
+            doc_id = len(rows)
+            above, below = own_lines(doc_id, copy), own_lines(-doc_id - 1, 3 - copy)
+            rows.append((doc_id, "\n".join(above + passage + below)))
+            goes = copy and shape in shapes
+            expected.append((doc_id, "\n".join(above + below), len(passage)) if goes else (*rows[-1], 0))
+    assert rows_of(remove_repeated_chunks(documents(spark, rows)), "doc_id", "text", "removed_lines") == expected
+
+
+def test_the_lines_that_go_are_those_of_all_repeated_passages_of_any_length(spark):
+    draw = random.Random(2)
+    pool = [prose(f"line {words}", words) for words in (1, 7, 16, 25, 33, 49)]
+    texts = [draw.choices(pool, k=draw.randint(1, 12)) for _ in range(80)]
+    seen, expected = set(), []
+    for doc_id, lines in enumerate(texts):
+        removed = set()
+        for start, end in combinations(range(len(lines) + 1), 2):
+            content = "\n".join(lines[start:end])
+            if content in seen and len(words_of(content)) >= 50:
+                removed.update(range(start, end))
+            seen.add(content)
+        expected.append((doc_id, "\n".join(line for place, line in enumerate(lines) if place not in removed)))
+    docs = documents(spark, list(enumerate(map("\n".join, texts))))
+    # No text has enough lines for a content-defined chunk, so only passages go.
+    assert rows_of(remove_repeated_chunks(docs, min_lines=13), "doc_id", "text") == expected
+
+
+def test_a_passage_goes_however_many_blank_lines_it_holds(spark):
+    passage = prose("opening", 30) + "\n" * 100_000 + prose("closing", 30)
+    rows = [(n, f"above {n}\n{passage}\nbelow {n}") for n in (1, 2)]
+    found = rows_of(remove_repeated_chunks(documents(spark, rows)), "doc_id", "removed_chunks", "removed_lines")
+    assert found == [(1, 0, 0), (2, 1, 100_001)]
+
+
 def test_a_copy_with_very_many_chunks_loses_them_all(spark):
     text = "\n".join(f"this is line number {line}" for line in range(200_000))
     result = remove_repeated_chunks(documents(spark, [(1, text), (2, text)]))

@@ -23,18 +23,11 @@ def similar_apps(
     such a list is beaten by all that are, so every package finds its neighbours on the lists of its own tails.
     """
     tag_sets = Store(spark, data, **options).tag_sets
-    members, pairs = find_matches(tag_sets, Likeness(min_jaccard, min_shared=min_shared))
+    members, short_lists = find_matches(tag_sets, Likeness(min_jaccard, min_shared=min_shared), nearest=neighbours + 1)
     best_first = [F.desc("jaccard"), F.desc("shared_nodes"), "similar_package"]
-
-    first_names = top_per_group(members, ["tail"], ["package_name"], neighbours + 1).selectExpr(
-        "tail AS tail_b", "package_name AS similar_package"
-    )
-    offers = join_lookup(pairs, first_names, ["tail_b"], part_of=members).withColumnRenamed("tail_a", "tail")
-    short_lists = top_per_group(offers, ["tail"], best_first, neighbours + 1).select(
-        "tail", "similar_package", "shared_nodes", "jaccard"
-    )
     return (
-        join_lookup(members, materialize(short_lists), ["tail"])
+        join_lookup(members.withColumnRenamed("tail", "tail_a"), short_lists, ["tail_a"])
+        .withColumnRenamed("package_b", "similar_package")
         .where("similar_package != package_name")
         .repartition("package_name")
         .groupBy("package_name", "similar_package")

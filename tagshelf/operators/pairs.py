@@ -57,6 +57,30 @@ def compare_within(
     return pairs.where(f"({condition}) AND {member}_a < {member}_b").drop("_row", "_column")
 
 
+def compare_at_home(rows: DataFrame, home: str, key: str, member: str, condition: str, load: Crowding) -> DataFrame:
+    """``compare_within`` for bulky rows that are repeated under several keys. The result has no key.
+
+    Rows with equal ``key`` must have the same ``home``. They are shuffled once, to their home, where the repeats of a
+    row lie side by side and compress well. There each group is expanded from one array. Only crowded ones are tiled.
+    """
+    columns = [member, *(column for column in rows.columns if column not in (home, key, member))]
+    if load.largest_group > TILE_ROWS:
+        crowded = materialize(rows.groupBy(key).count().where(f"count > {TILE_ROWS}").select(key))
+        in_crowds = materialize(join_lookup(rows.drop(home), crowded, [key], "left_semi"))
+        others = join_lookup(rows, crowded, [key], "left_anti")
+        ordinary = compare_at_home(others, home, key, member, condition, load._replace(largest_group=TILE_ROWS))
+        return ordinary.unionByName(compare_within(in_crowds, [key], member, condition).drop(key))
+    return (
+        spread(rows, home, row_count=load.rows)
+        .groupBy(home, key)
+        .agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("members"))
+        .selectExpr("members", "posexplode(slice(members, 1, size(members) - 1)) AS (place, a)")
+        .selectExpr("a", "explode(slice(members, place + 2, size(members))) AS b")
+        .selectExpr(*(f"{end}.{column} AS {column}_{end}" for end in "ab" for column in columns))
+        .where(condition)
+    )
+
+
 def member_pairs(rows: DataFrame, key: str, member: str, largest_group: int) -> DataFrame:
     """``compare_within`` for distinct rows of just a key and a member, of which no key has over ``largest_group``.
 

@@ -8,7 +8,8 @@ the same tag and overlap enough. So the search compares tails, not packages:
   all those behind the few rare tags that tell them apart. However large such a family, it has few tails.
 * Tails meet only under their first tag, which is among the rarest of the set (prefix filtering). While those
   meeting places are crowded, further tags are added to them.
-* Most tails that meet are ruled out by their lengths and a 64-bit summary, before any tags are fetched.
+* Most tails that meet are ruled out by their lengths and a 64-bit summary, before their tags are compared. The
+  others are compared where they meet, so no candidate pair is shuffled or stored.
 
 Very large sets are never gathered into arrays. They are compared whole, tag by tag, in joins.
 """
@@ -21,9 +22,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagshelf.operators.joins import join_lookup, spread
-from tagshelf.operators.pairs import Crowding, compare_within, crowding, describe_pairs
-from tagshelf.operators.ranking import cumulate
+from tagshelf.operators.joins import join_lookup, salt_count
+from tagshelf.operators.pairs import Crowding, compare_at_home, compare_within, crowding
+from tagshelf.operators.ranking import cumulate, top_per_group
 from tagshelf.session import concurrently
 from tagshelf.sources.scratch import materialize
 
@@ -36,7 +37,6 @@ _MAX_SIGNATURE_TAGS = 4
 _COMPARISONS_PER_SIGNATURE = 50
 
 _PAIR = ("tail_a", "tail_b")
-_OVERLAP = (*_PAIR, "size_a", "size_b", "shared_nodes")
 
 
 @dataclass(frozen=True)
@@ -84,7 +84,7 @@ class Matches(NamedTuple):
     """All matching pairs of packages, in compressed form. Both tables are stored.
 
     Attributes:
-        members: Which ``package_name`` has which ``tail``, for the tails that occur in ``pairs``.
+        members: Which ``package_name`` has which ``tail``, at least for the tails that occur in ``pairs``.
         pairs: Every package with ``tail_a`` matches every other package with ``tail_b``. Rows come in both
             directions. Two packages may be covered by several rows: the largest ``shared_nodes`` and ``jaccard``
             among those are their true ones, and exactly one of those rows ``is_counted``.
@@ -94,8 +94,13 @@ class Matches(NamedTuple):
     pairs: DataFrame
 
 
-def find_matches(tag_sets: DataFrame, likeness: Likeness) -> Matches:
-    """Search stored ``tag_sets``, which have one row per ``package_name`` and ``node_id``."""
+def find_matches(tag_sets: DataFrame, likeness: Likeness, nearest: int | None = None) -> Matches:
+    """Search stored ``tag_sets``, which have one row per ``package_name`` and ``node_id``.
+
+    Matches grow with the square of a catalog whose tags stay the same. With ``nearest``, all are still measured, but
+    each ``tail_a`` keeps only so many packages: the best by similarity, shared tags and name. The pairs then have a
+    ``package_b`` in place of ``tail_b``, and no ``is_counted``.
+    """
     sizes = tag_sets.groupBy("package_name").count()
     is_wide = f"count > {MAX_ARRAY_TAGS}"
     popularity, (wide_sets, large_sets) = concurrently(
@@ -108,28 +113,52 @@ def find_matches(tag_sets: DataFrame, likeness: Likeness) -> Matches:
         tags = materialize(tags)
         narrow = join_lookup(tags, materialize(sizes.where(is_wide)), ["package_name"], "left_anti")
 
-    members, overlaps = _search_tails(narrow, likeness)
+    members, overlaps = _search_tails(narrow, likeness, nearest)
+    pairs = _matching(overlaps, likeness)
     if wide_sets and large_sets > 1:
         wide_members, wide_overlaps = _search_wide_sets(tags, likeness)
-        members, overlaps = members.union(wide_members), overlaps.union(wide_overlaps)
+        wide_pairs = _matching(wide_overlaps, likeness)
+        if nearest is not None:
+            names = _distinct_tails(wide_members, nearest).selectExpr("tail AS tail_b", "names AS names_b")
+            wide_pairs = join_lookup(materialize(wide_pairs), names, ["tail_b"])
+        members, pairs = members.union(wide_members), pairs.unionByName(wide_pairs)
+
+    if nearest is not None:
+        offers = pairs.selectExpr("tail_a", "explode(names_b) AS package_b", "shared_nodes", "jaccard")
+        best = top_per_group(offers, ["tail_a"], [F.desc("jaccard"), F.desc("shared_nodes"), "package_b"], nearest)
+        return Matches(members, materialize(best.drop("rank_no")))
+    pairs = materialize(pairs)
+    matched_tails = pairs.selectExpr("tail_a AS tail").distinct()
+    return Matches(materialize(join_lookup(members, matched_tails, ["tail"], "left_semi", part_of=pairs)), pairs)
 
+
+def _matching(overlaps: DataFrame, likeness: Likeness) -> DataFrame:
+    """The overlaps that are large enough, in both directions. Of any ``names``, those of the far end stay."""
+    far = ("tail", "names") if "names_b" in overlaps.columns else ("tail",)
+    forth, back = (
+        ", ".join([f"tail_{a} AS tail_a", *(f"{column}_{b} AS {column}_b" for column in far)]) for a, b in ("ab", "ba")
+    )
     # Walking down two matching sets, their tails lose one shared tag at a time. So they share just the number
     # that is needed exactly once. Pairs with a wide set have only one row anyway.
     needed = likeness.needed_by_pair
-    both_ways = "array_distinct(array(struct(tail_a, tail_b), struct(tail_b AS tail_a, tail_a AS tail_b)))"
-    pairs = materialize(
-        overlaps.where(f"shared_nodes >= {needed}").selectExpr(
-            f"inline({both_ways})",
-            "shared_nodes",
-            "shared_nodes / (size_a + size_b - shared_nodes) AS jaccard",
-            f"shared_nodes = {needed} OR greatest(size_a, size_b) > {MAX_ARRAY_TAGS} AS is_counted",
-        )
+    return overlaps.where(f"shared_nodes >= {needed}").selectExpr(
+        f"inline(slice(array(struct({forth}), struct({back})), 1, if(tail_a = tail_b, 1, 2)))",
+        "shared_nodes",
+        "shared_nodes / (size_a + size_b - shared_nodes) AS jaccard",
+        f"shared_nodes = {needed} OR greatest(size_a, size_b) > {MAX_ARRAY_TAGS} AS is_counted",
     )
-    matched_tails = pairs.selectExpr("tail_a AS tail").distinct()
-    return Matches(materialize(join_lookup(members, matched_tails, ["tail"], "left_semi", part_of=pairs)), pairs)
 
 
-def _search_tails(tags: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]:
+def _distinct_tails(members: DataFrame, names: int | None) -> DataFrame:
+    """Each tail once, with whether it has ``several`` packages and, if asked for, the first ``names`` among them."""
+    tail, several = members.drop("package_name").columns, F.expr("count(*) > 1 AS several")
+    if names is None:
+        return members.groupBy(*tail).agg(several)
+    first = top_per_group(members, ["tail"], ["package_name"], max(names, 2))
+    return first.groupBy(*tail).agg(several, F.collect_list("package_name").alias("names"))
+
+
+def _search_tails(tags: DataFrame, likeness: Likeness, names: int | None) -> tuple[DataFrame, DataFrame]:
     """The packages' tails, and the overlaps of those that may match. A tag with one holder begins no tail."""
     sets = tags.groupBy("package_name").agg(
         F.expr("count(*) AS size"),
@@ -139,26 +168,36 @@ def _search_tails(tags: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataF
         sets.where(f"size >= {likeness.min_size} AND size(shareable) >= {likeness.needed_by_set}")
         .selectExpr("*", f"posexplode(sequence({likeness.needed_by_set}, size(shareable))) AS (slack, length)")
         .selectExpr("package_name", "size", "slack", "slice(shareable, -length, length) AS nodes")
-        .withColumn("tail", F.expr(_fingerprint("xxhash64(1, size, nodes)", "xxhash64(2, size, nodes)")))
-    )
-    tails = materialize(members.groupBy("tail", "size", "slack", "nodes").agg(F.expr("count(*) AS packages")))
+    ).selectExpr(f"{_fingerprint('xxhash64(1, size, nodes)', 'xxhash64(2, size, nodes)')} AS tail", "*")
+    tails = materialize(_distinct_tails(members, names).withColumn("first_node", F.expr("nodes[0]")))
+    carried = ("tail", "size") if names is None else ("tail", "size", "names")
 
     summary = "aggregate(nodes, 0L, (bits, node) -> bits | shiftleft(1L, hash(node)))"
-    summarised = spread(tails, "tail").selectExpr("*", "size(nodes) AS length", f"{summary} AS bits")
-    signatures, load = _cheapest_signatures(summarised, min(_MAX_SIGNATURE_TAGS, likeness.least_overlap))
-    entries = signatures.select("signature", "tail", "size", "length", "bits", "reach")
+    summarised = tails.selectExpr("*", "size(nodes) AS length", f"{summary} AS bits")
+    (signatures, load), salts = concurrently(
+        tags.sparkSession,
+        lambda: _cheapest_signatures(summarised, min(_MAX_SIGNATURE_TAGS, likeness.least_overlap)),
+        lambda: salt_count(tails, ["first_node"]),
+    )
+    # A tail finds its matches in one task, unless so many begin with its tag that their signatures are shared out.
+    home = F.col("first_node") if salts is None else F.xxhash64("first_node", F.pmod("signature", salts))
+    entries = signatures.select(home.alias("home"), "signature", "chosen", "reach", *carried, "length", "bits", "nodes")
     # Each bit in which two summaries differ stands for a tag that only one of the tails has.
     by_summary = "(length_a + length_b - bit_count(bits_a ^ bits_b)) DIV 2"
     possible = f"least(reach_a, reach_b, {by_summary}) >= {likeness.needed_by_pair}"
-    candidates = compare_within(entries, ["signature"], "tail", possible, load).select(*_PAIR).distinct()
+    # Two tails may meet under several signatures. Only the one made of their first shared tags counts.
+    is_first_meeting = "get(shared, chosen_a - 1) = nodes_a[chosen_a - 1 + length_a - reach_a]"
 
+    copies = _with_itself(tails, "size(nodes)", *carried)
     overlaps = (
-        describe_pairs(candidates, tails.select("tail", "size", "nodes"), "tail", part_of=tails)
-        .where("nodes_a[0] = nodes_b[0]")
-        .withColumn("shared_nodes", F.expr("bigint(size(array_intersect(nodes_a, nodes_b)))"))
-        .select(*_OVERLAP)
+        compare_at_home(entries, "home", "signature", "tail", possible, load)
+        # As a plain column, the intersection would be repeated in each later filter, even ahead of the cheap test.
+        .withColumn("shared", F.expr("explode(array(array_intersect(nodes_a, nodes_b)))"))
+        .where(f"nodes_a[0] = nodes_b[0] AND {is_first_meeting}")
+        .withColumn("shared_nodes", F.expr("bigint(size(shared))"))
+        .select(*copies.columns)
     )
-    return members.select("package_name", "tail"), overlaps.union(_with_itself(tails, "size(nodes)"))
+    return members.select("package_name", "tail"), overlaps.union(copies)
 
 
 def _search_wide_sets(tags: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]:
@@ -175,7 +214,7 @@ def _search_wide_sets(tags: DataFrame, likeness: Likeness) -> tuple[DataFrame, D
         .where(f"size >= {likeness.smallest_match_of_wide_set} AND slack >= 0")
     )
     tails = members.groupBy("tail", "size", "length", "slack").agg(
-        F.expr("count(*) AS packages"), F.expr("min(package_name) AS package_name")
+        F.expr("count(*) > 1 AS several"), F.expr("min(package_name) AS package_name")
     )
     nodes = materialize(join_lookup(tags.where("holders > 1"), tails, ["package_name"]))
 
@@ -191,13 +230,14 @@ def _search_wide_sets(tags: DataFrame, likeness: Likeness) -> tuple[DataFrame, D
         .groupBy(*_PAIR, "size_a", "size_b")
         .agg(F.expr("count(*) AS shared_nodes"))
     )
-    copies = _with_itself(tails.where(f"size > {MAX_ARRAY_TAGS}"), "length")
+    copies = _with_itself(tails.where(f"size > {MAX_ARRAY_TAGS}"), "length", "tail", "size")
     return members.select("package_name", "tail"), overlaps.union(copies)
 
 
-def _with_itself(tails: DataFrame, length: str) -> DataFrame:
-    """The overlap between the packages of each tail that has several."""
-    return tails.where("packages > 1").selectExpr("tail", "tail", "size", "size", length).toDF(*_OVERLAP)
+def _with_itself(tails: DataFrame, length: str, *columns: str) -> DataFrame:
+    """The overlap between the packages of each tail that has several, with its ``columns`` at both ends."""
+    ends = (f"{column} AS {column}_{end}" for column in columns for end in "ab")
+    return tails.where("several").selectExpr(*ends, f"{length} AS shared_nodes")
 
 
 def _fingerprint(*halves: str) -> str:
@@ -219,7 +259,7 @@ def _signatures(tails: DataFrame, tags: int) -> DataFrame:
             .withColumns({"signature": F.xxhash64("signature", "node"), "skipped": F.expr("skipped + skip")})
             .drop("skip", "node")
         )
-    return rows.withColumn("reach", F.expr("length - skipped"))
+    return rows.withColumns({"reach": F.expr("length - skipped"), "chosen": F.lit(tags)})
 
 
 def _cheapest_signatures(tails: DataFrame, most_tags: int) -> tuple[DataFrame, Crowding]:

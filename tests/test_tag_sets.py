@@ -8,6 +8,8 @@ from tagshelf.analytics.lookalikes import approx_lookalike_pairs, lookalike_grou
 from tagshelf.analytics.tags import frequent_tag_sets, tag_cooccurrence
 from tagshelf.operators import bundles, pairs, set_similarity
 from tagshelf.operators.set_similarity import Likeness, find_matches
+from tagshelf.sources.scratch import materialize
+from tagshelf.sources.sizes import size_of
 from tests.support import assert_matches_definition, rows_of, tagged_catalog, write_inputs
 
 
@@ -89,3 +91,19 @@ def test_near_copies_that_all_differ_are_not_compared_in_pairs(spark):
 
     covered = pairs.describe_pairs(matches.where("is_counted"), members.groupBy("tail").count(), "tail")
     assert covered.selectExpr("sum(count_a * (count_b - int(tail_a = tail_b)))").first()[0] == 6_000 * 5_999
+
+
+def test_only_the_best_of_many_different_matches_are_stored(spark, make_inputs, monkeypatch, either_join):
+    """Sixty sets share their rarest tag and two more, and differ in a fourth. So all 3,540 pairs of them match."""
+    sets = {f"app.{own}": [0, 1, 2, own] for own in range(100, 160)}
+    sets |= {f"filler.{own}.{copy}": [own] for own in range(100, 160) for copy in range(60)}
+    stored = []
+
+    def recorded(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(set_similarity, "materialize", recorded)
+    monkeypatch.setattr(pairs, "materialize", recorded)
+    assert len(assert_matches_definition(spark, similar_apps, make_inputs(**tagged_catalog(sets)))) == 60 * 5
+    assert max(size_of(table).rows for table in stored) <= 60 * 6

@@ -8,7 +8,8 @@ from tagshelf import Inputs, Warehouse
 from tagshelf.analytics import lookalikes
 from tagshelf.analytics.downloads import download_spells
 from tagshelf.analytics.traffic import approx_heavy_apps
-from tagshelf.operators import performance, tagging
+from tagshelf.models.tag_models import predict_category
+from tagshelf.operators import joins, performance, tagging
 from tagshelf.operators.ranking import top_per_group
 from tagshelf.operators.segments import segment_metrics
 from tagshelf.plans.daily import daily_refresh
@@ -16,7 +17,7 @@ from tagshelf.plans.segments import segment_total
 from tagshelf.store import Store
 from tagshelf.tables import TRACKING
 from tests.small_store import SMALL_STORE
-from tests.support import SAMPLE_RULES, hit, session_settings, tagged_catalog
+from tests.support import SAMPLE_RULES, app, hit, links, rows_of, session_settings, tagged_catalog
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -104,3 +105,16 @@ def test_pairs_of_copies_are_formed_once_and_never_shuffled(spark, make_inputs,
     pairs = lookalikes.approx_lookalike_pairs(spark, data)
     assert "Aggregate" not in plan_of(pairs)
     assert pairs.count() == pairs.distinct().count() == 200 * 199 // 2
+
+
+def test_votes_are_counted_without_being_shuffled(spark, make_inputs, plan_of, monkeypatch, either_join):
+    """The one frequent tag speaks for tools. A rare one outvotes it, and another was never seen in training."""
+    monkeypatch.setattr(joins, "_MAX_BROADCAST_KEYS", 1, raising=False)
+    apps = {1: ("tools", [0]), 2: ("tools", [0]), 3: ("games", [0, 1]), 5: (None, [0, 1]), 10: (None, [0, 2])}
+    data = make_inputs(
+        apps=[app(number, f"app.{number:02d}", category=category) for number, (category, _) in apps.items()],
+        tlink=[link for number, (_, nodes) in apps.items() for link in links(number, nodes, 5290)],
+    )
+    predicted = predict_category(spark, data)
+    assert "Exchange hashpartitioning(package_name, category" not in plan_of(predicted)
+    assert [row[3] for row in rows_of(predicted)] == ["TOOLS", "TOOLS", "GAMES", "GAMES", "TOOLS"]

@@ -9,14 +9,16 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tagshelf import Inputs
 from tagshelf.operators import pairs
 from tagshelf.operators.components import connected_components
-from tagshelf.operators.joins import broadcast_limit, fits_broadcast, join_lookup
+from tagshelf.operators.joins import broadcast_limit, fits_broadcast, join_collapsed, join_lookup
 from tagshelf.operators.ranking import cumulate, median_of, percentile_of, rank_in_bands
+from tagshelf.operators.traffic import traffic_around
 from tagshelf.operators.typos import within_one_edit
 from tagshelf.sources.scratch import materialize
 from tagshelf.sources.sizes import known_size, size_of
-from tests.support import frame, in_order, rows_of, session_settings
+from tests.support import frame, hit, in_order, rows_of, session_settings
 
 FIXED_SHUFFLES = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
@@ -119,3 +121,19 @@ def test_every_text_one_edit_away_is_found(spark, either_join):
     expected = [(text, near, int(text != near)) for text in texts for near in one_edit(text) & set(texts)]
     found = within_one_edit(frame(spark, typed_text=[*texts, "a" * 10**6]), frame(spark, known_text=texts))
     assert rows_of(found, "typed_text", "known_text", "edit_distance") == in_order(expected)
+
+
+def test_only_hot_keys_take_the_extra_shuffle_of_collapsing(spark):
+    rows = frame(spark, key=[0] * 1_000 + [None] * 1_000 + [*range(1, 11)] * 2)
+    with session_settings(spark, FIXED_SHUFFLES):
+        joined = join_collapsed(rows, frame(spark, key=list(range(10))), ["key"], lambda hot: hot.distinct())
+        assert Counter(key for (key,) in rows_of(joined)) == {0: 1, **dict.fromkeys(range(1, 10), 2)}
+
+
+def test_a_long_band_of_traffic_sums_only_the_busiest_apps_first(spark, make_inputs):
+    hits = [hit("busy", 5290)] * 500 + [hit("quiet", 5290, 3), hit("quiet", 5290, 4), hit("quiet", 5200)]
+    tracking = Inputs(spark, make_inputs(tracking=hits)).tracking
+    anchors = frame(spark, package_name=["busy", "quiet"], server_day=[5300, 5301])
+    with session_settings(spark, FIXED_SHUFFLES):
+        traffic = rows_of(traffic_around(anchors, tracking, -28, 7), "package_name", "day_offset", "impression")
+    assert traffic == [("busy", -10, 500), ("quiet", -11, 3), ("quiet", -11, 4)]

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -160,6 +161,30 @@ def side_by_side(request, check):
         return {function: pool.submit(check, function) for function in functions}
 
 
+@contextmanager
+def recorded_plans(spark):
+    """Yields a list that gets the physical plan of each DataFrame that the block collects, probes or writes."""
+    plans, frames = [], type(spark.range(0))
+
+    def plan_recorded(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    write, collect, is_empty = frames.write.fget, frames.collect, frames.isEmpty
+    recorders = {
+        "write": property(lambda rows: write(plan_recorded(rows))),
+        "collect": lambda rows: collect(plan_recorded(rows)),
+        "isEmpty": lambda rows: is_empty(plan_recorded(rows)),
+    }
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}), patch.multiple(frames, **recorders):
+        yield plans
+
+
+def scans_of(plans, path):
+    """How many file scans in ``plans`` read a path with this text in it."""
+    return sum("FileScan" in line and path in line for plan in plans for line in plan.splitlines())
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {name: spark.conf.get(name) for name in settings}

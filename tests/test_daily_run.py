@@ -9,10 +9,11 @@ import pytest
 
 from tagshelf import Inputs, Rules, Warehouse, config
 from tagshelf.analytics.editors import editor_scorecard
-from tagshelf.operators.performance import pending_days
+from tagshelf.operators.performance import cohort_summary, measure_days, pending_days
 from tagshelf.plans.daily import daily_refresh, published_status
 from tagshelf.plans.segments import segment_report
 from tagshelf.plans.tagging import late_link_repair, resume_range, tagged_apps_backfill
+from tagshelf.plans.worklists import WORKLIST_REJECTS, WORKLISTS
 from tagshelf.tables import (
     COUNTERS,
     DOWNLOAD_TRENDS,
@@ -24,7 +25,18 @@ from tagshelf.tables import (
     SchemaMismatch,
 )
 from tests.small_store import SMALL_STORE, TODAY
-from tests.support import app, assert_same_rows, hit, links, rows_of, session_settings, write_inputs
+from tests.support import (
+    app,
+    assert_same_rows,
+    frame,
+    hit,
+    links,
+    recorded_plans,
+    rows_of,
+    scans_of,
+    session_settings,
+    write_inputs,
+)
 
 RULES = Rules(current_day=TODAY)
 
@@ -236,3 +248,39 @@ def test_a_package_backfilled_into_a_measured_day_is_measured_too(spark, before_
     tagged_apps_backfill(spark, after, warehouse, rules)
     assert rows_of(editor_scorecard(spark, after, state=warehouse, rules=rules), "impression_7d") == [(108,)]
     assert rows_of(daily_refresh(spark, after, warehouse, rules), "impression_7d") == [(1,), (7,), (100,)]
+
+
+def test_a_repeated_run_makes_no_pass_that_it_does_not_need(spark, make_inputs, tmp_path):
+    data = make_inputs(
+        apps=[app(1, "early"), app(2, "yesterday")],
+        tlink=links(1, range(3), 5285) + links(2, range(3), TODAY - 1),
+    )
+    written, worklists = [], {table.name for table in (WORKLIST_REJECTS, *WORKLISTS.values())}
+    warehouse = Warehouse(spark, tmp_path, after_write=written.append)
+    first = rows_of(daily_refresh(spark, data, warehouse, RULES))
+    assert worklists <= set(written)
+
+    written.clear()
+    with recorded_plans(spark) as plans:
+        second = daily_refresh(spark, data, warehouse, RULES)
+    assert rows_of(second) == first
+    # The snapshot and the delisting flag.
+    assert scans_of(plans, "/apps.parquet") == 2
+    # The resume day, the summary, the due cohorts, the rows to update, and the two reports.
+    assert scans_of(plans, "/editor_tags/") == 6
+    assert not worklists & set(written)
+
+
+@pytest.mark.parametrize("days", [range(5285, 5288), range(5287, 5288), range(5286, 5287)])
+def test_a_summary_changes_no_counter_of_odd_rows(spark, make_inputs, either_join, days):
+    tags = frame(
+        spark,
+        package_name=["a", "b", "b", None, "undated"],
+        server_day=pa.array([5285, 5287, 5287, 5287, None], pa.int32()),
+        **dict.fromkeys(COUNTERS, [4, None, None, 0, 0]),
+    )
+    tracking = Inputs(spark, make_inputs(tracking=[hit("a", 5286), hit("b", 5294, 3), hit(None, 5288)])).tracking
+    summary = cohort_summary(tags, RULES)
+    assert pending_days(tags, RULES, summary) == range(5287, 5288)
+    assert not pending_days(tags.limit(0), RULES)
+    assert rows_of(measure_days(tags, tracking, days, summary)) == rows_of(measure_days(tags, tracking, days))

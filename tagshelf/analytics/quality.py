input_quality_audit: count copies in tasks of bounded size

Symptom: Finding repeated links and tracking rows held a whole input split, and then a whole shuffle partition, in a hash table that spills once it outgrows the task.
Evidence: On 0.11 GB, grouping ahead of the shuffle only cut 7,011,371 tracking rows to 6,934,871, and tasks peaked at 118 MB before the shuffle and 117 MB after it.
Fix: Shuffle the rows once, into partitions that grow in number with the row count, and count copies and mark unknown apps there, without sorting the rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 879 -> 717 s, shuffle 3.22 -> 3.24 GB, spill 1.54 -> 0.00 GB, read 1.78 -> 1.78 GB, longest task 35 -> 12 s, peak JVM execution memory of a task 981 -> 671 MB; at 6 GB of input CPU 4961 -> 3686 s, shuffle 22.54 -> 23.41 GB, spill 11.91 -> 0.00 GB, read 10.66 -> 10.69 GB, longest task 38 -> 14 s, peak JVM execution memory of a task 1040 -> 671 MB; with hot keys, at 1 GB of input CPU 901 -> 894 s, shuffle 2.95 -> 3.08 GB, spill 1.46 -> 0.00 GB, read 1.64 -> 1.65 GB, longest task 36 -> 12 s, peak JVM execution memory of a task 981 -> 705 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagshelf.functions.days import day_of
 from tagshelf.functions.values import lower_bound, total
-from tagshelf.operators.joins import join_lookup
+from tagshelf.operators.joins import fits_broadcast, join_lookup, salt_count, spread
 from tagshelf.operators.ranking import cumulate
 from tagshelf.session import concurrently
 from tagshelf.sources.inputs import Inputs
@@ -85,9 +85,8 @@ def _rules_for(table: Table) -> dict[str, Column]:
 
 
 def _audit(inputs: Inputs, release: Release, table: Table) -> DataFrame:
-    rows = _mark_unknown_apps(inputs, table)
-    first_arrival = [F.expr("min(loaded_day) AS loaded_day")] if "loaded_day" in table.columns else []
-    distinct = rows.groupBy(*rows.drop("loaded_day").columns).agg(F.expr("count(*) AS copies"), *first_arrival)
+    row_count = inputs.read(table).count()
+    distinct = _distinct_rows(inputs, table, row_count)
 
     rules = _rules_for(table)
     broken_rules = F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.items())))
@@ -97,7 +96,7 @@ def _audit(inputs: Inputs, release: Release, table: Table) -> DataFrame:
     breaches = quarantined.selectExpr("explode(broken_rules) AS rule_name", "copies").selectExpr(
         "rule_name", "if(rule_name = 'repeated', copies - 1, copies) AS bad_rows"
     )
-    size = inputs.read(table).agg(F.expr("count(*) AS total_rows"))
+    size = inputs.spark.range(1, numPartitions=1).selectExpr(f"{row_count}L AS total_rows")
     return (
         size.withColumn("rule_name", F.explode(F.lit(list(rules))))
         .unionByName(breaches, allowMissingColumns=True)
@@ -106,11 +105,41 @@ def _audit(inputs: Inputs, release: Release, table: Table) -> DataFrame:
     )
 
 
-def _mark_unknown_apps(inputs: Inputs, table: Table) -> DataFrame:
+def _distinct_rows(inputs: Inputs, table: Table, row_count: int) -> DataFrame:
+    """A table's distinct rows with their ``copies``, and with ``unknown_app`` if the table refers to apps."""
     rows = inputs.read(table)
     if table not in _APP_COLUMNS:
-        return rows
+        return _count_copies(rows)
     column, catalog_column = _APP_COLUMNS[table]
     known = inputs.apps.selectExpr(f"{catalog_column} AS {column}")
     unknown = rows.select(column).dropna().distinct().join(known, column, "left_anti")
-    return join_lookup(rows, materialize(unknown.withColumn("unknown_app", F.lit(True))), [column], "left")
+    unknown = materialize(unknown.withColumn("unknown_app", F.lit(True)))
+    if "repeated" in _rules_for(table):
+        return _count_copies_and_join(rows, unknown, column, row_count)
+    # No rule needs the copies, so Spark drops the sound rows before it groups the rest.
+    return _count_copies(join_lookup(rows, unknown, [column], "left"))
+
+
+def _count_copies_and_join(rows: DataFrame, lookup: DataFrame, column: str, row_count: int) -> DataFrame:
+    """Count copies and add the columns of ``lookup`` in one shuffle, whose partitions grow in number with the rows.
+
+    Nearly all rows are distinct, so grouping them ahead of the shuffle would fill memory and save nothing.
+    """
+    compared = rows.drop("loaded_day").columns
+    if fits_broadcast(lookup):
+        shuffle_keys, join_keys = compared, [column]
+    elif (salts := salt_count(rows, [column])) is None:
+        shuffle_keys = join_keys = [column]
+    else:
+        # Copies get the same salt, so they still meet when a busy app is cut into pieces.
+        rows = rows.withColumn("_salt", F.pmod(F.hash(*compared), salts))
+        lookup = materialize(lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))))
+        shuffle_keys = join_keys = [column, "_salt"]
+    # A task holds each row twice, in the partial and in the final aggregate.
+    distinct = _count_copies(spread(rows, *shuffle_keys, row_count=2 * row_count))
+    return join_lookup(distinct, lookup, join_keys, "left", is_spread=shuffle_keys == join_keys).drop("_salt")
+
+
+def _count_copies(rows: DataFrame) -> DataFrame:
+    first_arrival = [F.expr("min(loaded_day) AS loaded_day")] if "loaded_day" in rows.columns else []
+    return rows.groupBy(*rows.drop("loaded_day").columns).agg(F.expr("count(*) AS copies"), *first_arrival)

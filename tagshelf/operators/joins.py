@@ -95,13 +95,23 @@ def collapse_hot_keys(rows: DataFrame, on: Sequence[str], collapse: Callable[[Da
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", part_of: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    part_of: DataFrame | None = None,
+    is_spread: bool = False,
 ) -> DataFrame:
     """Join rows with hot keys to a ``lookup`` that has few rows per key, by broadcast or by salting.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. For ``part_of``, see ``fits_broadcast``.
+    ``is_spread`` says that the rows are ``spread`` evenly by ``on`` already, and that ``lookup`` is no larger than
+    they are. A lookup too large to broadcast is then sent to their partitions, and they are neither moved nor sorted.
     """
-    return lookup_joiner(rows, on, fits_broadcast(lookup, part_of), how)(lookup)
+    lookup_fits = fits_broadcast(lookup, part_of)
+    if is_spread and not lookup_fits:
+        return rows.join(lookup.hint("shuffle_hash"), list(on), how)
+    return lookup_joiner(rows, on, lookup_fits, how)(lookup)
 
 
 def lookup_joiner(

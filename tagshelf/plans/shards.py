@@ -44,12 +44,13 @@ def consolidate_tracking_shards(
         own_monday = F.create_map(*map(F.lit, chain(*mondays.items()))).cast("map<string, int>")[F.col("shard")]
         belongs = (F.col("app").isNotNull() & (F.col("day") - own_monday).between(0, 6)).eqNullSafe(True)
         days = [monday + offset for monday in mondays.values() for offset in range(7)]
-        concurrently(
+        rejected = release.replace_accepted(TRACKING, rows, belongs, days)
+        tracking, _ = concurrently(
             spark,
-            partial(release.replace_partitions, TRACKING, rows.where(belongs), days),
-            partial(release.replace_partitions, TRACKING_QUARANTINE, rows.where(~belongs), shards),
+            partial(release.read, TRACKING),
+            partial(release.replace_partitions, TRACKING_QUARANTINE, rejected, shards),
         )
-        return day_totals(release.read(TRACKING))
+        return day_totals(tracking)
 
 
 def day_totals(tracking: DataFrame) -> DataFrame:
